@@ -20,7 +20,7 @@ TEST_SHARE = 0.2
 
 BITS_PER_SCAN = 12
 MAX_LISTED_TICKETS = 2**14
-MAX_STRATA = 64
+MAX_COUNTED_RANGES = 2**20
 _FIRST_SHIFT = 64 - BITS_PER_SCAN
 
 
@@ -89,7 +89,7 @@ class Lottery:
         prefixes = rows.select(self._stratum.alias("stratum"), F.shiftright(self._ticket, shift).alias("prefix"))
         counts = prefixes.groupBy("stratum", "prefix").count()
         histogram = defaultdict(dict)
-        for name, prefix, size in collect_bounded(counts, MAX_STRATA * MAX_LISTED_TICKETS, "ticket ranges"):
+        for name, prefix, size in collect_bounded(counts, MAX_COUNTED_RANGES, "ticket ranges"):
             histogram[name][prefix] = size
         return histogram
 

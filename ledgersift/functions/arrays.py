@@ -7,11 +7,15 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """View a non-empty column of equally long arrays as a matrix with one row per entry."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
+    if np.ptp(np.diff(vectors.offsets)):
+        raise ValueError("Feature vectors must all be equally long")
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
@@ -21,7 +25,7 @@ def to_arrays(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def in_slices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def in_slices(batches: Iterable[pa.RecordBatch], size: int) -> Batches:
     """Cut batches into non-empty slices of at most ``size`` rows."""
     for batch in batches:
         for start in range(0, batch.num_rows, size):

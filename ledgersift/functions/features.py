@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgersift.functions.literals import constant
+
 # Business constants: risky payment types, the first letter of merchant accounts, the night hours, the
 # first weekend day of a seven-day cycle, the tolerated ledger error and the amount that counts as high.
 TRANSFER, CASH_OUT = "TRANSFER", "CASH_OUT"
@@ -93,34 +95,30 @@ def _finite_or(value: str, fallback: str) -> str:
     return f"IF(abs({value}) < double('inf'), {value}, {fallback})"
 
 
-def _sql(name: str, repaired: bool = True) -> str:
-    value = _DEFINITIONS[name]
-    return _finite_or(value, "0D") if repaired and name not in _ALWAYS_FINITE else value
-
-
-def feature(name: str, data_type: str = "double") -> Column:
+def feature(name: str, data_type: str = "double", repaired: bool = True) -> Column:
     """One feature under its own name."""
-    return F.expr(f"CAST({_sql(name)} AS {data_type}) AS {name}")
-
-
-def feature_vector(repaired: bool = True) -> Column:
-    """All features as the array ``features``."""
-    return F.expr(f"array({', '.join(_sql(name, repaired) for name in FEATURE_NAMES)}) AS features")
+    value = _DEFINITIONS[name]
+    if repaired and name not in _ALWAYS_FINITE:
+        value = _finite_or(value, "0D")
+    return F.expr(f"CAST({value} AS {data_type}) AS {name}")
 
 
-def unpacked_features() -> list[Column]:
-    """The array ``features`` as one named column per feature."""
-    return [F.expr(f"features[{position}] AS {name}") for position, name in enumerate(FEATURE_NAMES)]
+def feature_array() -> Column:
+    """The named feature columns as one vector."""
+    return F.expr(f"array({', '.join(FEATURE_NAMES)})")
 
 
 def feature_values() -> Column:
-    """The array ``features`` as rows of ``position`` and ``value``."""
-    return F.posexplode("features").alias("position", "value")
+    """The array ``features`` as rows of ``position`` and ``value``.
+
+    No vector is empty, but before a plain explode Spark would derive each one twice to check that.
+    """
+    return F.posexplode_outer("features").alias("position", "value")
 
 
 def feature_name() -> Column:
     """The name of the feature at the zero-based ``position``."""
-    return F.lit(list(FEATURE_NAMES))[F.col("position")].alias("feature")
+    return constant(FEATURE_NAMES, "array<string>")[F.col("position")].alias("feature")
 
 
 def day_no() -> Column:

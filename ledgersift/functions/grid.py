@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgersift.functions.literals import constant
+
 # The rebalancing strategies and the kernels, in the order in which they are run and reported.
 STRATEGIES = ("none", "smote", "undersample", "smotetomek")
 KERNELS = ("linear", "rbf", "poly", "sigmoid")
@@ -21,7 +23,7 @@ def config_name() -> Column:
 
 def place_in(names: Sequence[str], column: str) -> Column:
     """The place of a column's value among the names, from 1; null for any other value."""
-    return F.nullif(F.array_position(F.lit(list(names)), F.col(column)), F.lit(0)).cast("int")
+    return F.nullif(F.array_position(constant(names, "array<string>"), F.col(column)), F.lit(0)).cast("int")
 
 
 def grid_order() -> list[Column]:

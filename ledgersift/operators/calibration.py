@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgersift.functions.arrays import logistic
-from ledgersift.runtime import collect_bounded, small_frame
+from ledgersift.runtime import cached, collect_bounded, small_frame
 
 log = logging.getLogger(__name__)
 
@@ -97,8 +97,8 @@ def fit_calibrations(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     ``keys`` identify a model. Rows have a ``label`` and a ``margin``; null margins are skipped. If a model's
     margins are all equal, or only one label occurs, its slope is 0.
     """
-    rows = scores.where(F.col("margin").isNotNull()).select(*keys, "label", "margin").persist()
-    try:
+    rows = scores.where(F.col("margin").isNotNull()).select(*keys, "label", "margin")
+    with cached(rows):
         sigmoids = {key: _Sigmoid(bins) for key, bins in _histograms(rows, keys).items()}
         for _ in range(MAX_STEPS):
             unfinished = {key: sigmoid for key, sigmoid in sigmoids.items() if not sigmoid.finished}
@@ -106,8 +106,6 @@ def fit_calibrations(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
                 break
             for row in _measure(rows, keys, unfinished):
                 sigmoids[row[: len(keys)]].advance(row[len(keys) :])
-    finally:
-        rows.unpersist()
     if not all(sigmoid.finished for sigmoid in sigmoids.values()):
         log.warning("A calibration had not converged after %d scans", MAX_STEPS)
     results = [dict(zip(keys, key)) | sigmoid.result() for key, sigmoid in sigmoids.items()]

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgersift.functions.arrays import to_arrays, to_matrix
 from ledgersift.functions.draws import SEED
 from ledgersift.functions.grid import CONFIG
+from ledgersift.functions.literals import constant
 from ledgersift.functions.metrics import CELLS, cell_counts, cell_metrics, rate
 from ledgersift.operators.ordering import running_totals, with_range
 from ledgersift.runtime import collect_bounded
@@ -148,7 +149,7 @@ def approximate_ranking_metrics(predictions: DataFrame, keys: Sequence[str] = CO
     The bins end at sketched quantiles of the frauds' scores, and each such score gets a bin of its own. So
     ties stay exact, and however the scores crowd, only about one fraud in a thousand shares a bin.
     """
-    shares = F.from_json(F.lit(str(np.linspace(0, 1, FRAUD_QUANTILES + 1).tolist())), "array<double>")
+    shares = constant(np.linspace(0, 1, FRAUD_QUANTILES + 1).tolist(), "array<double>")
     sketches = (
         predictions.where("label = 1")
         .dropna(subset="probability")

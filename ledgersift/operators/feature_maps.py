@@ -26,7 +26,7 @@ CANDIDATES_PER_LANDMARK = 8
 EIGENVALUE_FLOOR = {"rbf": 1e-9, "poly": 1e-9, "sigmoid": 1e-4}
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class FeatureMap:
     """Maps a row to its kernel values with ``landmarks``, times ``basis``."""
 

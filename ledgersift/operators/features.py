@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.functions.features import FEATURE_NAMES, feature, feature_vector
+from ledgersift.functions.features import FEATURE_NAMES, feature, feature_array
+from ledgersift.functions.literals import constant
 from ledgersift.operators.ordering import interpolated_quantile, running_totals
 from ledgersift.runtime import collect_bounded, concurrently, lookup_join, materialize
 
@@ -27,7 +27,7 @@ class TypeList:
 
     def encode(self, payments: DataFrame) -> DataFrame:
         """Add ``type_code``. Null and unlisted types get the code after the last."""
-        names = F.from_json(F.lit(json.dumps(self.names)), "array<string>")
+        names = constant(self.names, "array<string>")
         place = F.coalesce(F.array_position(names, F.col("txn_type")), F.lit(0))
         return payments.withColumn("type_code", F.pmod(place - 1, F.lit(len(self.names) + 1)).cast("int"))
 
@@ -56,13 +56,19 @@ class FeatureState:
     types: TypeList | TypeTable
     large_amount: float | None
 
-    def attach(self, payments: DataFrame) -> DataFrame:
-        """Add the fitted columns that the feature expressions read."""
-        return with_large_amount(self.types.encode(payments), self.large_amount)
+    def derive(self, payments: DataFrame, *keep: Column | str, repaired: bool = True) -> DataFrame:
+        """The ``keep`` columns and one named column per unscaled feature."""
+        inputs = with_large_amount(self.types.encode(payments), self.large_amount)
+        return inputs.select(*keep, *(feature(name, repaired=repaired) for name in FEATURE_NAMES))
 
     def vectors(self, payments: DataFrame, *keep: Column | str) -> DataFrame:
-        """The ``keep`` columns and the unscaled ``features`` of every payment."""
-        return self.attach(payments).select(*keep, feature_vector())
+        """The ``keep`` columns and the unscaled vector ``features``."""
+        return as_vectors(self.derive(payments, *keep))
+
+
+def as_vectors(rows: DataFrame) -> DataFrame:
+    """Replace the named feature columns by the vector ``features``."""
+    return rows.withColumn("features", feature_array()).drop(*FEATURE_NAMES)
 
 
 def fit_types(payments: DataFrame) -> TypeList | TypeTable:
@@ -96,8 +102,7 @@ def fit_feature_state(payments: DataFrame) -> FeatureState:
 
 def feature_table(payments: DataFrame, state: FeatureState) -> DataFrame:
     """Each payment's id, its unscaled features as named columns, and its label."""
-    named = map(feature, FEATURE_NAMES)
-    return state.attach(payments).select("txn_id", *named, F.col("isfraud").alias("label"))
+    return state.derive(payments, "txn_id", "isfraud").selectExpr("txn_id", *FEATURE_NAMES, "isfraud AS label")
 
 
 def labelled(payments: DataFrame) -> DataFrame:

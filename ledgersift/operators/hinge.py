@@ -14,7 +14,7 @@ from __future__ import annotations
 import logging
 import time
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from typing import NamedTuple
@@ -24,8 +24,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.functions.arrays import in_slices, to_matrix
+from ledgersift.functions.arrays import Batches, in_slices, to_matrix
 from ledgersift.operators.feature_maps import FeatureMap
+from ledgersift.runtime import cached
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +35,9 @@ TOLERANCE = 0.005
 MAX_SCANS = 100
 ROWS_PER_BLOCK = 2048
 SUMS_PER_TASK = 32
+# A rehearsal uses one row in this many, within the limits below.
+REHEARSAL_RATIO = 10
+MIN_REHEARSAL_ROWS, MAX_REHEARSAL_ROWS = 20_000, 4_000_000
 
 # The fractions of the last step at which a scan measures the loss, in case the step went too far.
 _STEP_FRACTIONS = np.array([1, 0.5, 0.2, 0.05, 0.01, 0.001, 0])
@@ -106,6 +110,7 @@ class _Descent:
         objective = loss + penalised @ point**2 / 2
         if not np.isfinite(sums).all():
             raise ValueError("Features must be finite, and scaled so that the kernel does not overflow")
+        has_stepped = self.best is not None
         if objective < self.objective:
             self.best, self.objective = point, objective
 
@@ -122,23 +127,31 @@ class _Descent:
         gradient = gradient + penalised * point
         step = np.linalg.solve(curvature, gradient)
         gain = gradient @ step
-        self.finished = gain + smoothing_error < TOLERANCE * objective
+        self.finished = has_stepped and gain + smoothing_error < TOLERANCE * objective
         if smoothing_error > max(gain, TOLERANCE * objective) / 2:
             smoothing /= 2
         self.points.append(point - step)
         self.smoothings.append(smoothing)
 
 
-def minimise_hinge(rows: DataFrame, partitions: int, problems: Sequence[Problem]) -> list[Solution]:
-    """Solve all problems together. ``rows`` has ``label``, ``fold`` and ``features``, and is best cached."""
+def minimise_hinge(rows: DataFrame, row_count: int, problems: Sequence[Problem]) -> list[Solution]:
+    """Solve all problems together.
+
+    ``rows`` has ``label``, ``fold``, ``features`` and a uniform ``draw``, and is best cached. A large set is
+    rehearsed on a weighted sample first. That only moves the starting point, which saves most of the full
+    scans: every fit still ends by stepping on all rows until their objective is at its minimum.
+    """
     descents = [_Descent(problem, [np.zeros(problem.feature_map.width + 1)]) for problem in problems]
-    for _ in range(MAX_SCANS):
-        unfinished = {number: descent for number, descent in enumerate(descents) if not descent.finished}
-        if not unfinished:
-            break
-        per_task = rows.mapInArrow(partial(_scan, unfinished), _SUMS)
-        for number, sums in _add_up(per_task, partitions).items():
-            descents[number].advance(sums)
+    rehearsal_rows = min(row_count // REHEARSAL_RATIO, MAX_REHEARSAL_ROWS)
+    if rehearsal_rows >= MIN_REHEARSAL_ROWS:
+        tasks = min(rows.sparkSession.sparkContext.defaultParallelism, rehearsal_rows // ROWS_PER_BLOCK + 1)
+        thin = partial(_thin, problems, rehearsal_rows / row_count)
+        sample = rows.mapInArrow(thin, f"{rows.schema.toDDL()}, weight double").repartition(tasks, "draw")
+        with cached(sample):
+            _descend(sample, descents)
+        descents = [_Descent(descent.problem, descent.points, descent.smoothings) for descent in descents]
+
+    _descend(rows.withColumn("weight", F.lit(1.0)), descents)
     if not all(descent.finished for descent in descents):
         log.warning("A fit had not converged after %d scans; its best weights so far are used", MAX_SCANS)
     return [
@@ -147,23 +160,47 @@ def minimise_hinge(rows: DataFrame, partitions: int, problems: Sequence[Problem]
     ]
 
 
-def _scan(descents: Mapping[int, _Descent], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _descend(rows: DataFrame, descents: Sequence[_Descent]) -> None:
+    rows = rows.select("label", "fold", "weight", "features")
+    tasks = rows.rdd.getNumPartitions()
+    for _ in range(MAX_SCANS):
+        unfinished = {number: descent for number, descent in enumerate(descents) if not descent.finished}
+        if not unfinished:
+            return
+        for number, sums in _add_up(rows.mapInArrow(partial(_scan, unfinished), _SUMS), tasks).items():
+            descents[number].advance(sums)
+
+
+def _thin(problems: Sequence[Problem], share: float, batches: Batches) -> Batches:
+    """Draw about ``share`` of the rows, favouring costly and long ones, weighted to stand for all."""
+    costs = np.array(problems[0].costs)
+    class_shares = share * costs * np.mean(1 / costs)
+    kernels = {problem.feature_map.kernel for problem in problems}
+    for block in in_slices(batches, ROWS_PER_BLOCK):
+        features = to_matrix(block["features"])
+        length = np.max([kernel.magnitudes(features) for kernel in kernels], axis=0, initial=1)
+        chance = np.minimum(class_shares[block["label"].to_numpy()] * length, 1)
+        yield block.append_column("weight", pa.array(1 / chance)).filter(block["draw"].to_numpy() < chance)
+
+
+def _scan(descents: Mapping[int, _Descent], batches: Batches) -> Batches:
     """Sum one partition for every problem. Problems that share a feature map share its evaluation."""
     sharing = defaultdict(list)
     for number, descent in descents.items():
-        sharing[id(descent.problem.feature_map)].append(number)
+        sharing[descent.problem.feature_map].append(number)
     sums, seconds = defaultdict(float), defaultdict(float)
     for block in in_slices(batches, ROWS_PER_BLOCK):
-        features, labels, folds = to_matrix(block["features"]), block["label"].to_numpy(), block["fold"].to_numpy()
-        for numbers in sharing.values():
+        features = to_matrix(block["features"])
+        labels, folds, weights = (block[name].to_numpy() for name in ("label", "fold", "weight"))
+        for feature_map, numbers in sharing.items():
             started = time.perf_counter()
-            feature_map = descents[numbers[0]].problem.feature_map
             signed = np.column_stack([feature_map.transform_block(features), np.ones(len(labels))])
             signed *= (2.0 * labels - 1)[:, None]
             leeway = np.sqrt(np.maximum(feature_map.kernel.magnitudes(features), 1))
             for number in numbers:
-                _, costs, held_out = descents[number].problem
-                sums[number] += descents[number].measure(signed, np.take(costs, labels) * (folds != held_out), leeway)
+                problem = descents[number].problem
+                costs = np.take(problem.costs, labels) * weights * (folds != problem.held_out)
+                sums[number] += descents[number].measure(signed, costs, leeway)
             for number in numbers:
                 seconds[number] += (time.perf_counter() - started) / len(numbers)
     if sums:

@@ -12,14 +12,14 @@ from ledgersift.functions.features import (
     feature,
     feature_name,
     feature_values,
-    feature_vector,
     finite,
 )
 from ledgersift.functions.grid import CONFIG
+from ledgersift.functions.literals import constant
 from ledgersift.functions.metrics import CELLS, cell_counts, cell_metrics, in_cell, millionths, rate
 from ledgersift.models import Bundle, Preprocessing
 from ledgersift.operators.evaluation import curve_areas, score_curve
-from ledgersift.operators.features import FeatureState, labelled, with_large_amount
+from ledgersift.operators.features import FeatureState, as_vectors, labelled, with_large_amount
 from ledgersift.operators.scoring import score_payments
 from ledgersift.runtime import materialize
 
@@ -74,8 +74,7 @@ def for_every_feature(statistics: DataFrame) -> DataFrame:
 def feature_repair_counts(payments: DataFrame, state: FeatureState) -> DataFrame:
     """Per feature, the missing and infinite values that are repaired to 0, and the true zeros."""
     counts = (
-        state.attach(payments)
-        .select(feature_vector(repaired=False))
+        as_vectors(state.derive(payments, repaired=False))
         .select(feature_values())
         .groupBy("position")
         .agg(
@@ -116,9 +115,8 @@ def feature_separation(payments: DataFrame, state: FeatureState) -> DataFrame:
 
 def feature_drift(payments: DataFrame, preprocessing: Preprocessing) -> DataFrame:
     """Per day and feature, how many training standard deviations the mean has moved, and the outliers."""
-    centre, scale = (
-        F.lit(list(values))[F.col("position")] for values in (preprocessing.scaler.mean, preprocessing.scaler.scale)
-    )
+    centre = F.get(constant(preprocessing.scaler.mean, "array<double>"), "position")
+    scale = F.get(constant(preprocessing.scaler.scale, "array<double>"), "position")
     is_outlier = F.abs((F.col("value") - centre) / scale) > OUTLIER_DEVIATIONS
     return (
         preprocessing.feature_state.vectors(payments.dropna(subset="step"), day_no())

@@ -7,11 +7,11 @@ from collections.abc import Callable, Iterable, Sequence
 from fractions import Fraction
 from itertools import accumulate
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersift.functions.draws import SEED
+from ledgersift.functions.literals import constant
 from ledgersift.runtime import materialize
 
 ROWS_PER_RANGE = 250_000
@@ -23,11 +23,19 @@ MAX_COLLECTED_VALUES = 50_000
 
 
 def with_range(rows: DataFrame, column: str, cuts: Iterable[float]) -> DataFrame:
-    """Add ``range_no``, which rises with a numeric column and steps up at every cut. Nulls come lowest."""
-    splits = sorted({-math.inf, 0.0, math.inf, *map(float, cuts)})
-    values = rows.withColumn("range_value", F.expr(f"coalesce(double({column}) + 0D, double('-inf'))"))
-    ranged = Bucketizer(splits=splits, inputCol="range_value", outputCol="range_no", handleInvalid="keep")
-    return ranged.transform(values).select(*rows.columns, F.expr("int(range_no) AS range_no"))
+    """Add ``range_no``, which rises with a numeric column and steps up at every cut. Nulls come lowest.
+
+    This is a binary search with one projection per halving, so it stays within generated code.
+    """
+    cuts = sorted(set(cuts))
+    stride = 2 ** len(cuts).bit_length()
+    cuts += cuts[-1:] * (stride - 1 - len(cuts))
+    ranged, so_far = rows.withColumn("range_no", F.lit(0)), F.col("range_no")
+    while stride > 1:
+        pivot = F.get(constant(cuts[stride // 2 - 1 :: stride], "array<double>"), so_far)
+        ranged = ranged.withColumn("range_no", so_far * 2 + F.when(F.col(column) >= pivot, 1).otherwise(0))
+        stride //= 2
+    return ranged
 
 
 def running_totals(

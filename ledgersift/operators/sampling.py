@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersift.functions.draws import SEED, ticket
+from ledgersift.functions.literals import constant
 from ledgersift.runtime import collect_bounded
 
 TEST_SHARE = 0.2
@@ -63,7 +64,7 @@ class Lottery:
         half = 2 ** (BITS_PER_SCAN - 1)
         strata = self._histogram.values()
         sizes = (sum(counts.get(prefix, 0) for counts in strata) for prefix in range(-half, half))
-        starts = F.from_json(F.lit(str(list(accumulate(sizes, initial=0)))), "array<bigint>")
+        starts = constant(list(accumulate(sizes, initial=0)), "array<bigint>")
         prefix = (F.shiftright(self._ticket, _FIRST_SHIFT) + half).cast("int")
         within = F.row_number().over(Window.partitionBy(prefix).orderBy(self._ticket))
         return self._rows.withColumn(column, starts[prefix] + within - 1)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,17 +19,17 @@ class Scaler:
     mean: tuple[float, ...]
     scale: tuple[float, ...]
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Standardise the column ``features``."""
-        values = ", ".join(
-            f"try_divide(features[{position}] - double('{mean}'), double('{scale}'))"
-            for position, (mean, scale) in enumerate(zip(self.mean, self.scale))
-        )
-        return rows.withColumn("features", F.expr(f"array({values})"))
+    def transform(self, rows: DataFrame, columns: Sequence[str] = FEATURE_NAMES) -> DataFrame:
+        """Standardise the named columns, which are given in vector order."""
+        scaled = {
+            name: f"({name} - double('{mean}')) * double('{1 / scale}') AS {name}"
+            for name, mean, scale in zip(columns, self.mean, self.scale, strict=True)
+        }
+        return rows.selectExpr(*(scaled.get(name, f"`{name}`") for name in rows.columns))
 
     def transform_block(self, block: np.ndarray) -> np.ndarray:
         """Standardise a block of vectors inside a task."""
-        return (block - self.mean) / self.scale
+        return (block - self.mean) * np.reciprocal(self.scale)
 
 
 def feature_statistics(rows: DataFrame) -> DataFrame:

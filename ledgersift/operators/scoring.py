@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 import numpy as np
@@ -12,8 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.functions.arrays import to_matrix
-from ledgersift.functions.features import feature_name
+from ledgersift.functions.arrays import Batches, to_matrix
+from ledgersift.functions.features import FEATURE_NAMES, feature_name
 from ledgersift.functions.metrics import millionths
 from ledgersift.models import Bundle, Classifier
 from ledgersift.operators.scaling import Scaler
@@ -68,13 +68,14 @@ def score_payments(
 
 def explain_alerts(payments: DataFrame, bundle: Bundle, reasons: int = 3) -> DataFrame:
     """For each payment that a linear model flags, the features that add most to its margin."""
-    scaled = bundle.preprocessing.scaler.transform(bundle.preprocessing.feature_state.vectors(payments, "txn_id"))
-    terms = [f"features[{at}] * double('{weight}')" for at, weight in enumerate(bundle.classifier.weights)]
-    alerts = scaled.selectExpr(
-        "txn_id",
-        f"array({', '.join(terms)}) AS contributions",
-        f"{' + '.join(terms)} + double('{bundle.classifier.intercept}') AS margin",
-    ).where("margin > 0")
+    state, scaler = bundle.preprocessing.feature_state, bundle.preprocessing.scaler
+    terms = [f"{name} * double('{weight}')" for name, weight in zip(FEATURE_NAMES, bundle.classifier.weights)]
+    margin = f"{' + '.join(terms)} + double('{bundle.classifier.intercept}')"
+    alerts = (
+        scaler.transform(state.derive(payments, "txn_id"))
+        .selectExpr("txn_id", f"array({', '.join(terms)}) AS contributions", f"{margin} AS margin")
+        .where("margin > 0")
+    )
     ranked = F.sort_array(
         F.transform(
             "contributions",
@@ -92,8 +93,8 @@ def _score_batches(
     classifiers: Mapping[str, Classifier],
     scalers: Mapping[str, Scaler],
     carried: Sequence[str],
-    batches: Iterator[pa.RecordBatch],
-) -> Iterator[pa.RecordBatch]:
+    batches: Batches,
+) -> Batches:
     for batch in batches:
         for name, classifier in classifiers.items():
             rows = _wanting(batch, name)

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgersift.functions.draws import SEED, choice
+from ledgersift.functions.draws import SEED, choice, uniform
 from ledgersift.functions.grid import KERNELS
 from ledgersift.functions.kernels import Kernel
 from ledgersift.models import Calibration, Classifier
@@ -28,11 +28,12 @@ from ledgersift.operators.feature_maps import (
 )
 from ledgersift.operators.hinge import Problem, Solution, minimise_hinge
 from ledgersift.operators.scoring import score_vectors
+from ledgersift.runtime import cached
 
 CALIBRATION_FOLDS = 5
 GAMMA_RULES = ("scale", "auto")
 MIN_ROWS_PER_TASK = 6_000
-MAX_ROWS_PER_TASK = 500_000
+MAX_ROWS_PER_TASK = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -78,11 +79,10 @@ class Trainer:
     ) -> None:
         self._landmarks, self._folds, self._seed = landmarks, folds, seed
         self.rows = train.withColumn("fold", choice(folds, "row_id", "fold", seed).cast("int"))
-        groups = self.rows.groupBy("label", "fold", F.size("features").alias("width")).count().collect()
-        if len({group.width for group in groups}) != 1 or {group.label for group in groups} - {0, 1}:
-            raise ValueError("Training needs rows with labels 0 and 1 and equally long feature vectors")
-        self._counts = Counter({(group.label, group.fold): group["count"] for group in groups})
-        self._width = groups[0].width
+        groups = self.rows.groupBy(F.expr("IF(label IN (0, 1), label, NULL)"), "fold").count().collect()
+        self._counts = Counter({(label, fold): count for label, fold, count in groups})
+        if not groups or any(label is None for label, _ in self._counts):
+            raise ValueError("Training needs rows whose labels are all 0 or 1")
         self._maps: dict[Kernel, FeatureMap] = {}
         self.row_count = self._counts.total()
 
@@ -105,21 +105,23 @@ class Trainer:
         if 0 in self._class_counts():
             raise ValueError("Fitting a classifier needs rows of both classes")
         started = time.perf_counter()
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(2, min(self.row_count // MIN_ROWS_PER_TASK, cores), self.row_count // MAX_ROWS_PER_TASK)
-        cached = self.rows.repartition(tasks, "row_id").select("label", "fold", "features").persist()
-        try:
-            fits = self._solve(cached, tasks, specs, [None, *range(self._folds if calibrate else 0)])
+        draw = uniform("row_id", "rehearsal", self._seed).alias("draw")
+        rows = self._spread().select("label", "fold", draw, "features")
+        with cached(rows):
+            fits = self._solve(rows, specs, [None, *range(self._folds if calibrate else 0)])
             if calibrate:
-                fits = _calibrated(cached, fits)
-        finally:
-            cached.unpersist()
+                fits = _calibrated(rows.drop("draw"), fits)
         elapsed, work = time.perf_counter() - started, sum(fit.seconds for fit in fits)
         return [fit._replace(seconds=float(elapsed * fit.seconds / work)) for fit in fits]
 
-    def _solve(
-        self, rows: DataFrame, tasks: int, specs: Sequence[SvmSpec], held_outs: Sequence[int | None]
-    ) -> list[Fit]:
+    def _spread(self) -> DataFrame:
+        """Share a set that would not keep all cores busy evenly among them; leave a larger one in place."""
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        if self.row_count > cores * MAX_ROWS_PER_TASK:
+            return self.rows
+        return self.rows.repartition(max(min(self.row_count // MIN_ROWS_PER_TASK, cores), 2), "row_id")
+
+    def _solve(self, rows: DataFrame, specs: Sequence[SvmSpec], held_outs: Sequence[int | None]) -> list[Fit]:
         maps = [self.feature_map(spec) for spec in specs]
         problems, solutions = {}, {}
         for number, (spec, feature_map) in enumerate(zip(specs, maps)):
@@ -133,7 +135,7 @@ class Trainer:
                     # The fold holds a whole class, so the best model of the rest always names the other.
                     constant = float(np.sign(fraud - legit))
                     solutions[number, held_out] = Solution(np.zeros(feature_map.width), constant, 0.0, 0.0)
-        solutions.update(zip(problems, minimise_hinge(rows, tasks, list(problems.values()))))
+        solutions.update(zip(problems, minimise_hinge(rows, self.row_count, list(problems.values()))))
 
         fits = []
         for number, feature_map in enumerate(maps):
@@ -147,6 +149,10 @@ class Trainer:
             sum(self._counts[label, fold] for fold in range(self._folds) if fold != held_out) for label in (0, 1)
         ]
 
+    @cached_property
+    def _width(self) -> int:
+        return self.rows.select(F.size("features")).first()[0]
+
     @cached_property
     def _identity(self) -> FeatureMap:
         return identity_map(self._width)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersift.functions.grid import CONFIG, config_name
+from ledgersift.functions.literals import constant
 from ledgersift.models import Bundle
 from ledgersift.operators.evaluation import each_once
 from ledgersift.operators.scoring import SCORES, score_payments
@@ -38,15 +39,13 @@ class PredictionArchive:
 
     def backfill(self, payments: DataFrame, bundles: Sequence[Bundle]) -> None:
         """Score each archived payment with just the bundles that have no row for it, and add the scores."""
-        configs = {bundle.name: list(bundle.config) for bundle in bundles}
-        if not configs:
-            return
+        configs = {bundle.name: bundle.config for bundle in bundles}
         done = F.collect_set(F.when(config_name().isin(*configs), config_name()))
-        gaps = self.read().groupBy("txn_id").agg(F.array_except(F.lit(list(configs)), done).alias("missing"))
+        gaps = self.read().groupBy("txn_id").agg(F.array_except(constant(list(configs), "array<string>"), done).alias("missing"))
         pending = materialize(payments.join(gaps.where("size(missing) > 0"), "txn_id"))
         keep = ["txn_id", F.col("isfraud").alias("label"), "missing"]
         scored = score_payments(pending, bundles, keep, wanted=F.col("missing"))
-        config = F.create_map(*(F.lit(entry) for pair in configs.items() for entry in pair))[F.col("model_name")]
+        config = constant(configs, "map<string, array<string>>")[F.col("model_name")]
         named = scored.withColumns({name: config[place] for place, name in enumerate(CONFIG)})
         self._table.append(named.withColumn("origin", F.lit("added")))
 

@@ -7,7 +7,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgersift.functions.features import unpacked_features
 from ledgersift.operators import sampling
 from ledgersift.operators.features import fit_feature_state, labelled
 from ledgersift.operators.monitoring import for_every_feature
@@ -49,7 +48,7 @@ def scaler_transform(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every payment's features, standardised with the statistics of those not held out."""
     state = fit_feature_state(read_table(spark, sf_dir, "payments"))
     scaled, _ = standardise(_split_as_held_out(spark, sf_dir), state)
-    return scaled.select(F.col("row_id").alias("txn_id"), "split", "label", *unpacked_features())
+    return scaled.withColumnRenamed("row_id", "txn_id")
 
 
 def prepare_training_sets(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:

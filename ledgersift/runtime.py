@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
 from typing import Any, TypeVar
 
@@ -67,6 +68,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(table)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[None]:
+    """Keep rows on the executors while they are scanned repeatedly. Lost partitions are recomputed."""
+    rows.persist()
+    try:
+        yield
+    finally:
+        rows.unpersist()
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a result that has to be small, failing rather than truncating it when it is not."""
     collected = rows.take(limit + 1)

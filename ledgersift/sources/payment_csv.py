@@ -32,10 +32,9 @@ COLUMN_NAMES = tuple(name for name, _, _ in COLUMNS)
 NULL_WORDS = ("", "NaN", "NA", "NULL")
 REJECTIONS = ("bad_header", "bad_shape", "bad_number")
 
-_NUMBER_FORMS = {
-    "int": r"\A *[+-]?[0-9]++ *\z",
-    "double": r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z",
-}
+# Casts also accept forms such as 1.5d, Infinity or a leading tab. With only these characters allowed,
+# they accept exactly the plain integers and the decimals.
+_NUMBER_CHARACTERS = {"int": "0-9 +-", "double": "0-9.eE +-"}
 # Possessive quantifiers keep matching linear in the length of a line.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
@@ -85,20 +84,20 @@ def judge_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """
     with_layout = lookup_join(lines, _layouts(headers), "file_name")
     carried = [name for name in with_layout.columns if name not in ("width", "places")]
-    split = with_layout.withColumn("fields", _fields(_without_return()))
-    texts = split.withColumns(
-        {f"{name}_text": _field_text(index) for index, name in enumerate(COLUMN_NAMES)}
-    )
-    typed = texts.withColumns({name: _typed(f"{name}_text", kind) for name, _, kind in COLUMNS})
-    unreadable = " OR ".join(
-        f"({name} IS NULL AND {name}_text IS NOT NULL)" for name, _, kind in COLUMNS if kind != "string"
+    typed = (
+        with_layout.withColumn("fields", _fields(_without_return()))
+        .withColumn("texts", F.expr("transform(places, place -> get(fields, place - 1))"))
+        .withColumn("texts", F.expr(f"transform(texts, text -> IF(text IN {NULL_WORDS}, NULL, text))"))
+        .selectExpr(
+            "*", *(f"try_cast(get(texts, {at}) AS {kind}) AS {name}" for at, (name, _, kind) in enumerate(COLUMNS))
+        )
     )
     verdict = (
         F.when(F.col("line_no") == 1, "header")
         .when(~has_text(), "blank")
         .when(F.col("places").isNull(), "bad_header")
         .when(F.expr("fields IS NULL OR size(fields) != width"), "bad_shape")
-        .when(F.expr(unreadable), "bad_number")
+        .when(_unreadable("int") | _unreadable("double"), "bad_number")
         .otherwise("accepted")
     )
     return typed.select(*carried, *COLUMN_NAMES, verdict.alias("verdict"))
@@ -149,12 +148,9 @@ def _fields(text: Column) -> Column:
     return F.when(~text.contains('"'), F.split(text, ",")).when(well_formed, F.transform(pieces, unquoted))
 
 
-def _field_text(index: int) -> Column:
-    field = f"get(fields, places[{index}] - 1)"
-    return F.expr(f"IF({field} IN {NULL_WORDS}, NULL, {field})")
-
-
-def _typed(text: str, kind: str) -> Column:
-    if kind == "string":
-        return F.col(text)
-    return F.expr(f"IF({text} RLIKE r'{_NUMBER_FORMS[kind]}', try_cast({text} AS {kind}), NULL)")
+def _unreadable(kind: str) -> Column:
+    """Whether any field of this numeric type holds something other than a number or a missing value."""
+    texts = {name: f"get(texts, {at})" for at, (name, _, own_kind) in enumerate(COLUMNS) if own_kind == kind}
+    failed_casts = [f"{name} IS NULL AND {text} IS NOT NULL" for name, text in texts.items()]
+    foreign = f"concat_ws('', {', '.join(texts.values())}) RLIKE '[^{_NUMBER_CHARACTERS[kind]}]'"
+    return F.expr(" OR ".join([*failed_casts, foreign]))

@@ -88,7 +88,7 @@ def test_scaler_uses_the_population_deviation_and_spares_constant_features(spark
     scaler = fit_scaler(train_frame(spark, [(1, 0.1), (2, 0.1), (3, 0.1)], [0, 0, 1]), width=2)
     assert scaler.mean == (2, 0.1)
     assert scaler.scale == pytest.approx((0.816497, 1))
-    scaled = scaler.transform(train_frame(spark, [(3, 2.1)], [0])).first().features
+    scaled = list(scaler.transform(spark.createDataFrame([(3.0, 2.1)], ["a", "b"]), ["a", "b"]).first())
     assert scaled == pytest.approx([1.224745, 2])
     assert scaled == scaler.transform_block(np.array([[3, 2.1]]))[0].tolist()
 

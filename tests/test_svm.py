@@ -4,7 +4,7 @@ import pytest
 from ledgersift.operators import hinge, svm
 from ledgersift.operators.feature_maps import gamma_rules
 from ledgersift.operators.svm import SvmSpec, Trainer
-from ledgersift.queries import training
+from ledgersift.queries import inputs, training
 from tests import brute_force
 from tests.support import assert_near_expectation, prepared_arrays, train_frame
 
@@ -68,12 +68,21 @@ def test_sums_added_in_stages_give_the_same_model(spark, monkeypatch):
     vectors, labels = rings()
     trainer = Trainer(train_frame(spark, vectors, labels))
     (direct,) = trainer.fit([SvmSpec("rbf")])
-    monkeypatch.setattr(svm, "MAX_ROWS_PER_TASK", 80)
+    monkeypatch.setattr(svm, "MIN_ROWS_PER_TASK", 80)
     monkeypatch.setattr(hinge, "SUMS_PER_TASK", 2)
     (staged,) = trainer.fit([SvmSpec("rbf")])
     assert staged.classifier.margins(vectors) == pytest.approx(direct.classifier.margins(vectors), abs=1e-6)
 
 
+def test_a_rehearsal_on_a_sample_does_not_change_the_minimum(spark, small_dir, monkeypatch):
+    trainer = Trainer(inputs.unbalanced_train(spark, small_dir))
+    specs = [SvmSpec(kernel) for kernel in ("linear", "rbf", "poly")]
+    direct = [fit.objective for fit in trainer.fit(specs)]
+    monkeypatch.setattr(hinge, "MIN_REHEARSAL_ROWS", 1)
+    monkeypatch.setattr(svm, "MAX_ROWS_PER_TASK", 1)
+    assert [fit.objective for fit in trainer.fit(specs)] == pytest.approx(direct, rel=0.01)
+
+
 @pytest.mark.parametrize(
     "vectors, labels",
     [
@@ -97,7 +106,7 @@ def test_unusable_input_is_refused(spark):
     with pytest.raises(ValueError, match="finite"):
         Trainer(train_frame(spark, [[1], [np.nan]], [0, 1])).fit([SvmSpec()])
     with pytest.raises(ValueError, match="equally long"):
-        Trainer(train_frame(spark, [[1], [2, 3]], [0, 1]))
+        Trainer(train_frame(spark, [[1], [2, 3]], [0, 1])).fit([SvmSpec("rbf")])
     for wrong in ({"kernel": "laplace"}, {"c": 0}, {"gamma": "big"}, {"gamma": -1.0}):
         with pytest.raises(ValueError):
             SvmSpec(**wrong)

@@ -29,9 +29,10 @@ class Kernel:
             return rows @ vectors.T
         rows = np.clip(rows, -LARGEST_VALUE, LARGEST_VALUE)
         if self.name == "rbf":
-            values = rows @ (2 * self.gamma * vectors).T
-            values -= self.gamma * squared_norms(rows)[:, None]
-            values -= self.gamma * squared_norms(vectors)
+            # With two more columns on each side, one product gives the whole of 2 x.v - |x|^2 - |v|^2.
+            left = np.column_stack([rows, squared_norms(rows), np.ones(len(rows))])
+            right = np.column_stack([2 * vectors, -np.ones(len(vectors)), -squared_norms(vectors)])
+            values = left @ (self.gamma * right).T
             return np.exp(values, out=values)
         values = rows @ (self.gamma * vectors).T
         if self.name == "poly":

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.arrays import Batches, in_slices, to_matrix
 from ledgersift.operators.feature_maps import FeatureMap
-from ledgersift.runtime import cached
+from ledgersift.runtime import cached, cores, in_fewer_tasks
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +34,7 @@ log = logging.getLogger(__name__)
 TOLERANCE = 0.005
 MAX_SCANS = 100
 ROWS_PER_BLOCK = 2048
-SUMS_PER_TASK = 32
+SUMS_PER_TASK = 16
 # A rehearsal uses one row in this many, within the limits below.
 REHEARSAL_RATIO = 10
 MIN_REHEARSAL_ROWS, MAX_REHEARSAL_ROWS = 20_000, 4_000_000
@@ -63,6 +63,28 @@ class Solution(NamedTuple):
     task_seconds: float
 
 
+class _Block(NamedTuple):
+    """Some rows under one feature map. Each ``mapped`` row ends in a 1, for the intercept.
+
+    ``leeway`` widens the smoothing of very long rows, whose margins swing far with every step.
+    """
+
+    mapped: np.ndarray
+    leeway: np.ndarray
+    labels: np.ndarray
+    folds: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def of(cls, batch: pa.RecordBatch, feature_map: FeatureMap) -> _Block:
+        features = to_matrix(batch["features"])
+        return cls(
+            np.column_stack([feature_map.transform_block(features), np.ones(len(features))]),
+            np.sqrt(np.maximum(feature_map.kernel.magnitudes(features), 1)),
+            *(batch[name].to_numpy() for name in ("label", "fold", "weight")),
+        )
+
+
 @dataclass
 class _Descent:
     """The course of one fit. A point is its weights followed by the intercept."""
@@ -75,27 +97,27 @@ class _Descent:
     task_seconds: float = 0.0
     finished: bool = False
 
-    def measure(self, signed: np.ndarray, costs: np.ndarray, leeway: np.ndarray) -> np.ndarray:
-        """One block's share of the sums that ``advance`` needs.
-
-        ``signed`` holds the mapped rows, each followed by 1, times the sign of their label. ``leeway``
-        widens the smoothing of very long rows, whose margins swing far with every step.
-        """
-        shortfalls = 1 - np.array(self.points) @ signed.T
-        softened = np.sqrt(shortfalls**2 + np.outer(self.smoothings, leeway) ** 2)
+    def measure(self, block: _Block) -> np.ndarray:
+        """One block's share of the sums that ``advance`` needs."""
+        costs, sides = np.take(self.problem.costs, block.labels) * block.weights, 2.0 * block.labels - 1
+        if self.problem.held_out is not None:
+            costs[block.folds == self.problem.held_out] = 0
+        shortfalls = 1 - np.array(self.points) @ block.mapped.T * sides
+        softened = np.sqrt(shortfalls**2 + np.outer(self.smoothings, block.leeway) ** 2)
         signs = shortfalls / softened
-        dual = np.zeros(len(signed))
-        for sign, size, change in zip(signs, softened, np.diff(shortfalls, axis=0)):
-            moved = sign + (1 - dual * sign) * change / size
-            dual = np.clip(moved, dual - _TO_BOUND * (1 + dual), dual + _TO_BOUND * (1 - dual))
+        dual = np.zeros(len(costs))
+        for sign, change in zip(signs, np.diff(shortfalls, axis=0) / softened[:-1]):
+            moved, anchor = sign + (1 - dual * sign) * change, (1 - _TO_BOUND) * dual
+            dual = anchor + (moved - anchor).clip(-_TO_BOUND, _TO_BOUND)
 
-        now, before = shortfalls[-1], shortfalls[-2:][0]
+        now, before = shortfalls[-1], shortfalls[self._previous]
         trials = before + np.outer(_STEP_FRACTIONS, now - before)
-        trial_losses = (trials + np.sqrt(trials**2 + (self.smoothings[-2:][0] * leeway) ** 2)) @ costs / 2
+        trial_losses = (trials + np.sqrt(trials**2 + (self.smoothings[self._previous] * block.leeway) ** 2)) @ costs / 2
         loss = np.maximum(now, 0) @ costs
         smoothing_error = (np.abs(now) - now * signs[-1]) @ costs / 2
-        gradient = -(costs * (1 + signs[-1]) / 2) @ signed
-        bent = signed * np.sqrt(costs * (1 - dual * signs[-1]) / (2 * softened[-1]))[:, None]
+        gradient = (-costs * sides * (1 + signs[-1]) / 2) @ block.mapped
+        bent = block.mapped[costs > 0]
+        bent *= np.sqrt(costs * (1 - dual * signs[-1]) / (2 * softened[-1]))[costs > 0, None]
         curvature = (bent.T @ bent)[np.tri(len(gradient), dtype=bool)]
         return np.concatenate([[loss, smoothing_error], trial_losses, gradient, curvature])
 
@@ -114,7 +136,7 @@ class _Descent:
         if objective < self.objective:
             self.best, self.objective = point, objective
 
-        previous = self.points[-2:][0]
+        previous = self.points[self._previous]
         trials = previous + np.outer(_STEP_FRACTIONS, point - previous)
         trial_objectives = trial_losses + trials**2 @ penalised / 2
         if trial_objectives[0] > trial_objectives[-1] * (1 + 1e-9):
@@ -133,6 +155,10 @@ class _Descent:
         self.points.append(point - step)
         self.smoothings.append(smoothing)
 
+    @property
+    def _previous(self) -> int:
+        return max(len(self.points) - 2, 0)
+
 
 def minimise_hinge(rows: DataFrame, row_count: int, problems: Sequence[Problem]) -> list[Solution]:
     """Solve all problems together.
@@ -144,7 +170,7 @@ def minimise_hinge(rows: DataFrame, row_count: int, problems: Sequence[Problem])
     descents = [_Descent(problem, [np.zeros(problem.feature_map.width + 1)]) for problem in problems]
     rehearsal_rows = min(row_count // REHEARSAL_RATIO, MAX_REHEARSAL_ROWS)
     if rehearsal_rows >= MIN_REHEARSAL_ROWS:
-        tasks = min(rows.sparkSession.sparkContext.defaultParallelism, rehearsal_rows // ROWS_PER_BLOCK + 1)
+        tasks = min(cores(rows.sparkSession), rehearsal_rows // ROWS_PER_BLOCK + 1)
         thin = partial(_thin, problems, rehearsal_rows / row_count)
         sample = rows.mapInArrow(thin, f"{rows.schema.toDDL()}, weight double").repartition(tasks, "draw")
         with cached(sample):
@@ -161,7 +187,7 @@ def minimise_hinge(rows: DataFrame, row_count: int, problems: Sequence[Problem])
 
 
 def _descend(rows: DataFrame, descents: Sequence[_Descent]) -> None:
-    rows = rows.select("label", "fold", "weight", "features")
+    rows = in_fewer_tasks(rows.select("label", "fold", "weight", "features"))
     tasks = rows.rdd.getNumPartitions()
     for _ in range(MAX_SCANS):
         unfinished = {number: descent for number, descent in enumerate(descents) if not descent.finished}
@@ -189,18 +215,12 @@ def _scan(descents: Mapping[int, _Descent], batches: Batches) -> Batches:
     for number, descent in descents.items():
         sharing[descent.problem.feature_map].append(number)
     sums, seconds = defaultdict(float), defaultdict(float)
-    for block in in_slices(batches, ROWS_PER_BLOCK):
-        features = to_matrix(block["features"])
-        labels, folds, weights = (block[name].to_numpy() for name in ("label", "fold", "weight"))
+    for batch in in_slices(batches, ROWS_PER_BLOCK):
         for feature_map, numbers in sharing.items():
             started = time.perf_counter()
-            signed = np.column_stack([feature_map.transform_block(features), np.ones(len(labels))])
-            signed *= (2.0 * labels - 1)[:, None]
-            leeway = np.sqrt(np.maximum(feature_map.kernel.magnitudes(features), 1))
+            block = _Block.of(batch, feature_map)
             for number in numbers:
-                problem = descents[number].problem
-                costs = np.take(problem.costs, labels) * weights * (folds != problem.held_out)
-                sums[number] += descents[number].measure(signed, costs, leeway)
+                sums[number] += descents[number].measure(block)
             for number in numbers:
                 seconds[number] += (time.perf_counter() - started) / len(numbers)
     if sums:

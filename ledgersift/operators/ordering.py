@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.draws import SEED
 from ledgersift.functions.literals import constant
-from ledgersift.runtime import materialize
+from ledgersift.runtime import cores, in_fewer_tasks, materialize
 
-ROWS_PER_RANGE = 250_000
+ROWS_PER_TASK = 2_000_000
+RANGES_PER_TASK = 4
 MAX_RANGES = 2**15
 SAMPLES_PER_RANGE = 32
 
@@ -48,7 +49,9 @@ def running_totals(
     before it. The cuts decide only how the work is divided, never the result.
     """
     rows = materialize(rows)
-    ranged = with_range(rows, order, _even_cuts(rows, order))
+    count = rows.count()
+    tasks = min(max(count // ROWS_PER_TASK, cores(rows.sparkSession)), MAX_RANGES)
+    ranged = with_range(rows, order, _even_cuts(rows, order, count, min(RANGES_PER_TASK * tasks, MAX_RANGES)))
     direction = F.desc if descending else F.asc
 
     group = Window.partitionBy(*keys).orderBy(direction("range_no"))
@@ -68,9 +71,12 @@ def running_totals(
         .orderBy(direction(order))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return ranged.join(offsets.hint("shuffle_hash"), [*keys, "range_no"]).withColumns(
-        {f"running_{name}": F.col(f"running_{name}") + F.sum(name).over(so_far) for name in amounts}
-    ).drop("range_no")
+    return (
+        ranged.repartition(tasks, *keys, "range_no")
+        .join(offsets.hint("shuffle_hash"), [*keys, "range_no"])
+        .withColumns({f"running_{name}": F.col(f"running_{name}") + F.sum(name).over(so_far) for name in amounts})
+        .drop("range_no")
+    )
 
 
 def interpolated_quantile(rows: DataFrame, column: str, share: float) -> float | None:
@@ -99,10 +105,7 @@ def discrete_quantile(rows: DataFrame, column: str, share: float) -> float | Non
     return values[0] if count else None
 
 
-def _even_cuts(rows: DataFrame, column: str) -> list[float]:
-    count = rows.count()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    ranges = min(max(count // ROWS_PER_RANGE, 4 * cores), MAX_RANGES)
+def _even_cuts(rows: DataFrame, column: str, count: int, ranges: int) -> list[float]:
     share = min(1.0, ranges * SAMPLES_PER_RANGE / max(count, 1))
     sample = sorted(value for (value,) in rows.select(column).dropna().sample(share, SEED).collect())
     return sample[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE]
@@ -119,7 +122,8 @@ def _order_statistics(
     values = rows.select(F.col(column).alias("value")).dropna()
     margin = 3 / SKETCH_ACCURACY
     shares = [max(share - margin, 0.0), min(share + margin, 1.0)]
-    count, bracket = values.agg(F.count("*"), F.percentile_approx("value", shares, SKETCH_ACCURACY)).first()
+    sketch = F.percentile_approx("value", shares, SKETCH_ACCURACY)
+    count, bracket = in_fewer_tasks(values).agg(F.count("*"), sketch).first()
     if not count:
         return 0, []
 

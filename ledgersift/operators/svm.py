@@ -28,7 +28,7 @@ from ledgersift.operators.feature_maps import (
 )
 from ledgersift.operators.hinge import Problem, Solution, minimise_hinge
 from ledgersift.operators.scoring import score_vectors
-from ledgersift.runtime import cached
+from ledgersift.runtime import cached, cores
 
 CALIBRATION_FOLDS = 5
 GAMMA_RULES = ("scale", "auto")
@@ -116,10 +116,10 @@ class Trainer:
 
     def _spread(self) -> DataFrame:
         """Share a set that would not keep all cores busy evenly among them; leave a larger one in place."""
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        if self.row_count > cores * MAX_ROWS_PER_TASK:
+        slots = cores(self.rows.sparkSession)
+        if self.row_count > slots * MAX_ROWS_PER_TASK:
             return self.rows
-        return self.rows.repartition(max(min(self.row_count // MIN_ROWS_PER_TASK, cores), 2), "row_id")
+        return self.rows.repartition(max(min(self.row_count // MIN_ROWS_PER_TASK, slots), 2), "row_id")
 
     def _solve(self, rows: DataFrame, specs: Sequence[SvmSpec], held_outs: Sequence[int | None]) -> list[Fit]:
         maps = [self.feature_map(spec) for spec in specs]

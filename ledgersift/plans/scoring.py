@@ -41,7 +41,8 @@ class PredictionArchive:
         """Score each archived payment with just the bundles that have no row for it, and add the scores."""
         configs = {bundle.name: bundle.config for bundle in bundles}
         done = F.collect_set(F.when(config_name().isin(*configs), config_name()))
-        gaps = self.read().groupBy("txn_id").agg(F.array_except(constant(list(configs), "array<string>"), done).alias("missing"))
+        missing = F.array_except(constant(list(configs), "array<string>"), done)
+        gaps = self.read().groupBy("txn_id").agg(missing.alias("missing"))
         pending = materialize(payments.join(gaps.where("size(missing) > 0"), "txn_id"))
         keep = ["txn_id", F.col("isfraud").alias("label"), "missing"]
         scored = score_payments(pending, bundles, keep, wanted=F.col("missing"))

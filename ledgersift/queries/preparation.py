@@ -82,7 +82,7 @@ def imbalance_comparison(spark: SparkSession, sf_dir: str, output: str | None =
 
 def _split_as_held_out(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All payments with a ``label`` and a ``split``: test for those that have a stored prediction."""
-    held_out = read_table(spark, sf_dir, "stored_predictions").select("txn_id").distinct()
+    held_out = materialize(read_table(spark, sf_dir, "stored_predictions").select("txn_id").distinct())
     return (
         read_table(spark, sf_dir, "payments")
         .join(held_out.withColumn("split", F.lit("test")), "txn_id", "left")

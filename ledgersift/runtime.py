@@ -23,6 +23,7 @@ T = TypeVar("T")
 BROADCAST_BYTES = 64 * 2**20
 JOIN_SALTS = 64
 CONCURRENT_ACTIONS = 8
+SUMMARY_TASKS = 4096
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -78,6 +79,19 @@ def cached(rows: DataFrame) -> Iterator[None]:
         rows.unpersist()
 
 
+def cores(spark: SparkSession) -> int:
+    """How many tasks the cluster runs at once."""
+    return spark.sparkContext.defaultParallelism
+
+
+def in_fewer_tasks(rows: DataFrame) -> DataFrame:
+    """Merge the splits of a huge input, without a shuffle, before each task sums it up in something bulky.
+
+    The number of sketches or matrices to combine then depends on the size of the cluster, not of the data.
+    """
+    return rows.coalesce(max(SUMMARY_TASKS, 4 * cores(rows.sparkSession)))
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a result that has to be small, failing rather than truncating it when it is not."""
     collected = rows.take(limit + 1)

@@ -17,7 +17,7 @@ from ledgersift.functions.kernels import Kernel
 from ledgersift.models import Bundle, Calibration, Classifier, Preprocessing
 from ledgersift.operators.features import FeatureState, TypeList
 from ledgersift.operators.scaling import Scaler
-from ledgersift.runtime import collect_bounded
+from ledgersift.runtime import collect_bounded, cores
 from ledgersift.sources.store import StoredTable
 from ledgersift.sources.tables import SCHEMAS, read_table
 
@@ -123,7 +123,7 @@ class BundleStore:
         """Store these bundles in place of any with the same names. Vectors without a model are ignored."""
         vectors = bundles.vectors.join(bundles.models, "model_name", "left_semi")
         rows = bundles.models.unionByName(vectors, allowMissingColumns=True)
-        self._table.replace(rows.repartition(self._table.spark.sparkContext.defaultParallelism, "model_name"))
+        self._table.replace(rows.repartition(cores(self._table.spark), "model_name"))
 
     def names(self) -> list[str]:
         """The names of the published models."""

@@ -11,9 +11,11 @@ Batches = Iterator[pa.RecordBatch]
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """View a non-empty column of equally long arrays as a matrix with one row per entry."""
+    """A matrix of a non-empty column of equally long vectors, given as arrays or packed by ``to_bytes``."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
+    if vectors.type in (pa.binary(), pa.large_binary()):
+        return np.frombuffer(b"".join(vectors.to_numpy(zero_copy_only=False))).reshape(len(vectors), -1)
     if np.ptp(np.diff(vectors.offsets)):
         raise ValueError("Feature vectors must all be equally long")
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
@@ -25,6 +27,12 @@ def to_arrays(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def to_bytes(matrix: np.ndarray) -> pa.BinaryArray:
+    """Pack each row of a matrix into one binary value, which Spark moves much faster than an array."""
+    packed = pa.py_buffer(np.ascontiguousarray(matrix, np.float64))
+    return pa.Array.from_buffers(pa.binary(8 * matrix.shape[1]), len(matrix), [None, packed]).cast(pa.binary())
+
+
 def in_slices(batches: Iterable[pa.RecordBatch], size: int) -> Batches:
     """Cut batches into non-empty slices of at most ``size`` rows."""
     for batch in batches:

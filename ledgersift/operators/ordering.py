@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.draws import SEED
 from ledgersift.functions.literals import constant
-from ledgersift.runtime import cores, in_fewer_tasks, materialize
+from ledgersift.runtime import in_fewer_tasks, materialize, tasks_for
 
 ROWS_PER_TASK = 2_000_000
 RANGES_PER_TASK = 4
@@ -50,7 +50,7 @@ def running_totals(
     """
     rows = materialize(rows)
     count = rows.count()
-    tasks = min(max(count // ROWS_PER_TASK, cores(rows.sparkSession)), MAX_RANGES)
+    tasks = min(tasks_for(rows.sparkSession, count, ROWS_PER_TASK), MAX_RANGES)
     ranged = with_range(rows, order, _even_cuts(rows, order, count, min(RANGES_PER_TASK * tasks, MAX_RANGES)))
     direction = F.desc if descending else F.asc
 

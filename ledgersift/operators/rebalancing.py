@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgersift.functions.draws import SEED, choice, uniform
 from ledgersift.operators.neighbors import nearest_neighbors
 from ledgersift.operators.sampling import Lottery
-from ledgersift.runtime import BROADCAST_BYTES, cores, materialize
+from ledgersift.runtime import BROADCAST_BYTES, materialize, tasks_for
 
 NEIGHBORS = 5
 NEW_ROWS_PER_TASK = 500_000
@@ -70,8 +70,7 @@ def smote(train: DataFrame, k: int = NEIGHBORS, seed: int = SEED) -> DataFrame:
     segments, segment_count = _segments(minority, k, seed), sizes.minority * k
     segment_bytes = segment_count * (16 * width + 100)
     wanted = sizes.majority - sizes.minority
-    tasks = max(cores(spark), wanted // NEW_ROWS_PER_TASK)
-    draws = spark.range(1, wanted + 1, numPartitions=tasks).select(
+    draws = spark.range(1, wanted + 1, numPartitions=tasks_for(spark, wanted, NEW_ROWS_PER_TASK)).select(
         F.col("id").alias("row_id"),
         choice(segment_count, "id", "smote segment", seed).alias("segment"),
         uniform("id", "smote gap", seed).alias("gap"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 import tempfile
 import uuid
@@ -84,6 +85,12 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def tasks_for(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """Enough tasks for this many rows, in whole waves that keep every core busy."""
+    slots = cores(spark)
+    return slots * max(math.ceil(rows / (slots * rows_per_task)), 1)
+
+
 def in_fewer_tasks(rows: DataFrame) -> DataFrame:
     """Merge the splits of a huge input, without a shuffle, before each task sums it up in something bulky.
 

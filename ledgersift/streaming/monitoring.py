@@ -5,12 +5,14 @@ No job sets a watermark: a row counts however late it is, and a repeat is recogn
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from ledgersift.functions.arrays import Batches
 from ledgersift.functions.features import day_no, feature_name, finite
 from ledgersift.functions.grid import CONFIG
 from ledgersift.functions.metrics import class_balance, in_cell
-from ledgersift.operators.evaluation import confusion_metrics, each_once
+from ledgersift.operators.evaluation import confusion_metrics
 from ledgersift.operators.features import FeatureState
 from ledgersift.operators.scaling import feature_statistics
 from ledgersift.streaming.jobs import StreamJob, appending, replacing, upserting
@@ -30,12 +32,26 @@ def scaler_statistics(payments: DataFrame, state: FeatureState, folder: str) ->
 
 def model_metrics(predictions: DataFrame, folder: str) -> StreamJob:
     """Keep each model's confusion cells and metrics current, counting redelivered predictions once."""
-    metrics = confusion_metrics(each_once(predictions, "label", "prediction"))
+    metrics = confusion_metrics(_first_copies(predictions, "label", "prediction"))
     return replacing(metrics, folder, large_state=True)
 
 
 def missed_frauds(predictions: DataFrame, payments: DataFrame, folder: str) -> StreamJob:
     """Append each fraud that a model let through, with its payment, whichever of the two arrives first."""
-    misses = each_once(predictions.where(in_cell("fn")))
+    misses = _first_copies(predictions.where(in_cell("fn")))
     details = payments.select("txn_id", "step", "txn_type", finite("amount").alias("amount"), "nameorig", "namedest")
     return appending(misses.join(details, "txn_id").select(*CONFIG, *details.columns), folder, large_state=True)
+
+
+def _first_copies(predictions: DataFrame, *columns: str) -> DataFrame:
+    """Each prediction the first time it arrives.
+
+    A stream shuffles every copy to the task that remembers the row, so most are dropped where they are read.
+    """
+
+    def drop_nearby_copies(batches: Batches) -> Batches:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    rows = predictions.select(*CONFIG, "txn_id", *columns)
+    return rows.mapInArrow(drop_nearby_copies, rows.schema).distinct()

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from ledgersift import runtime
-from ledgersift.operators import cells
+from ledgersift.operators import cells, neighbors
 from ledgersift.operators.neighbors import nearest_neighbors
 from ledgersift.queries.rebalancing import minority_knn_approx
 from tests import brute_force
@@ -39,6 +39,7 @@ def test_search_is_exact_with_the_limits_that_huge_inputs_reach(spark, monkeypat
     monkeypatch.setattr(cells, "CELLS_PER_TASK", 2)
     monkeypatch.setattr(cells, "CELL_ROWS", 64)
     monkeypatch.setattr(cells, "ROUTES_PER_STEP", 50)
+    monkeypatch.setattr(neighbors, "MIN_ROWS_FOR_STRAYS", 300)
     monkeypatch.setattr(runtime, "BROADCAST_BYTES", 0)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "17")
     try:

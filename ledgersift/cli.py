@@ -19,7 +19,6 @@ from ledgersift.plans.scoring import store_scores
 from ledgersift.plans.settings import Settings
 from ledgersift.plans.workspace import Workspace
 from ledgersift.session import start_session
-from ledgersift.sources.payment_csv import read_lines
 from ledgersift.sources.tables import SCHEMAS
 
 SHOWN_ROWS = 100
@@ -36,7 +35,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def ingest(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
     """Add CSV exports to the workspace's payment log, setting bad lines aside."""
-    workspace.log.ingest(read_lines(workspace.spark, options.csv))
+    workspace.log.ingest_files(options.csv)
     return workspace.log.file_summary().orderBy("file_name")
 
 
@@ -65,7 +64,7 @@ def _payments(workspace: Workspace, log: PaymentLog, options: argparse.Namespace
     if options.parquet:
         return workspace.spark.read.schema(SCHEMAS["payments"]).parquet(options.parquet)
     if options.csv:
-        log.ingest(read_lines(workspace.spark, options.csv))
+        log.ingest_files(options.csv)
     return log.payments()
 
 

@@ -12,9 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.functions.arrays import Batches, to_matrix
-from ledgersift.functions.features import FEATURE_NAMES, feature_name
-from ledgersift.functions.metrics import millionths
+from ledgersift.functions.arrays import Batches, to_arrays, to_matrix
+from ledgersift.functions.features import feature_name
 from ledgersift.models import Bundle, Classifier
 from ledgersift.operators.scaling import Scaler
 from ledgersift.runtime import union_all
@@ -67,24 +66,33 @@ def score_payments(
 
 
 def explain_alerts(payments: DataFrame, bundle: Bundle, reasons: int = 3) -> DataFrame:
-    """For each payment that a linear model flags, the features that add most to its margin."""
-    state, scaler = bundle.preprocessing.feature_state, bundle.preprocessing.scaler
-    terms = [f"{name} * double('{weight}')" for name, weight in zip(FEATURE_NAMES, bundle.classifier.weights)]
-    margin = f"{' + '.join(terms)} + double('{bundle.classifier.intercept}')"
-    alerts = (
-        scaler.transform(state.derive(payments, "txn_id"))
-        .selectExpr("txn_id", f"array({', '.join(terms)}) AS contributions", f"{margin} AS margin")
-        .where("margin > 0")
-    )
-    ranked = F.sort_array(
-        F.transform(
-            "contributions",
-            lambda value, at: F.struct(millionths(-value), at.alias("position"), value.alias("contribution")),
-        )
-    )
+    """For each payment that a linear model flags, the features that add most to its margin.
+
+    Contributions that agree to six decimals tie, and then follow feature order.
+    """
+    classifier, scaler, weights = bundle.classifier, bundle.preprocessing.scaler, bundle.classifier.weights
+
+    def explain(batches: Batches) -> Batches:
+        for batch in batches:
+            scaled = scaler.transform_block(to_matrix(batch["features"]))
+            margins = classifier.margins(scaled)
+            alerts = np.flatnonzero(margins > 0)
+            contributions = scaled[alerts] * weights
+            largest = np.argsort(-contributions.round(6), axis=1, kind="stable")[:, :reasons]
+            yield pa.record_batch(
+                {
+                    "txn_id": batch["txn_id"].take(alerts),
+                    "margin": margins[alerts],
+                    "positions": to_arrays(largest.astype(np.int32)),
+                    "contributions": to_arrays(np.take_along_axis(contributions, largest, axis=1)),
+                }
+            )
+
     return (
-        alerts.select("txn_id", "margin", F.posexplode(F.slice(ranked, 1, reasons)).alias("place", "reason"))
-        .selectExpr("txn_id", "place + 1 AS reason_rank", "reason.position", "reason.contribution", "margin")
+        bundle.preprocessing.feature_state.vectors(payments, "txn_id")
+        .mapInArrow(explain, "txn_id bigint, margin double, positions array<int>, contributions array<double>")
+        .select("*", F.posexplode("positions").alias("place", "position"))
+        .withColumns({"reason_rank": F.col("place") + 1, "contribution": F.get("contributions", "place")})
         .select("txn_id", "reason_rank", feature_name(), "contribution", "margin")
     )
 

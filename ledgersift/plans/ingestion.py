@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgersift.sources.payment_csv import COLUMN_NAMES, file_headers, has_text, judge_lines
+from ledgersift.sources.payment_csv import COLUMN_NAMES, file_headers, has_text, judge_lines, read_lines
 from ledgersift.sources.store import StoredTable
 from ledgersift.sources.tables import SCHEMAS
 
@@ -28,21 +28,30 @@ class PaymentLog:
         self._files = StoredTable(spark, f"{root}/files", "file_name string, header string, file_no bigint")
         self._lines = StoredTable(spark, f"{root}/lines", _JUDGED, key=["outcome"])
 
-    def ingest(self, lines: DataFrame) -> None:
-        """Add a delivery of ``file_name``, ``line_no`` and ``line_text``. Both outcomes are one write."""
+    def ingest(self, lines: DataFrame, may_repeat: bool = True) -> None:
+        """Add a delivery of ``file_name``, ``line_no`` and ``line_text``. Both outcomes are one write.
+
+        A delivery that is known to hold each line once can pass ``may_repeat=False`` to save a shuffle.
+        """
         names = lines.select("file_name").distinct()
-        first_delivery = not self._files.keys()
+        fresh = lines.where((F.col("line_no") != 1) & has_text()).select(*_LINE, "line_text")
+        if may_repeat:
+            fresh = fresh.distinct()
+        has_history = bool(self._files.keys())
         known = self._files.read().join(names, "file_name", "left_semi")
-        fresh = lines.where((F.col("line_no") != 1) & has_text()).select(*_LINE, "line_text").distinct()
-        if not first_delivery and not known.isEmpty():
+        if has_history and not known.isEmpty():
             fresh = fresh.join(self._lines.read().join(known, "file_name", "left_semi"), _LINE, "left_anti")
 
-        self._register(names.join(file_headers(lines), "file_name", "left"), first_delivery)
+        self._register(names.join(file_headers(lines), "file_name", "left"))
         headers = self._files.read().dropna(subset="header")
-        if not first_delivery:
+        if has_history:
             headers = headers.join(names, "file_name", "left_semi")
         self._lines.append(_with_outcome(judge_lines(fresh, headers)))
 
+    def ingest_files(self, path: str) -> None:
+        """Add a CSV file, or a folder of them."""
+        self.ingest(read_lines(self._files.spark, path), may_repeat=False)
+
     def payments(self) -> DataFrame:
         """The accepted lines as typed payments, each with the file and line it came from."""
         return self._lines.read([("accepted",)]).select(*_LINE, "txn_id", *COLUMN_NAMES)
@@ -63,10 +72,10 @@ class PaymentLog:
             F.expr("max(step) AS last_step"),
         )
 
-    def _register(self, files: DataFrame, first_delivery: bool) -> None:
+    def _register(self, files: DataFrame) -> None:
         """Number the files that are new, or whose header has only now arrived."""
         next_number = 0
-        if not first_delivery:
+        if self._files.keys():
             register = self._files.read().toDF("known_name", "known_header", "file_no")
             next_number = register.selectExpr("coalesce(max(file_no) + 1, 0)").first()[0]
             nothing_new = F.expr("file_name = known_name AND (known_header IS NOT NULL OR header IS NULL)")

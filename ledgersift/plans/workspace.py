@@ -10,7 +10,7 @@ from ledgersift.sources.bundles import BundleStore
 from ledgersift.sources.store import StoredTable
 
 _PREPROCESSING = """
-    type_names array<string>, large_amount double,
+    resampling string, type_names array<string>, large_amount double,
     feature_columns array<string>, scaler_mean array<double>, scaler_scale array<double>"""
 _SETS = "resampling string, split string, synthetic boolean, row_id bigint, label int, features array<double>"
 _MODELS = """
@@ -27,7 +27,7 @@ class Workspace:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.log = PaymentLog(spark, f"{root}/log")
-        self.preprocessing = StoredTable(spark, f"{root}/preprocessing", _PREPROCESSING)
+        self.preprocessing = StoredTable(spark, f"{root}/preprocessing", _PREPROCESSING, key=["resampling"])
         self.sets = StoredTable(spark, f"{root}/sets", _SETS, key=["resampling"], split_by=["split"])
         self.models = StoredTable(spark, f"{root}/models", _MODELS, key=CONFIG)
         self.predictions = StoredTable(spark, f"{root}/predictions", _PREDICTIONS, key=CONFIG)

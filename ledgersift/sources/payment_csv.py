@@ -54,7 +54,7 @@ def number_lines(splits: DataFrame) -> DataFrame:
     )
     last_line = F.sum("size").over(Window.partitionBy("file_name").orderBy("split_start"))
     shifts = sizes.select("file_name", "split_start", (last_line - F.col("last_read")).alias("shift"))
-    return lines.join(shifts, ["file_name", "split_start"]).selectExpr(
+    return lines.join(materialize(shifts), ["file_name", "split_start"]).selectExpr(
         "file_name", "read_order + shift AS line_no", "line_text"
     )
 

@@ -19,5 +19,8 @@ def ingest_lines(lines: DataFrame, log: PaymentLog, folder: str) -> StreamJob:
 
 def ingest_files(spark: SparkSession, inbox: str, log: PaymentLog, folder: str) -> StreamJob:
     """Ingest the CSV files that appear, each complete, in the folder ``inbox``."""
-    splits = text_splits(spark.readStream, inbox)
-    return per_batch(splits, folder, lambda batch, _: log.ingest(number_lines(batch)), log.file_summary)
+
+    def ingest(splits: DataFrame, _: int) -> None:
+        log.ingest(number_lines(splits), may_repeat=False)
+
+    return per_batch(text_splits(spark.readStream, inbox), folder, ingest, log.file_summary)

@@ -11,6 +11,9 @@ from ledgersift.functions.grid import KERNELS
 # Beyond this size a value could overflow when it is cubed, which would turn a margin into NaN.
 LARGEST_VALUE = 1e90
 
+VALUES_PER_PIECE = 2**16
+MIN_ROWS_PER_PIECE = 16
+
 
 @dataclass(frozen=True)
 class Kernel:
@@ -39,6 +42,16 @@ class Kernel:
             return np.multiply(values, np.square(values), out=values)
         return np.tanh(values, out=values)
 
+    def weighted_sums(
+        self, rows: np.ndarray, vectors: np.ndarray, weights: np.ndarray, out: np.ndarray | None = None
+    ) -> np.ndarray:
+        """``matrix(rows, vectors) @ weights``, in pieces small enough for the processor's cache."""
+        out = np.empty((len(rows), *weights.shape[1:])) if out is None else out
+        size = max(VALUES_PER_PIECE // max(len(vectors), 1), MIN_ROWS_PER_PIECE)
+        for start in range(0, len(rows), size):
+            np.matmul(self.matrix(rows[start : start + size], vectors), weights, out=out[start : start + size])
+        return out
+
     def magnitudes(self, rows: np.ndarray) -> np.ndarray:
         """How long each row is in the kernel's feature space, where a typical row has length 1."""
         if self.name in ("rbf", "sigmoid"):

@@ -12,8 +12,6 @@ from ledgersift.functions.kernels import Kernel
 from ledgersift.operators.features import FeatureState
 from ledgersift.operators.scaling import Scaler
 
-KERNEL_VALUES_PER_BLOCK = 2**16
-
 
 class Calibration(NamedTuple):
     """The log-odds of fraud are ``slope * margin + intercept``."""
@@ -47,9 +45,7 @@ class Classifier:
         """The margins of a block of scaled rows; a positive margin predicts fraud."""
         if self.kernel.name == "linear":
             return np.einsum("ij,j->i", block, self.weights) + self.intercept
-        pieces = np.array_split(block, 1 + len(block) * len(self.coefs) // KERNEL_VALUES_PER_BLOCK)
-        sums = [self.kernel.matrix(piece, self.vectors) @ self.coefs for piece in pieces]
-        return np.concatenate(sums) + self.intercept
+        return self.kernel.weighted_sums(block, self.vectors, self.coefs) + self.intercept
 
 
 @dataclass(frozen=True)

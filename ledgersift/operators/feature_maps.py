@@ -39,9 +39,9 @@ class FeatureMap:
         """The length of a mapped vector."""
         return self.basis.shape[1]
 
-    def transform_block(self, block: np.ndarray) -> np.ndarray:
+    def transform_block(self, block: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
         """Map a block of rows inside a task."""
-        return self.kernel.matrix(block, self.landmarks) @ self.basis
+        return self.kernel.weighted_sums(block, self.landmarks, self.basis, out)
 
     def column(self, features: str = "features") -> Column:
         """The mapped vector of each row."""

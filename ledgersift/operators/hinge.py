@@ -1,9 +1,9 @@
 """Minimise ``|w|^2 / 2 + sum(cost * max(0, 1 - y * (w.x + b)))`` over a DataFrame, in about ten scans.
 
 The corner of the hinge is smoothed, less at every step, and the smooth problem is solved with the
-primal-dual Newton method of Chan, Golub and Mulet (1999). Each scan sums the loss, gradient and curvature of
-every row, for all unfinished problems at once. Only these sums, whose size is fixed by the width of the
-feature map, are collected.
+primal-dual Newton method of Chan, Golub and Mulet (1999). Each scan sums the loss and gradient of every row,
+and the curvature, for all unfinished problems at once. Only these sums, whose size is fixed by the width of
+the feature map, are collected.
 
 The method keeps a dual value per row. Tasks recompute it from the short history of weights rather than
 store it, so they hold no state and a lost task is simply run again.
@@ -15,7 +15,7 @@ import logging
 import time
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -35,6 +35,7 @@ TOLERANCE = 0.005
 MAX_SCANS = 100
 ROWS_PER_BLOCK = 2048
 SUMS_PER_TASK = 16
+CURVATURE_ROWS_PER_DIMENSION = 300
 # A rehearsal uses one row in this many, within the limits below.
 REHEARSAL_RATIO = 10
 MIN_REHEARSAL_ROWS, MAX_REHEARSAL_ROWS = 20_000, 4_000_000
@@ -43,6 +44,8 @@ MIN_REHEARSAL_ROWS, MAX_REHEARSAL_ROWS = 20_000, 4_000_000
 _STEP_FRACTIONS = np.array([1, 0.5, 0.2, 0.05, 0.01, 0.001, 0])
 # A dual value moves at most this share of the way to its bound, which keeps the curvature positive.
 _TO_BOUND = 0.99
+# The number of random directions along which a row's leverage is estimated.
+_PROBES = 8
 _SUMS = "problem int, sums binary"
 
 
@@ -63,103 +66,6 @@ class Solution(NamedTuple):
     task_seconds: float
 
 
-class _Block(NamedTuple):
-    """Some rows under one feature map. Each ``mapped`` row ends in a 1, for the intercept.
-
-    ``leeway`` widens the smoothing of very long rows, whose margins swing far with every step.
-    """
-
-    mapped: np.ndarray
-    leeway: np.ndarray
-    labels: np.ndarray
-    folds: np.ndarray
-    weights: np.ndarray
-
-    @classmethod
-    def of(cls, batch: pa.RecordBatch, feature_map: FeatureMap) -> _Block:
-        features = to_matrix(batch["features"])
-        return cls(
-            np.column_stack([feature_map.transform_block(features), np.ones(len(features))]),
-            np.sqrt(np.maximum(feature_map.kernel.magnitudes(features), 1)),
-            *(batch[name].to_numpy() for name in ("label", "fold", "weight")),
-        )
-
-
-@dataclass
-class _Descent:
-    """The course of one fit. A point is its weights followed by the intercept."""
-
-    problem: Problem
-    points: list[np.ndarray]
-    smoothings: list[float] = field(default_factory=lambda: [1.0])
-    best: np.ndarray | None = None
-    objective: float = np.inf
-    task_seconds: float = 0.0
-    finished: bool = False
-
-    def measure(self, block: _Block) -> np.ndarray:
-        """One block's share of the sums that ``advance`` needs."""
-        costs, sides = np.take(self.problem.costs, block.labels) * block.weights, 2.0 * block.labels - 1
-        if self.problem.held_out is not None:
-            costs[block.folds == self.problem.held_out] = 0
-        shortfalls = 1 - np.array(self.points) @ block.mapped.T * sides
-        softened = np.sqrt(shortfalls**2 + np.outer(self.smoothings, block.leeway) ** 2)
-        signs = shortfalls / softened
-        dual = np.zeros(len(costs))
-        for sign, change in zip(signs, np.diff(shortfalls, axis=0) / softened[:-1]):
-            moved, anchor = sign + (1 - dual * sign) * change, (1 - _TO_BOUND) * dual
-            dual = anchor + (moved - anchor).clip(-_TO_BOUND, _TO_BOUND)
-
-        now, before = shortfalls[-1], shortfalls[self._previous]
-        trials = before + np.outer(_STEP_FRACTIONS, now - before)
-        trial_losses = (trials + np.sqrt(trials**2 + (self.smoothings[self._previous] * block.leeway) ** 2)) @ costs / 2
-        loss = np.maximum(now, 0) @ costs
-        smoothing_error = (np.abs(now) - now * signs[-1]) @ costs / 2
-        gradient = (-costs * sides * (1 + signs[-1]) / 2) @ block.mapped
-        bent = block.mapped[costs > 0]
-        bent *= np.sqrt(costs * (1 - dual * signs[-1]) / (2 * softened[-1]))[costs > 0, None]
-        curvature = (bent.T @ bent)[np.tri(len(gradient), dtype=bool)]
-        return np.concatenate([[loss, smoothing_error], trial_losses, gradient, curvature])
-
-    def advance(self, sums: np.ndarray) -> None:
-        """Given the sums over all rows: shorten the last step, finish, or take the next step."""
-        point, smoothing = self.points[-1], self.smoothings[-1]
-        (seconds, loss, smoothing_error), trial_losses, gradient, triangle = np.split(
-            sums, np.cumsum([3, len(_STEP_FRACTIONS), len(point)])
-        )
-        self.task_seconds += seconds
-        penalised = np.append(np.ones(len(point) - 1), 0)
-        objective = loss + penalised @ point**2 / 2
-        if not np.isfinite(sums).all():
-            raise ValueError("Features must be finite, and scaled so that the kernel does not overflow")
-        has_stepped = self.best is not None
-        if objective < self.objective:
-            self.best, self.objective = point, objective
-
-        previous = self.points[self._previous]
-        trials = previous + np.outer(_STEP_FRACTIONS, point - previous)
-        trial_objectives = trial_losses + trials**2 @ penalised / 2
-        if trial_objectives[0] > trial_objectives[-1] * (1 + 1e-9):
-            self.points[-1], self.smoothings[-1] = trials[trial_objectives[:-1].argmin()], self.smoothings[-2]
-            return
-
-        curvature = np.zeros((len(point), len(point)))
-        curvature[np.tri(len(point), dtype=bool)] = triangle
-        curvature += np.tril(curvature, -1).T + np.diag(penalised + 1e-10 + 1e-14 * curvature.diagonal())
-        gradient = gradient + penalised * point
-        step = np.linalg.solve(curvature, gradient)
-        gain = gradient @ step
-        self.finished = has_stepped and gain + smoothing_error < TOLERANCE * objective
-        if smoothing_error > max(gain, TOLERANCE * objective) / 2:
-            smoothing /= 2
-        self.points.append(point - step)
-        self.smoothings.append(smoothing)
-
-    @property
-    def _previous(self) -> int:
-        return max(len(self.points) - 2, 0)
-
-
 def minimise_hinge(rows: DataFrame, row_count: int, problems: Sequence[Problem]) -> list[Solution]:
     """Solve all problems together.
 
@@ -175,7 +81,7 @@ def minimise_hinge(rows: DataFrame, row_count: int, problems: Sequence[Problem])
         sample = rows.mapInArrow(thin, f"{rows.schema.toDDL()}, weight double").repartition(tasks, "draw")
         with cached(sample):
             _descend(sample, descents)
-        descents = [_Descent(descent.problem, descent.points, descent.smoothings) for descent in descents]
+        descents = [replace(descent, best=None, objective=np.inf, finished=False) for descent in descents]
 
     _descend(rows.withColumn("weight", F.lit(1.0)), descents)
     if not all(descent.finished for descent in descents):
@@ -187,12 +93,13 @@ def minimise_hinge(rows: DataFrame, row_count: int, problems: Sequence[Problem])
 
 
 def _descend(rows: DataFrame, descents: Sequence[_Descent]) -> None:
-    rows = in_fewer_tasks(rows.select("label", "fold", "weight", "features"))
+    rows = in_fewer_tasks(rows)
     tasks = rows.rdd.getNumPartitions()
-    for _ in range(MAX_SCANS):
+    for scan in range(MAX_SCANS):
         unfinished = {number: descent for number, descent in enumerate(descents) if not descent.finished}
         if not unfinished:
             return
+        log.debug("Scan %d serves %d of %d fits", scan + 1, len(unfinished), len(descents))
         for number, sums in _add_up(rows.mapInArrow(partial(_scan, unfinished), _SUMS), tasks).items():
             descents[number].advance(sums)
 
@@ -202,15 +109,17 @@ def _thin(problems: Sequence[Problem], share: float, batches: Batches) -> Batche
     costs = np.array(problems[0].costs)
     class_shares = share * costs * np.mean(1 / costs)
     kernels = {problem.feature_map.kernel for problem in problems}
-    for block in in_slices(batches, ROWS_PER_BLOCK):
-        features = to_matrix(block["features"])
+    for batch in in_slices(batches, ROWS_PER_BLOCK):
+        features = to_matrix(batch["features"])
         length = np.max([kernel.magnitudes(features) for kernel in kernels], axis=0, initial=1)
-        chance = np.minimum(class_shares[block["label"].to_numpy()] * length, 1)
-        yield block.append_column("weight", pa.array(1 / chance)).filter(block["draw"].to_numpy() < chance)
+        chance = np.minimum(class_shares[batch["label"].to_numpy()] * length, 1)
+        draw = batch["draw"].to_numpy() / chance
+        redrawn = batch.set_column(batch.schema.get_field_index("draw"), "draw", pa.array(draw))
+        yield redrawn.append_column("weight", pa.array(1 / chance)).filter(draw < 1)
 
 
 def _scan(descents: Mapping[int, _Descent], batches: Batches) -> Batches:
-    """Sum one partition for every problem. Problems that share a feature map share its evaluation."""
+    """Sum one partition for every problem. Problems that share a feature map share the large products."""
     sharing = defaultdict(list)
     for number, descent in descents.items():
         sharing[descent.problem.feature_map].append(number)
@@ -219,13 +128,14 @@ def _scan(descents: Mapping[int, _Descent], batches: Batches) -> Batches:
         for feature_map, numbers in sharing.items():
             started = time.perf_counter()
             block = _Block.of(batch, feature_map)
-            for number in numbers:
-                sums[number] += descents[number].measure(block)
-            for number in numbers:
-                seconds[number] += (time.perf_counter() - started) / len(numbers)
+            directions = [descents[number].points + descents[number].probes for number in numbers]
+            products = np.split(np.vstack(directions) @ block.mapped.T, np.cumsum([*map(len, directions)]))
+            for number, own_products in zip(numbers, products):
+                sums[number] += descents[number].measure(block, own_products)
+            seconds[feature_map] += (time.perf_counter() - started) / len(numbers)
     if sums:
-        packed = [np.append(seconds[number], values).tobytes() for number, values in sums.items()]
-        yield pa.record_batch({"problem": pa.array(sums, pa.int32()), "sums": packed})
+        timed = (np.append(seconds[descents[number].problem.feature_map], sums[number]) for number in sums)
+        yield pa.record_batch({"problem": pa.array(sums, pa.int32()), "sums": [total.tobytes() for total in timed]})
 
 
 def _add_up(per_task: DataFrame, tasks: int) -> dict[int, np.ndarray]:
@@ -245,3 +155,128 @@ def _add_up(per_task: DataFrame, tasks: int) -> dict[int, np.ndarray]:
 def _add_group(group: pa.Table) -> pa.Table:
     total = sum(np.frombuffer(sums.as_buffer()) for sums in group["sums"])
     return group.slice(0, 1).set_column(1, "sums", pa.array([total.tobytes()]))
+
+
+class _Block(NamedTuple):
+    """Some rows under one feature map. Each ``mapped`` row ends in a 1, for the intercept.
+
+    ``leeway`` widens the smoothing of very long rows, whose margins swing far with every step.
+    """
+
+    mapped: np.ndarray
+    leeway: np.ndarray
+    labels: np.ndarray
+    folds: np.ndarray
+    weights: np.ndarray
+    draws: np.ndarray
+
+    @classmethod
+    def of(cls, batch: pa.RecordBatch, feature_map: FeatureMap) -> _Block:
+        features = to_matrix(batch["features"])
+        mapped = np.ones((len(features), feature_map.width + 1))
+        feature_map.transform_block(features, out=mapped[:, :-1])
+        leeway = np.sqrt(np.maximum(feature_map.kernel.magnitudes(features), 1))
+        return cls(mapped, leeway, *(batch[name].to_numpy() for name in ("label", "fold", "weight", "draw")))
+
+
+@dataclass
+class _Descent:
+    """The course of one fit. A point is its weights followed by the intercept."""
+
+    problem: Problem
+    points: list[np.ndarray]
+    smoothings: list[float] = field(default_factory=lambda: [1.0])
+    probes: list[np.ndarray] = field(default_factory=list)
+    best: np.ndarray | None = None
+    objective: float = np.inf
+    task_seconds: float = 0.0
+    finished: bool = False
+
+    def measure(self, block: _Block, products: np.ndarray) -> np.ndarray:
+        """A block's share of the sums for ``advance``, given its products with the points and probes."""
+        costs, sides = np.take(self.problem.costs, block.labels) * block.weights, 2.0 * block.labels - 1
+        if self.problem.held_out is not None:
+            costs[block.folds == self.problem.held_out] = 0
+        margins, probed = np.split(products, [len(self.points)])
+
+        # The hinge of a shortfall z is (z + |z|) / 2. Smoothing softens |z| to sqrt(z^2 + smoothing^2).
+        shortfalls = 1 - margins * sides
+        smoothings = np.outer(self.smoothings, block.leeway)
+        softened = np.sqrt(shortfalls**2 + smoothings**2)
+        signs = shortfalls / softened
+        dual = np.zeros(len(costs))
+        for sign, change in zip(signs, np.diff(shortfalls, axis=0) / softened[:-1]):
+            moved, anchor = sign + (1 - dual * sign) * change, (1 - _TO_BOUND) * dual
+            dual = anchor + (moved - anchor).clip(-_TO_BOUND, _TO_BOUND)
+
+        now, before, sign = shortfalls[-1], shortfalls[self._previous], signs[-1]
+        trials = before + np.outer(_STEP_FRACTIONS, now - before)
+        trial_losses = (trials + np.sqrt(trials**2 + smoothings[self._previous] ** 2)) @ costs / 2
+        loss = np.maximum(now, 0) @ costs
+        smoothing_error = (np.abs(now) - now * sign) @ costs / 2
+        gradient = (-costs * sides * (1 + sign) / 2) @ block.mapped
+        curvature = _curvature(block, costs * (1 - dual * sign) / (2 * softened[-1]), probed)
+        return np.concatenate([[loss, smoothing_error], trial_losses, gradient, curvature])
+
+    def advance(self, sums: np.ndarray) -> None:
+        """Given the sums over all rows, shorten the last step if it made things worse, or else take the next."""
+        if not np.isfinite(sums).all():
+            raise ValueError("Features must be finite, and scaled so that the kernel does not overflow")
+        point, previous = self.points[-1], self.points[self._previous]
+        (seconds, loss, smoothing_error), trial_losses, gradient, curvature = np.split(
+            sums, np.cumsum([3, len(_STEP_FRACTIONS), len(point)])
+        )
+        self.task_seconds += seconds
+        has_stepped, objective = self.best is not None, loss + _penalty(point)
+        if objective < self.objective:
+            self.best, self.objective = point, objective
+
+        trials = previous + np.outer(_STEP_FRACTIONS, point - previous)
+        trial_objectives = trial_losses + _penalty(trials)
+        if trial_objectives[0] > trial_objectives[-1] * (1 + 1e-9):
+            self.points[-1], self.smoothings[-1] = trials[trial_objectives[:-1].argmin()], self.smoothings[-2]
+            return
+
+        gradient = gradient + np.append(point[:-1], 0)
+        step, *self.probes = _solve(curvature, gradient, np.random.default_rng(len(self.points)))
+        gain, allowed = gradient @ step, TOLERANCE * objective
+        self.finished = has_stepped and gain + smoothing_error < allowed
+        self.points.append(point - step)
+        sharpen = smoothing_error > max(gain, allowed) / 2
+        self.smoothings.append(self.smoothings[-1] / 2 if sharpen else self.smoothings[-1])
+
+    @property
+    def _previous(self) -> int:
+        return max(len(self.points) - 2, 0)
+
+
+def _penalty(points: np.ndarray) -> np.ndarray:
+    return (points[..., :-1] ** 2).sum(axis=-1) / 2
+
+
+def _curvature(block: _Block, bends: np.ndarray, probed: np.ndarray) -> np.ndarray:
+    """The lower triangle of a block's curvature, given how sharply the loss bends at each row.
+
+    Curvature only steers the steps, yet costs far more than the loss and gradient that decide where they
+    end. So it is estimated, from rows drawn by their leverage in the previous estimate (Xu et al., 2016).
+    """
+    if len(probed):
+        chances = np.minimum(CURVATURE_ROWS_PER_DIMENSION * bends * (probed**2).sum(axis=0), 1)
+    else:
+        chances = np.sign(bends)
+    drawn = block.draws < chances
+    bent = block.mapped[drawn]
+    bent *= np.sqrt(bends[drawn] / chances[drawn])[:, None]
+    return (bent.T @ bent)[np.tri(bent.shape[1], dtype=bool)]
+
+
+def _solve(triangle: np.ndarray, gradient: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """The Newton step, followed by probes whose squared products with a row add up to its leverage."""
+    size = len(gradient)
+    curvature = np.zeros((size, size))
+    curvature[np.tri(size, dtype=bool)] = triangle
+    # The penalty bends every weight but not the intercept; the tiny extra terms absorb floating-point error.
+    ridge = np.append(np.ones(size - 1), 1e-10) + 1e-12 * curvature.diagonal()
+    curvature += np.tril(curvature, -1).T + np.diag(ridge)
+    noise = np.linalg.cholesky(curvature) @ random.normal(0, _PROBES**-0.5, (size, _PROBES))
+    return np.linalg.solve(curvature, np.column_stack([gradient, noise])).T

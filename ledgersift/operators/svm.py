@@ -105,7 +105,7 @@ class Trainer:
         if 0 in self._class_counts():
             raise ValueError("Fitting a classifier needs rows of both classes")
         started = time.perf_counter()
-        draw = uniform("row_id", "rehearsal", self._seed).alias("draw")
+        draw = uniform("row_id", "fit", self._seed).alias("draw")
         rows = self._spread().select("label", "fold", draw, "features")
         with cached(rows):
             fits = self._solve(rows, specs, [None, *range(self._folds if calibrate else 0)])

@@ -120,12 +120,12 @@ def test_gamma_rules_use_the_variance_of_all_cells(spark):
 def test_calibration_uses_margins_from_models_that_never_saw_the_row(spark, small_dir):
     got = training.svm_calibrated(spark, small_dir).orderBy("row_id").toPandas()
     train, test = got[got.split == "train"], got[got.split == "test"]
-    _, vectors, labels = prepared_arrays(small_dir, "train")
+    ids, vectors, labels = prepared_arrays(small_dir, "train")
     assert test.fold.isna().all()
     assert_near_expectation(np.bincount(train.fold.astype(int)), [len(train) / 5] * 5)
 
     unseen = (train.fold == 3).to_numpy()
-    (without,) = Trainer(train_frame(spark, vectors[~unseen], labels[~unseen])).fit([SvmSpec()])
+    (without,) = Trainer(train_frame(spark, vectors[~unseen], labels[~unseen], ids[~unseen])).fit([SvmSpec()])
     assert train.margin[unseen].to_numpy() == pytest.approx(without.classifier.margins(vectors[unseen]), abs=1e-6)
 
     slope, intercept = got.slope[0], got.intercept[0]

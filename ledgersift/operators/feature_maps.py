@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.arrays import to_arrays, to_matrix
 from ledgersift.functions.draws import SEED, uniform
-from ledgersift.functions.kernels import Kernel
+from ledgersift.functions.kernels import Kernel, squared_norms
 
 LANDMARKS = 256
 CANDIDATES_PER_LANDMARK = 8
@@ -95,30 +95,23 @@ def identity_map(width: int) -> FeatureMap:
 
 def nystroem_map(kernel: Kernel, candidates: np.ndarray, landmarks: int = LANDMARKS) -> FeatureMap:
     """A map of at most ``landmarks`` dimensions that reproduces the kernel on the landmarks it picks."""
-    similarity = Kernel("rbf", kernel.gamma) if kernel.name == "sigmoid" else kernel
-    chosen = candidates[_least_alike(similarity, candidates, landmarks)]
-    lengths = _lengths(kernel, chosen)
+    # The cubic kernel is homogeneous, so only a landmark's direction matters to it.
+    lengths = np.maximum(kernel.magnitudes(candidates), 1e-100)
+    picked = _far_apart(candidates / np.cbrt(lengths)[:, None], landmarks)
+    chosen, lengths = candidates[picked], lengths[picked]
     values, directions = np.linalg.eigh(kernel.matrix(chosen, chosen) / np.outer(lengths, lengths))
     kept = values > max(values.max(), 0) * EIGENVALUE_FLOOR[kernel.name]
     return FeatureMap(kernel, chosen, directions[:, kept] / np.sqrt(values[kept]) / lengths[:, None])
 
 
-def _least_alike(kernel: Kernel, candidates: np.ndarray, count: int) -> list[int]:
-    """Repeatedly pick the candidate that those picked so far explain worst (pivoted Cholesky)."""
-    lengths = _lengths(kernel, candidates)
-    unexplained = np.ones(len(candidates))
-    factor = np.zeros((count, len(candidates)))
-    picked: list[int] = []
-    while len(picked) < count and unexplained.max() > 1e-8:
-        step, pick = len(picked), int(unexplained.argmax())
-        alike = kernel.matrix(candidates[[pick]], candidates)[0] / (lengths * lengths[pick])
-        explained = np.einsum("i,ij->j", factor[:step, pick], factor[:step])
-        factor[step] = (alike - explained) / np.sqrt(unexplained[pick])
-        unexplained -= factor[step] ** 2
-        unexplained[pick] = 0
+def _far_apart(points: np.ndarray, count: int) -> list[int]:
+    """Starting from the most central point, repeatedly pick the one farthest from all picked so far."""
+    norms = squared_norms(points)
+    gaps = np.full(len(points), np.inf)
+    picked, pick = [], int(squared_norms(points - points.mean(axis=0)).argmin())
+    while len(picked) < count and gaps[pick] > 0:
         picked.append(pick)
+        gaps = np.minimum(gaps, norms + norms[pick] - 2 * np.einsum("ij,j->i", points, points[pick]))
+        gaps[pick] = 0
+        pick = int(gaps.argmax())
     return picked
-
-
-def _lengths(kernel: Kernel, rows: np.ndarray) -> np.ndarray:
-    return np.maximum(kernel.magnitudes(rows), 1e-100)

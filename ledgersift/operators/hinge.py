@@ -2,8 +2,8 @@
 
 The corner of the hinge is smoothed, less at every step, and the smooth problem is solved with the
 primal-dual Newton method of Chan, Golub and Mulet (1999). Each scan sums the loss and gradient of every row,
-and the curvature, for all unfinished problems at once. Only these sums, whose size is fixed by the width of
-the feature map, are collected.
+and the curvature, for all unfinished problems at once. The size of these sums is fixed by the width of the
+feature map, whatever the number of rows.
 
 The method keeps a dual value per row. Tasks recompute it from the short history of weights rather than
 store it, so they hold no state and a lost task is simply run again.
@@ -12,6 +12,7 @@ store it, so they hold no state and a lost task is simply run again.
 from __future__ import annotations
 
 import logging
+import math
 import time
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
@@ -21,6 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +36,8 @@ log = logging.getLogger(__name__)
 TOLERANCE = 0.005
 MAX_SCANS = 100
 ROWS_PER_BLOCK = 2048
-SUMS_PER_TASK = 16
+SUMS_PER_TASK = 256
+MAX_COLLECTED_SUMS = 2**18
 CURVATURE_ROWS_PER_DIMENSION = 300
 # A rehearsal uses one row in this many, within the limits below.
 REHEARSAL_RATIO = 10
@@ -46,6 +49,8 @@ _STEP_FRACTIONS = np.array([1, 0.5, 0.2, 0.05, 0.01, 0.001, 0])
 _TO_BOUND = 0.99
 # The number of random directions along which a row's leverage is estimated.
 _PROBES = 8
+# A problem's sums start with the task time, the loss, the error due to smoothing and the trial losses.
+_LOSSES = 3 + len(_STEP_FRACTIONS)
 _SUMS = "problem int, sums binary"
 
 
@@ -100,8 +105,9 @@ def _descend(rows: DataFrame, descents: Sequence[_Descent]) -> None:
         if not unfinished:
             return
         log.debug("Scan %d serves %d of %d fits", scan + 1, len(unfinished), len(descents))
-        for number, sums in _add_up(rows.mapInArrow(partial(_scan, unfinished), _SUMS), tasks).items():
-            descents[number].advance(sums)
+        per_task = rows.mapInArrow(partial(_scan, unfinished), _SUMS)
+        for number, solved in _combine(per_task, tasks, unfinished).items():
+            descents[number].advance(solved)
 
 
 def _thin(problems: Sequence[Problem], share: float, batches: Batches) -> Batches:
@@ -138,23 +144,34 @@ def _scan(descents: Mapping[int, _Descent], batches: Batches) -> Batches:
         yield pa.record_batch({"problem": pa.array(sums, pa.int32()), "sums": [total.tobytes() for total in timed]})
 
 
-def _add_up(per_task: DataFrame, tasks: int) -> dict[int, np.ndarray]:
-    """Add the tasks' sums per problem, in as many shuffles as it takes to keep every addition small."""
-    partial_sums = per_task.withColumn("task", F.spark_partition_id())
-    while tasks > SUMS_PER_TASK:
-        tasks = -(-tasks // SUMS_PER_TASK)
-        grouped = partial_sums.withColumn("task", F.pmod("task", F.lit(tasks))).groupBy("problem", "task")
-        partial_sums = grouped.applyInArrow(_add_group, f"{_SUMS}, task int")
-    totals = defaultdict(float)
-    for batch in partial_sums.toArrow().to_batches():
-        for number, sums in zip(batch["problem"].to_pylist(), batch["sums"]):
-            totals[number] += np.frombuffer(sums.as_buffer())
-    return totals
+def _combine(per_task: DataFrame, tasks: int, descents: Mapping[int, _Descent]) -> dict[int, np.ndarray]:
+    """Add up the tasks' sums per problem and solve for its step.
 
+    Unless the sums are tiny this happens on the executors, in as many shuffles as keep each addition small.
+    """
+
+    def solve(group: pa.Table) -> pa.Table:
+        return _one_row(group, descents[group["problem"][0].as_py()].solve(_total(group)))
+
+    sums = per_task.withColumn("task", F.spark_partition_id())
+    if tasks * sum(len(descent.points[0]) ** 2 for descent in descents.values()) <= MAX_COLLECTED_SUMS:
+        collected = sums.toArrow()
+        solved = pa.concat_tables(solve(collected.filter(pc.field("problem") == number)) for number in descents)
+    else:
+        while tasks > SUMS_PER_TASK:
+            tasks = math.ceil(tasks / SUMS_PER_TASK)
+            grouped = sums.withColumn("task", F.col("task") % tasks).groupBy("problem", "task")
+            sums = grouped.applyInArrow(lambda group: _one_row(group, _total(group)), f"{_SUMS}, task int")
+        solved = sums.groupBy("problem").applyInArrow(solve, f"{_SUMS}, task int").toArrow()
+    return {row["problem"]: np.frombuffer(row["sums"]) for row in solved.to_pylist()}
+
+
+def _total(group: pa.Table) -> np.ndarray:
+    return sum(np.frombuffer(sums.as_buffer()) for sums in group.sort_by("task")["sums"])
 
-def _add_group(group: pa.Table) -> pa.Table:
-    total = sum(np.frombuffer(sums.as_buffer()) for sums in group["sums"])
-    return group.slice(0, 1).set_column(1, "sums", pa.array([total.tobytes()]))
+
+def _one_row(group: pa.Table, sums: np.ndarray) -> pa.Table:
+    return pa.table({"problem": group["problem"][:1], "sums": [sums.tobytes()], "task": group["task"][:1]})
 
 
 class _Block(NamedTuple):
@@ -193,7 +210,7 @@ class _Descent:
     finished: bool = False
 
     def measure(self, block: _Block, products: np.ndarray) -> np.ndarray:
-        """A block's share of the sums for ``advance``, given its products with the points and probes."""
+        """A block's share of the sums for ``solve``, given its products with the points and probes."""
         costs, sides = np.take(self.problem.costs, block.labels) * block.weights, 2.0 * block.labels - 1
         if self.problem.held_out is not None:
             costs[block.folds == self.problem.held_out] = 0
@@ -218,14 +235,30 @@ class _Descent:
         curvature = _curvature(block, costs * (1 - dual * sign) / (2 * softened[-1]), probed)
         return np.concatenate([[loss, smoothing_error], trial_losses, gradient, curvature])
 
-    def advance(self, sums: np.ndarray) -> None:
-        """Given the sums over all rows, shorten the last step if it made things worse, or else take the next."""
+    def solve(self, sums: np.ndarray) -> np.ndarray:
+        """Replace the curvature in the sums over all rows by the Newton step and new probes.
+
+        The squared products of a row with the probes add up to about its leverage.
+        """
+        point, size = self.points[-1], len(self.points[-1])
+        losses, gradient, triangle = np.split(sums, [_LOSSES, _LOSSES + size])
         if not np.isfinite(sums).all():
             raise ValueError("Features must be finite, and scaled so that the kernel does not overflow")
+        gradient = gradient + np.append(point[:-1], 0)
+        curvature = np.zeros((size, size))
+        curvature[np.tri(size, dtype=bool)] = triangle
+        # The penalty bends every weight but not the intercept; the tiny terms absorb floating-point error.
+        ridge = np.append(np.ones(size - 1), 1e-10) + 1e-12 * curvature.diagonal()
+        curvature += np.tril(curvature, -1).T + np.diag(ridge)
+        noise = np.random.default_rng(len(self.points)).normal(0, _PROBES**-0.5, (size, _PROBES))
+        solved = np.linalg.solve(curvature, np.column_stack([gradient, np.linalg.cholesky(curvature) @ noise]))
+        return np.concatenate([losses, gradient, *solved.T])
+
+    def advance(self, solved: np.ndarray) -> None:
+        """Given the result of ``solve``, shorten the last step if it made things worse, or else take the next."""
         point, previous = self.points[-1], self.points[self._previous]
-        (seconds, loss, smoothing_error), trial_losses, gradient, curvature = np.split(
-            sums, np.cumsum([3, len(_STEP_FRACTIONS), len(point)])
-        )
+        seconds, loss, smoothing_error, *trial_losses = solved[:_LOSSES]
+        gradient, step, *probes = solved[_LOSSES:].reshape(-1, len(point))
         self.task_seconds += seconds
         has_stepped, objective = self.best is not None, loss + _penalty(point)
         if objective < self.objective:
@@ -237,8 +270,7 @@ class _Descent:
             self.points[-1], self.smoothings[-1] = trials[trial_objectives[:-1].argmin()], self.smoothings[-2]
             return
 
-        gradient = gradient + np.append(point[:-1], 0)
-        step, *self.probes = _solve(curvature, gradient, np.random.default_rng(len(self.points)))
+        self.probes = probes
         gain, allowed = gradient @ step, TOLERANCE * objective
         self.finished = has_stepped and gain + smoothing_error < allowed
         self.points.append(point - step)
@@ -268,15 +300,3 @@ def _curvature(block: _Block, bends: np.ndarray, probed: np.ndarray) -> np.ndarr
     bent = block.mapped[drawn]
     bent *= np.sqrt(bends[drawn] / chances[drawn])[:, None]
     return (bent.T @ bent)[np.tri(bent.shape[1], dtype=bool)]
-
-
-def _solve(triangle: np.ndarray, gradient: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """The Newton step, followed by probes whose squared products with a row add up to its leverage."""
-    size = len(gradient)
-    curvature = np.zeros((size, size))
-    curvature[np.tri(size, dtype=bool)] = triangle
-    # The penalty bends every weight but not the intercept; the tiny extra terms absorb floating-point error.
-    ridge = np.append(np.ones(size - 1), 1e-10) + 1e-12 * curvature.diagonal()
-    curvature += np.tril(curvature, -1).T + np.diag(ridge)
-    noise = np.linalg.cholesky(curvature) @ random.normal(0, _PROBES**-0.5, (size, _PROBES))
-    return np.linalg.solve(curvature, np.column_stack([gradient, noise])).T

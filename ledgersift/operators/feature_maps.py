@@ -6,15 +6,16 @@ landmark rows instead turns it into a linear model, whose cost grows only in pro
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.functions.arrays import to_arrays, to_matrix
+from ledgersift.functions.arrays import to_arrays, to_bytes, to_matrix
 from ledgersift.functions.draws import SEED, uniform
 from ledgersift.functions.kernels import Kernel, squared_norms
 
@@ -74,34 +75,58 @@ def gamma_rules(train: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def landmark_candidates(
-    train: DataFrame, class_counts: Mapping[int, int], landmarks: int = LANDMARKS, seed: int = SEED
-) -> np.ndarray:
-    """A seeded sample of a fixed expected size from each class, so that the rare class is represented."""
-    legit, fraud = (landmarks * CANDIDATES_PER_LANDMARK / max(class_counts[label], 1) for label in (0, 1))
-    drawn = (
-        train.withColumn("draw", uniform("row_id", "landmark", seed))
-        .where(F.col("draw") < F.when(F.col("label") == 1, fraud).otherwise(legit))
-        .select("features")
-        .toArrow()
-    )
-    return np.unique(to_matrix(drawn["features"]), axis=0)
-
-
 def identity_map(width: int) -> FeatureMap:
     """The exact map of the linear kernel."""
     return FeatureMap(Kernel("linear", 1 / width), np.eye(width), np.eye(width))
 
 
-def nystroem_map(kernel: Kernel, candidates: np.ndarray, landmarks: int = LANDMARKS) -> FeatureMap:
-    """A map of at most ``landmarks`` dimensions that reproduces the kernel on the landmarks it picks."""
+def fit_feature_maps(
+    train: DataFrame,
+    class_counts: Sequence[int],
+    kernels: Iterable[Kernel],
+    landmarks: int = LANDMARKS,
+    seed: int = SEED,
+) -> dict[Kernel, FeatureMap]:
+    """For each kernel, a map of at most ``landmarks`` dimensions.
+
+    A task per kernel picks the landmarks from a seeded sample of fixed expected size. The sample is drawn
+    class by class, so that the rare class is represented.
+    """
+    kernels = list(set(kernels))
+    if not kernels:
+        return {}
+
+    def fit(candidates: pa.Table) -> pa.Table:
+        kernel = kernels[candidates["kernel_no"][0].as_py()]
+        chosen, basis = _landmark_basis(kernel, np.unique(to_matrix(candidates["features"]), axis=0), landmarks)
+        numbers = {"kernel_no": candidates["kernel_no"][: len(chosen)], "place": np.arange(len(chosen))}
+        return pa.table(numbers | {"landmark": to_bytes(chosen), "basis": to_bytes(basis)})
+
+    legit, fraud = (landmarks * CANDIDATES_PER_LANDMARK / max(count, 1) for count in class_counts)
+    fitted = (
+        train.where(uniform("row_id", "landmark", seed) < F.when(F.col("label") == 1, fraud).otherwise(legit))
+        .selectExpr("features", f"explode(sequence(0, {len(kernels) - 1})) AS kernel_no")
+        .groupBy("kernel_no")
+        .applyInArrow(fit, "kernel_no int, place bigint, landmark binary, basis binary")
+        .toArrow()
+        .sort_by("place")
+    )
+    maps = {}
+    for number, kernel in enumerate(kernels):
+        own = fitted.filter(pc.field("kernel_no") == number)
+        maps[kernel] = FeatureMap(kernel, to_matrix(own["landmark"]), to_matrix(own["basis"]))
+    return maps
+
+
+def _landmark_basis(kernel: Kernel, candidates: np.ndarray, landmarks: int) -> tuple[np.ndarray, np.ndarray]:
+    """Landmarks, and the basis under which their mapped vectors reproduce the kernel among them."""
     # The cubic kernel is homogeneous, so only a landmark's direction matters to it.
     lengths = np.maximum(kernel.magnitudes(candidates), 1e-100)
     picked = _far_apart(candidates / np.cbrt(lengths)[:, None], landmarks)
     chosen, lengths = candidates[picked], lengths[picked]
     values, directions = np.linalg.eigh(kernel.matrix(chosen, chosen) / np.outer(lengths, lengths))
     kept = values > max(values.max(), 0) * EIGENVALUE_FLOOR[kernel.name]
-    return FeatureMap(kernel, chosen, directions[:, kept] / np.sqrt(values[kept]) / lengths[:, None])
+    return chosen, directions[:, kept] / np.sqrt(values[kept]) / lengths[:, None]
 
 
 def _far_apart(points: np.ndarray, count: int) -> list[int]:

@@ -6,7 +6,6 @@ import time
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -18,21 +17,14 @@ from ledgersift.functions.grid import KERNELS
 from ledgersift.functions.kernels import Kernel
 from ledgersift.models import Calibration, Classifier
 from ledgersift.operators.calibration import fit_calibrations
-from ledgersift.operators.feature_maps import (
-    LANDMARKS,
-    FeatureMap,
-    gamma_rules,
-    identity_map,
-    landmark_candidates,
-    nystroem_map,
-)
+from ledgersift.operators.feature_maps import LANDMARKS, FeatureMap, fit_feature_maps, gamma_rules, identity_map
 from ledgersift.operators.hinge import Problem, Solution, minimise_hinge
 from ledgersift.operators.scoring import score_vectors
 from ledgersift.runtime import cached, cores
 
 CALIBRATION_FOLDS = 5
 GAMMA_RULES = ("scale", "auto")
-MIN_ROWS_PER_TASK = 6_000
+MIN_ROWS_PER_TASK = 4_000
 MAX_ROWS_PER_TASK = 2_000_000
 
 
@@ -72,7 +64,10 @@ def class_weights(train: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 class Trainer:
-    """Fits models to one training set of ``row_id``, ``label`` and scaled ``features``."""
+    """Fits models to one training set of ``row_id``, ``label`` and scaled ``features``.
+
+    ``rows`` is that set with each row's calibration ``fold``.
+    """
 
     def __init__(
         self, train: DataFrame, landmarks: int = LANDMARKS, folds: int = CALIBRATION_FOLDS, seed: int = SEED
@@ -83,18 +78,11 @@ class Trainer:
         self._counts = Counter({(label, fold): count for label, fold, count in groups})
         if not groups or any(label is None for label, _ in self._counts):
             raise ValueError("Training needs rows whose labels are all 0 or 1")
-        self._maps: dict[Kernel, FeatureMap] = {}
         self.row_count = self._counts.total()
 
     def feature_map(self, spec: SvmSpec) -> FeatureMap:
         """The map that stands in for a spec's kernel on this training set."""
-        if spec.kernel == "linear":
-            return self._identity
-        rule = {"scale": lambda: self._gamma_scale, "auto": lambda: 1 / self._width}.get(spec.gamma)
-        kernel = Kernel(spec.kernel, rule() if rule else spec.gamma)
-        if kernel not in self._maps:
-            self._maps[kernel] = nystroem_map(kernel, self._candidates, self._landmarks)
-        return self._maps[kernel]
+        return self._feature_maps(self.rows, [spec])[0]
 
     def fit(self, specs: Sequence[SvmSpec], calibrate: bool = False) -> list[Fit]:
         """Fit one classifier per spec, all in the same scans of the data.
@@ -105,12 +93,11 @@ class Trainer:
         if 0 in self._class_counts():
             raise ValueError("Fitting a classifier needs rows of both classes")
         started = time.perf_counter()
-        draw = uniform("row_id", "fit", self._seed).alias("draw")
-        rows = self._spread().select("label", "fold", draw, "features")
+        rows = self._spread().select("row_id", "label", "fold", "features")
         with cached(rows):
             fits = self._solve(rows, specs, [None, *range(self._folds if calibrate else 0)])
             if calibrate:
-                fits = _calibrated(rows.drop("draw"), fits)
+                fits = _calibrated(rows.drop("row_id"), fits)
         elapsed, work = time.perf_counter() - started, sum(fit.seconds for fit in fits)
         return [fit._replace(seconds=float(elapsed * fit.seconds / work)) for fit in fits]
 
@@ -121,21 +108,35 @@ class Trainer:
             return self.rows
         return self.rows.repartition(max(min(self.row_count // MIN_ROWS_PER_TASK, slots), 2), "row_id")
 
+    def _feature_maps(self, rows: DataFrame, specs: Sequence[SvmSpec]) -> list[FeatureMap]:
+        """A map per spec; specs with the same kernel and gamma share one."""
+        shortest, width = rows.selectExpr("min(size(features))", "max(size(features))").first()
+        if shortest != width:
+            raise ValueError("Feature vectors must all be equally long")
+        curved = [spec for spec in specs if spec.kernel != "linear"]
+        gammas = {"auto": 1 / width}
+        if any(spec.gamma == "scale" for spec in curved):
+            gammas["scale"] = gamma_rules(rows).first().gamma_scale
+        kernels = {spec: Kernel(spec.kernel, gammas.get(spec.gamma, spec.gamma)) for spec in curved}
+        maps = fit_feature_maps(rows, self._class_counts(), kernels.values(), self._landmarks, self._seed)
+        identity = identity_map(width)
+        return [maps[kernels[spec]] if spec in kernels else identity for spec in specs]
+
     def _solve(self, rows: DataFrame, specs: Sequence[SvmSpec], held_outs: Sequence[int | None]) -> list[Fit]:
-        maps = [self.feature_map(spec) for spec in specs]
+        maps = self._feature_maps(rows, specs)
         problems, solutions = {}, {}
         for number, (spec, feature_map) in enumerate(zip(specs, maps)):
             for held_out in held_outs:
                 legit, fraud = self._class_counts(held_out)
                 if legit and fraud:
                     per_class = spec.c * (legit + fraud) / 2
-                    costs = (per_class / legit, per_class / fraud)
-                    problems[number, held_out] = Problem(feature_map, costs, held_out)
+                    problems[number, held_out] = Problem(feature_map, (per_class / legit, per_class / fraud), held_out)
                 else:
                     # The fold holds a whole class, so the best model of the rest always names the other.
                     constant = float(np.sign(fraud - legit))
                     solutions[number, held_out] = Solution(np.zeros(feature_map.width), constant, 0.0, 0.0)
-        solutions.update(zip(problems, minimise_hinge(rows, self.row_count, list(problems.values()))))
+        with_draws = rows.withColumn("draw", uniform("row_id", "fit", self._seed)).drop("row_id")
+        solutions.update(zip(problems, minimise_hinge(with_draws, self.row_count, list(problems.values()))))
 
         fits = []
         for number, feature_map in enumerate(maps):
@@ -145,25 +146,8 @@ class Trainer:
         return fits
 
     def _class_counts(self, held_out: int | None = None) -> list[int]:
-        return [
-            sum(self._counts[label, fold] for fold in range(self._folds) if fold != held_out) for label in (0, 1)
-        ]
-
-    @cached_property
-    def _width(self) -> int:
-        return self.rows.select(F.size("features")).first()[0]
-
-    @cached_property
-    def _identity(self) -> FeatureMap:
-        return identity_map(self._width)
-
-    @cached_property
-    def _gamma_scale(self) -> float:
-        return gamma_rules(self.rows).first().gamma_scale
-
-    @cached_property
-    def _candidates(self) -> np.ndarray:
-        return landmark_candidates(self.rows, dict(enumerate(self._class_counts())), self._landmarks, self._seed)
+        folds = [fold for fold in range(self._folds) if fold != held_out]
+        return [sum(self._counts[label, fold] for fold in folds) for label in (0, 1)]
 
 
 def out_of_fold_margins(rows: DataFrame, fits: Sequence[Fit]) -> DataFrame:

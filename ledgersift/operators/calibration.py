@@ -34,25 +34,18 @@ class _Sigmoid:
     """One model's fit. Its log-odds are ``slope * (margin - centre) + level``."""
 
     def __init__(self, bins: Sequence[Row]) -> None:
-        labels, sizes, means = (np.array([row[name] for row in bins]) for name in ("label", "size", "mean"))
-        self.frauds, self.legits = int(sizes @ labels), int(sizes @ (1 - labels))
+        frauds, sizes, means = (np.array([row[name] for row in bins]) for name in ("frauds", "size", "mean"))
+        self.frauds, self.legits = int(frauds.sum()), int((sizes - frauds).sum())
         # The targets stop just short of 0 and 1, which keeps the slope finite when the classes separate.
         self.targets = (1 / (self.legits + 2), (self.frauds + 1) / (self.frauds + 2))
         self.centre = float(means[sizes.argmax()])
-        self._flat = len(set(labels)) == 1 or min(row.low for row in bins) == max(row.high for row in bins)
+        one_margin = min(row.low for row in bins) == max(row.high for row in bins)
+        self._flat = one_margin or not (self.frauds and self.legits)
 
-        shares, offsets, targets = sizes / sizes.sum(), means - self.centre, np.take(self.targets, labels)
-        self._restart(np.array([0.0, math.log(shares @ targets / (shares @ (1 - targets)))]))
-        for _ in range(MAX_STEPS):
-            if self.finished:
-                break
-            log_odds = self.trial[0] * offsets + self.trial[1]
-            chance = logistic(log_odds)
-            loss, error = np.logaddexp(0, log_odds) - targets * log_odds, chance - targets
-            bend = chance * (1 - chance)
-            self.advance(np.array([loss, error * offsets, error, bend * offsets**2, bend * offsets, bend]) @ shares)
-        # With margins crowded into a bin or two, the histogram says too little to start from.
-        self._restart(self.trial if len(bins) > 8 else self._start)
+        shares, targets = sizes / sizes.sum(), np.interp(frauds / sizes, (0, 1), self.targets)
+        self._start_at(np.array([0.0, math.log(shares @ targets / (shares @ (1 - targets)))]))
+        self._fit_histogram(shares, means - self.centre, targets)
+        self._start_at(self.trial)
 
     def advance(self, means: Sequence[float]) -> None:
         """Take the mean loss, gradient and curvature at ``trial``, and choose the next trial."""
@@ -86,10 +79,20 @@ class _Sigmoid:
             "log_loss": self.loss,
         }
 
-    def _restart(self, start: np.ndarray) -> None:
-        self.trial = self._accepted = self._start = start
+    def _start_at(self, start: np.ndarray) -> None:
+        self.trial = self._accepted = start
         self.loss, self.finished = math.inf, False
 
+    def _fit_histogram(self, shares: np.ndarray, distances: np.ndarray, targets: np.ndarray) -> None:
+        for _ in range(MAX_STEPS):
+            if self.finished:
+                return
+            log_odds = self.trial[0] * distances + self.trial[1]
+            chance = logistic(log_odds)
+            loss, error, bend = np.logaddexp(0, log_odds) - targets * log_odds, chance - targets, chance * (1 - chance)
+            terms = [loss, error * distances, error, bend * distances**2, bend * distances, bend]
+            self.advance(np.array(terms) @ shares)
+
 
 def fit_calibrations(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per model: class counts, the best ``slope`` and ``intercept``, and the mean ``log_loss`` there.
@@ -114,7 +117,8 @@ def fit_calibrations(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _histograms(rows: DataFrame, keys: Sequence[str]) -> dict[tuple, list[Row]]:
     """Bins that widen away from 0, so that their number is bounded whatever the margins."""
-    bins = rows.groupBy(*keys, "label", F.floor(F.asinh("margin") * BINS_PER_UNIT)).agg(
+    bins = rows.groupBy(*keys, F.floor(F.asinh("margin") * BINS_PER_UNIT)).agg(
+        F.sum("label").alias("frauds"),
         F.count("*").alias("size"),
         F.avg("margin").alias("mean"),
         F.min("margin").alias("low"),

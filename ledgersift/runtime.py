@@ -8,7 +8,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from functools import reduce
 from typing import Any, TypeVar
 
@@ -26,6 +27,8 @@ JOIN_SALTS = 64
 CONCURRENT_ACTIONS = 8
 SUMMARY_TASKS = 4096
 
+_working_block: ContextVar[ExitStack | None] = ContextVar("working_block", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every machine can reach, as named by ``spark.checkpoint.dir``.
@@ -54,20 +57,27 @@ def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObj
     return path.getFileSystem(context._jsc.hadoopConfiguration()), path
 
 
-def working_folder(spark: SparkSession) -> str:
-    """Create a new folder for intermediate data, which goes away when the application ends."""
-    folder = new_folder(spark, "work")
-    file_system, created = hadoop_path(spark, folder)
-    file_system.mkdirs(created)
-    file_system.deleteOnExit(created)
-    return folder
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once, into a new working table that outlives any executor, and continue from there.
 
+    The table goes away at the end of the enclosing ``working_tables`` block, or else of the application.
+    """
+    folder = new_folder(rows.sparkSession, "work")
+    rows.write.mode("errorifexists").parquet(folder)
+    file_system, created = hadoop_path(rows.sparkSession, folder)
+    if (block := _working_block.get()) is None:
+        file_system.deleteOnExit(created)
+    else:
+        block.callback(file_system.delete, created, True)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once, into a working table that outlives any executor, and continue from there."""
-    table = f"{working_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(table)
-    return rows.sparkSession.read.schema(rows.schema).parquet(table)
+
+@contextmanager
+def working_tables() -> Iterator[None]:
+    """Give back the space of the tables that ``materialize`` makes within the block, once it ends."""
+    with ExitStack() as block:
+        block.callback(_working_block.reset, _working_block.set(block))
+        yield
 
 
 @contextmanager
@@ -136,5 +146,5 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left")
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

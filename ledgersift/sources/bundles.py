@@ -64,6 +64,11 @@ class BundleTables:
         """The tables ``model_bundles`` and ``support_vectors`` of a folder."""
         return cls(read_table(spark, folder, "model_bundles"), read_table(spark, folder, "support_vectors"))
 
+    def only(self, names: Sequence[str]) -> BundleTables:
+        """The bundles with these names."""
+        named = F.col("model_name").isin(list(names))
+        return BundleTables(self.models.where(named), self.vectors.where(named))
+
     def load(self, name: str) -> Bundle:
         """Load one bundle for scoring."""
         return self.load_all([name])[0]
@@ -71,7 +76,7 @@ class BundleTables:
     def load_all(self, names: Sequence[str] | None = None) -> list[Bundle]:
         """Load the named bundles, or all, for scoring."""
         models = self._model_rows(names)
-        own_vectors = self.vectors.where(F.col("model_name").isin([model.model_name for model in models]))
+        own_vectors = self.only([model.model_name for model in models]).vectors
         support = defaultdict(list)
         for vector in collect_bounded(own_vectors, MAX_SUPPORT_VECTORS, "support vectors"):
             support[vector.model_name].append(vector)
@@ -105,7 +110,7 @@ class BundleTables:
         return described.fillna(0, ["support_count", "coef_abs_sum"])
 
     def _model_rows(self, names: Sequence[str] | None) -> list[Row]:
-        chosen = self.models if names is None else self.models.where(F.col("model_name").isin(list(names)))
+        chosen = self.models if names is None else self.only(names).models
         found = {row.model_name: row for row in collect_bounded(chosen, MAX_MODELS, "models")}
         if missing := sorted(set(names or ()) - set(found)):
             raise ModelNotFoundError(f"No model is published as {', '.join(missing)}")

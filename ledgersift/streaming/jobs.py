@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from ledgersift.runtime import working_tables
 from ledgersift.sources.store import StoredTable
 
 BATCHES_PER_COMPACTION = 32
@@ -103,7 +104,12 @@ def per_batch(
     rows: DataFrame, folder: str, action: Callable[[DataFrame, int], None], result: Callable[[], DataFrame]
 ) -> StreamJob:
     """Run batch code on every micro-batch. The action must be safe to repeat."""
-    return StreamJob(rows.sparkSession, lambda: rows.writeStream.foreachBatch(action), folder, result)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        with working_tables():
+            action(batch, batch_id)
+
+    return StreamJob(rows.sparkSession, lambda: rows.writeStream.foreachBatch(run), folder, result)
 
 
 def append_once(table: StoredTable, rows: DataFrame, batch_id: int) -> None:

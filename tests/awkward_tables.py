@@ -24,10 +24,12 @@ CSV_LINES = [
     (' +2 ," A,""B"" ", -1.5E+3 ,"",.5,5.,NA,NaN,NULL,"1"', "accepted"),
     (",,,,,,,,,", "accepted"),
     ('-2147483648,nan,1e-400,"' + "x," * 20_000 + '",1,1,null,1,1,007', "accepted"),
+    ('1,"' + 'a""' * 20_000 + '",1,C1,1,1,M1,1,1,0', "accepted"),
     (None, "blank"),
     ("", "blank"),
     ("\r", "blank"),
     (" ", "bad_shape"),
+    ('"x",' * 20_000, "bad_shape"),
     ("1,PAYMENT,9.5,C1,10,0.5,M1,0,0", "bad_shape"),
     ("1,PAYMENT,9.5,C1,10,0.5,M1,0,0,0,", "bad_shape"),
     ('1,PAYMENT,9.5,C1,10,0.5,M1,0,0,"0', "bad_shape"),

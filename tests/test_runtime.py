@@ -1,4 +1,6 @@
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -10,6 +12,17 @@ def test_working_tables_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in name for name in files)
 
 
+def test_a_block_gives_back_only_its_own_working_tables(spark):
+    def exists(table):
+        return Path(urlparse(table.inputFiles()[0]).path).exists()
+
+    before = runtime.materialize(spark.range(5))
+    with runtime.working_tables():
+        (inside,) = runtime.concurrently(spark, [lambda: runtime.materialize(before)])
+        assert exists(inside)
+    assert exists(before) and not exists(inside) and exists(runtime.materialize(before))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -4,12 +4,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ledgersift.plans.ingestion import PaymentLog
-from ledgersift.queries import inputs, serving_sql, streams, streams_sql
+from ledgersift.queries import evaluation_sql, inputs, serving_sql, streams, streams_sql
 from ledgersift.sources.bundles import BundleStore, BundleTables
 from ledgersift.sources.store import StoredTable
 from ledgersift.sources.tables import read_table
 from ledgersift.streaming import ingestion, jobs, monitoring, retraining, scoring
-from ledgersift.streaming.replay import Replay, run_to_end
+from ledgersift.streaming.replay import Replay, run_on_schedule
 from tests import brute_force
 from tests.awkward_tables import HEADER
 from tests.support import assert_same_rows, records, run_sql
@@ -30,21 +30,21 @@ def crash_after_the_next_write(job, monkeypatch):
 
 def test_receiver_totals_survive_a_replayed_batch_and_compaction(spark, tiny_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(jobs, "BATCHES_PER_COMPACTION", 2)
-    payments = Replay(read_table(spark, tiny_dir, "payments"))
+    payments = Replay(read_table(spark, tiny_dir, "payments"), str(tmp_path / "payments"))
     job = scoring.receiver_alerts(payments.stream, inputs.live_bundle(spark, tiny_dir), str(tmp_path))
     payments.deliver()
     crash_after_the_next_write(job, monkeypatch)
-    assert_same_rows(run_to_end([job], [payments]).toArrow(), run_sql(streams_sql.RECEIVER_TOTALS, tiny_dir))
+    assert_same_rows(run_on_schedule(job, payments).toArrow(), run_sql(streams_sql.RECEIVER_TOTALS, tiny_dir))
 
 
 def test_live_scores_are_written_once_despite_a_replayed_batch(spark, tiny_dir, tmp_path, monkeypatch):
     store = BundleStore(spark, str(tmp_path / "bundles"))
     store.publish(BundleTables.read(spark, tiny_dir))
-    payments = Replay(read_table(spark, tiny_dir, "payments"))
+    payments = Replay(read_table(spark, tiny_dir, "payments"), str(tmp_path / "payments"))
     job = retraining.live_scores(payments.stream, store, "smote_rbf", str(tmp_path / "job"))
     payments.deliver()
     crash_after_the_next_write(job, monkeypatch)
-    scores = run_to_end([job], [payments]).drop("model_name", "model_version")
+    scores = run_on_schedule(job, payments).drop("model_name", "model_version")
     assert_same_rows(scores.toArrow(), run_sql(serving_sql.PAYMENT_SCORES, tiny_dir))
 
 
@@ -64,13 +64,34 @@ def test_arriving_files_are_ingested_once_despite_a_crash(spark, tmp_path, monke
 
 
 def test_an_empty_stream_leaves_empty_tables_and_the_session_as_it_was(spark, tiny_dir, tmp_path):
-    payments = Replay(read_table(spark, tiny_dir, "payments").limit(0), deliveries=1)
-    predictions = Replay(read_table(spark, tiny_dir, "stored_predictions").limit(0), deliveries=1)
+    payments = Replay(read_table(spark, tiny_dir, "payments").limit(0), str(tmp_path / "a"), deliveries=1)
+    predictions = Replay(read_table(spark, tiny_dir, "stored_predictions").limit(0), str(tmp_path / "b"), deliveries=1)
     job = monitoring.missed_frauds(predictions.stream, payments.stream, str(tmp_path))
-    assert run_to_end([job], [payments, predictions]).collect() == []
+    assert run_on_schedule(job, payments, predictions).collect() == []
     assert all(spark.conf.get(name, None) is None for name in jobs.LARGE_STATE_SETTINGS)
 
 
+@pytest.mark.parametrize(
+    "query, sql",
+    [
+        (streams.stream_fraud_alerts, streams_sql.FRAUD_ALERTS),
+        (streams.stream_confusion_metrics, evaluation_sql.CONFUSION_METRICS),
+    ],
+    ids=["appended", "aggregated"],
+)
+def test_an_interrupted_replay_continues_where_it_stopped(spark, tiny_dir, tmp_path, monkeypatch, query, sql):
+    catch_up = jobs.StreamJob.catch_up
+
+    def catch_up_and_crash(job):
+        catch_up(job)
+        raise OSError("the machine was lost")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(jobs.StreamJob, "catch_up", catch_up_and_crash)
+        query(spark, tiny_dir, str(tmp_path))
+    assert_same_rows(query(spark, tiny_dir, str(tmp_path)).toArrow(), run_sql(sql, tiny_dir))
+
+
 def test_scoring_moves_to_each_retrained_model(spark, small_dir):
     scores = streams.stream_retrain_models(spark, small_dir).collect()
     labels = {row["txn_id"]: row["isfraud"] for row in records(small_dir, "payments")}

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgersift.functions.arrays import logistic
+from ledgersift.models import Calibration
 from ledgersift.runtime import cached, collect_bounded, small_frame
 
 log = logging.getLogger(__name__)
@@ -25,6 +26,7 @@ MAX_BINS = 2_000_000
 MAX_STEPS = 100
 # Fitting ends with a Newton step that promises less than this share of the loss.
 TOLERANCE = 1e-14
+MARGIN_LIMIT = 3
 
 _RESULT = "fraud_count bigint, legit_count bigint, slope double, intercept double, log_loss double"
 _PARAMETERS = "centre double, slope double, level double, legit_target double, fraud_target double"
@@ -115,6 +117,21 @@ def fit_calibrations(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     return small_frame(rows.sparkSession, results, f"{_key_schema(rows, keys)}, {_RESULT}")
 
 
+def usable_calibrations(scores: DataFrame, key: str) -> dict[object, Calibration]:
+    """Each model's best sigmoid, guarded against being turned upside down by a few rows.
+
+    One far outlier on the wrong side, which the cubic kernel readily produces, can outweigh all other rows.
+    The best slope is then negative, and the probabilities would rank a good model's payments in reverse.
+    Such a model is calibrated on margins held within ``MARGIN_LIMIT`` instead, if that sets it right.
+    """
+    fitted = {row[key]: row for row in fit_calibrations(scores, [key]).collect()}
+    if reversed_models := [name for name, row in fitted.items() if row.slope < 0]:
+        limited = F.expr(f"IF(abs(margin) > {MARGIN_LIMIT}, sign(margin) * {MARGIN_LIMIT}, margin)")
+        tamed = scores.where(F.col(key).isin(reversed_models)).withColumn("margin", limited)
+        fitted |= {row[key]: row for row in fit_calibrations(tamed, [key]).collect() if row.slope > 0}
+    return {name: Calibration(row.slope, row.intercept) for name, row in fitted.items()}
+
+
 def _histograms(rows: DataFrame, keys: Sequence[str]) -> dict[tuple, list[Row]]:
     """Bins that widen away from 0, so that their number is bounded whatever the margins."""
     bins = rows.groupBy(*keys, F.floor(F.asinh("margin") * BINS_PER_UNIT)).agg(

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from ledgersift.functions.draws import SEED, choice, uniform
 from ledgersift.functions.grid import KERNELS
 from ledgersift.functions.kernels import Kernel
-from ledgersift.models import Calibration, Classifier
-from ledgersift.operators.calibration import fit_calibrations
+from ledgersift.models import Classifier
+from ledgersift.operators.calibration import usable_calibrations
 from ledgersift.operators.feature_maps import LANDMARKS, FeatureMap, fit_feature_maps, gamma_rules, identity_map
 from ledgersift.operators.hinge import Problem, Solution, minimise_hinge
 from ledgersift.operators.scoring import score_vectors
@@ -171,8 +171,7 @@ def _model_name(fit_no: int) -> Column:
 
 
 def _calibrated(rows: DataFrame, fits: Sequence[Fit]) -> list[Fit]:
-    found = fit_calibrations(out_of_fold_margins(rows, fits), ["fit_no"]).collect()
-    calibrations = {row.fit_no: Calibration(row.slope, row.intercept) for row in found}
+    calibrations = usable_calibrations(out_of_fold_margins(rows, fits), "fit_no")
     return [
         fit._replace(classifier=replace(fit.classifier, calibration=calibrations[number]))
         for number, fit in enumerate(fits)

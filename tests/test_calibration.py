@@ -3,21 +3,24 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from ledgersift.operators.calibration import fit_calibrations
+from ledgersift.operators.calibration import fit_calibrations, usable_calibrations
 from ledgersift.queries.training import calibrate_platt
 from ledgersift.runtime import small_frame
 from tests.brute_force import platt_gradient
 from tests.support import records
 
 
-def calibrate(spark, cases):
+def scores(spark, cases):
     rows = [
         {"model": model, "label": int(label), "margin": margin}
         for model, (labels, margins) in cases.items()
         for label, margin in zip(labels, margins)
     ]
-    fitted = fit_calibrations(small_frame(spark, rows, "model string, label int, margin double"), ["model"])
-    return {row.model: row for row in fitted.collect()}
+    return small_frame(spark, rows, "model string, label int, margin double")
+
+
+def calibrate(spark, cases):
+    return {row.model: row for row in fit_calibrations(scores(spark, cases), ["model"]).collect()}
 
 
 def test_small_and_degenerate_models(spark):
@@ -49,6 +52,16 @@ def test_the_optimum_is_found_at_any_scale_of_margins(spark):
     assert gradient == pytest.approx([0, 0], abs=1e-7)
 
 
+def test_one_outlier_cannot_reverse_a_good_model(spark):
+    labels, margins = [0] * 90 + [1] * 10, [-1.0] * 90 + [1.0] * 10
+    cases = {"good": (labels, margins), "outlier": ([*labels, 0], [*margins, 1e5]), "bad": (labels, margins[::-1])}
+    optimum, usable = calibrate(spark, cases), usable_calibrations(scores(spark, cases), "model")
+    assert optimum["outlier"].slope < 0 < usable["outlier"].slope
+    assert optimum["bad"].slope < 0
+    for model in ("good", "bad"):
+        assert usable[model] == pytest.approx((optimum[model].slope, optimum[model].intercept))
+
+
 def test_every_stored_model_gets_its_optimum(spark, small_dir):
     scored = defaultdict(dict)
     for row in records(small_dir, "stored_predictions"):

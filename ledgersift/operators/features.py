@@ -101,8 +101,14 @@ def fit_feature_state(payments: DataFrame) -> FeatureState:
 
 
 def feature_table(payments: DataFrame, state: FeatureState) -> DataFrame:
-    """Each payment's id, its unscaled features as named columns, and its label."""
-    return state.derive(payments, "txn_id", "isfraud").selectExpr("txn_id", *FEATURE_NAMES, "isfraud AS label")
+    """Each payment's id, its unscaled features as named columns, and its label.
+
+    Column metadata records the threshold and, if it is short enough to list, the dictionary.
+    """
+    table = state.derive(payments, "txn_id", "isfraud").selectExpr("txn_id", *FEATURE_NAMES, "isfraud AS label")
+    if isinstance(state.types, TypeList):
+        table = table.withMetadata("type_encoded", {"type_names": state.types.names})
+    return table.withMetadata("is_large_transaction", {"large_amount": repr(state.large_amount)})
 
 
 def labelled(payments: DataFrame) -> DataFrame:

@@ -47,6 +47,9 @@ MIN_REHEARSAL_ROWS, MAX_REHEARSAL_ROWS = 20_000, 4_000_000
 _STEP_FRACTIONS = np.array([1, 0.5, 0.2, 0.05, 0.01, 0.001, 0])
 # A dual value moves at most this share of the way to its bound, which keeps the curvature positive.
 _TO_BOUND = 0.99
+# Rows far from the corner still resist a step a little, so that it does not throw many of them across. The
+# resistance is this share of the mean loss, and so fades away where the classes can be separated.
+_DAMPING = 0.2
 # The number of random directions along which a row's leverage is estimated.
 _PROBES = 8
 # A problem's sums start with the task time, the loss, the error due to smoothing and the trial losses.
@@ -204,6 +207,8 @@ class _Descent:
     points: list[np.ndarray]
     smoothings: list[float] = field(default_factory=lambda: [1.0])
     probes: list[np.ndarray] = field(default_factory=list)
+    total_cost: float = 0.0
+    damping: float = 0.0
     best: np.ndarray | None = None
     objective: float = np.inf
     task_seconds: float = 0.0
@@ -232,8 +237,8 @@ class _Descent:
         loss = np.maximum(now, 0) @ costs
         smoothing_error = (np.abs(now) - now * sign) @ costs / 2
         gradient = (-costs * sides * (1 + sign) / 2) @ block.mapped
-        curvature = _curvature(block, costs * (1 - dual * sign) / (2 * softened[-1]), probed)
-        return np.concatenate([[loss, smoothing_error], trial_losses, gradient, curvature])
+        bends = costs * (1 - dual * sign + self.damping / block.leeway**2) / (2 * softened[-1])
+        return np.concatenate([[loss, smoothing_error], trial_losses, gradient, _curvature(block, bends, probed)])
 
     def solve(self, sums: np.ndarray) -> np.ndarray:
         """Replace the curvature in the sums over all rows by the Newton step and new probes.
@@ -270,7 +275,9 @@ class _Descent:
             self.points[-1], self.smoothings[-1] = trials[trial_objectives[:-1].argmin()], self.smoothings[-2]
             return
 
-        self.probes = probes
+        # At the first point every margin is 0, so the loss there is the total cost.
+        self.total_cost = self.total_cost or loss
+        self.probes, self.damping = probes, _DAMPING * min(loss / self.total_cost, 1)
         gain, allowed = gradient @ step, TOLERANCE * objective
         self.finished = has_stepped and gain + smoothing_error < allowed
         self.points.append(point - step)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgersift.sources.payment_csv import COLUMN_NAMES, file_headers, has_text, judge_lines, read_lines
+from ledgersift.sources.payment_csv import COLUMN_NAMES, file_headers, has_text, check_lines, read_lines
 from ledgersift.sources.store import StoredTable
 from ledgersift.sources.tables import SCHEMAS
 
@@ -14,11 +14,11 @@ LINE_BITS = 39
 NUMBERING_TASKS = 16
 
 _LINE = ["file_name", "line_no"]
-_JUDGED = f"outcome string, file_name string, line_no bigint, {SCHEMAS['payments']}, reason string, line_text string"
+_CHECKED = f"outcome string, file_name string, line_no bigint, {SCHEMAS['payments']}, reason string, line_text string"
 
 
 class PaymentLog:
-    """Everything ingested so far. Each line is judged once, however often it is delivered.
+    """Everything ingested so far. Each line is checked once, however often it is delivered.
 
     A register gives each file a permanent number and remembers its header. So payment ids are unique and
     never change, and lines that follow in a later delivery are still understood.
@@ -26,7 +26,7 @@ class PaymentLog:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._files = StoredTable(spark, f"{root}/files", "file_name string, header string, file_no bigint")
-        self._lines = StoredTable(spark, f"{root}/lines", _JUDGED, key=["outcome"])
+        self._lines = StoredTable(spark, f"{root}/lines", _CHECKED, key=["outcome"])
 
     def ingest(self, lines: DataFrame, may_repeat: bool = True) -> None:
         """Add a delivery of ``file_name``, ``line_no`` and ``line_text``. Both outcomes are one write.
@@ -37,7 +37,7 @@ class PaymentLog:
         fresh = lines.where((F.col("line_no") != 1) & has_text()).select(*_LINE, "line_text")
         if may_repeat:
             fresh = fresh.distinct()
-        has_history = bool(self._files.keys())
+        has_history = self._files.is_stored()
         known = self._files.read().join(names, "file_name", "left_semi")
         if has_history and not known.isEmpty():
             fresh = fresh.join(self._lines.read().join(known, "file_name", "left_semi"), _LINE, "left_anti")
@@ -46,7 +46,7 @@ class PaymentLog:
         headers = self._files.read().dropna(subset="header")
         if has_history:
             headers = headers.join(names, "file_name", "left_semi")
-        self._lines.append(_with_outcome(judge_lines(fresh, headers)))
+        self._lines.append(_with_outcome(check_lines(fresh, headers)))
 
     def ingest_files(self, path: str) -> None:
         """Add a CSV file, or a folder of them."""
@@ -75,7 +75,7 @@ class PaymentLog:
     def _register(self, files: DataFrame) -> None:
         """Number the files that are new, or whose header has only now arrived."""
         next_number = 0
-        if self._files.keys():
+        if self._files.is_stored():
             register = self._files.read().toDF("known_name", "known_header", "file_no")
             next_number = register.selectExpr("coalesce(max(file_no) + 1, 0)").first()[0]
             nothing_new = F.expr("file_name = known_name AND (known_header IS NOT NULL OR header IS NULL)")
@@ -86,13 +86,13 @@ class PaymentLog:
         self._files.append(files.withColumn("file_no", share + place * NUMBERING_TASKS + next_number))
 
 
-def _with_outcome(judged: DataFrame) -> DataFrame:
-    return judged.selectExpr(
-        "IF(verdict = 'accepted', 'accepted', 'rejected') AS outcome",
+def _with_outcome(checked: DataFrame) -> DataFrame:
+    return checked.selectExpr(
+        "IF(status = 'accepted', 'accepted', 'rejected') AS outcome",
         *_LINE,
         f"""IF(shiftright(line_no, {LINE_BITS}) = 0, file_no * {2**LINE_BITS} + line_no,
             raise_error(concat('Line number out of range in ', file_name))) AS txn_id""",
         *COLUMN_NAMES,
-        "nullif(verdict, 'accepted') AS reason",
-        "IF(verdict = 'accepted', NULL, line_text) AS line_text",
+        "nullif(status, 'accepted') AS reason",
+        "IF(status = 'accepted', NULL, line_text) AS line_text",
     )

@@ -33,7 +33,7 @@ class PredictionArchive:
 
     def adopt(self, predictions: DataFrame) -> None:
         """Start an empty archive from the predictions of earlier runs, each once and with NaN as null."""
-        if not self._table.keys():
+        if not self._table.is_stored():
             changes = {"probability": F.expr("nanvl(probability, NULL)"), "origin": F.lit("stored")}
             self._table.replace(each_once(predictions, "label", *SCORES).withColumns(changes))
 

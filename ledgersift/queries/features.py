@@ -33,7 +33,10 @@ ESTIMATE_ACCURACY = 5000
 
 
 def feature_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The 27 features and the label of every payment."""
+    """The 27 features, in model order, and the label of every payment.
+
+    The fitted dictionary and threshold come along as metadata of the columns that they define.
+    """
     payments = read_table(spark, sf_dir, "payments")
     return feature_table(payments, fit_feature_state(payments))
 

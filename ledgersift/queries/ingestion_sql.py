@@ -7,8 +7,8 @@ _TYPED = (
     "namedest, oldbalancedest, newbalancedest, isfraud"
 )
 
-# Defines `judged`, every distinct line with its verdict, and `accepted`, the typed payments.
-JUDGED_LINES = rf"""
+# Defines `checked`, every distinct line with its status, and `accepted`, the typed payments.
+CHECKED_LINES = rf"""
 lines AS (
     SELECT file_name, line_no, regexp_replace(any_value(line_text), '\r$', '') AS line, count(*) AS deliveries
     FROM csv_lines GROUP BY file_name, line_no
@@ -35,7 +35,7 @@ lines AS (
         cells[list_position(names, 'newbalanceDest')] AS newbalancedest,
         cells[list_position(names, 'isFraud')] AS isfraud
     FROM named
-), judged AS (
+), checked AS (
     SELECT *, CASE
         WHEN line_no = 1 THEN 'header'
         WHEN coalesce(line, '') = '' THEN 'blank'
@@ -49,37 +49,37 @@ lines AS (
         WHEN list_bool_or([
             NOT regexp_full_match(f, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
             FOR f IN [{", ".join(_MONEY)}]]) THEN 'bad_number'
-        ELSE 'accepted' END AS verdict
+        ELSE 'accepted' END AS status
     FROM texts
 ), accepted AS (
     SELECT * REPLACE (
         try_cast(step AS INTEGER) AS step, try_cast(isfraud AS INTEGER) AS isfraud,
         {", ".join(f"try_cast({name} AS DOUBLE) AS {name}" for name in _MONEY)})
-    FROM (SELECT file_name, line_no, {_TYPED} FROM judged WHERE verdict = 'accepted')
+    FROM (SELECT file_name, line_no, {_TYPED} FROM checked WHERE status = 'accepted')
 )"""
 
-ACCEPTED_LINES = f"WITH {JUDGED_LINES} SELECT * FROM accepted"
+ACCEPTED_LINES = f"WITH {CHECKED_LINES} SELECT * FROM accepted"
 
 CSV_VALIDATION_REPORT = f"""
-WITH {JUDGED_LINES}
+WITH {CHECKED_LINES}
 SELECT file_name,
     count(*) FILTER (line_no != 1) AS data_lines,
-    count(*) FILTER (verdict = 'blank') AS blank,
-    count(*) FILTER (verdict = 'bad_header') AS bad_header,
-    count(*) FILTER (verdict = 'bad_shape') AS bad_shape,
-    count(*) FILTER (verdict = 'bad_number') AS bad_number,
-    count(*) FILTER (verdict = 'accepted') AS accepted,
-    count(*) FILTER (verdict = 'accepted' AND list_count([{_TYPED}]) < 10) AS incomplete,
+    count(*) FILTER (status = 'blank') AS blank,
+    count(*) FILTER (status = 'bad_header') AS bad_header,
+    count(*) FILTER (status = 'bad_shape') AS bad_shape,
+    count(*) FILTER (status = 'bad_number') AS bad_number,
+    count(*) FILTER (status = 'accepted') AS accepted,
+    count(*) FILTER (status = 'accepted' AND list_count([{_TYPED}]) < 10) AS incomplete,
     (sum(deliveries) - count(*))::BIGINT AS redelivered,
-    min(line_no) FILTER (verdict LIKE 'bad%') AS first_rejected_line
-FROM judged GROUP BY file_name"""
+    min(line_no) FILTER (status LIKE 'bad%') AS first_rejected_line
+FROM checked GROUP BY file_name"""
 
 FILE_SUMMARY = f"""
-WITH {JUDGED_LINES}
+WITH {CHECKED_LINES}
 SELECT file_name,
-    count(*) FILTER (verdict = 'accepted') AS accepted,
-    count(*) FILTER (verdict != 'accepted') AS rejected,
+    count(*) FILTER (status = 'accepted') AS accepted,
+    count(*) FILTER (status != 'accepted') AS rejected,
     count(*) FILTER (a.isfraud = 1) AS fraud_count,
     coalesce(sum(a.amount), 0) AS amount_sum, min(a.step) AS first_step, max(a.step) AS last_step
-FROM judged LEFT JOIN accepted a USING (file_name, line_no)
-WHERE verdict NOT IN ('header', 'blank') GROUP BY file_name"""
+FROM checked LEFT JOIN accepted a USING (file_name, line_no)
+WHERE status NOT IN ('header', 'blank') GROUP BY file_name"""

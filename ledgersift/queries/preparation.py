@@ -63,7 +63,8 @@ def store_prepared_sets(spark: SparkSession, sf_dir: str, output: str | None = N
     sets = inputs.workspace(spark, output).sets
     prepared = read_table(spark, sf_dir, "prepared_rows").withColumn("synthetic", F.lit(False))
     sets.replace(prepared)
-    sets.replace(prepared.where("resampling = 'none'"))
+    if sets.is_stored("none"):
+        sets.replace(prepared.where("resampling = 'none'"))
     return reports.set_shapes(sets.read())
 
 

@@ -3,7 +3,7 @@
 from ledgersift.functions.features import FEATURE_NAMES
 from ledgersift.queries.evaluation_sql import GRID_ORDER, METRICS, RESULTS
 from ledgersift.queries.features_sql import DERIVED, FROZEN
-from ledgersift.queries.ingestion_sql import JUDGED_LINES
+from ledgersift.queries.ingestion_sql import CHECKED_LINES
 
 # Defines `scored` from `scaled`, which has a bundle's columns, a `txn_id` and the scaled vector `x`.
 _SCORED = """
@@ -71,7 +71,7 @@ FROM described LEFT JOIN results r ON config = model_name"""
 PAYMENT_SCORES = f"WITH {LIVE_SCORES} SELECT txn_id, margin, prediction, probability FROM scored"
 
 BEST_MODEL_CSV_SCORES = f"""
-WITH {JUDGED_LINES}, {_DESCRIBED}, source AS (
+WITH {CHECKED_LINES}, {_DESCRIBED}, source AS (
     SELECT *, row_number() OVER (ORDER BY file_name, line_no) AS txn_id
     FROM accepted JOIN model_bundles ON model_name = (
         SELECT model_name FROM described

@@ -1,4 +1,4 @@
-"""Headed CSV exports of payments: numbering their lines, and judging and typing each line.
+"""Headed CSV exports of payments: numbering their lines, and checking and typing each line.
 
 Files may differ in column order and carry extra columns, and every bad line must be reported with its
 place and reason. Spark's CSV reader does neither, so lines are split with string functions and each is
@@ -75,10 +75,10 @@ def has_text() -> Column:
     return F.coalesce(~F.col("line_text").isin("", "\r"), F.lit(False))
 
 
-def judge_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Add the ten typed payment columns and a ``verdict`` to every line.
+def check_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Add the ten typed payment columns and a ``status`` to every line.
 
-    The verdict is the first that applies of ``header``, ``blank``, ``bad_header`` (the file has none, or it
+    The status is the first that applies of ``header``, ``blank``, ``bad_header`` (the file has none, or it
     lacks a payment column), ``bad_shape`` (a stray quote, or a field count unlike the header's),
     ``bad_number`` and ``accepted``. Further columns of ``lines`` and ``headers`` are carried along.
     """
@@ -92,7 +92,7 @@ def judge_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
             "*", *(f"try_cast(get(texts, {at}) AS {kind}) AS {name}" for at, (name, _, kind) in enumerate(COLUMNS))
         )
     )
-    verdict = (
+    status = (
         F.when(F.col("line_no") == 1, "header")
         .when(~has_text(), "blank")
         .when(F.col("places").isNull(), "bad_header")
@@ -100,23 +100,23 @@ def judge_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
         .when(_unreadable("int") | _unreadable("double"), "bad_number")
         .otherwise("accepted")
     )
-    return typed.select(*carried, *COLUMN_NAMES, verdict.alias("verdict"))
+    return typed.select(*carried, *COLUMN_NAMES, status.alias("status"))
 
 
 def validation_report(lines: DataFrame) -> DataFrame:
     """Per file, how many lines were accepted, skipped, rejected for each reason, or delivered again."""
     once = lines.groupBy("file_name", "line_no", "line_text").agg(F.count("*").alias("deliveries"))
-    verdict = F.col("verdict")
+    status = F.col("status")
     has_gap = F.expr(" OR ".join(f"{name} IS NULL" for name in COLUMN_NAMES))
     return (
-        judge_lines(once, file_headers(lines))
+        check_lines(once, file_headers(lines))
         .groupBy("file_name")
         .agg(
-            F.count_if(verdict != "header").alias("data_lines"),
-            *(F.count_if(verdict == name).alias(name) for name in ("blank", *REJECTIONS, "accepted")),
-            F.count_if((verdict == "accepted") & has_gap).alias("incomplete"),
+            F.count_if(status != "header").alias("data_lines"),
+            *(F.count_if(status == name).alias(name) for name in ("blank", *REJECTIONS, "accepted")),
+            F.count_if((status == "accepted") & has_gap).alias("incomplete"),
             F.sum(F.col("deliveries") - 1).alias("redelivered"),
-            F.min(F.when(verdict.isin(*REJECTIONS), F.col("line_no"))).alias("first_rejected_line"),
+            F.min(F.when(status.isin(*REJECTIONS), F.col("line_no"))).alias("first_rejected_line"),
         )
     )
 

@@ -67,6 +67,10 @@ class StoredTable:
             key for key, parts in self.parts().items() if any(stamp in (None, part.stamp) for part in parts)
         }
 
+    def is_stored(self, *key: str, stamp: str | None = None) -> bool:
+        """Whether this key, or a table without keys, is completely stored; with ``stamp``, under that."""
+        return key in self.keys(stamp)
+
     def read(self, keys: Iterable[Key] | None = None) -> DataFrame:
         """The current rows of the given keys, or of all."""
         parts = self.parts()

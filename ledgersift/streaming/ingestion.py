@@ -12,7 +12,7 @@ from ledgersift.streaming.jobs import StreamJob, per_batch
 def ingest_lines(lines: DataFrame, log: PaymentLog, folder: str) -> StreamJob:
     """Ingest a stream of numbered lines in which no line comes before its file's header.
 
-    The log ignores lines it has already judged, which covers replayed batches and redelivered files alike.
+    The log ignores lines it has already checked, which covers replayed batches and redelivered files alike.
     """
     return per_batch(lines, folder, lambda batch, _: log.ingest(batch), log.file_summary)
 

@@ -115,7 +115,7 @@ def per_batch(
 def append_once(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
     """Append a micro-batch unless an earlier attempt already did."""
     stamp = f"batch{batch_id}"
-    if not table.keys(stamp):
+    if not table.is_stored(stamp=stamp):
         table.append(rows, stamp)
 
 

@@ -17,7 +17,7 @@ NAMES = [None, "", "M", "m1", " M1", "Μ1", "C" * 2000]
 STEPS = [None, -(2**31), -169, -25, -24, -1, 0, 5, 6, 21, 22, 119, 120, 2**31 - 1]
 
 HEADER = "step,type,amount,nameOrig,oldbalanceOrg,newbalanceOrig,nameDest,oldbalanceDest,newbalanceDest,isFraud"
-# Deliberately corrupted CSV lines, made up for the tests, each with the verdict it should get.
+# Deliberately corrupted CSV lines, made up for the tests, each with the status it should get.
 CSV_LINES = [
     ("1,PAYMENT,9.5,C1,10,0.5,M1,0,0,0", "accepted"),
     ("1,PAYMENT,9.5,C1,10,0.5,M1,0,0,0\r", "accepted"),

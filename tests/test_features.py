@@ -67,6 +67,12 @@ def test_features_equal_values_worked_out_by_hand(payments):
         assert derived[name] == pytest.approx(expected, abs=1e-6), name
 
 
+def test_the_feature_table_records_its_fitted_state(payments):
+    schema = feature_table(payments, STATE).schema
+    assert tuple(schema["type_encoded"].metadata["type_names"]) == STATE.types.names
+    assert float(schema["is_large_transaction"].metadata["large_amount"]) == STATE.large_amount
+
+
 def test_a_dictionary_too_long_to_list_gives_the_same_codes(payments, monkeypatch):
     listed = features.fit_types(payments.where("txn_id < 6"))
     monkeypatch.setattr(features, "MAX_LISTED_TYPES", 2)

@@ -4,7 +4,7 @@ import pytest
 
 from ledgersift import runtime
 from ledgersift.plans.ingestion import PaymentLog
-from ledgersift.sources.payment_csv import COLUMN_NAMES, file_headers, judge_lines, read_lines
+from ledgersift.sources.payment_csv import COLUMN_NAMES, file_headers, check_lines, read_lines
 from ledgersift.sources.tables import SCHEMAS
 from tests.awkward_tables import CSV_LINES, HEADER
 
@@ -18,12 +18,12 @@ def lines(spark, name, texts, first=1):
 
 
 @pytest.mark.parametrize("broadcast_bytes", [runtime.BROADCAST_BYTES, 0], ids=["broadcast", "salted"])
-def test_each_line_gets_its_verdict_and_values(spark, monkeypatch, broadcast_bytes):
+def test_each_line_gets_its_status_and_values(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(runtime, "BROADCAST_BYTES", broadcast_bytes)
     delivery = lines(spark, "a.csv", [HEADER, *(text for text, _ in CSV_LINES)])
-    judged = judge_lines(delivery, file_headers(delivery)).orderBy("line_no").collect()
-    assert [row.verdict for row in judged] == ["header", *(verdict for _, verdict in CSV_LINES)]
-    assert [judged[3][name] for name in COLUMN_NAMES] == [2, ' A,"B" ', -1500, None, 0.5, 5, None, None, None, 1]
+    checked = check_lines(delivery, file_headers(delivery)).orderBy("line_no").collect()
+    assert [row.status for row in checked] == ["header", *(status for _, status in CSV_LINES)]
+    assert [checked[3][name] for name in COLUMN_NAMES] == [2, ' A,"B" ', -1500, None, 0.5, 5, None, None, None, 1]
 
 
 def test_later_deliveries_add_only_new_lines_and_keep_all_ids(spark, tmp_path):

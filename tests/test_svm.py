@@ -35,6 +35,15 @@ def test_linear_objective_is_within_a_percent_of_the_minimum(spark, small_dir):
     assert minimum <= reached <= 1.01 * minimum
 
 
+def test_linear_objective_is_near_the_minimum_when_the_classes_separate(spark):
+    labels = (np.arange(2000) % 25 == 0).astype(int)
+    vectors = np.random.default_rng(11).normal(size=(2000, 27))
+    vectors[:, 0] += 8 * labels
+    (fit,) = Trainer(train_frame(spark, vectors, labels)).fit([SvmSpec()])
+    *_, minimum = brute_force.exact_svm(vectors @ vectors.T, labels)
+    assert minimum <= fit.objective <= 1.01 * minimum
+
+
 @pytest.mark.parametrize("kernel, query", [("rbf", training.svm_rbf), ("poly", training.svm_poly)])
 def test_kernel_fit_predicts_like_the_exact_optimum(spark, small_dir, kernel, query):
     _, vectors, labels = prepared_arrays(small_dir, "train")

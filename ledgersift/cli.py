@@ -22,6 +22,7 @@ from ledgersift.session import start_session
 from ledgersift.sources.tables import SCHEMAS
 
 SHOWN_ROWS = 100
+SHOWN_DECIMALS = 4
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -30,7 +31,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ledgersift").setLevel(logging.INFO)
     workspace = Workspace(start_session(), options.workspace)
-    options.command(workspace, options).show(SHOWN_ROWS, truncate=False)
+    summary = options.command(workspace, options)
+    shortened = {name: F.round(name, SHOWN_DECIMALS) for name, kind in summary.dtypes if kind == "double"}
+    summary.withColumns(shortened).show(SHOWN_ROWS, truncate=False)
 
 
 def ingest(workspace: Workspace, options: argparse.Namespace) -> DataFrame:

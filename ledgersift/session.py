@@ -10,8 +10,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Stored tables have few partitions, so a task can keep their files open instead of sorting its rows.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # The large writes go two ways, such as train and test. Keeping both files open saves sorting the rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "3",
     # Recording the Python call site of every column expression slows planning down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,8 +1,8 @@
-"""Look inside the results: errors by segment, the worth and drift of features, and alerts to act on."""
+"""Examine the features: how often they are repaired, how well they find fraud, and how far they drift."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions.features import (
@@ -12,56 +12,15 @@ from ledgersift.functions.features import (
     feature,
     feature_name,
     feature_values,
-    finite,
 )
-from ledgersift.functions.grid import CONFIG
 from ledgersift.functions.literals import constant
-from ledgersift.functions.metrics import CELLS, cell_counts, cell_metrics, in_cell, millionths, rate
-from ledgersift.models import Bundle, Preprocessing
+from ledgersift.functions.metrics import CELLS, cell_metrics, in_cell
+from ledgersift.models import Preprocessing
 from ledgersift.operators.evaluation import curve_areas, score_curve
 from ledgersift.operators.features import FeatureState, as_vectors, labelled, with_large_amount
-from ledgersift.operators.scoring import score_payments
-from ledgersift.runtime import materialize
 
-WEEK_DAYS = 7
 # A value is an outlier if it lies more than this many standard deviations from the training mean.
 OUTLIER_DEVIATIONS = 3
-ALERTS_PER_DAY = 20
-
-
-def metrics_by_payment_type(predictions: DataFrame, payments: DataFrame) -> DataFrame:
-    """Each model's errors per payment type, with the fraudulent money it caught and missed."""
-    details = payments.select("txn_id", "txn_type", F.coalesce(finite("amount"), F.lit(0.0)).alias("amount"))
-    money = {"caught_amount": "tp", "missed_amount": "fn"}
-    return (
-        predictions.join(details, "txn_id")
-        .groupBy(*CONFIG, "txn_type")
-        .agg(
-            *cell_counts(),
-            *(F.sum(F.when(in_cell(cell), details.amount).otherwise(0)).alias(name) for name, cell in money.items()),
-        )
-        .withColumns(cell_metrics("precision", "recall", "f1"))
-        .select(*CONFIG, "txn_type", *CELLS, "precision", "recall", "f1", *money)
-    )
-
-
-def daily_metrics(predictions: DataFrame, payments: DataFrame) -> DataFrame:
-    """Each model's confusion cells per day, with precision and recall over the week up to that day."""
-    days = payments.dropna(subset="step").select("txn_id", day_no())
-    week = Window.partitionBy(*CONFIG).orderBy("day_no").rangeBetween(1 - WEEK_DAYS, 0)
-    return (
-        predictions.join(days, "txn_id")
-        .groupBy(*CONFIG, "day_no")
-        .agg(*cell_counts())
-        .withColumns({f"week_{cell}": F.sum(cell).over(week) for cell in ("tp", "fp", "fn")})
-        .select(
-            *CONFIG,
-            "day_no",
-            *CELLS,
-            rate("week_tp", "week_tp + week_fp").alias("week_precision"),
-            rate("week_tp", "week_tp + week_fn").alias("week_recall"),
-        )
-    )
 
 
 def for_every_feature(statistics: DataFrame) -> DataFrame:
@@ -133,37 +92,3 @@ def feature_drift(payments: DataFrame, preprocessing: Preprocessing) -> DataFram
             F.col("outliers").alias("outlier_count"),
         )
     )
-
-
-def daily_top_alerts(payments: DataFrame, bundle: Bundle, per_day: int = ALERTS_PER_DAY) -> DataFrame:
-    """The most suspicious flagged payments of each day, with the number of all that day's alerts."""
-    scored = score_payments(payments.dropna(subset="step"), [bundle], [day_no(), "txn_id", "namedest"])
-    alerts = materialize(scored.where("prediction = 1"))
-    totals = alerts.groupBy("day_no").agg(F.count("*").alias("day_alerts"))
-    # Spark applies this rank limit before the shuffle too, so a busy day never meets in one task.
-    worst_first = Window.partitionBy("day_no").orderBy(millionths(F.col("margin")).desc(), "txn_id")
-    return (
-        alerts.withColumn("place", F.row_number().over(worst_first))
-        .where(F.col("place") <= per_day)
-        .join(totals, "day_no")
-        .select("day_no", "place", "txn_id", "namedest", "margin", "probability", "day_alerts")
-    )
-
-
-def receiver_risk(payments: DataFrame, bundle: Bundle) -> DataFrame:
-    """Totals for each receiving account with at least one alert."""
-    keep = ["namedest", "nameorig", finite("amount").alias("money"), "isfraud"]
-    return (
-        score_payments(payments.dropna(subset="namedest"), [bundle], keep)
-        .groupBy("namedest")
-        .agg(
-            F.expr("count(*) AS payment_count"),
-            F.expr("count(DISTINCT nameorig) AS sender_count"),
-            F.expr("sum(prediction) AS alert_count"),
-            F.expr("sum(prediction) / count(*) AS alert_share"),
-            F.expr("coalesce(sum(IF(prediction = 1, money, NULL)), 0D) AS alert_amount"),
-            F.expr("max(probability) AS max_probability"),
-            F.expr("count_if(isfraud = 1) AS known_frauds"),
-        )
-        .where("alert_count > 0")
-    )

@@ -23,7 +23,7 @@ from ledgersift.operators.ordering import running_totals, with_range
 from ledgersift.runtime import collect_bounded
 
 FRAUD_QUANTILES = 1000
-MAX_SKETCHED_MODELS = 1000
+MAX_SKETCHED_MODELS = 500
 BOOTSTRAP_DRAWS = 20_000
 PROBABILITY_BINS = 10
 

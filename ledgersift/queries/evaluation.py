@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgersift.operators import comparison, evaluation, monitoring
+from ledgersift.operators import comparison, evaluation, segments
 from ledgersift.plans.reports import RESULT_COLUMNS, export_results
 from ledgersift.queries import inputs
 from ledgersift.runtime import materialize
@@ -93,10 +93,10 @@ def ensemble_votes(spark: SparkSession, sf_dir: str) -> DataFrame:
 def metrics_by_payment_type(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each model's errors per payment type, with the money caught and missed."""
     payments = read_table(spark, sf_dir, "payments")
-    return monitoring.metrics_by_payment_type(inputs.predictions(spark, sf_dir, "prediction"), payments)
+    return segments.metrics_by_payment_type(inputs.predictions(spark, sf_dir, "prediction"), payments)
 
 
 def daily_model_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each model's errors per day, with precision and recall over the trailing week."""
     payments = read_table(spark, sf_dir, "payments")
-    return monitoring.daily_metrics(inputs.predictions(spark, sf_dir, "prediction"), payments)
+    return segments.daily_metrics(inputs.predictions(spark, sf_dir, "prediction"), payments)

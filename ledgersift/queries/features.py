@@ -14,7 +14,7 @@ from ledgersift.functions.features import (
     feature,
 )
 from ledgersift.functions.metrics import class_balance
-from ledgersift.operators import monitoring
+from ledgersift.operators import diagnostics
 from ledgersift.operators.features import (
     LARGE_AMOUNT_QUANTILE,
     feature_table,
@@ -69,7 +69,7 @@ def fraud_indicator_features(spark: SparkSession, sf_dir: str) -> DataFrame:
 def feature_repair_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many zeros in each feature stand for a missing or infinite value."""
     payments = read_table(spark, sf_dir, "payments")
-    return monitoring.feature_repair_counts(payments, fit_feature_state(payments))
+    return diagnostics.feature_repair_counts(payments, fit_feature_state(payments))
 
 
 def type_dictionary(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -107,19 +107,19 @@ def class_distribution(spark: SparkSession, sf_dir: str) -> DataFrame:
 def indicator_rule_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How well each fraud indicator would do as a rule on its own, per payment type."""
     payments = read_table(spark, sf_dir, "payments")
-    return monitoring.indicator_quality(payments, fit_large_amount(payments))
+    return diagnostics.indicator_quality(payments, fit_large_amount(payments))
 
 
 def feature_separation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How well each single feature tells fraud from legitimate payments."""
     payments = read_table(spark, sf_dir, "payments")
-    return monitoring.feature_separation(payments, fit_feature_state(payments))
+    return diagnostics.feature_separation(payments, fit_feature_state(payments))
 
 
 def feature_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How far each day's payments lie from those that the live model's scaler was fitted on."""
     preprocessing = BundleTables.read(spark, sf_dir).load_preprocessing(LIVE_MODEL)
-    return monitoring.feature_drift(read_table(spark, sf_dir, "payments"), preprocessing)
+    return diagnostics.feature_drift(read_table(spark, sf_dir, "payments"), preprocessing)
 
 
 def _overall_and_per_type(payments: DataFrame, *measures: Column) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersift.operators import sampling
+from ledgersift.operators.diagnostics import for_every_feature
 from ledgersift.operators.features import fit_feature_state, labelled
-from ledgersift.operators.monitoring import for_every_feature
 from ledgersift.operators.scaling import feature_statistics
 from ledgersift.plans import reports
 from ledgersift.plans.preparation import prepare_sets, standardise

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersift.functions.metrics import CELLS, millionths
-from ledgersift.operators import monitoring, scoring
+from ledgersift.operators import alerts, scoring
 from ledgersift.operators.comparison import HEADLINE_METRICS
 from ledgersift.operators.evaluation import evaluate
 from ledgersift.operators.features import labelled
@@ -108,15 +108,15 @@ def backtest_stored_models(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def daily_top_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The queue for analysts: each day's twenty most suspicious payments under the live model."""
-    return monitoring.daily_top_alerts(read_table(spark, sf_dir, "payments"), inputs.live_bundle(spark, sf_dir))
+    return alerts.daily_top_alerts(read_table(spark, sf_dir, "payments"), inputs.live_bundle(spark, sf_dir))
 
 
 def receiver_risk_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The accounts that receive payments which the live model flags."""
-    return monitoring.receiver_risk(read_table(spark, sf_dir, "payments"), inputs.live_bundle(spark, sf_dir))
+    return alerts.receiver_risk(read_table(spark, sf_dir, "payments"), inputs.live_bundle(spark, sf_dir))
 
 
 def explain_linear_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The three features that pushed each alert of the linear model furthest towards fraud."""
     bundle = BundleTables.read(spark, sf_dir).load(inputs.EXPLAINING_MODEL)
-    return scoring.explain_alerts(read_table(spark, sf_dir, "payments"), bundle)
+    return alerts.explain_alerts(read_table(spark, sf_dir, "payments"), bundle)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgersift.sources.payment_csv import COLUMN_NAMES, file_headers, has_text, check_lines, read_lines
+from ledgersift.sources.payment_csv import COLUMN_NAMES, check_lines, file_headers, has_text, read_lines
 from ledgersift.sources.store import StoredTable
 from ledgersift.sources.tables import SCHEMAS
 

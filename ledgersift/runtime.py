@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 T = TypeVar("T")
 
 BROADCAST_BYTES = 64 * 2**20
-JOIN_SALTS = 64
+SALTED_KEYS, SALTS_PER_KEY = 500, 256
 CONCURRENT_ACTIONS = 8
 SUMMARY_TASKS = 4096
 
@@ -132,14 +132,18 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join rows, of which a single key may hold any share, to a table with one row per key.
 
-    The lookup table is measured first, and broadcast if it is small. Otherwise the join is salted, which
-    spreads the rows of each key over many tasks.
+    The lookup table is measured first, and broadcast if it is small. Otherwise the most frequent keys are
+    salted, which spreads the rows of each over many tasks; no other key can hold a large share.
     """
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), key, how)
-    salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), F.lit(JOIN_SALTS)))
-    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALTS - 1))))
+
+    frequent = rows.groupBy(F.xxhash64(key)).count().orderBy(F.desc("count")).take(SALTED_KEYS)
+    is_frequent = F.xxhash64(key).isin([key_hash for key_hash, _ in frequent])
+    salts = F.when(is_frequent, SALTS_PER_KEY).otherwise(1)
+    salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), salts))
+    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies.hint("merge"), [key, "salt"], how).drop("salt")
 
 

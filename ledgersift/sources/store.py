@@ -100,6 +100,11 @@ class StoredTable:
                 current[key] = [*earlier, Part(version, stamp, folder)]
         return current
 
+    def unused_writes(self) -> list[str]:
+        """The folders of unfinished and wholly superseded writes, which can go once no job is running."""
+        used = {part.folder.rsplit("/", len(self._key))[0] for parts in self.parts().values() for part in parts}
+        return sorted(set(self._glob("write=*")) - used)
+
     def _write(self, rows: DataFrame, mode: str, stamp: str) -> None:
         if stamp and not stamp.isalnum():
             raise ValueError(f"A stamp holds only letters and digits, unlike {stamp!r}")

@@ -4,7 +4,7 @@ import pytest
 
 from ledgersift import runtime
 from ledgersift.plans.ingestion import PaymentLog
-from ledgersift.sources.payment_csv import COLUMN_NAMES, file_headers, check_lines, read_lines
+from ledgersift.sources.payment_csv import COLUMN_NAMES, check_lines, file_headers, read_lines
 from ledgersift.sources.tables import SCHEMAS
 from tests.awkward_tables import CSV_LINES, HEADER
 

@@ -48,6 +48,15 @@ def test_files_without_a_success_marker_count_as_missing(spark, table):
     assert table.read().collect() == [("a", 2)]
 
 
+def test_only_writes_that_no_key_needs_are_listed_as_unused(spark, table):
+    table.replace(spark.createDataFrame([("a", 1), ("b", 2)], SCHEMA), "first")
+    table.replace(spark.createDataFrame([("a", 3)], SCHEMA))
+    assert table.unused_writes() == []
+    table.replace(spark.createDataFrame([("b", 4)], SCHEMA))
+    (unused,) = table.unused_writes()
+    assert "-first-" in unused
+
+
 def test_a_loaded_bundle_scores_exactly_as_the_saved_one(spark, tiny_dir, tmp_path):
     saved, store = BundleTables.read(spark, tiny_dir), BundleStore(spark, str(tmp_path))
     store.publish(saved)

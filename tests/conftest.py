@@ -16,7 +16,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = start_session("local[*]", settings)
+    # A failed task gets a second attempt, as it would on a cluster.
+    session = start_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

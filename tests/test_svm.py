@@ -79,6 +79,7 @@ def test_sums_added_in_stages_give_the_same_model(spark, monkeypatch):
     (direct,) = trainer.fit([SvmSpec("rbf")])
     monkeypatch.setattr(svm, "MIN_ROWS_PER_TASK", 80)
     monkeypatch.setattr(hinge, "SUMS_PER_TASK", 2)
+    monkeypatch.setattr(hinge, "MAX_COLLECTED_SUMS", 0)
     (staged,) = trainer.fit([SvmSpec("rbf")])
     assert staged.classifier.margins(vectors) == pytest.approx(direct.classifier.margins(vectors), abs=1e-6)
 

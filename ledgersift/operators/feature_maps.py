@@ -6,6 +6,7 @@ landmark rows instead turns it into a linear model, whose cost grows only in pro
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -21,6 +22,8 @@ from ledgersift.functions.kernels import Kernel, squared_norms
 
 LANDMARKS = 256
 CANDIDATES_PER_LANDMARK = 8
+# This share of the landmarks stands for the bulk of the rows; the others reach out to the unusual ones.
+TYPICAL_SHARE = 0.125
 
 # Directions whose eigenvalue is below this share of the largest are noise. The sigmoid kernel is
 # indefinite, so only its clearly positive directions are kept.
@@ -122,21 +125,19 @@ def _landmark_basis(kernel: Kernel, candidates: np.ndarray, landmarks: int) -> t
     """Landmarks, and the basis under which their mapped vectors reproduce the kernel among them."""
     # The cubic kernel is homogeneous, so only a landmark's direction matters to it.
     lengths = np.maximum(kernel.magnitudes(candidates), 1e-100)
-    picked = _far_apart(candidates / np.cbrt(lengths)[:, None], landmarks)
+    picked = _covering(candidates / np.cbrt(lengths)[:, None], landmarks)
     chosen, lengths = candidates[picked], lengths[picked]
     values, directions = np.linalg.eigh(kernel.matrix(chosen, chosen) / np.outer(lengths, lengths))
     kept = values > max(values.max(), 0) * EIGENVALUE_FLOOR[kernel.name]
     return chosen, directions[:, kept] / np.sqrt(values[kept]) / lengths[:, None]
 
 
-def _far_apart(points: np.ndarray, count: int) -> list[int]:
-    """Starting from the most central point, repeatedly pick the one farthest from all picked so far."""
-    norms = squared_norms(points)
-    gaps = np.full(len(points), np.inf)
-    picked, pick = [], int(squared_norms(points - points.mean(axis=0)).argmin())
-    while len(picked) < count and gaps[pick] > 0:
-        picked.append(pick)
-        gaps = np.minimum(gaps, norms + norms[pick] - 2 * np.einsum("ij,j->i", points, points[pick]))
-        gaps[pick] = 0
-        pick = int(gaps.argmax())
-    return picked
+def _covering(points: np.ndarray, count: int) -> list[int]:
+    """Pick some typical points, at even steps through the list, and then always the farthest from all picked."""
+    typical = np.linspace(0, len(points) - 1, math.ceil(count * TYPICAL_SHARE), dtype=int)
+    norms, gaps, picked = squared_norms(points), np.full(len(points), np.inf), set()
+    for turn in range(count):
+        pick = int(typical[turn] if turn < len(typical) else gaps.argmax())
+        picked.add(pick)
+        gaps = np.minimum(gaps, norms + norms[pick] - 2 * (points @ points[pick]))
+    return sorted(picked)

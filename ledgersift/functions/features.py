@@ -56,6 +56,7 @@ _DEFINITIONS = {
     "is_cashout": _flag(f"txn_type = '{CASH_OUT}'"),
     "is_high_risk_type": _flag(_RISKY),
     "hour_of_day": f"double({_HOUR})",
+    # Days since the log began; it does not wrap at the end of a month.
     "day_of_month": f"double({_DAY})",
     "is_night_transaction": _flag(_NIGHT),
     "is_weekend": _flag(f"pmod({_DAY}, 7) >= {WEEKEND_FROM}"),
@@ -65,9 +66,11 @@ _DEFINITIONS = {
     "balance_change_dest": "newbalancedest - oldbalancedest",
     "amount_to_balance_ratio_orig": _share_of("oldbalanceorg"),
     "amount_to_balance_ratio_dest": _share_of("oldbalancedest"),
+    # Repeats the sender's ratio, which therefore counts twice in distances. Published models rely on it.
     "pct_balance_transferred": _share_of("oldbalanceorg"),
     "drains_origin_account": _flag(_FUNDED, _EMPTIED),
     "is_large_transaction": _flag(_LARGE),
+    # Both ledger checks treat every type of payment as a debit of the sender and a credit of the receiver.
     "balance_mismatch_orig": _flag(_above("abs(oldbalanceorg - amount - newbalanceorig)", LEDGER_TOLERANCE)),
     "balance_mismatch_dest": _flag(_above("abs(oldbalancedest + amount - newbalancedest)", LEDGER_TOLERANCE)),
     "high_value_to_zero": _flag(_above("amount", HIGH_VALUE), _EMPTIED),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +21,11 @@ def config_name() -> Column:
     return F.concat_ws("_", *CONFIG)
 
 
+def config_in(configs: Iterable[Sequence[str]]) -> Column:
+    """Whether a row's configuration is one of these pairs of strategy and kernel."""
+    return config_name().isin(["_".join(config) for config in configs])
+
+
 def place_in(names: Sequence[str], column: str) -> Column:
     """The place of a column's value among the names, from 1; null for any other value."""
     return F.nullif(F.array_position(constant(names, "array<string>"), F.col(column)), F.lit(0)).cast("int")

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.arrays import Batches, in_slices, to_matrix
 from ledgersift.operators.feature_maps import FeatureMap
-from ledgersift.runtime import cached, cores, in_fewer_tasks
+from ledgersift.runtime import cached, cores
 
 log = logging.getLogger(__name__)
 
@@ -74,24 +74,25 @@ class Solution(NamedTuple):
     task_seconds: float
 
 
-def minimise_hinge(rows: DataFrame, row_count: int, problems: Sequence[Problem]) -> list[Solution]:
+def minimise_hinge(rows: DataFrame, row_count: int, tasks: int, problems: Sequence[Problem]) -> list[Solution]:
     """Solve all problems together.
 
-    ``rows`` has ``label``, ``fold``, ``features`` and a uniform ``draw``, and is best cached. A large set is
-    rehearsed on a weighted sample first. That only moves the starting point, which saves most of the full
-    scans: every fit still ends by stepping on all rows until their objective is at its minimum.
+    ``rows`` has ``label``, ``fold``, ``features`` and a uniform ``draw``, in at most ``tasks`` partitions, and
+    is best cached. A large set is rehearsed on a weighted sample first. That only moves the starting point,
+    which saves most of the full scans: every fit still ends by stepping on all rows until their objective is
+    at its minimum.
     """
     descents = [_Descent(problem, [np.zeros(problem.feature_map.width + 1)]) for problem in problems]
     rehearsal_rows = min(row_count // REHEARSAL_RATIO, MAX_REHEARSAL_ROWS)
     if rehearsal_rows >= MIN_REHEARSAL_ROWS:
-        tasks = min(cores(rows.sparkSession), rehearsal_rows // ROWS_PER_BLOCK + 1)
+        sample_tasks = min(cores(rows.sparkSession), rehearsal_rows // ROWS_PER_BLOCK + 1)
         thin = partial(_thin, problems, rehearsal_rows / row_count)
-        sample = rows.mapInArrow(thin, f"{rows.schema.toDDL()}, weight double").repartition(tasks, "draw")
+        sample = rows.mapInArrow(thin, f"{rows.schema.toDDL()}, weight double").repartition(sample_tasks, "draw")
         with cached(sample):
-            _descend(sample, descents)
+            _descend(sample, sample_tasks, descents)
         descents = [replace(descent, best=None, objective=np.inf, finished=False) for descent in descents]
 
-    _descend(rows.withColumn("weight", F.lit(1.0)), descents)
+    _descend(rows.withColumn("weight", F.lit(1.0)), tasks, descents)
     if not all(descent.finished for descent in descents):
         log.warning("A fit had not converged after %d scans; its best weights so far are used", MAX_SCANS)
     return [
@@ -100,9 +101,7 @@ def minimise_hinge(rows: DataFrame, row_count: int, problems: Sequence[Problem])
     ]
 
 
-def _descend(rows: DataFrame, descents: Sequence[_Descent]) -> None:
-    rows = in_fewer_tasks(rows)
-    tasks = rows.rdd.getNumPartitions()
+def _descend(rows: DataFrame, tasks: int, descents: Sequence[_Descent]) -> None:
     for scan in range(MAX_SCANS):
         unfinished = {number: descent for number, descent in enumerate(descents) if not descent.finished}
         if not unfinished:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.draws import SEED
 from ledgersift.functions.literals import constant
-from ledgersift.runtime import in_fewer_tasks, materialize, tasks_for
+from ledgersift.runtime import materialize, summary_tasks, tasks_for
 
 ROWS_PER_TASK = 2_000_000
 RANGES_PER_TASK = 4
@@ -123,7 +123,7 @@ def _order_statistics(
     margin = 3 / SKETCH_ACCURACY
     shares = [max(share - margin, 0.0), min(share + margin, 1.0)]
     sketch = F.percentile_approx("value", shares, SKETCH_ACCURACY)
-    count, bracket = in_fewer_tasks(values).agg(F.count("*"), sketch).first()
+    count, bracket = values.coalesce(summary_tasks(rows.sparkSession)).agg(F.count("*"), sketch).first()
     if not count:
         return 0, []
 

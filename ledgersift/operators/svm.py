@@ -20,7 +20,7 @@ from ledgersift.operators.calibration import usable_calibrations
 from ledgersift.operators.feature_maps import LANDMARKS, FeatureMap, fit_feature_maps, gamma_rules, identity_map
 from ledgersift.operators.hinge import Problem, Solution, minimise_hinge
 from ledgersift.operators.scoring import score_vectors
-from ledgersift.runtime import cached, cores
+from ledgersift.runtime import cached, cores, summary_tasks
 
 CALIBRATION_FOLDS = 5
 GAMMA_RULES = ("scale", "auto")
@@ -93,20 +93,22 @@ class Trainer:
         if 0 in self._class_counts():
             raise ValueError("Fitting a classifier needs rows of both classes")
         started = time.perf_counter()
-        rows = self._spread().select("row_id", "label", "fold", "features")
+        spread, tasks = self._spread()
+        rows = spread.select("row_id", "label", "fold", "features")
         with cached(rows):
-            fits = self._solve(rows, specs, [None, *range(self._folds if calibrate else 0)])
+            fits = self._solve(rows, tasks, specs, [None, *range(self._folds if calibrate else 0)])
             if calibrate:
                 fits = _calibrated(rows.drop("row_id"), fits)
         elapsed, work = time.perf_counter() - started, sum(fit.seconds for fit in fits)
         return [fit._replace(seconds=float(elapsed * fit.seconds / work)) for fit in fits]
 
-    def _spread(self) -> DataFrame:
-        """Share a set that would not keep all cores busy evenly among them; leave a larger one in place."""
-        slots = cores(self.rows.sparkSession)
-        if self.row_count > slots * MAX_ROWS_PER_TASK:
-            return self.rows
-        return self.rows.repartition(max(min(self.row_count // MIN_ROWS_PER_TASK, slots), 2), "row_id")
+    def _spread(self) -> tuple[DataFrame, int]:
+        """The rows in a known number of partitions. Only a set too small to fill the cluster is shuffled."""
+        spark = self.rows.sparkSession
+        if self.row_count > cores(spark) * MAX_ROWS_PER_TASK:
+            return self.rows.coalesce(summary_tasks(spark)), summary_tasks(spark)
+        tasks = max(min(self.row_count // MIN_ROWS_PER_TASK, cores(spark)), 2)
+        return self.rows.repartition(tasks, "row_id"), tasks
 
     def _feature_maps(self, rows: DataFrame, specs: Sequence[SvmSpec]) -> list[FeatureMap]:
         """A map per spec; specs with the same kernel and gamma share one."""
@@ -122,7 +124,9 @@ class Trainer:
         identity = identity_map(width)
         return [maps[kernels[spec]] if spec in kernels else identity for spec in specs]
 
-    def _solve(self, rows: DataFrame, specs: Sequence[SvmSpec], held_outs: Sequence[int | None]) -> list[Fit]:
+    def _solve(
+        self, rows: DataFrame, tasks: int, specs: Sequence[SvmSpec], held_outs: Sequence[int | None]
+    ) -> list[Fit]:
         maps = self._feature_maps(rows, specs)
         problems, solutions = {}, {}
         for number, (spec, feature_map) in enumerate(zip(specs, maps)):
@@ -136,7 +140,7 @@ class Trainer:
                     constant = float(np.sign(fraud - legit))
                     solutions[number, held_out] = Solution(np.zeros(feature_map.width), constant, 0.0, 0.0)
         with_draws = rows.withColumn("draw", uniform("row_id", "fit", self._seed)).drop("row_id")
-        solutions.update(zip(problems, minimise_hinge(with_draws, self.row_count, list(problems.values()))))
+        solutions.update(zip(problems, minimise_hinge(with_draws, self.row_count, tasks, list(problems.values()))))
 
         fits = []
         for number, feature_map in enumerate(maps):

@@ -24,7 +24,7 @@ from ledgersift.operators.features import (
     with_large_amount,
 )
 from ledgersift.queries.inputs import LIVE_MODEL
-from ledgersift.runtime import in_fewer_tasks
+from ledgersift.runtime import summary_tasks
 from ledgersift.sources.bundles import BundleTables
 from ledgersift.sources.tables import read_table
 
@@ -93,7 +93,7 @@ def amount_quantile(spark: SparkSession, sf_dir: str) -> DataFrame:
 def amount_quantile_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A one-scan estimate of the threshold for a large payment, overall and per type."""
     return _overall_and_per_type(
-        in_fewer_tasks(read_table(spark, sf_dir, "payments").dropna(subset="amount")),
+        read_table(spark, sf_dir, "payments").dropna(subset="amount").coalesce(summary_tasks(spark)),
         F.count("*").alias("amount_count"),
         F.percentile_approx("amount", LARGE_AMOUNT_QUANTILE, ESTIMATE_ACCURACY).alias("threshold"),
     )

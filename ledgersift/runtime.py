@@ -25,7 +25,7 @@ T = TypeVar("T")
 BROADCAST_BYTES = 64 * 2**20
 SALTED_KEYS, SALTS_PER_KEY = 500, 256
 CONCURRENT_ACTIONS = 8
-SUMMARY_TASKS = 4096
+MIN_SUMMARY_TASKS = 4096
 
 _working_block: ContextVar[ExitStack | None] = ContextVar("working_block", default=None)
 
@@ -101,12 +101,12 @@ def tasks_for(spark: SparkSession, rows: int, rows_per_task: int) -> int:
     return slots * max(math.ceil(rows / (slots * rows_per_task)), 1)
 
 
-def in_fewer_tasks(rows: DataFrame) -> DataFrame:
-    """Merge the splits of a huge input, without a shuffle, before each task sums it up in something bulky.
+def summary_tasks(spark: SparkSession) -> int:
+    """The number of tasks to coalesce a huge input to, before each sums up its share in something bulky.
 
     The number of sketches or matrices to combine then depends on the size of the cluster, not of the data.
     """
-    return rows.coalesce(max(SUMMARY_TASKS, 4 * cores(rows.sparkSession)))
+    return max(MIN_SUMMARY_TASKS, 4 * cores(spark))
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:

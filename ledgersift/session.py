@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The large writes go two ways, such as train and test. Keeping both files open saves sorting the rows.
     "spark.sql.maxConcurrentOutputFileWriters": "3",
+    # Training repeats more distinct stages than the default cache of generated code can hold.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows planning down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

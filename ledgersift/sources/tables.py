@@ -5,21 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 SCHEMAS = {
+    # The transaction log. txn_id is unique, step counts hours, and any other column can be null or dirty.
     "payments": """
         txn_id bigint, step int, txn_type string, amount double,
         nameorig string, oldbalanceorg double, newbalanceorig double,
         namedest string, oldbalancedest double, newbalancedest double, isfraud int""",
+    # Raw CSV exports, line by line. Line 1 is a file's header, and a line can be delivered more than once.
     "csv_lines": "file_name string, line_no bigint, line_text string",
+    # Scaled train and test sets per rebalancing strategy. row_id is unique and features are finite.
     "prepared_rows": "row_id bigint, resampling string, split string, label int, features array<double>",
+    # Earlier models' scores for held-out payments. Rows can repeat, and scores can be missing.
     "stored_predictions": """
         txn_id bigint, resampling string, kernel string,
         label int, margin double, prediction int, probability double""",
+    # Published models, each with its calibration, preprocessing and metadata.
     "model_bundles": """
         model_name string, resampling string, kernel string, gamma double, intercept double,
         prob_slope double, prob_intercept double, type_names array<string>, large_amount double,
         feature_columns array<string>, scaler_mean array<double>, scaler_scale array<double>,
         metadata_json string""",
+    # The scaled vectors of the published models, each with its signed weight.
     "support_vectors": "sv_id bigint, model_name string, coef double, features array<double>",
+    # One entry each time a run finished a configuration. training_time is 0 for a reused model.
     "fit_log": """
         fit_id bigint, resampling string, kernel string,
         finished_at timestamp_ntz, training_time double, training_samples bigint""",

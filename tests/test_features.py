@@ -5,8 +5,8 @@ import pytest
 
 from ledgersift.functions.features import FEATURE_NAMES
 from ledgersift.operators import features
+from ledgersift.operators.diagnostics import feature_repair_counts
 from ledgersift.operators.features import FeatureState, TypeList, TypeTable, feature_table, fit_feature_state
-from ledgersift.operators.monitoring import feature_repair_counts
 from ledgersift.operators.scaling import fit_scaler
 from ledgersift.sources.tables import SCHEMAS
 from tests.support import train_frame

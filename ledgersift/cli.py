@@ -51,7 +51,7 @@ def train(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
 
 def report(workspace: Workspace, _: argparse.Namespace) -> DataFrame:
     """Show the class balance of each stored training set, and warn of the missing ones."""
-    return class_distribution_report(workspace.sets.read()).orderBy("strategy")
+    return class_distribution_report(workspace.sets.read())
 
 
 def score(workspace: Workspace, options: argparse.Namespace) -> DataFrame:

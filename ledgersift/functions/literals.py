@@ -3,11 +3,21 @@
 from __future__ import annotations
 
 import json
+import struct
+from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
 def constant(value: object, data_type: str) -> Column:
-    """A list, dictionary or record as one literal. ``lit`` would send each element to the JVM on its own."""
+    """A short list or dictionary as one constant. ``lit`` would send each element to the JVM on its own."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def many_doubles(spark: SparkSession, values: Sequence[float]) -> Column:
+    """A long list of doubles as one literal. Over in-memory rows, ``constant`` is parsed again for each row."""
+    gateway = spark.sparkContext._gateway
+    array = gateway.new_array(gateway.jvm.double, len(values))
+    gateway.jvm.java.nio.ByteBuffer.wrap(struct.pack(f">{len(values)}d", *values)).asDoubleBuffer().get(array)
+    return F.lit(array)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersift.functions.draws import SEED
-from ledgersift.functions.literals import constant
+from ledgersift.functions.literals import many_doubles
 from ledgersift.runtime import materialize, summary_tasks, tasks_for
 
 ROWS_PER_TASK = 2_000_000
@@ -33,7 +33,7 @@ def with_range(rows: DataFrame, column: str, cuts: Iterable[float]) -> DataFrame
     cuts += cuts[-1:] * (stride - 1 - len(cuts))
     ranged, so_far = rows.withColumn("range_no", F.lit(0)), F.col("range_no")
     while stride > 1:
-        pivot = F.get(constant(cuts[stride // 2 - 1 :: stride], "array<double>"), so_far)
+        pivot = F.get(many_doubles(rows.sparkSession, cuts[stride // 2 - 1 :: stride]), so_far)
         ranged = ranged.withColumn("range_no", so_far * 2 + F.when(F.col(column) >= pivot, 1).otherwise(0))
         stride //= 2
     return ranged

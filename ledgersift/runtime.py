@@ -11,6 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
 from functools import reduce
+from pathlib import Path
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -33,7 +34,7 @@ _working_block: ContextVar[ExitStack | None] = ContextVar("working_block", defau
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every machine can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a session that runs on a single machine falls back to a temporary folder.
+    Only a session that runs on a single machine falls back to a temporary folder, which goes away with it.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -41,7 +42,10 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgersift-"))
+    created = Path(tempfile.mkdtemp(prefix="ledgersift-")).as_uri()
+    file_system, path = hadoop_path(spark, created)
+    file_system.deleteOnExit(path)
+    context.setCheckpointDir(created)
     return context.getCheckpointDir()
 
 
@@ -80,6 +84,13 @@ def working_tables() -> Iterator[None]:
         yield
 
 
+def keep_only(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what a function returns, and give back the working tables that it made on the way."""
+    outside = copy_context()
+    with working_tables():
+        return outside.run(materialize, compute())
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[None]:
     """Keep rows on the executors while they are scanned repeatedly. Lost partitions are recomputed."""

@@ -31,7 +31,8 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._separator = self._ids(SEPARATOR)
-        self.by_word = len(self._separator) == 1 and self._ids(PROBE) == [*chain(*map(self._ids, PROBE.split()))]
+        probe = " ".join([PROBE, *(added.content for added in self._tokenizer.get_added_tokens_decoder().values())])
+        self.by_word = len(self._separator) == 1 and self._ids(probe) == [*chain(*map(self._ids, probe.split()))]
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -138,6 +138,10 @@ class TokenStore:
 
         return self._ask(self.shards(), unpack, "doc_id long, start long, n_tokens long, ids binary")
 
+    def manifest(self) -> DataFrame:
+        """``documents`` with the unsigned CRC-32 of each one's ids, as ``ids_crc32``, in place of the ids."""
+        return self.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
     def tokens_between(self, start: int, end: int) -> DataFrame:
         """The tokens from position ``start`` up to ``end``. Only the shards that hold them are read."""
 

@@ -168,17 +168,21 @@ def _contested(entries: DataFrame, roots: DataFrame, ratio: Fraction) -> DataFra
 
 
 def _meetings(scanners: DataFrame, lists: DataFrame, ratio: Fraction) -> DataFrame:
-    """Pairs of sets from different components that share a subset, or two shingles if either is heavy."""
-    others = lists.select("key", *(F.col(name).alias(f"other_{name}") for name in ("id", "size", "reach", "heavy", "root")))
+    """Pairs of sets from different components that share a subset, or two shingles if either is heavy.
+
+    Each of the two sets may be the one that scans one of their two lists, so pairs are counted without order.
+    """
+    facts = ("id", "size", "reach", "heavy", "root")
+    others = lists.select("key", *(F.col(name).alias(f"other_{name}") for name in facts))
     return (
         scanners.join(others, "key")
         .where("root != other_root AND (hits = 2 OR heavy OR other_heavy)")
         .where(_enough(F.least("reach", "other_reach"), F.col("size"), F.col("other_size"), ratio))
+        .select(F.greatest("id", "other_id").alias("id"), F.least("id", "other_id").alias("other_id"), "key", "hits")
         .groupBy("id", "other_id")
-        .agg(F.sum("hits").alias("hits"))
-        .where("hits >= 2")
-        .select(F.greatest("id", "other_id").alias("id"), F.least("id", "other_id").alias("other_id"))
-        .distinct()
+        .agg(((F.max("hits") == 2) | (F.min("key") < F.max("key"))).alias("met"))
+        .where("met")
+        .drop("met")
     )
 
 

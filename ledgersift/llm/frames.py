@@ -25,6 +25,12 @@ def identified(docs: DataFrame, *columns: str) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text", *columns).where("doc_id IS NOT NULL")
 
 
+def judged(labels: DataFrame) -> DataFrame:
+    """One ``label`` per ``doc_id``. Values other than 0 and 1 are ignored, and 1 wins where rows disagree."""
+    known = labels.select(F.col("doc_id").cast("long"), F.col("label").cast("long")).where("label IN (0, 1)")
+    return known.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("label").alias("label"))
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Write rows to a working table in the shared folder, and free the shuffle files behind them at once."""
     settings = rows.sparkSession.conf

@@ -46,6 +46,11 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     return changed
 
 
+def sums_within(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The sum of each sequence of whole numbers or truth values."""
+    return np.diff(bounds_of(values)[bounds])
+
+
 def distinct_within(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct values of each sequence, and their bounds."""
     values, edges = values.copy(), bounds.tolist()

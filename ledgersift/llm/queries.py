@@ -3,13 +3,28 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgersift.llm import recipe
+from ledgersift.llm.decontamination import flag_contamination
 from ledgersift.llm.jaccard import near_duplicate_groups
+from ledgersift.llm.language import fit_languages
+from ledgersift.llm.line_dedup import dedup_lines
+from ledgersift.llm.markov import fit_randomness, labelled_samples
+from ledgersift.llm.maxscore import quantized, top_k
 from ledgersift.llm.mixing import plan_mix
+from ledgersift.llm.quality import score_quality
+from ledgersift.llm.secret_scan import scan_secrets, summarize_secrets
 from ledgersift.llm.tables import read_table
 from ledgersift.llm.token_store import write_token_store
-from ledgersift.runtime import new_folder
+from ledgersift.llm.toxicity import learn_toxicity
+from ledgersift.runtime import materialize, new_folder
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's chance of being judged good, and whether it reaches 0.7."""
+    scored = score_quality(read_table(spark, sf_dir, "documents"), recipe.training_labels(spark, sf_dir, "quality"))
+    return _with_verdict(scored, recipe.QUALITY_CUTOFF)
 
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -17,6 +32,29 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, sf_dir, "documents"))
 
 
+def similar_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every twentieth vector, the twenty others with the highest inner product in steps of 1/64."""
+    vectors = materialize(quantized(read_table(spark, sf_dir, "embeddings"), 64))
+    return top_k(vectors.where("vec_id % 20 = 0"), vectors, 20)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity, whether it reaches 0.3, and the offending spans."""
+    docs = read_table(spark, sf_dir, "documents")
+    tagger = learn_toxicity(docs, recipe.training_labels(spark, sf_dir, "toxic"))
+    return _with_verdict(tagger.tag(docs), recipe.TOXICITY_CUTOFF)
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, as it is or with other parameters, and which and where."""
+    return flag_contamination(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+def unique_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document without the lines that are within one edit of an earlier line of the corpus."""
+    return dedup_lines(read_table(spark, sf_dir, "documents"))
+
+
 def token_ids(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Write all documents as token ids, and report each one's place and checksum as read back from the files."""
     docs = read_table(spark, sf_dir, "documents")
@@ -28,3 +66,22 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The words taken from each document for a mix as large as the corpus, with no source over three times."""
     accounts = plan_mix(read_table(spark, sf_dir, "documents"), recipe.source_weights).accounts()
     return accounts.drop("shards")
+
+
+def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The credentials and random-looking tokens in each document, as counts and spans."""
+    docs = read_table(spark, sf_dir, "documents")
+    return summarize_secrets(scan_secrets(docs, fit_randomness(labelled_samples(docs))))
+
+
+def languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's language, as learned from the two thirds of the documents that are not held out."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), recipe.held_out_from_languages()
+    predicted = fit_languages(docs.where(~held_out)).predict(docs)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def _with_verdict(scored: DataFrame, cutoff: float) -> DataFrame:
+    verdict = (F.col("score") >= cutoff).cast("int").alias("predicted")
+    details = scored.drop("doc_id", "score").columns
+    return scored.select("doc_id", recipe.held_out_from_labels().alias("held_out"), "score", verdict, *details)

@@ -28,28 +28,28 @@ PASSAGE_TOKENS, PASSAGE_CHARACTERS = 8, 1000
 UNTRAINED_LOG_ODDS = -7.0
 # One harmless text in this many stays out of the sweeps, to show how often the field errs on new text.
 SPARED_ONE_IN = 4
-# Without evidence to the contrary, the odds of a toxic document are its expected number of toxic tokens.
-PRIOR_AGGREGATION = np.array([0.0, 1.0, 0.0])
+# Until the examples show otherwise, a document with one token at even odds is at even odds itself.
+PRIOR_AGGREGATION = np.array([-6.0, 12.0])
 
-TAGGED_SCHEMA = """
-    doc_id long, n_tokens long, toxic_tokens double, spans array<struct<start: long, end: long, chance: double>>"""
+TAGGED_SCHEMA = "doc_id long, evidence double, spans array<struct<start: long, end: long, chance: double>>"
 
 
 @dataclass(frozen=True)
 class ToxicityTagger:
     """A fitted field, whose size is bounded by the training sample, and the ``aggregation`` of its marginals.
 
-    A document's log-odds are the aggregation times 1, ``log(toxic_tokens)`` and ``log(n_tokens)``.
+    A document's ``evidence`` is the Euclidean norm of its marginals: it grows with every likely token, but not
+    with the faint marginals of a long harmless text. The aggregation is the intercept and slope of its log-odds.
     """
 
     field: Field
     aggregation: np.ndarray
 
     def tag(self, docs: DataFrame, span_cutoff: float = 0.5) -> DataFrame:
-        """Per row, the ``score`` of its whole text, its ``n_tokens``, its ``toxic_tokens`` and its ``spans``.
+        """Per row, the ``score`` of its whole text, its ``evidence`` and its toxic ``spans``.
 
-        ``toxic_tokens`` is the sum of the marginals. A span is a run of tokens whose marginals reach
-        ``span_cutoff``: its ``start`` and exclusive ``end`` in code points, and its highest marginal as ``chance``.
+        A span is a run of tokens whose marginals reach ``span_cutoff``: its ``start`` and exclusive ``end`` in
+        code points, and its highest marginal as ``chance``.
 
         A text that is null or has no word scores 0. Repeated rows are answered alike, rows without an id are
         left out, and an empty table gives no rows.
@@ -62,10 +62,9 @@ class ToxicityTagger:
                 found = _summarize(Field(*shared.value).marginals(tokens), tokens, texts, span_cutoff)
                 yield pa.record_batch({"doc_id": block["doc_id"], **found})
 
-        base, per_toxic, per_token = self.aggregation.tolist()
-        log_odds = base + per_toxic * F.log("toxic_tokens") + per_token * F.log("n_tokens")
-        score = F.coalesce(1 / (1 + F.exp(-log_odds)), F.lit(0.0)).alias("score")
-        return identified(docs).mapInArrow(tag, TAGGED_SCHEMA).select("doc_id", score, "n_tokens", "toxic_tokens", "spans")
+        (intercept, slope), evidence = self.aggregation.tolist(), F.col("evidence")
+        score = F.when(evidence > 0, 1 / (1 + F.exp(-intercept - slope * evidence))).otherwise(0.0)
+        return identified(docs).mapInArrow(tag, TAGGED_SCHEMA).select("doc_id", score.alias("score"), evidence, "spans")
 
     def drop_toxic(self, docs: DataFrame, cutoff: float = 0.3) -> DataFrame:
         """The rows of ``docs``, with all their columns, without those that score ``cutoff`` or more."""
@@ -110,10 +109,10 @@ def _constant_field(log_odds: float) -> Field:
 
 
 def _fit_aggregation(tagged: DataFrame, penalty: float) -> np.ndarray:
-    """A logistic regression on a histogram of logarithms, whose size does not grow with the documents."""
-    cells = tagged.where("n_tokens > 0").groupBy("label", F.round(F.log("toxic_tokens"), 1), F.round(F.log("n_tokens")))
-    labels, *logarithms, counts = np.array(sorted(cells.count().collect()), float).T
-    design, weights = np.column_stack([np.ones(len(labels)), *logarithms]), counts * np.where(labels, 1, SPARED_ONE_IN)
+    """A logistic regression on a logarithmic histogram, whose size does not grow with the documents."""
+    bins = tagged.groupBy("label", F.expm1(F.round(F.log1p("evidence"), 2))).count()
+    labels, evidence, counts = np.array(sorted(bins.collect()), float).T
+    design, weights = np.column_stack([np.ones(len(labels)), evidence]), counts * np.where(labels, 1, SPARED_ONE_IN)
 
     def loss(aggregation: np.ndarray) -> tuple[float, np.ndarray]:
         log_odds, shift = design @ aggregation, aggregation - PRIOR_AGGREGATION
@@ -177,7 +176,7 @@ def _passages(tokens: Tokens, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 def _summarize(marginals: np.ndarray, tokens: Tokens, texts: Texts, cutoff: float) -> dict:
-    """Each text's number of tokens, the sum of their marginals and its spans."""
+    """Each text's evidence and spans."""
     toxic, owners = marginals >= cutoff, owners_of(tokens.bounds)
     extends = toxic & np.roll(toxic, 1) & tokens.continues
     firsts, lasts = np.flatnonzero(toxic & ~extends), np.flatnonzero(toxic & ~np.roll(extends, -1))
@@ -185,7 +184,6 @@ def _summarize(marginals: np.ndarray, tokens: Tokens, texts: Texts, cutoff: floa
     columns = [tokens.starts[firsts] - origins, tokens.ends[lasts] - origins, np.maximum.reduceat(marginals, firsts)]
     spans = pa.StructArray.from_arrays(columns, ["start", "end", "chance"])
     return {
-        "n_tokens": np.diff(tokens.bounds),
-        "toxic_tokens": np.bincount(owners, marginals, len(texts)).astype(float),
+        "evidence": np.sqrt(np.bincount(owners, marginals**2, len(texts))),
         "spans": to_lists(spans, np.searchsorted(firsts, tokens.bounds)),
     }

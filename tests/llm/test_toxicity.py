@@ -76,7 +76,7 @@ def test_odd_rows(spark, tagger):
     kept = tagger.drop_toxic(docs)
     assert kept.columns == docs.columns and kept.where("doc_id IS NOT NULL").count() == 8
     assert tagger.tag(corpus(spark, [])).count() == 0
-    assert tagger.tag(corpus(spark, [None])).collect() == [(0, 0, 0, 0, [])]
+    assert tagger.tag(corpus(spark, [None])).collect() == [(0, 0, 0, [])]
 
 
 def test_labelled_phrases_are_tagged_whole_and_their_words_alone_are_not(spark):
@@ -93,7 +93,8 @@ def test_labelled_phrases_are_tagged_whole_and_their_words_alone_are_not(spark):
 @pytest.mark.parametrize(("texts", "labels"), [([], {}), (ODD_TEXTS, {}), (ODD_TEXTS, {0: 1, 3: 1, 4: 0})])
 def test_nothing_is_toxic_when_nothing_can_be_learned(spark, texts, labels):
     untaught = learn_toxicity(corpus(spark, texts), labelled(spark, labels))
-    assert untaught.tag(corpus(spark, [Babble(4).prose(20_000)])).first().score == pytest.approx(0)
+    found = untaught.tag(corpus(spark, [Babble(4).prose(20_000)])).first()
+    assert found.evidence == pytest.approx(0) and found.score < 0.01
 
 
 def test_the_query_is_accurate_on_held_out_documents(spark, medium_dir):

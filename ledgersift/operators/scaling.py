@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,6 +12,9 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.features import FEATURE_NAMES, feature_values
 
+# Multiplying by this power of two is exact, and lets even the largest values be squared and summed.
+SHRINK = 2.0**-560
+
 
 @dataclass(frozen=True)
 class Scaler:
@@ -37,13 +41,19 @@ def feature_statistics(rows: DataFrame) -> DataFrame:
 
     A constant feature gets scale 1, so that it is centred but not blown up.
     """
+    value = F.col("value")
+    is_constant = F.min(value) == F.max(value)
+    mean, deviation = (
+        F.when(F.abs(moment(value)) < math.inf, moment(value)).otherwise(moment(value * SHRINK) / SHRINK)
+        for moment in (F.avg, F.stddev_pop)
+    )
     return (
         rows.select(feature_values())
         .groupBy("position")
         .agg(
             F.count("*").alias("row_count"),
-            F.expr("IF(min(value) = max(value), min(value), avg(value)) AS mean"),
-            F.expr("IF(min(value) = max(value) OR stddev_pop(value) = 0, 1D, stddev_pop(value)) AS scale"),
+            F.when(is_constant, F.min(value)).otherwise(mean).alias("mean"),
+            F.when(is_constant | (deviation == 0), 1.0).otherwise(deviation).alias("scale"),
         )
     )
 

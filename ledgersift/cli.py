@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions.grid import KERNELS, STRATEGIES, grid_order
-from ledgersift.operators.svm import GAMMA_RULES
+from ledgersift.operators.svm import CLASS_WEIGHTS, GAMMA_RULES
 from ledgersift.plans.experiment import run_experiments
 from ledgersift.plans.ingestion import PaymentLog
 from ledgersift.plans.reports import RESULT_COLUMNS, class_distribution_report
@@ -101,10 +101,16 @@ def _parser() -> argparse.ArgumentParser:
     setting("kernels", "the kernels to fit", nargs="+", choices=KERNELS)
     setting("c", "the cost of margin errors", type=float)
     setting("gamma", "the kernel coefficient: scale, auto or a number", type=_gamma)
+    setting("degree", "the degree of the polynomial kernel", type=int)
+    setting("class_weight", "whether both classes or all rows count equally", choices=CLASS_WEIGHTS)
+    setting("calibrate", "fit probabilities as well as labels", action=argparse.BooleanOptionalAction)
     setting("sample_size", "use a sample of this many payments instead of all", type=int)
     setting("test_share", "the share of payments held out for testing", type=float)
     setting("neighbors", "the neighbours that SMOTE interpolates towards", type=int)
     setting("landmarks", "more give a closer kernel approximation at a higher cost", type=int)
     setting("folds", "the folds for calibrating probabilities", type=int)
+    setting("rehearsal_rows", "start each fit from the optimum of a sample of this size, to save scans", type=int)
+    setting("margin_limit", "calibrate on margins held within this limit, to tame outliers", type=float)
+    setting("parallel_sets", "the training sets that are cached and fitted at a time", type=int)
     setting("seed", "the seed of every random choice", type=int)
     return parser

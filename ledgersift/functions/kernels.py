@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 
 from ledgersift.functions.grid import KERNELS
 
-# Beyond this size a value could overflow when it is cubed, which would turn a margin into NaN.
-LARGEST_VALUE = 1e90
+DEGREE = 3
+# Values are held to a size whose power stays below this, since an overflow would turn a margin into NaN.
+LARGEST_POWER_OF_TEN = 270
 
 VALUES_PER_PIECE = 2**16
 MIN_ROWS_PER_PIECE = 16
@@ -17,10 +19,11 @@ MIN_ROWS_PER_PIECE = 16
 
 @dataclass(frozen=True)
 class Kernel:
-    """``x.v`` (linear), ``exp(-g |x - v|^2)`` (rbf), ``(g x.v)^3`` (poly) or ``tanh(g x.v)`` (sigmoid)."""
+    """``x.v`` (linear), ``exp(-g |x - v|^2)`` (rbf), ``(g x.v)^degree`` (poly) or ``tanh(g x.v)`` (sigmoid)."""
 
     name: str
     gamma: float
+    degree: int = DEGREE
 
     def __post_init__(self) -> None:
         if self.name not in KERNELS:
@@ -30,7 +33,8 @@ class Kernel:
         """The kernel value of every row with every vector."""
         if self.name == "linear":
             return rows @ vectors.T
-        rows = np.clip(rows, -LARGEST_VALUE, LARGEST_VALUE)
+        largest = 10.0 ** (LARGEST_POWER_OF_TEN // max(self.degree, DEGREE))
+        rows = np.clip(rows, -largest, largest)
         if self.name == "rbf":
             # With two more columns on each side, one product gives the whole of 2 x.v - |x|^2 - |v|^2.
             left = np.column_stack([rows, squared_norms(rows), np.ones(len(rows))])
@@ -39,7 +43,7 @@ class Kernel:
             return np.exp(values, out=values)
         values = rows @ (self.gamma * vectors).T
         if self.name == "poly":
-            return np.multiply(values, np.square(values), out=values)
+            return reduce(np.multiply, [values] * self.degree)
         return np.tanh(values, out=values)
 
     def weighted_sums(
@@ -57,7 +61,7 @@ class Kernel:
         if self.name in ("rbf", "sigmoid"):
             return np.ones(len(rows))
         lengths = np.sqrt(self.gamma * squared_norms(rows))
-        return lengths**3 if self.name == "poly" else lengths
+        return lengths**self.degree if self.name == "poly" else lengths
 
 
 def squared_norms(rows: np.ndarray) -> np.ndarray:

@@ -13,11 +13,15 @@ from ledgersift.operators.features import FeatureState
 from ledgersift.operators.scaling import Scaler
 
 
+class ConvergenceError(RuntimeError):
+    """A fit did not reach its optimum, so there is no model to store or publish."""
+
+
 class Calibration(NamedTuple):
     """The log-odds of fraud are ``slope * margin + intercept``."""
 
-    slope: float = 1.0
-    intercept: float = 0.0
+    slope: float
+    intercept: float
 
     def probabilities(self, margins: np.ndarray) -> np.ndarray:
         """The chance of fraud at each margin."""
@@ -26,13 +30,17 @@ class Calibration(NamedTuple):
 
 @dataclass(frozen=True)
 class Classifier:
-    """A row's margin is ``intercept`` plus the sum of ``coefs`` times its kernel values with ``vectors``."""
+    """A row's margin is ``intercept`` plus the sum of ``coefs`` times its kernel values with ``vectors``.
+
+    Without a ``calibration`` it gives labels but no probabilities. ``class_weight`` records how it was fitted.
+    """
 
     kernel: Kernel
     vectors: np.ndarray
     coefs: np.ndarray
     intercept: float
-    calibration: Calibration = Calibration()
+    calibration: Calibration | None = None
+    class_weight: str = "balanced"
 
     @property
     def weights(self) -> np.ndarray:

@@ -6,7 +6,6 @@ each for all models together, then make it exact.
 
 from __future__ import annotations
 
-import logging
 import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
@@ -16,17 +15,14 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgersift.functions.arrays import logistic
-from ledgersift.models import Calibration
+from ledgersift.models import Calibration, ConvergenceError
 from ledgersift.runtime import cached, collect_bounded, small_frame
 
-log = logging.getLogger(__name__)
-
 BINS_PER_UNIT = 32
 MAX_BINS = 2_000_000
 MAX_STEPS = 100
 # Fitting ends with a Newton step that promises less than this share of the loss.
 TOLERANCE = 1e-14
-MARGIN_LIMIT = 3
 
 _RESULT = "fraud_count bigint, legit_count bigint, slope double, intercept double, log_loss double"
 _PARAMETERS = "centre double, slope double, level double, legit_target double, fraud_target double"
@@ -112,24 +108,22 @@ def fit_calibrations(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
             for row in _measure(rows, keys, unfinished):
                 sigmoids[row[: len(keys)]].advance(row[len(keys) :])
     if not all(sigmoid.finished for sigmoid in sigmoids.values()):
-        log.warning("A calibration had not converged after %d scans", MAX_STEPS)
+        raise ConvergenceError(f"A calibration had not converged after {MAX_STEPS} scans")
     results = [dict(zip(keys, key)) | sigmoid.result() for key, sigmoid in sigmoids.items()]
     return small_frame(rows.sparkSession, results, f"{_key_schema(rows, keys)}, {_RESULT}")
 
 
-def usable_calibrations(scores: DataFrame, key: str) -> dict[object, Calibration]:
-    """Each model's best sigmoid, guarded against being turned upside down by a few rows.
+def calibrations_by(scores: DataFrame, key: str, margin_limit: float | None = None) -> dict[object, Calibration]:
+    """The best sigmoid of each of a few models.
 
-    One far outlier on the wrong side, which the cubic kernel readily produces, can outweigh all other rows.
-    The best slope is then negative, and the probabilities would rank a good model's payments in reverse.
-    Such a model is calibrated on margins held within ``MARGIN_LIMIT`` instead, if that sets it right.
+    One far outlier on the wrong side, which a polynomial kernel can produce, may outweigh all other rows and make
+    the best slope negative. A ``margin_limit`` prevents that by fitting on margins held within it.
     """
-    fitted = {row[key]: row for row in fit_calibrations(scores, [key]).collect()}
-    if reversed_models := [name for name, row in fitted.items() if row.slope < 0]:
-        limited = F.expr(f"IF(abs(margin) > {MARGIN_LIMIT}, sign(margin) * {MARGIN_LIMIT}, margin)")
-        tamed = scores.where(F.col(key).isin(reversed_models)).withColumn("margin", limited)
-        fitted |= {row[key]: row for row in fit_calibrations(tamed, [key]).collect() if row.slope > 0}
-    return {name: Calibration(row.slope, row.intercept) for name, row in fitted.items()}
+    if margin_limit:
+        margin = F.col("margin")
+        limited = F.when(F.abs(margin) > margin_limit, F.sign(margin) * margin_limit).otherwise(margin)
+        scores = scores.withColumn("margin", limited)
+    return {row[key]: Calibration(row.slope, row.intercept) for row in fit_calibrations(scores, [key]).collect()}
 
 
 def _histograms(rows: DataFrame, keys: Sequence[str]) -> dict[tuple, list[Row]]:

@@ -123,9 +123,9 @@ def fit_feature_maps(
 
 def _landmark_basis(kernel: Kernel, candidates: np.ndarray, landmarks: int) -> tuple[np.ndarray, np.ndarray]:
     """Landmarks, and the basis under which their mapped vectors reproduce the kernel among them."""
-    # The cubic kernel is homogeneous, so only a landmark's direction matters to it.
+    # The polynomial kernel is homogeneous, so only a landmark's direction matters to it.
     lengths = np.maximum(kernel.magnitudes(candidates), 1e-100)
-    picked = _covering(candidates / np.cbrt(lengths)[:, None], landmarks)
+    picked = _covering(candidates / lengths[:, None] ** (1 / kernel.degree), landmarks)
     chosen, lengths = candidates[picked], lengths[picked]
     values, directions = np.linalg.eigh(kernel.matrix(chosen, chosen) / np.outer(lengths, lengths))
     kept = values > max(values.max(), 0) * EIGENVALUE_FLOOR[kernel.name]

@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersift.functions.features import FEATURE_NAMES, feature, feature_array
 from ledgersift.functions.literals import constant
 from ledgersift.operators.ordering import interpolated_quantile, running_totals
-from ledgersift.runtime import collect_bounded, concurrently, lookup_join, materialize
+from ledgersift.runtime import concurrently, lookup_join, materialize, small_frame
 
 # A payment is large if its amount lies above this quantile.
 LARGE_AMOUNT_QUANTILE = 0.95
 
 MAX_LISTED_TYPES = 256
-MAX_BUNDLED_TYPES = 100_000
+TYPE_CODES = "txn_type string, type_code int"
 
 
 @dataclass(frozen=True)
@@ -38,11 +39,10 @@ class TypeTable:
 
     codes: DataFrame
 
-    @property
-    def names(self) -> tuple[str, ...]:
-        """The types in code order, as a model bundle stores them."""
-        rows = collect_bounded(self.codes, MAX_BUNDLED_TYPES, "payment types in a model bundle")
-        return tuple(sorted(row.txn_type for row in rows))
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> TypeTable:
+        """The dictionary that ``store_types`` wrote."""
+        return cls(spark.read.schema(TYPE_CODES).parquet(path))
 
     def encode(self, payments: DataFrame) -> DataFrame:
         """Add ``type_code``. Null and unlisted types get the code after the last."""
@@ -82,6 +82,16 @@ def fit_types(payments: DataFrame) -> TypeList | TypeTable:
     return TypeTable(materialize(numbered.selectExpr("txn_type", "int(running_types - 1) AS type_code")))
 
 
+def store_types(spark: SparkSession, types: TypeList | TypeTable, folder: str) -> str:
+    """Write a dictionary as a new table of ``txn_type`` and ``type_code`` under ``folder``, and return its path."""
+    if isinstance(types, TypeList):
+        records = [{"txn_type": name, "type_code": code} for code, name in enumerate(types.names)]
+        types = TypeTable(small_frame(spark, records, TYPE_CODES).coalesce(1))
+    path = f"{folder}/{uuid.uuid4().hex}"
+    types.codes.write.parquet(path)
+    return path
+
+
 def fit_large_amount(payments: DataFrame) -> float | None:
     """The exact amount above which a payment is large, or None if no payment has an amount."""
     return interpolated_quantile(payments, "amount", LARGE_AMOUNT_QUANTILE)
@@ -100,14 +110,13 @@ def fit_feature_state(payments: DataFrame) -> FeatureState:
     return FeatureState(types, large_amount)
 
 
-def feature_table(payments: DataFrame, state: FeatureState) -> DataFrame:
+def feature_table(payments: DataFrame, state: FeatureState, folder: str) -> DataFrame:
     """Each payment's id, its unscaled features as named columns, and its label.
 
-    Column metadata records the threshold and, if it is short enough to list, the dictionary.
+    The dictionary is stored under ``folder``. Column metadata records its path, and the threshold.
     """
     table = state.derive(payments, "txn_id", "isfraud").selectExpr("txn_id", *FEATURE_NAMES, "isfraud AS label")
-    if isinstance(state.types, TypeList):
-        table = table.withMetadata("type_encoded", {"type_names": state.types.names})
+    table = table.withMetadata("type_encoded", {"type_table": store_types(payments.sparkSession, state.types, folder)})
     return table.withMetadata("is_large_transaction", {"large_amount": repr(state.large_amount)})
 
 

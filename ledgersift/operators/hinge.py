@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions.arrays import Batches, in_slices, to_matrix
+from ledgersift.models import ConvergenceError
 from ledgersift.operators.feature_maps import FeatureMap
 from ledgersift.runtime import cached, cores
 
@@ -34,14 +35,13 @@ log = logging.getLogger(__name__)
 
 # A fit ends once its estimated distance from the minimum is below this share of the objective.
 TOLERANCE = 0.005
-MAX_SCANS = 100
+MAX_SCANS = 300
 ROWS_PER_BLOCK = 2048
 SUMS_PER_TASK = 256
 MAX_COLLECTED_SUMS = 2**18
 CURVATURE_ROWS_PER_DIMENSION = 300
-# A rehearsal uses one row in this many, within the limits below.
-REHEARSAL_RATIO = 10
-MIN_REHEARSAL_ROWS, MAX_REHEARSAL_ROWS = 20_000, 4_000_000
+# The dual values soon forget how they started, so a scan replays only this many steps to recompute them.
+REPLAYED_STEPS = 16
 
 # The fractions of the last step at which a scan measures the loss, in case the step went too far.
 _STEP_FRACTIONS = np.array([1, 0.5, 0.2, 0.05, 0.01, 0.001, 0])
@@ -74,17 +74,17 @@ class Solution(NamedTuple):
     task_seconds: float
 
 
-def minimise_hinge(rows: DataFrame, row_count: int, tasks: int, problems: Sequence[Problem]) -> list[Solution]:
-    """Solve all problems together.
+def minimise_hinge(
+    rows: DataFrame, row_count: int, tasks: int, problems: Sequence[Problem], rehearsal_rows: int | None = None
+) -> list[Solution]:
+    """Solve all problems together, or raise ``ConvergenceError``.
 
     ``rows`` has ``label``, ``fold``, ``features`` and a uniform ``draw``, in at most ``tasks`` partitions, and
-    is best cached. A large set is rehearsed on a weighted sample first. That only moves the starting point,
-    which saves most of the full scans: every fit still ends by stepping on all rows until their objective is
-    at its minimum.
+    is best cached. With ``rehearsal_rows``, the fits start from the minimum of a weighted sample of about that
+    size. On a large set this saves most of the full scans, though every fit still ends by stepping on all rows.
     """
     descents = [_Descent(problem, [np.zeros(problem.feature_map.width + 1)]) for problem in problems]
-    rehearsal_rows = min(row_count // REHEARSAL_RATIO, MAX_REHEARSAL_ROWS)
-    if rehearsal_rows >= MIN_REHEARSAL_ROWS:
+    if rehearsal_rows:
         sample_tasks = min(cores(rows.sparkSession), rehearsal_rows // ROWS_PER_BLOCK + 1)
         thin = partial(_thin, problems, rehearsal_rows / row_count)
         sample = rows.mapInArrow(thin, f"{rows.schema.toDDL()}, weight double").repartition(sample_tasks, "draw")
@@ -94,7 +94,7 @@ def minimise_hinge(rows: DataFrame, row_count: int, tasks: int, problems: Sequen
 
     _descend(rows.withColumn("weight", F.lit(1.0)), tasks, descents)
     if not all(descent.finished for descent in descents):
-        log.warning("A fit had not converged after %d scans; its best weights so far are used", MAX_SCANS)
+        raise ConvergenceError(f"A fit had not converged after {MAX_SCANS} scans")
     return [
         Solution(descent.best[:-1], float(descent.best[-1]), float(descent.objective), descent.task_seconds)
         for descent in descents
@@ -282,6 +282,7 @@ class _Descent:
         self.points.append(point - step)
         sharpen = smoothing_error > max(gain, allowed) / 2
         self.smoothings.append(self.smoothings[-1] / 2 if sharpen else self.smoothings[-1])
+        del self.points[:-REPLAYED_STEPS], self.smoothings[:-REPLAYED_STEPS]
 
     @property
     def _previous(self) -> int:

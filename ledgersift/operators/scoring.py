@@ -30,7 +30,8 @@ def score_vectors(
 
     Every row is scored by every classifier, or only by those named in its array ``wanted``. A vector is
     sent to Python once however many models score it. It is used as it is unless the model has a scaler.
-    The prediction is 1 where the margin is positive, even if the probability is below one half.
+    The prediction is 1 where the margin is positive, even if the probability is below one half. A model without
+    calibration gives a null probability.
     """
     carried = [field for field in rows.schema if field.name != "features"]
     schema = ", ".join([*(f"`{field.name}` {field.dataType.simpleString()}" for field in carried), _ADDED])
@@ -76,13 +77,15 @@ def _score_batches(
                 continue
             block = to_matrix(rows["features"])
             margins = classifier.margins(scalers[name].transform_block(block) if name in scalers else block)
+            calibration = classifier.calibration
+            chances = calibration.probabilities(margins) if calibration else pa.nulls(len(margins), pa.float64())
             yield pa.record_batch(
                 {column: rows[column] for column in carried}
                 | {
                     "model_name": pa.repeat(name, len(margins)),
                     "margin": margins,
                     "prediction": (margins > 0).astype(np.int32),
-                    "probability": classifier.calibration.probabilities(margins),
+                    "probability": chances,
                 }
             )
 

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.draws import SEED, choice, uniform
 from ledgersift.functions.grid import KERNELS
-from ledgersift.functions.kernels import Kernel
+from ledgersift.functions.kernels import DEGREE, Kernel
 from ledgersift.models import Classifier
-from ledgersift.operators.calibration import usable_calibrations
+from ledgersift.operators.calibration import calibrations_by
 from ledgersift.operators.feature_maps import LANDMARKS, FeatureMap, fit_feature_maps, gamma_rules, identity_map
 from ledgersift.operators.hinge import Problem, Solution, minimise_hinge
 from ledgersift.operators.scoring import score_vectors
@@ -24,17 +24,24 @@ from ledgersift.runtime import cached, cores, summary_tasks
 
 CALIBRATION_FOLDS = 5
 GAMMA_RULES = ("scale", "auto")
+CLASS_WEIGHTS = ("balanced", "none")
 MIN_ROWS_PER_TASK = 4_000
 MAX_ROWS_PER_TASK = 2_000_000
 
 
 @dataclass(frozen=True)
 class SvmSpec:
-    """A kernel, the cost ``c`` of margin errors, and ``gamma`` as a number or the name of a rule."""
+    """A kernel, the cost ``c`` of margin errors, and ``gamma`` as a number or the name of a rule.
+
+    ``degree`` belongs to the polynomial kernel. A ``balanced`` class weight makes both classes count equally,
+    and ``none`` makes all rows count equally.
+    """
 
     kernel: str = "linear"
     c: float = 1.0
     gamma: str | float = "scale"
+    degree: int = DEGREE
+    class_weight: str = "balanced"
 
     def __post_init__(self) -> None:
         if self.kernel not in KERNELS:
@@ -43,6 +50,27 @@ class SvmSpec:
             raise ValueError(f"c must be positive, not {self.c!r}")
         if not (self.gamma in GAMMA_RULES if isinstance(self.gamma, str) else self.gamma > 0):
             raise ValueError(f"gamma must be scale, auto or a positive number, not {self.gamma!r}")
+        if not isinstance(self.degree, int) or self.degree < 1:
+            raise ValueError(f"degree must be a positive whole number, not {self.degree!r}")
+        if self.class_weight not in CLASS_WEIGHTS:
+            raise ValueError(f"class_weight must be balanced or none, not {self.class_weight!r}")
+
+    def effective(self) -> SvmSpec:
+        """The same model, with defaults in place of the settings that its kernel ignores."""
+        gamma = self.gamma if isinstance(self.gamma, str) else float(self.gamma)
+        return replace(
+            self,
+            c=float(self.c),
+            gamma=SvmSpec.gamma if self.kernel == "linear" else gamma,
+            degree=self.degree if self.kernel == "poly" else DEGREE,
+        )
+
+    def costs(self, legit: int, fraud: int) -> tuple[float, float]:
+        """The cost of a margin error on either class, given their row counts."""
+        if self.class_weight == "none":
+            return self.c, self.c
+        per_class = self.c * (legit + fraud) / 2
+        return per_class / legit, per_class / fraud
 
 
 class Fit(NamedTuple):
@@ -66,13 +94,21 @@ def class_weights(train: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 class Trainer:
     """Fits models to one training set of ``row_id``, ``label`` and scaled ``features``.
 
-    ``rows`` is that set with each row's calibration ``fold``.
+    ``rows`` is that set with each row's calibration ``fold``. ``minimise_hinge`` explains ``rehearsal_rows``,
+    and ``calibrations_by`` explains ``margin_limit``.
     """
 
     def __init__(
-        self, train: DataFrame, landmarks: int = LANDMARKS, folds: int = CALIBRATION_FOLDS, seed: int = SEED
+        self,
+        train: DataFrame,
+        landmarks: int = LANDMARKS,
+        folds: int = CALIBRATION_FOLDS,
+        seed: int = SEED,
+        rehearsal_rows: int | None = None,
+        margin_limit: float | None = None,
     ) -> None:
         self._landmarks, self._folds, self._seed = landmarks, folds, seed
+        self._rehearsal_rows, self._margin_limit = rehearsal_rows, margin_limit
         self.rows = train.withColumn("fold", choice(folds, "row_id", "fold", seed).cast("int"))
         groups = self.rows.groupBy(F.expr("IF(label IN (0, 1), label, NULL)"), "fold").count().collect()
         self._counts = Counter({(label, fold): count for label, fold, count in groups})
@@ -98,7 +134,7 @@ class Trainer:
         with cached(rows):
             fits = self._solve(rows, tasks, specs, [None, *range(self._folds if calibrate else 0)])
             if calibrate:
-                fits = _calibrated(rows.drop("row_id"), fits)
+                fits = _calibrated(rows.drop("row_id"), fits, self._margin_limit)
         elapsed, work = time.perf_counter() - started, sum(fit.seconds for fit in fits)
         return [fit._replace(seconds=float(elapsed * fit.seconds / work)) for fit in fits]
 
@@ -111,7 +147,7 @@ class Trainer:
         return self.rows.repartition(tasks, "row_id"), tasks
 
     def _feature_maps(self, rows: DataFrame, specs: Sequence[SvmSpec]) -> list[FeatureMap]:
-        """A map per spec; specs with the same kernel and gamma share one."""
+        """A map per spec; specs with the same kernel, gamma and degree share one."""
         shortest, width = rows.selectExpr("min(size(features))", "max(size(features))").first()
         if shortest != width:
             raise ValueError("Feature vectors must all be equally long")
@@ -119,7 +155,9 @@ class Trainer:
         gammas = {"auto": 1 / width}
         if any(spec.gamma == "scale" for spec in curved):
             gammas["scale"] = gamma_rules(rows).first().gamma_scale
-        kernels = {spec: Kernel(spec.kernel, gammas.get(spec.gamma, spec.gamma)) for spec in curved}
+        kernels = {
+            spec: Kernel(spec.kernel, gammas.get(spec.gamma, spec.gamma), spec.effective().degree) for spec in curved
+        }
         maps = fit_feature_maps(rows, self._class_counts(), kernels.values(), self._landmarks, self._seed)
         identity = identity_map(width)
         return [maps[kernels[spec]] if spec in kernels else identity for spec in specs]
@@ -133,19 +171,19 @@ class Trainer:
             for held_out in held_outs:
                 legit, fraud = self._class_counts(held_out)
                 if legit and fraud:
-                    per_class = spec.c * (legit + fraud) / 2
-                    problems[number, held_out] = Problem(feature_map, (per_class / legit, per_class / fraud), held_out)
+                    problems[number, held_out] = Problem(feature_map, spec.costs(legit, fraud), held_out)
                 else:
                     # The fold holds a whole class, so the best model of the rest always names the other.
                     constant = float(np.sign(fraud - legit))
                     solutions[number, held_out] = Solution(np.zeros(feature_map.width), constant, 0.0, 0.0)
         with_draws = rows.withColumn("draw", uniform("row_id", "fit", self._seed)).drop("row_id")
-        solutions.update(zip(problems, minimise_hinge(with_draws, self.row_count, tasks, list(problems.values()))))
+        solved = minimise_hinge(with_draws, self.row_count, tasks, list(problems.values()), self._rehearsal_rows)
+        solutions.update(zip(problems, solved))
 
         fits = []
-        for number, feature_map in enumerate(maps):
+        for number, (spec, feature_map) in enumerate(zip(specs, maps)):
             own = [solutions[number, held_out] for held_out in held_outs]
-            whole, *per_fold = (_as_classifier(feature_map, solution) for solution in own)
+            whole, *per_fold = (_as_classifier(spec, feature_map, solution) for solution in own)
             fits.append(Fit(whole, per_fold, own[0].objective, sum(solution.task_seconds for solution in own)))
         return fits
 
@@ -174,15 +212,15 @@ def _model_name(fit_no: int) -> Column:
     return F.expr(f"concat('{fit_no}/', coalesce(string(fold), 'all'))")
 
 
-def _calibrated(rows: DataFrame, fits: Sequence[Fit]) -> list[Fit]:
-    calibrations = usable_calibrations(out_of_fold_margins(rows, fits), "fit_no")
+def _calibrated(rows: DataFrame, fits: Sequence[Fit], margin_limit: float | None) -> list[Fit]:
+    calibrations = calibrations_by(out_of_fold_margins(rows, fits), "fit_no", margin_limit)
     return [
         fit._replace(classifier=replace(fit.classifier, calibration=calibrations[number]))
         for number, fit in enumerate(fits)
     ]
 
 
-def _as_classifier(feature_map: FeatureMap, solution: Solution) -> Classifier:
+def _as_classifier(spec: SvmSpec, feature_map: FeatureMap, solution: Solution) -> Classifier:
     """Fold the weights back onto the landmarks, which then serve as the model's support vectors."""
     coefs = feature_map.basis @ solution.weights
-    return Classifier(feature_map.kernel, feature_map.landmarks, coefs, solution.intercept)
+    return Classifier(feature_map.kernel, feature_map.landmarks, coefs, solution.intercept, None, spec.class_weight)

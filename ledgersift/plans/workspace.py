@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.functions.grid import CONFIG
 from ledgersift.plans.ingestion import PaymentLog
 from ledgersift.sources.bundles import BundleStore
-from ledgersift.sources.store import StoredTable
+from ledgersift.sources.store import StampedTable, StoredTable
 
 _PREPROCESSING = """
-    resampling string, type_names array<string>, large_amount double,
+    resampling string, type_names array<string>, type_table string, large_amount double,
     feature_columns array<string>, scaler_mean array<double>, scaler_scale array<double>"""
 _SETS = "resampling string, split string, synthetic boolean, row_id bigint, label int, features array<double>"
 _MODELS = """
     resampling string, kernel string, gamma double, intercept double, prob_slope double, prob_intercept double,
-    vectors array<array<double>>, coefs array<double>,
-    finished_at timestamp_ntz, training_time double, training_samples bigint"""
+    degree int, class_weight string, vectors array<array<double>>, coefs array<double>,
+    objective double, finished_at timestamp_ntz, training_time double, training_samples bigint"""
 _PREDICTIONS = """
     resampling string, kernel string, row_id bigint, label int, margin double, prediction int, probability double"""
 
@@ -29,8 +31,20 @@ class Workspace:
         self.log = PaymentLog(spark, f"{root}/log")
         self.preprocessing = StoredTable(spark, f"{root}/preprocessing", _PREPROCESSING, key=["resampling"])
         self.sets = StoredTable(spark, f"{root}/sets", _SETS, key=["resampling"], split_by=["split"])
-        self.models = StoredTable(spark, f"{root}/models", _MODELS, key=CONFIG)
-        self.predictions = StoredTable(spark, f"{root}/predictions", _PREDICTIONS, key=CONFIG)
+        self.models = StampedTable(spark, f"{root}/models", _MODELS, key=CONFIG)
+        self.predictions = StampedTable(spark, f"{root}/predictions", _PREDICTIONS, key=CONFIG)
         self.bundles = BundleStore(spark, f"{root}/bundles")
         self.reports = f"{root}/reports"
         self.scores = f"{root}/scores"
+        self.dictionaries = f"{root}/dictionaries"
+
+    def prepared(self, stamp: str) -> set[str]:
+        """The strategies whose current set, and a scaler with it, were stored under this stamp."""
+        return {strategy for (strategy,) in self.sets.keys(stamp) & set(self.preprocessing.parts(stamp))}
+
+    def preprocessing_of(self, strategies: Iterable[str], stamp: str) -> DataFrame:
+        """The dictionary, threshold and scaler of the sets with this stamp, whatever other runs stored since."""
+        parts, wanted = self.preprocessing.parts(stamp), {(strategy,) for strategy in strategies}
+        if missing := sorted(strategy for (strategy,) in wanted - set(parts)):
+            raise LookupError(f"No scaler is stored under the stamp {stamp} for {', '.join(missing)}")
+        return self.preprocessing.read_parts([part for key in wanted for part in parts[key]])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgersift.functions.features import (
@@ -23,7 +23,7 @@ from ledgersift.operators.features import (
     fit_types,
     with_large_amount,
 )
-from ledgersift.queries.inputs import LIVE_MODEL
+from ledgersift.queries.inputs import LIVE_MODEL, workspace
 from ledgersift.runtime import summary_tasks
 from ledgersift.sources.bundles import BundleTables
 from ledgersift.sources.tables import read_table
@@ -32,13 +32,13 @@ from ledgersift.sources.tables import read_table
 ESTIMATE_ACCURACY = 5000
 
 
-def feature_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
+def feature_matrix(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """The 27 features, in model order, and the label of every payment.
 
-    The fitted dictionary and threshold come along as metadata of the columns that they define.
+    The threshold, and the path of the stored dictionary, are metadata of the columns that they define.
     """
     payments = read_table(spark, sf_dir, "payments")
-    return feature_table(payments, fit_feature_state(payments))
+    return feature_table(payments, fit_feature_state(payments), workspace(spark, output).dictionaries)
 
 
 def type_party_features(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -124,4 +124,8 @@ def feature_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _overall_and_per_type(payments: DataFrame, *measures: Column) -> DataFrame:
     totals = payments.rollup("txn_type").agg(F.expr("IF(grouping(txn_type) = 1, 'all', 'type') AS scope"), *measures)
-    return totals.select("scope", *totals.drop("scope").columns)
+    # A rollup of no rows is empty, so the measures of no rows stand in wherever the overall row is missing.
+    of_nothing = payments.limit(0).agg(F.lit("all").alias("scope"), F.lit(True).alias("stand_in"), *measures)
+    place = F.row_number().over(Window.partitionBy("scope", "txn_type").orderBy(F.asc_nulls_first("stand_in")))
+    complete = totals.unionByName(of_nothing, allowMissingColumns=True).withColumn("place", place).where("place = 1")
+    return complete.select("scope", *totals.drop("scope").columns)

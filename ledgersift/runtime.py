@@ -158,8 +158,8 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left")
     return salted.join(copies.hint("merge"), [key, "salt"], how).drop("salt")
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = CONCURRENT_ACTIONS) -> list[T]:
     """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.features import FEATURE_NAMES
 from ledgersift.functions.grid import grid_order
-from ledgersift.functions.kernels import Kernel
+from ledgersift.functions.kernels import DEGREE, Kernel
 from ledgersift.models import Bundle, Calibration, Classifier, Preprocessing
-from ledgersift.operators.features import FeatureState, TypeList
+from ledgersift.operators.features import FeatureState, TypeList, TypeTable, store_types
 from ledgersift.operators.scaling import Scaler
 from ledgersift.runtime import collect_bounded, cores
 from ledgersift.sources.store import StoredTable
@@ -25,6 +25,9 @@ from ledgersift.sources.tables import SCHEMAS, read_table
 MAX_MODELS = 1_000
 MAX_SUPPORT_VECTORS = 250_000
 
+# Columns that a bundle may lack. It is then cubic and balanced, and lists its payment types in type_names.
+OPTIONAL_COLUMNS = {"degree": "int", "class_weight": "string", "type_table": "string"}
+
 # The metadata document: each field's enclosing object, its name and type, and its source in a results table.
 METADATA_FIELDS = (
     (None, "resampling_strategy", "string", "resampling"),
@@ -84,14 +87,13 @@ class BundleTables:
         for model in models:
             own = sorted(support[model.model_name], key=lambda vector: vector.sv_id)
             classifier = to_classifier(model, [row.features for row in own], [row.coef for row in own])
-            bundles.append(
-                Bundle(model.model_name, model.resampling, to_preprocessing(model), classifier, model.metadata_json)
-            )
+            preprocessing = to_preprocessing(self.models.sparkSession, model)
+            bundles.append(Bundle(model.model_name, model.resampling, preprocessing, classifier, model.metadata_json))
         return bundles
 
     def load_preprocessing(self, name: str) -> Preprocessing:
         """Load only a bundle's dictionary, threshold and scaler."""
-        return to_preprocessing(self._model_rows([name])[0])
+        return to_preprocessing(self.models.sparkSession, self._model_rows([name])[0])
 
     def best_name(self) -> str:
         """The bundle that recorded the highest F1. Those without one come last; ties follow grid order."""
@@ -110,7 +112,7 @@ class BundleTables:
         return described.fillna(0, ["support_count", "coef_abs_sum"])
 
     def _model_rows(self, names: Sequence[str] | None) -> list[Row]:
-        chosen = self.models if names is None else self.only(names).models
+        chosen = _with_optional_columns(self.models if names is None else self.only(names).models)
         found = {row.model_name: row for row in collect_bounded(chosen, MAX_MODELS, "models")}
         if missing := sorted(set(names or ()) - set(found)):
             raise ModelNotFoundError(f"No model is published as {', '.join(missing)}")
@@ -121,13 +123,14 @@ class BundleStore:
     """One folder per model name. A model and its vectors are written together, so they always match."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        schema = f"{SCHEMAS['model_bundles']}, sv_id bigint, coef double, features array<double>"
+        optional = ", ".join(map(" ".join, OPTIONAL_COLUMNS.items()))
+        schema = f"{SCHEMAS['model_bundles']}, {optional}, sv_id bigint, coef double, features array<double>"
         self._table = StoredTable(spark, root, schema, key=["model_name"])
 
     def publish(self, bundles: BundleTables) -> None:
         """Store these bundles in place of any with the same names. Vectors without a model are ignored."""
         vectors = bundles.vectors.join(bundles.models, "model_name", "left_semi")
-        rows = bundles.models.unionByName(vectors, allowMissingColumns=True)
+        rows = _with_optional_columns(bundles.models).unionByName(vectors, allowMissingColumns=True)
         self._table.replace(rows.repartition(cores(self._table.spark), "model_name"))
 
     def names(self) -> list[str]:
@@ -150,6 +153,11 @@ class BundleStore:
         return _as_tables(self._table.read_parts(parts)).load(name), parts[-1].version
 
 
+def _with_optional_columns(models: DataFrame) -> DataFrame:
+    absent = {name: kind for name, kind in OPTIONAL_COLUMNS.items() if name not in models.columns}
+    return models.withColumns({name: F.lit(None).cast(kind) for name, kind in absent.items()})
+
+
 def _as_tables(rows: DataFrame) -> BundleTables:
     return BundleTables(
         rows.where("sv_id IS NULL").drop("sv_id", "coef", "features"),
@@ -192,18 +200,24 @@ def with_metadata(models: DataFrame) -> DataFrame:
     return checked.withColumn("metadata", F.expr(f"struct({', '.join(fields)})")).drop("document")
 
 
-def to_preprocessing(row: Row) -> Preprocessing:
+def to_preprocessing(spark: SparkSession, row: Row) -> Preprocessing:
     """Rebuild the preprocessing that ``preprocessing_record`` describes."""
     if tuple(name.lower() for name in row.feature_columns) != FEATURE_NAMES:
         raise ValueError("The model was trained on other features, or on features in another order")
-    state = FeatureState(TypeList(tuple(row.type_names)), row.large_amount)
-    return Preprocessing(state, Scaler(tuple(row.scaler_mean), tuple(row.scaler_scale)))
+    types = TypeTable.read(spark, row.type_table) if row.type_table else TypeList(tuple(row.type_names))
+    return Preprocessing(FeatureState(types, row.large_amount), Scaler(tuple(row.scaler_mean), tuple(row.scaler_scale)))
 
 
-def preprocessing_record(preprocessing: Preprocessing) -> dict[str, Any]:
-    """The dictionary, threshold, feature order and scaler, under the column names of a bundle."""
+def preprocessing_record(spark: SparkSession, preprocessing: Preprocessing, folder: str) -> dict[str, Any]:
+    """The dictionary, threshold, feature order and scaler, under the column names of a bundle.
+
+    A dictionary that is too long to list is stored under ``folder``, and the record holds its path.
+    """
+    types = preprocessing.feature_state.types
+    listed = isinstance(types, TypeList)
     return {
-        "type_names": list(preprocessing.feature_state.types.names),
+        "type_names": list(types.names) if listed else None,
+        "type_table": None if listed else store_types(spark, types, folder),
         "large_amount": preprocessing.feature_state.large_amount,
         "feature_columns": list(FEATURE_NAMES),
         "scaler_mean": list(preprocessing.scaler.mean),
@@ -214,22 +228,26 @@ def preprocessing_record(preprocessing: Preprocessing) -> dict[str, Any]:
 def to_classifier(row: Row, vectors: Sequence[Sequence[float]], coefs: Sequence[float]) -> Classifier:
     """Rebuild the classifier that ``classifier_record`` describes."""
     return Classifier(
-        Kernel(row.kernel, row.gamma),
+        Kernel(row.kernel, row.gamma, row.degree or DEGREE),
         np.array(vectors) if vectors else np.empty((0, len(FEATURE_NAMES))),
         np.array(coefs),
         row.intercept,
-        Calibration(row.prob_slope, row.prob_intercept),
+        None if row.prob_slope is None else Calibration(row.prob_slope, row.prob_intercept),
+        row.class_weight or Classifier.class_weight,
     )
 
 
 def classifier_record(classifier: Classifier) -> dict[str, Any]:
     """A classifier's parameters under the column names of a bundle, with its ``vectors`` and ``coefs``."""
+    prob_slope, prob_intercept = classifier.calibration or (None, None)
     return {
         "kernel": classifier.kernel.name,
         "gamma": classifier.kernel.gamma,
         "intercept": classifier.intercept,
-        "prob_slope": classifier.calibration.slope,
-        "prob_intercept": classifier.calibration.intercept,
+        "degree": classifier.kernel.degree,
+        "class_weight": classifier.class_weight,
+        "prob_slope": prob_slope,
+        "prob_intercept": prob_intercept,
         "vectors": classifier.vectors.tolist(),
         "coefs": classifier.coefs.tolist(),
     }

@@ -11,14 +11,16 @@ earlier rows in force, and a query that is still reading them is not disturbed.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime
 from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgersift.functions.literals import constant
 from ledgersift.runtime import hadoop_path, small_frame
 
 Key = tuple[str, ...]
@@ -87,11 +89,15 @@ class StoredTable:
             *(f"coalesce({name}, '') AS {name}" if name in self._key else name for name in self._columns)
         )
 
-    def parts(self) -> dict[Key, list[Part]]:
-        """For each stored key, its last replacement and the additions since, oldest first."""
+    def parts(self, as_of_stamp: str | None = None) -> dict[Key, list[Part]]:
+        """For each stored key, its last replacement and the additions since, oldest first.
+
+        With ``as_of_stamp``, writes under any other stamp are passed over, even if they came later.
+        """
         finished = {marker.rpartition("/")[0] for marker in self._glob("write=*/_SUCCESS")}
         current: dict[Key, list[Part]] = {}
-        for folder in sorted(self._glob("/".join(["write=*", *(f"{name}=*" for name in self._key)]))):
+        writes = f"write=*-*-{'*' if as_of_stamp is None else as_of_stamp}-*"
+        for folder in sorted(self._glob("/".join([writes, *(f"{name}=*" for name in self._key)]))):
             write, *levels = folder.rsplit("/", len(self._key))
             if write in finished:
                 version, mode, stamp = _describe(write)
@@ -110,7 +116,7 @@ class StoredTable:
             raise ValueError(f"A stamp holds only letters and digits, unlike {stamp!r}")
         version = 1 + max((_describe(write)[0] for write in self._glob("write=*")), default=0)
         (
-            rows.select(*self._columns)
+            rows.select(*dict.fromkeys([*self._columns, *self._split_by]))
             .write.partitionBy(*self._key, *self._split_by)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .parquet(f"{self.root}/write={version:08d}-{mode}-{stamp}-{uuid.uuid4().hex[:8]}")
@@ -121,6 +127,32 @@ class StoredTable:
         return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
+class StampedTable(StoredTable):
+    """A table in which each key has a stamp of its own, even when several keys are written together."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, key: Sequence[str]) -> None:
+        super().__init__(spark, root, schema, key, split_by=["stamp"])
+
+    def replace(self, rows: DataFrame, stamp: str = "") -> None:
+        """Replace the keys that occur in ``rows``, all under one stamp."""
+        super().replace(rows.withColumn("stamp", F.lit(stamp)), stamp)
+
+    def replace_each(self, rows: DataFrame, stamps: Mapping[Key, str]) -> None:
+        """Replace the keys that occur in ``rows``, each under its own stamp."""
+        by_name = constant({"/".join(key): stamp for key, stamp in stamps.items()}, "map<string, string>")
+        super().replace(rows.withColumn("stamp", by_name[F.concat_ws("/", *self._key)]))
+
+    def stamps(self) -> dict[Key, str]:
+        """The stamp of every stored key."""
+        levels = dict(folder.rsplit("/", 1) for folder in self._glob(f"write=*/{'*/' * len(self._key)}stamp=*"))
+        return {key: _partition_value(levels.get(parts[-1].folder, "")) for key, parts in self.parts().items()}
+
+    def stale(self, wanted: Mapping[Key, str]) -> list[Key]:
+        """The keys that are missing, or stored under another stamp than the wanted one."""
+        stored = self.stamps()
+        return [key for key, stamp in wanted.items() if stored.get(key) != stamp]
+
+
 def _describe(write_folder: str) -> tuple[int, str, str]:
     version, mode, stamp, _ = write_folder.rpartition("write=")[2].split("-")
     return int(version), mode, stamp

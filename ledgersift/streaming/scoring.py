@@ -16,7 +16,7 @@ from ledgersift.streaming.jobs import StreamJob, appending, upserting
 
 def features(payments: DataFrame, state: FeatureState, folder: str) -> StreamJob:
     """Append every payment's unscaled features, derived with a frozen dictionary and threshold."""
-    return appending(feature_table(payments, state), folder)
+    return appending(feature_table(payments, state, f"{folder}/dictionaries"), folder)
 
 
 def fraud_alerts(payments: DataFrame, bundle: Bundle, folder: str) -> StreamJob:

@@ -3,7 +3,9 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from ledgersift.operators.calibration import fit_calibrations, usable_calibrations
+from ledgersift.models import ConvergenceError
+from ledgersift.operators import calibration
+from ledgersift.operators.calibration import calibrations_by, fit_calibrations
 from ledgersift.queries.training import calibrate_platt
 from ledgersift.runtime import small_frame
 from tests.brute_force import platt_gradient
@@ -52,14 +54,20 @@ def test_the_optimum_is_found_at_any_scale_of_margins(spark):
     assert gradient == pytest.approx([0, 0], abs=1e-7)
 
 
-def test_one_outlier_cannot_reverse_a_good_model(spark):
+def test_models_get_the_exact_optimum_unless_a_margin_limit_tames_outliers(spark):
     labels, margins = [0] * 90 + [1] * 10, [-1.0] * 90 + [1.0] * 10
     cases = {"good": (labels, margins), "outlier": ([*labels, 0], [*margins, 1e5]), "bad": (labels, margins[::-1])}
-    optimum, usable = calibrate(spark, cases), usable_calibrations(scores(spark, cases), "model")
-    assert optimum["outlier"].slope < 0 < usable["outlier"].slope
-    assert optimum["bad"].slope < 0
-    for model in ("good", "bad"):
-        assert usable[model] == pytest.approx((optimum[model].slope, optimum[model].intercept))
+    optimum = {model: pytest.approx((row.slope, row.intercept)) for model, row in calibrate(spark, cases).items()}
+    exact, tamed = (calibrations_by(scores(spark, cases), "model", limit) for limit in (None, 3))
+    assert exact == optimum
+    assert exact["outlier"].slope < 0 < tamed["outlier"].slope
+    assert tamed["good"] == optimum["good"] and tamed["bad"] == optimum["bad"] and tamed["bad"].slope < 0
+
+
+def test_an_unconverged_calibration_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(calibration, "MAX_STEPS", 1)
+    with pytest.raises(ConvergenceError):
+        calibrate(spark, {"hurried": ([0, 0, 1, 0, 1], [-2.0, -1.0, 0.0, 0.5, 3.0])})
 
 
 def test_every_stored_model_gets_its_optimum(spark, small_dir):

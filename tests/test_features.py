@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgersift.functions.features import FEATURE_NAMES
 from ledgersift.operators import features
@@ -60,17 +61,22 @@ def payments(spark):
     return spark.createDataFrame(PAYMENTS, SCHEMAS["payments"])
 
 
-def test_features_equal_values_worked_out_by_hand(payments):
-    derived = feature_table(payments, STATE).orderBy("txn_id").toArrow().to_pydict()
+def test_features_equal_values_worked_out_by_hand(payments, tmp_path):
+    derived = feature_table(payments, STATE, str(tmp_path)).orderBy("txn_id").toArrow().to_pydict()
     assert tuple(WORKED_OUT_BY_HAND) == FEATURE_NAMES
     for name, expected in WORKED_OUT_BY_HAND.items():
         assert derived[name] == pytest.approx(expected, abs=1e-6), name
 
 
-def test_the_feature_table_records_its_fitted_state(payments):
-    schema = feature_table(payments, STATE).schema
-    assert tuple(schema["type_encoded"].metadata["type_names"]) == STATE.types.names
-    assert float(schema["is_large_transaction"].metadata["large_amount"]) == STATE.large_amount
+@pytest.mark.parametrize("count", [3, 300])
+def test_the_feature_table_gives_its_fitted_state_at_any_size(spark, payments, tmp_path, count):
+    names = [f"type {number:03}" for number in range(count)]
+    varied = payments.withColumn("txn_type", F.explode(F.lit(names)))
+    state = fit_feature_state(varied)
+    schema = feature_table(varied, state, str(tmp_path)).schema
+    codes = spark.read.parquet(schema["type_encoded"].metadata["type_table"])
+    assert sorted(codes.collect()) == list(zip(names, range(count)))
+    assert float(schema["is_large_transaction"].metadata["large_amount"]) == state.large_amount
 
 
 def test_a_dictionary_too_long_to_list_gives_the_same_codes(payments, monkeypatch):
@@ -78,7 +84,7 @@ def test_a_dictionary_too_long_to_list_gives_the_same_codes(payments, monkeypatc
     monkeypatch.setattr(features, "MAX_LISTED_TYPES", 2)
     tabled = features.fit_types(payments.where("txn_id < 6"))
     assert isinstance(tabled, TypeTable)
-    assert tabled.names == listed.names == STATE.types.names
+    assert tuple(name for name, _ in tabled.codes.orderBy("type_code").collect()) == listed.names == STATE.types.names
     from_table, from_list = (types.encode(payments).select("txn_id", "type_code") for types in (tabled, listed))
     assert sorted(from_table.collect()) == sorted(from_list.collect())
 
@@ -99,6 +105,12 @@ def test_scaler_uses_the_population_deviation_and_spares_constant_features(spark
     assert scaled == scaler.transform_block(np.array([[3, 2.1]]))[0].tolist()
 
 
+def test_scaler_survives_values_whose_squares_or_sums_overflow(spark):
+    scaler = fit_scaler(train_frame(spark, [(1e160, 1e308), (0, 1.6e308)], [0, 1]), width=2)
+    assert scaler.mean == pytest.approx((5e159, 1.3e308))
+    assert scaler.scale == pytest.approx((5e159, 3e307))
+
+
 def test_scaler_without_rows_changes_nothing(spark):
     scaler = fit_scaler(train_frame(spark, [], []), width=2)
     assert (scaler.mean, scaler.scale) == ((0, 0), (1, 1))

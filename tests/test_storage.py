@@ -6,6 +6,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ledgersift.operators.scoring import score_payments
+from ledgersift.plans.training import predict_with_bundles
 from ledgersift.plans.workspace import Workspace
 from ledgersift.queries import serving
 from ledgersift.sources.bundles import BundleStore, BundleTables, ModelNotFoundError
@@ -108,3 +109,24 @@ def test_running_twice_equals_running_once(spark, tiny_dir, tmp_path, job):
 def test_stored_test_predictions_are_not_scored_again(spark, tiny_dir, tmp_path):
     first = serving.store_test_predictions(spark, tiny_dir, str(tmp_path)).inputFiles()
     assert sorted(serving.store_test_predictions(spark, tiny_dir, str(tmp_path)).inputFiles()) == sorted(first)
+
+
+def test_predictions_are_scored_again_when_their_bundle_or_test_rows_change(spark, tiny_dir, tmp_path):
+    prepared, bundles = read_table(spark, tiny_dir, "prepared_rows"), BundleTables.read(spark, tiny_dir)
+    workspace = Workspace(spark, str(tmp_path))
+
+    def rescored(rows, tables):
+        before = workspace.predictions.parts()
+        predict_with_bundles(rows, tables, workspace)
+        return {key for key, parts in workspace.predictions.parts().items() if parts != before.get(key)}
+
+    def mean_margin():
+        return workspace.predictions.read([("none", "rbf")]).agg(F.avg("margin")).first()[0]
+
+    everything, margin = rescored(prepared, bundles), mean_margin()
+    intercept = F.expr("intercept + IF(model_name = 'none_rbf', 100, 0)")
+    raised = replace(bundles, models=bundles.models.withColumn("intercept", intercept))
+    assert rescored(prepared.repartition(3), raised) == {("none", "rbf")}
+    assert mean_margin() == pytest.approx(margin + 100)
+    relabelled = prepared.withColumn("label", F.expr("IF(resampling = 'smote', 1 - label, label)"))
+    assert rescored(relabelled, raised) == {key for key in everything if key[0] == "smote"}

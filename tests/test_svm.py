@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from ledgersift.models import ConvergenceError
 from ledgersift.operators import hinge, svm
 from ledgersift.operators.feature_maps import gamma_rules
 from ledgersift.operators.svm import SvmSpec, Trainer
@@ -85,12 +86,24 @@ def test_sums_added_in_stages_give_the_same_model(spark, monkeypatch):
 
 
 def test_a_rehearsal_on_a_sample_does_not_change_the_minimum(spark, small_dir, monkeypatch):
-    trainer = Trainer(inputs.unbalanced_train(spark, small_dir))
+    train = inputs.unbalanced_train(spark, small_dir)
     specs = [SvmSpec(kernel) for kernel in ("linear", "rbf", "poly")]
-    direct = [fit.objective for fit in trainer.fit(specs)]
-    monkeypatch.setattr(hinge, "MIN_REHEARSAL_ROWS", 1)
+    direct = [fit.objective for fit in Trainer(train).fit(specs)]
     monkeypatch.setattr(svm, "MAX_ROWS_PER_TASK", 1)
-    assert [fit.objective for fit in trainer.fit(specs)] == pytest.approx(direct, rel=0.01)
+    assert [fit.objective for fit in Trainer(train, rehearsal_rows=300).fit(specs)] == pytest.approx(direct, rel=0.01)
+
+
+def test_a_large_set_is_not_rehearsed_unless_asked(spark, monkeypatch):
+    monkeypatch.delattr(hinge, "_thin")
+    train = spark.range(400_000).selectExpr("id AS row_id", "int(id % 2) AS label", "array(id % 2 * 2D - 1) AS features")
+    (fit,) = Trainer(train).fit([SvmSpec()])
+    assert fit.classifier.weights == pytest.approx([1], abs=0.01)
+
+
+def test_an_unconverged_fit_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(hinge, "MAX_SCANS", 2)
+    with pytest.raises(ConvergenceError):
+        Trainer(train_frame(spark, *rings())).fit([SvmSpec("rbf")])
 
 
 @pytest.mark.parametrize(
@@ -117,7 +130,7 @@ def test_unusable_input_is_refused(spark):
         Trainer(train_frame(spark, [[1], [np.nan]], [0, 1])).fit([SvmSpec()])
     with pytest.raises(ValueError, match="equally long"):
         Trainer(train_frame(spark, [[1], [2, 3]], [0, 1])).fit([SvmSpec("rbf")])
-    for wrong in ({"kernel": "laplace"}, {"c": 0}, {"gamma": "big"}, {"gamma": -1.0}):
+    for wrong in ({"kernel": "laplace"}, {"c": 0}, {"gamma": "big"}, {"gamma": -1.0}, {"degree": 0}, {"class_weight": ""}):
         with pytest.raises(ValueError):
             SvmSpec(**wrong)
 

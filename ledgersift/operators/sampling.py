@@ -128,3 +128,15 @@ def split_stratified(
     lottery = Lottery(rows, id_column, "split", seed, stratum="label")
     quotas = train_quotas(lottery.sizes.get(0, 0), lottery.sizes.get(1, 0), test_share)
     return rows.withColumn("split", F.when(lottery.winners(quotas), "train").otherwise("test"))
+
+
+def stratified_folds(rows: DataFrame, folds: int, id_column: str = "txn_id", seed: int = SEED) -> DataFrame:
+    """Add a ``fold`` from 0. Each ``label`` is dealt out evenly, and its remainder goes to the lowest folds."""
+    lottery = Lottery(rows, id_column, "folds", seed, stratum="label")
+
+    def beyond(first_folds: int) -> Column:
+        sizes = lottery.sizes.items()
+        quotas = {label: size // folds * first_folds + min(size % folds, first_folds) for label, size in sizes}
+        return (~lottery.winners(quotas)).cast("int")
+
+    return rows.withColumn("fold", sum(map(beyond, range(1, folds)), F.lit(0)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersift.functions.metrics import CELLS, millionths
-from ledgersift.operators import alerts, scoring
+from ledgersift.operators import alerts, importance, scoring
 from ledgersift.operators.comparison import HEADLINE_METRICS
 from ledgersift.operators.evaluation import evaluate
 from ledgersift.operators.features import labelled
@@ -120,3 +120,8 @@ def explain_linear_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The three features that pushed each alert of the linear model furthest towards fraud."""
     bundle = BundleTables.read(spark, sf_dir).load(inputs.EXPLAINING_MODEL)
     return alerts.explain_alerts(read_table(spark, sf_dir, "payments"), bundle)
+
+
+def permutation_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much F1 the live model loses when each feature's values are shuffled among the labelled payments."""
+    return importance.permutation_importance(read_table(spark, sf_dir, "payments"), inputs.live_bundle(spark, sf_dir))

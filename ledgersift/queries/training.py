@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,17 +13,23 @@ from ledgersift.functions.metrics import CELLS
 from ledgersift.operators import svm
 from ledgersift.operators.calibration import fit_calibrations
 from ledgersift.operators.feature_maps import gamma_rules
+from ledgersift.operators.features import labelled
 from ledgersift.operators.scoring import score_vectors
 from ledgersift.operators.svm import SvmSpec, Trainer
 from ledgersift.plans import studies, training
+from ledgersift.plans.cross_validation import cross_validate
 from ledgersift.plans.experiment import Step, train_from_csv
 from ledgersift.plans.reports import RESULT_COLUMNS
 from ledgersift.plans.settings import Settings
 from ledgersift.plans.workspace import Workspace
 from ledgersift.queries import inputs
-from ledgersift.runtime import new_folder, small_frame
+from ledgersift.runtime import new_folder, small_frame, union_all
+from ledgersift.sources.payment_csv import check_lines, file_headers
 from ledgersift.sources.tables import read_table
 
+_REUSE = ("data_reused", "model_reused", "predictions_reused")
+_MEASURES = ("test_samples", "test_frauds", *CELLS, "f1", "roc_auc")
+
 
 def train_experiment_grid(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """From raw CSV lines, train, evaluate and publish four kernels under four rebalancing strategies."""
@@ -34,18 +42,44 @@ def resume_experiment_grid(spark: SparkSession, sf_dir: str, output: str | None
     lines, root = read_table(spark, sf_dir, "csv_lines"), output or new_folder(spark, "workspace")
     settings = Settings(kernels=("linear", "rbf"))
     train_from_csv(lines, Workspace(spark, root), settings, stop_after=Step("model", "smote", "linear"))
-    return train_from_csv(lines, Workspace(spark, root), settings).select(
-        *CONFIG,
-        "data_reused",
-        "model_reused",
-        "predictions_reused",
-        "test_samples",
-        "test_frauds",
-        *CELLS,
-        "f1",
-        "roc_auc",
-        "training_time",
-    )
+    return train_from_csv(lines, Workspace(spark, root), settings).select(*CONFIG, *_REUSE, *_MEASURES, "training_time")
+
+
+def retrain_after_change(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Run the main job five times on one workspace, and show that each run rebuilds exactly what is stale.
+
+    The first run lacks the smallest file with labels, the second receives it, and the third receives it again.
+    The fourth has another gamma. Before the fifth, one stored model's intercept is raised.
+    """
+    lines, workspace = read_table(spark, sf_dir, "csv_lines"), inputs.workspace(spark, output)
+    accepted = check_lines(lines.distinct(), file_headers(lines)).where("status = 'accepted'")
+    smallest = labelled(accepted).groupBy("file_name").count().orderBy("count", "file_name").take(1)
+    is_late = F.col("file_name").isin([row.file_name for row in smallest])
+
+    def run(run_no: int, delivery: DataFrame, settings: Settings) -> DataFrame:
+        results = train_from_csv(delivery, workspace, settings)
+        margins = workspace.predictions.read().groupBy(*CONFIG).agg(F.avg("margin").alias("mean_margin"))
+        return results.join(margins, list(CONFIG)).selectExpr(
+            f"{run_no} AS run_no",
+            *CONFIG,
+            *_REUSE,
+            f"{labelled(workspace.log.payments()).count()}L AS labelled_rows",
+            *_MEASURES,
+            "mean_margin",
+        )
+
+    usual, late = Settings(kernels=("linear", "rbf")), lines.where(is_late)
+    narrow = replace(usual, gamma=0.001)
+    runs = [run(1, lines.where(~is_late), usual), run(2, late, usual), run(3, late, usual), run(4, late, narrow)]
+    training.shift_intercept(("none", "linear"), 1.0, workspace)
+    return union_all([*runs, run(5, late, narrow)])
+
+
+def cross_validate_grid(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Compare all sixteen configurations on five stratified folds of the raw CSV lines."""
+    log = inputs.workspace(spark, output).log
+    log.ingest(read_table(spark, sf_dir, "csv_lines"))
+    return cross_validate(log.payments())
 
 
 def train_from_prepared(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
@@ -129,6 +163,17 @@ def tune_c_and_gamma(spark: SparkSession, sf_dir: str) -> DataFrame:
     return studies.tune_c_and_gamma(inputs.unbalanced_set(spark, sf_dir))
 
 
+def compare_poly_degrees(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """The test margins and quality of polynomial models of degree 2, 3 and 4."""
+    return studies.compare_degrees(inputs.unbalanced_set(spark, sf_dir), output or new_folder(spark, "degrees"))
+
+
+def compare_weighting_and_calibration(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """A linear model with and without class weights, each with and without probabilities."""
+    folder = output or new_folder(spark, "weighting")
+    return studies.compare_weighting_and_calibration(inputs.unbalanced_set(spark, sf_dir), folder)
+
+
 def sample_size_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What more data buys: a linear model on 10,000 payments, on 100,000 and on all."""
     return studies.sample_size_sweep(read_table(spark, sf_dir, "payments"))

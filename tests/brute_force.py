@@ -39,10 +39,10 @@ def kernel_matrix(name, gamma, rows, others):
     return {"linear": products, "poly": (gamma * products) ** 3, "sigmoid": np.tanh(gamma * products)}[name]
 
 
-def exact_svm(gram, labels, c=1.0):
-    """Row coefficients, intercept and minimum of the class-weighted problem, by pairwise dual ascent."""
+def exact_svm(gram, labels, c=1.0, balanced=True):
+    """Row coefficients, intercept and minimum of the soft-margin problem, by pairwise dual ascent."""
     signs = 2.0 * labels - 1
-    bounds = signs * balanced_costs(labels, c)
+    bounds = signs * (balanced_costs(labels, c) if balanced else c)
     lower, upper = np.minimum(bounds, 0), np.maximum(bounds, 0)
     coefs, slopes, diagonal = np.zeros(len(signs)), signs.copy(), gram.diagonal().copy()
     while True:

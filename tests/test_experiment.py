@@ -2,20 +2,25 @@ import csv
 import json
 import logging
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgersift.functions.grid import KERNELS, STRATEGIES
+from ledgersift.operators.features import MAX_LISTED_TYPES
 from ledgersift.operators.sampling import train_quotas
 from ledgersift.operators.scoring import score_payments
 from ledgersift.plans.experiment import run_experiments, train_from_csv
 from ledgersift.plans.preparation import prepare_sets
+from ledgersift.plans.publishing import publish_trained
 from ledgersift.plans.reports import rebalancing_summary
 from ledgersift.plans.settings import Settings
 from ledgersift.plans.training import train_from_prepared
 from ledgersift.plans.workspace import Workspace
 from ledgersift.queries import ingestion_sql, preparation, training
+from ledgersift.sources.store import StoredTable
 from ledgersift.sources.tables import read_table
 from tests import brute_force
 from tests.support import records, run_sql
@@ -35,14 +40,17 @@ def grid(spark, small_dir, grid_folder):
 
 
 def test_grid_trains_sixteen_good_models_on_exact_quotas(grid, small_dir):
-    results, _ = grid
+    results, workspace = grid
     labels = Counter(run_sql(ingestion_sql.ACCEPTED_LINES, small_dir)["isfraud"].to_pylist())
     quotas = train_quotas(labels[0], labels[1])
     sizes = {"none": quotas[0] + quotas[1], "smote": 2 * quotas[0], "undersample": 2 * quotas[1]}
+    oversampled = workspace.sets.read([("smote",)]).where("split = 'train'").orderBy("synthetic", "row_id").toPandas()
+    links = brute_force.tomek_links(oversampled.index, np.stack(oversampled.features), oversampled.label)
+    sizes["smotetomek"] = sizes["smote"] - 2 * len(links)
     assert set(results) == {(strategy, kernel) for strategy in STRATEGIES for kernel in KERNELS}
     for (strategy, kernel), row in results.items():
         assert (row.test_frauds, row.tn + row.fp) == (labels[1] - quotas[1], labels[0] - quotas[0])
-        assert row.training_samples == sizes.get(strategy) or strategy == "smotetomek"
+        assert row.training_samples == sizes[strategy]
         assert row.roc_auc >= LEAST_AUC[kernel] and row.training_time > 0
 
 
@@ -115,6 +123,63 @@ def test_changed_settings_or_payments_are_not_served_stale_results(spark, small_
     assert run(payments.withColumn("amount", payments.amount * 2), c=0.1) == (False, False)
 
 
+def assert_bundles_reproduce_the_stored_margins(workspace, payments):
+    bundles = workspace.bundles.tables().load_all()
+    rescored = {row[:2]: row.margin for row in score_payments(payments, bundles, ["txn_id"]).collect()}
+    stored = {(row.row_id, "_".join(row[:2])): row.margin for row in workspace.predictions.read().collect()}
+    assert stored and stored == pytest.approx({key: rescored[key] for key in stored}, abs=1e-6)
+    return stored
+
+
+def test_a_changed_run_that_dies_after_any_write_cannot_spoil_a_bundle(spark, tiny_dir, tmp_path, monkeypatch):
+    payments, workspace = read_table(spark, tiny_dir, "payments"), Workspace(spark, str(tmp_path))
+    settings, write = Settings(("none",), ("linear",), c=0.001, calibrate=False), StoredTable._write
+    results = run_experiments(payments, workspace, settings)
+    original = assert_bundles_reproduce_the_stored_margins(workspace, payments)
+    for last in ("preprocessing", "sets", "models", "predictions", "bundles"):
+
+        def write_and_die(table, *arguments, last=last):
+            write(table, *arguments)
+            if table.root.endswith(last):
+                raise OSError("the machine was lost")
+
+        with monkeypatch.context() as patch, pytest.raises(OSError):
+            patch.setattr(StoredTable, "_write", write_and_die)
+            run_experiments(payments, workspace, replace(settings, test_share=0.6))
+        assert run_experiments(payments, workspace, settings).first().data_reused == (last == "preprocessing")
+        assert assert_bundles_reproduce_the_stored_margins(workspace, payments) == pytest.approx(original, abs=1e-6)
+    with pytest.raises(LookupError, match="none_linear"):
+        publish_trained(results, workspace, settings, "another")
+
+
+def test_a_bundle_keeps_its_settings_and_a_dictionary_of_any_size(spark, tiny_dir, tmp_path):
+    payments = read_table(spark, tiny_dir, "payments").withColumn("txn_type", F.expr("string(txn_id % 700)"))
+    settings = Settings(("none",), ("poly",), degree=2, class_weight="none", calibrate=False)
+    workspace = Workspace(spark, str(tmp_path))
+    assert run_experiments(payments, workspace, settings).first().roc_auc > 0.5
+    bundle = workspace.bundles.load("none_poly")
+    assert (bundle.classifier.kernel.degree, bundle.classifier.class_weight) == (2, "none")
+    assert bundle.classifier.calibration is None and workspace.predictions.read().dropna(subset="probability").isEmpty()
+    assert bundle.preprocessing.feature_state.types.codes.count() > MAX_LISTED_TYPES
+    assert_bundles_reproduce_the_stored_margins(workspace, payments)
+
+
+def test_each_change_rebuilds_exactly_what_it_made_stale(spark, tiny_dir):
+    rows = {row[:3]: row for row in training.retrain_after_change(spark, tiny_dir).collect()}
+    accepted = run_sql(ingestion_sql.ACCEPTED_LINES, tiny_dir).to_pylist()
+    files = Counter(row["file_name"] for row in accepted if row["isfraud"] in (0, 1))
+    assert len(rows) == 40
+    for (run_no, strategy, kernel), row in rows.items():
+        is_linear, is_shifted = kernel == "linear", (strategy, kernel) == ("none", "linear")
+        reuse = {3: (True, True, True), 4: (True, is_linear, is_linear), 5: (True, True, not is_shifted)}
+        assert row[3:6] == reuse.get(run_no, (False, False, False))
+        assert row.labelled_rows == files.total() - (run_no == 1) * min(files.values())
+        assert row.test_samples == -(-row.labelled_rows // 5)
+        if row.predictions_reused:
+            assert row[6:] == pytest.approx(rows[run_no - 1, strategy, kernel][6:])
+    assert rows[5, "none", "linear"].mean_margin == pytest.approx(rows[4, "none", "linear"].mean_margin + 1)
+
+
 def test_prepared_sets_meet_their_quotas_and_are_kept(spark, small_dir, tmp_path):
     labels = Counter(row["isfraud"] for row in records(small_dir, "payments"))
     legit, fraud = train_quotas(labels[0], labels[1]).values()

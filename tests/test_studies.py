@@ -1,10 +1,16 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 
+from ledgersift.operators.features import labelled
+from ledgersift.operators.importance import permutation_importance
+from ledgersift.operators.sampling import stratified_folds
 from ledgersift.plans import studies
-from ledgersift.queries import training
+from ledgersift.queries import ingestion_sql, inputs, serving, training
 from ledgersift.sources.tables import read_table
-from tests.support import prepared_arrays, records
+from tests import brute_force
+from tests.support import prepared_arrays, records, run_sql
 
 
 def test_tuning_measures_nine_models_and_marks_one(spark, small_dir):
@@ -22,9 +28,9 @@ def test_tuning_measures_nine_models_and_marks_one(spark, small_dir):
 
 
 def test_sweep_uses_each_sample_size_exactly(spark, small_dir):
-    labelled = sum(row["isfraud"] in (0, 1) for row in records(small_dir, "payments"))
+    count = sum(row["isfraud"] in (0, 1) for row in records(small_dir, "payments"))
     rows = training.sample_size_sweep(spark, small_dir).collect()
-    assert dict(row[:2] for row in rows) == {"10000": 10_000, "100000": labelled, "all": labelled}
+    assert dict(row[:2] for row in rows) == {"10000": 10_000, "100000": count, "all": count}
     for row in rows:
         assert row.test_samples == -(-row.sample_rows // 5) == row.tp + row.fp + row.tn + row.fn
         assert row.roc_auc >= 0.85 and row.training_time > 0
@@ -45,3 +51,85 @@ def test_out_of_time_validation_without_later_payments_reports_an_empty_test(spa
     payments = read_table(spark, tiny_dir, "payments")
     (row,) = studies.out_of_time_validation(payments.withColumn("step", payments.step * 0)).collect()
     assert (row.cutoff_step, row.test_samples, row.f1, row.roc_auc) == (0, 0, 0, None)
+
+
+def test_each_degree_predicts_like_its_exact_optimum(spark, small_dir):
+    _, vectors, labels = prepared_arrays(small_dir, "train")
+    test_ids, test_vectors, test_labels = prepared_arrays(small_dir, "test")
+    gamma = 1 / (27 * vectors.var())
+    compared = training.compare_poly_degrees(spark, small_dir).orderBy("row_id").toPandas()
+    assert set(compared.degree) == {2, 3, 4}
+    for degree, got in compared.groupby("degree"):
+        coefs, intercept, _ = brute_force.exact_svm((gamma * vectors @ vectors.T) ** degree, labels)
+        exact = (gamma * test_vectors @ vectors.T) ** degree @ coefs + intercept
+        assert got.row_id.tolist() == test_ids.tolist()
+        assert (got.prediction == (exact > 0)).mean() >= 0.95
+        assert degree != 2 or np.median(np.abs(got.margin - exact)) <= 0.1
+        assert got.roc_auc.unique() == pytest.approx([brute_force.roc_auc(test_labels, got.margin)])
+        assert min(got.roc_auc.min(), brute_force.roc_auc(test_labels, got.prediction)) >= 0.8
+
+
+def test_weighting_changes_the_optimum_and_calibration_only_adds_probabilities(spark, small_dir):
+    _, vectors, labels = prepared_arrays(small_dir, "train")
+    _, test_vectors, test_labels = prepared_arrays(small_dir, "test")
+    rows = {row[:2]: row for row in training.compare_weighting_and_calibration(spark, small_dir).collect()}
+    assert len(rows) == 4
+    for class_weight in ("balanced", "none"):
+        plain, calibrated = rows[class_weight, False], rows[class_weight, True]
+        *_, minimum = brute_force.exact_svm(vectors @ vectors.T, labels, balanced=class_weight == "balanced")
+        margins = test_vectors @ plain.coefficients + plain.intercept
+        chances = (1 + np.tanh((calibrated.prob_slope * margins + calibrated.prob_intercept) / 2)) / 2
+        assert minimum <= plain.objective <= 1.01 * minimum
+        assert (plain.tp, plain.tp + plain.fp) == (test_labels[margins > 0].sum(), (margins > 0).sum())
+        assert [*calibrated.coefficients, *calibrated[3:13]] == pytest.approx([*plain.coefficients, *plain[3:13]], abs=1e-9)
+        assert plain[13:16] == (None, None, None)
+        assert calibrated.brier == pytest.approx(np.mean((chances - test_labels) ** 2))
+        assert calibrated.brier <= 0.03 and plain.roc_auc >= 0.85
+
+
+def test_folds_meet_their_quotas_however_the_rows_are_divided(spark):
+    rows = spark.range(110).selectExpr("id AS txn_id", "int(id < 7) AS label")
+    dealt = sorted(stratified_folds(rows, 5).collect())
+    sizes = Counter((row.label, row.fold) for row in dealt)
+    assert [[sizes[label, fold] for fold in range(5)] for label in (0, 1)] == [[21, 21, 21, 20, 20], [2, 2, 1, 1, 1]]
+    assert dealt == sorted(stratified_folds(rows.repartition(7), 5).collect())
+
+
+def test_cross_validation_rebalances_only_the_other_folds(spark, small_dir):
+    labels = Counter(run_sql(ingestion_sql.ACCEPTED_LINES, small_dir)["isfraud"].to_pylist())
+    legit, fraud = (labels[label] // 5 + (np.arange(5) < labels[label] % 5) for label in (0, 1))
+    sizes = {
+        "none": labels[0] + labels[1] - legit - fraud,
+        "undersample": 2 * (labels[1] - fraud),
+        "smote": 2 * (labels[0] - legit),
+    }
+    results = training.cross_validate_grid(spark, small_dir).orderBy("fold").toPandas()
+    assert len(results) == 80
+    for (strategy, kernel), own in results.groupby(["resampling", "kernel"]):
+        assert (own.test_frauds == fraud).all() and (own.test_samples == legit + fraud).all()
+        removed = sizes.get(strategy, sizes["smote"]) - own.training_samples
+        assert removed.isin(range(0, 100 if strategy == "smotetomek" else 1, 2)).all()
+        assert np.allclose(own[["mean_f1", "std_f1"]], [own.f1.mean(), own.f1.std(ddof=0)])
+        assert own.roc_auc.mean() >= {"poly": 0.8, "sigmoid": 0.7}.get(kernel, 0.85)
+
+
+def test_permuted_errors_agree_with_plain_shuffles(spark, tiny_dir):
+    payments, bundle = read_table(spark, tiny_dir, "payments"), inputs.live_bundle(spark, tiny_dir)
+    rows = bundle.preprocessing.feature_state.vectors(labelled(payments), "label").toPandas()
+    vectors, frauds = bundle.preprocessing.scaler.transform_block(np.stack(rows.features)), rows.label.to_numpy() == 1
+    random = np.random.default_rng(0)
+
+    def alerts(position=None):
+        shuffled = np.where(np.arange(27) == position, random.permutation(vectors), vectors)
+        flagged = bundle.classifier.margins(shuffled) > 0
+        return (flagged & frauds).sum(), (flagged & ~frauds).sum()
+
+    found = sorted(serving.permutation_importance(spark, tiny_dir).collect())
+    assert found == sorted(permutation_importance(payments.repartition(5), bundle).collect())
+    assert [row.position for row in found] == list(range(27)) and max(row.importance for row in found) > 0.02
+    for row in found:
+        trials = np.array([alerts(row.position) for _ in range(30)])
+        assert (np.abs(trials.mean(0) - (row.tp, row.fp)) <= 5 * trials.std(0) + 1).all()
+        assert (row.row_count, row.tp + row.fn) == (len(rows), frauds.sum())
+        assert row.base_f1 == pytest.approx(2 * alerts()[0] / (sum(alerts()) + frauds.sum()))
+    assert {row.importance for row in permutation_importance(payments.limit(0), bundle).collect()} == {0}

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions.draws import SEED, choice, uniform
-from ledgersift.operators.neighbors import nearest_neighbors
+from ledgersift.operators.neighbors import mutual_neighbors, nearest_neighbors
 from ledgersift.operators.sampling import Lottery
 from ledgersift.runtime import BROADCAST_BYTES, materialize, tasks_for
 
@@ -104,18 +104,14 @@ def _segments(minority: DataFrame, k: int, seed: int) -> DataFrame:
 
 
 def tomek_links(train: DataFrame, slack: float = 0.0) -> DataFrame:
-    """Pairs of ``fraud_id`` and ``legit_id`` that are each other's nearest neighbour (Tomek, 1976)."""
-    nearest = nearest_neighbors(train, 1, slack).join(train.select("row_id", "label"), "row_id")
-    return (
-        nearest.groupBy(F.least("row_id", "neighbor_id"), F.greatest("row_id", "neighbor_id"))
-        .agg(
-            F.expr("max(IF(label = 1, row_id, NULL)) AS fraud_id"),
-            F.expr("max(IF(label = 0, row_id, NULL)) AS legit_id"),
-            F.max("distance").alias("distance"),
-        )
-        .select("fraud_id", "legit_id", "distance")
-        .dropna(subset=["fraud_id", "legit_id"])
-    )
+    """Pairs of ``fraud_id`` and ``legit_id`` that are each other's nearest neighbour (Tomek, 1976).
+
+    Every link has one end in the rarer class, so only the neighbours of that class are searched for.
+    """
+    rarer = class_sizes(train).minority_label
+    ends = ["fraud_id", "legit_id"]
+    links = mutual_neighbors(train, F.col("label") == rarer, slack)
+    return links.toDF(*(ends if rarer == 1 else reversed(ends)), "distance").select(*ends, "distance")
 
 
 def mark_tomek_links(balanced: DataFrame) -> DataFrame:

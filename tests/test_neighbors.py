@@ -4,6 +4,7 @@ import pytest
 from ledgersift import runtime
 from ledgersift.operators import cells, neighbors
 from ledgersift.operators.neighbors import nearest_neighbors
+from ledgersift.operators.rebalancing import tomek_links
 from ledgersift.queries.rebalancing import minority_knn_approx
 from tests import brute_force
 from tests.support import prepared_arrays, train_frame
@@ -38,6 +39,7 @@ def test_search_equals_measuring_every_pair(spark, name, k):
 def test_search_is_exact_with_the_limits_that_huge_inputs_reach(spark, monkeypatch):
     monkeypatch.setattr(cells, "CELLS_PER_TASK", 2)
     monkeypatch.setattr(cells, "CELL_ROWS", 64)
+    monkeypatch.setattr(cells, "MAX_HELD_CELLS", 4)
     monkeypatch.setattr(cells, "ROUTES_PER_STEP", 50)
     monkeypatch.setattr(neighbors, "MIN_ROWS_FOR_STRAYS", 300)
     monkeypatch.setattr(runtime, "BROADCAST_BYTES", 0)
@@ -49,7 +51,18 @@ def test_search_is_exact_with_the_limits_that_huge_inputs_reach(spark, monkeypat
     assert found == expected
 
 
-def test_cells_are_small_even_when_values_crowd(spark):
+@pytest.mark.parametrize("name", ["no rows", "long tails", "a lattice full of ties", "a third are copies"])
+def test_links_from_the_rarer_class_equal_those_of_every_pair(spark, monkeypatch, name):
+    monkeypatch.setattr(neighbors, "MIN_ROWS_FOR_STRAYS", 1400)
+    vectors = CLOUDS[name]
+    labels = (np.random.default_rng(5).random(len(vectors)) < 0.7).astype(int)
+    found = tomek_links(train_frame(spark, vectors, labels)).collect()
+    assert sorted(row[:2] for row in found) == sorted(brute_force.tomek_links(range(len(vectors)), vectors, labels))
+
+
+@pytest.mark.parametrize("held_cells", [cells.MAX_HELD_CELLS, 1])
+def test_cells_are_small_even_when_values_crowd_or_cuts_outgrow_memory(spark, monkeypatch, held_cells):
+    monkeypatch.setattr(cells, "MAX_HELD_CELLS", held_cells)
     vectors = np.random.default_rng(4).lognormal(0, 4, size=(20_000, 3))
     points = train_frame(spark, vectors, [0] * len(vectors))
     sizes = cells.fit_cells(points, len(vectors)).assign(points).groupBy("cell").count().collect()

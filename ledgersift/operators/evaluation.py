@@ -6,7 +6,6 @@ models that ``keys`` tell apart in one query.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -19,11 +18,10 @@ from ledgersift.functions.draws import SEED
 from ledgersift.functions.grid import CONFIG
 from ledgersift.functions.literals import constant
 from ledgersift.functions.metrics import CELLS, cell_counts, cell_metrics, rate
-from ledgersift.operators.ordering import running_totals, with_range
-from ledgersift.runtime import collect_bounded
+from ledgersift.operators.ordering import running_totals
+from ledgersift.runtime import lookup_join, materialize
 
 FRAUD_QUANTILES = 1000
-MAX_SKETCHED_MODELS = 500
 BOOTSTRAP_DRAWS = 20_000
 PROBABILITY_BINS = 10
 
@@ -33,6 +31,11 @@ def each_once(predictions: DataFrame, *columns: str) -> DataFrame:
     return predictions.select(*CONFIG, "txn_id", *columns).distinct()
 
 
+def ranking_score() -> Column:
+    """What a model's predictions are ranked by: its probabilities, or its margins if it has none."""
+    return F.coalesce("probability", "margin")
+
+
 def confusion_metrics(predictions: DataFrame, keys: Sequence[str] = CONFIG) -> DataFrame:
     """The four confusion cells with accuracy, precision, recall and F1, for a table or a stream."""
     return predictions.groupBy(*keys).agg(*cell_counts()).withColumns(cell_metrics())
@@ -146,22 +149,22 @@ def calibration_bins(predictions: DataFrame, keys: Sequence[str] = CONFIG) -> Da
 def approximate_ranking_metrics(predictions: DataFrame, keys: Sequence[str] = CONFIG) -> DataFrame:
     """ROC-AUC and average precision from a histogram of probabilities instead of a sort.
 
-    The bins end at sketched quantiles of the frauds' scores, and each such score gets a bin of its own. So
+    The bins end at sketched quantiles of a model's fraud scores, and each such score gets a bin of its own. So
     ties stay exact, and however the scores crowd, only about one fraud in a thousand shares a bin.
     """
     shares = constant(np.linspace(0, 1, FRAUD_QUANTILES + 1).tolist(), "array<double>")
+    known = predictions.withColumns({"probability": F.expr("nanvl(probability, NULL)"), "model": F.xxhash64(*keys)})
     sketches = (
-        predictions.where("label = 1")
-        .dropna(subset="probability")
-        .groupBy(*keys)
-        .agg(F.array_distinct(F.percentile_approx("probability", shares, 5 * FRAUD_QUANTILES)).alias("scores"))
+        known.where("label = 1")
+        .groupBy("model")
+        .agg(F.array_distinct(F.percentile_approx("probability", shares, 5 * FRAUD_QUANTILES)).alias("cuts"))
     )
-    scores = {score for row in collect_bounded(sketches, MAX_SKETCHED_MODELS, "models") for score in row.scores}
-    cuts = scores | {math.nextafter(score, math.inf) for score in scores}
-
-    known = predictions.withColumn("probability", F.expr("nanvl(probability, NULL)"))
+    # A binary search, with one projection per halving, counts the model's cuts that lie below the score.
+    placed = lookup_join(known, materialize(sketches), "model").withColumn("below", F.lit(0))
+    for stride in (2**bit for bit in reversed(range((FRAUD_QUANTILES + 1).bit_length()))):
+        placed = placed.withColumn("below", F.expr(f"below + IF(get(cuts, below + {stride - 1}) < probability, {stride}, 0)"))
     bins = (
-        with_range(known, "probability", cuts)
+        placed.withColumn("range_no", F.expr("2 * below + IF(get(cuts, below) = probability, 1, 0)"))
         .groupBy(*keys, "range_no")
         .agg(
             F.expr("count_if(label = 1 AND probability IS NOT NULL) AS frauds"),

@@ -25,6 +25,8 @@ from ledgersift.runtime import hadoop_path, small_frame
 
 Key = tuple[str, ...]
 
+APPENDS_PER_COMPACTION = 32
+
 # The folder name under which Spark files an empty partition value.
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
@@ -63,6 +65,16 @@ class StoredTable:
         """Add rows to those already stored."""
         self._write(rows, "append", stamp)
 
+    def compact(self) -> None:
+        """Fold the additions into one write, under the last one's stamp, if there are many.
+
+        The allowed number rises with the square root of all writes so far, which balances the cost of rewriting
+        against that of reading many folders.
+        """
+        parts = [part for parts in self.parts().values() for part in parts]
+        if parts and len({part.version for part in parts}) ** 2 >= APPENDS_PER_COMPACTION * max(parts).version:
+            self.replace(self.read_parts(parts), max(parts).stamp)
+
     def keys(self, stamp: str | None = None) -> set[Key]:
         """The keys that are completely stored; with ``stamp``, only those written under it."""
         return {

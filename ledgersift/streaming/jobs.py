@@ -6,20 +6,19 @@ stopped, and a batch that is replayed after a failure leaves the table as if it
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ledgersift.runtime import working_tables
+from ledgersift.runtime import default_settings, working_tables
 from ledgersift.sources.store import StoredTable
 
 BATCHES_PER_COMPACTION = 32
 
-# State with a row per account or per payment belongs on disk, with only its changes checkpointed.
+# State with a row per account belongs on disk, with only its changes checkpointed.
 LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -31,26 +30,31 @@ LARGE_STATE_SETTINGS = {
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A streaming write that is ready to start. ``result`` reads the table that it maintains."""
+    """A streaming write that is ready to start. ``result`` reads the table that it maintains.
+
+    ``when_caught_up`` does the work that the job puts off for as long as more input is waiting.
+    """
 
     spark: SparkSession
     writer: Callable[[], DataStreamWriter]
     folder: str
     result: Callable[[], DataFrame]
     large_state: bool = False
+    when_caught_up: Callable[[], None] = lambda: None
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job. Takes the arguments of ``DataStreamWriter.trigger``."""
         writer = self.writer().option("checkpointLocation", f"{self.folder}/progress")
-        with _defaults(self.spark, LARGE_STATE_SETTINGS if self.large_state else {}):
+        with default_settings(self.spark, LARGE_STATE_SETTINGS if self.large_state else {}):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:
         """Process everything that has arrived, then stop."""
         self.start(availableNow=True).awaitTermination()
+        self.when_caught_up()
 
 
-def appending(rows: DataFrame, folder: str, large_state: bool = False) -> StreamJob:
+def appending(rows: DataFrame, folder: str) -> StreamJob:
     """Append each row once. Spark's file sink records which files every batch has committed."""
     spark, table = rows.sparkSession, f"{folder}/table"
     return StreamJob(
@@ -58,11 +62,10 @@ def appending(rows: DataFrame, folder: str, large_state: bool = False) -> Stream
         lambda: rows.writeStream.format("parquet").option("path", table),
         folder,
         lambda: spark.read.schema(rows.schema).parquet(table),
-        large_state,
     )
 
 
-def replacing(totals: DataFrame, folder: str, large_state: bool = False) -> StreamJob:
+def replacing(totals: DataFrame, folder: str) -> StreamJob:
     """Store the whole of a small aggregate after each batch."""
     table = StoredTable(totals.sparkSession, f"{folder}/table", totals.schema.toDDL())
     return StreamJob(
@@ -70,7 +73,6 @@ def replacing(totals: DataFrame, folder: str, large_state: bool = False) -> Stre
         lambda: totals.writeStream.outputMode("complete").foreachBatch(lambda batch, _: table.replace(batch)),
         folder,
         table.read,
-        large_state,
     )
 
 
@@ -112,21 +114,13 @@ def per_batch(
     return StreamJob(rows.sparkSession, lambda: rows.writeStream.foreachBatch(run), folder, result)
 
 
+def has_batch(table: StoredTable, batch_id: int) -> bool:
+    """Whether a table whose writes are stamped with their batch already holds this one."""
+    return any(int(part.stamp) >= batch_id for parts in table.parts().values() for part in parts)
+
+
 def append_once(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
     """Append a micro-batch unless an earlier attempt already did."""
-    stamp = f"batch{batch_id}"
-    if not table.is_stored(stamp=stamp):
-        table.append(rows, stamp)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A query copies them as it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    if not has_batch(table, batch_id):
+        table.compact()
+        table.append(rows, str(batch_id))

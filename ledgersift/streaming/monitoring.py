@@ -1,21 +1,23 @@
 """Running statistics on payments and predictions, equal at all times to their batch counterparts.
 
 No job sets a watermark: a row counts however late it is, and a repeat is recognised however far apart.
+What that requires them to remember lies in tables, so their state does not grow with the rows.
 """
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ledgersift.functions.arrays import Batches
 from ledgersift.functions.features import day_no, feature_name, finite
 from ledgersift.functions.grid import CONFIG
-from ledgersift.functions.metrics import class_balance, in_cell
+from ledgersift.functions.metrics import CELLS, cell_metrics, class_balance, in_cell
 from ledgersift.operators.evaluation import confusion_metrics
 from ledgersift.operators.features import FeatureState
 from ledgersift.operators.scaling import feature_statistics
-from ledgersift.streaming.jobs import StreamJob, appending, replacing, upserting
+from ledgersift.sources.store import StoredTable
+from ledgersift.streaming.history import History
+from ledgersift.streaming.jobs import StreamJob, append_once, has_batch, per_batch, replacing, upserting
 
 
 def daily_class_balance(payments: DataFrame, folder: str) -> StreamJob:
@@ -32,26 +34,33 @@ def scaler_statistics(payments: DataFrame, state: FeatureState, folder: str) ->
 
 def model_metrics(predictions: DataFrame, folder: str) -> StreamJob:
     """Keep each model's confusion cells and metrics current, counting redelivered predictions once."""
-    metrics = confusion_metrics(_first_copies(predictions, "label", "prediction"))
-    return replacing(metrics, folder, large_state=True)
+    spark, rows = predictions.sparkSession, predictions.select(*CONFIG, "txn_id", "label", "prediction")
+    seen = History(spark, f"{folder}/seen", rows.schema.toDDL())
+    table = StoredTable(spark, f"{folder}/table", confusion_metrics(rows).schema.toDDL())
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        if not has_batch(table, batch_id):
+            both = table.read().union(confusion_metrics(seen.add_new(batch, batch_id)))
+            totals = both.groupBy(*CONFIG).agg(*(F.sum(cell).alias(cell) for cell in CELLS))
+            table.replace(totals.withColumns(cell_metrics()), str(batch_id))
+
+    return per_batch(rows, folder, count, table.read)
 
 
 def missed_frauds(predictions: DataFrame, payments: DataFrame, folder: str) -> StreamJob:
     """Append each fraud that a model let through, with its payment, whichever of the two arrives first."""
-    misses = _first_copies(predictions.where(in_cell("fn")))
+    spark, misses = predictions.sparkSession, predictions.where(in_cell("fn")).select(*CONFIG, "txn_id")
     details = payments.select("txn_id", "step", "txn_type", finite("amount").alias("amount"), "nameorig", "namedest")
-    return appending(misses.join(details, "txn_id").select(*CONFIG, *details.columns), folder, large_state=True)
-
-
-def _first_copies(predictions: DataFrame, *columns: str) -> DataFrame:
-    """Each prediction the first time it arrives.
-
-    A stream shuffles every copy to the task that remembers the row, so most are dropped where they are read.
-    """
-
-    def drop_nearby_copies(batches: Batches) -> Batches:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    rows = predictions.select(*CONFIG, "txn_id", *columns)
-    return rows.mapInArrow(drop_nearby_copies, rows.schema).distinct()
+    events = misses.withColumn("is_miss", F.lit(True)).unionByName(details, allowMissingColumns=True)
+    all_misses = History(spark, f"{folder}/misses", misses.schema.toDDL())
+    all_payments = History(spark, f"{folder}/payments", details.schema.toDDL())
+    table = StoredTable(spark, f"{folder}/table", events.drop("is_miss").schema.toDDL())
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        new_misses = all_misses.add_new(batch.where("is_miss").select(misses.columns), batch_id)
+        new_payments = all_payments.add(batch.where("is_miss IS NULL").select(details.columns), batch_id)
+        prompt = new_misses.join(all_payments.near(new_misses, batch_id + 1), "txn_id")
+        belated = all_misses.near(new_payments, batch_id).join(new_payments, "txn_id")
+        append_once(table, prompt.union(belated), batch_id)
+
+    return per_batch(events, folder, match, table.read)

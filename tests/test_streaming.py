@@ -4,11 +4,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ledgersift.plans.ingestion import PaymentLog
+from ledgersift.plans.settings import Settings
+from ledgersift.plans.workspace import Workspace
 from ledgersift.queries import evaluation_sql, inputs, serving_sql, streams, streams_sql
+from ledgersift.sources import store
 from ledgersift.sources.bundles import BundleStore, BundleTables
 from ledgersift.sources.store import StoredTable
 from ledgersift.sources.tables import read_table
-from ledgersift.streaming import ingestion, jobs, monitoring, retraining, scoring
+from ledgersift.streaming import history, ingestion, jobs, monitoring, retraining, scoring
 from ledgersift.streaming.replay import Replay, run_on_schedule
 from tests import brute_force
 from tests.awkward_tables import HEADER
@@ -35,13 +38,14 @@ def test_receiver_totals_survive_a_replayed_batch_and_compaction(spark, tiny_dir
     payments.deliver()
     crash_after_the_next_write(job, monkeypatch)
     assert_same_rows(run_on_schedule(job, payments).toArrow(), run_sql(streams_sql.RECEIVER_TOTALS, tiny_dir))
+    assert all(spark.conf.get(name, None) is None for name in jobs.LARGE_STATE_SETTINGS)
 
 
 def test_live_scores_are_written_once_despite_a_replayed_batch(spark, tiny_dir, tmp_path, monkeypatch):
-    store = BundleStore(spark, str(tmp_path / "bundles"))
-    store.publish(BundleTables.read(spark, tiny_dir))
+    bundles = BundleStore(spark, str(tmp_path / "bundles"))
+    bundles.publish(BundleTables.read(spark, tiny_dir))
     payments = Replay(read_table(spark, tiny_dir, "payments"), str(tmp_path / "payments"))
-    job = retraining.live_scores(payments.stream, store, "smote_rbf", str(tmp_path / "job"))
+    job = retraining.live_scores(payments.stream, bundles, "smote_rbf", str(tmp_path / "job"))
     payments.deliver()
     crash_after_the_next_write(job, monkeypatch)
     scores = run_on_schedule(job, payments).drop("model_name", "model_version")
@@ -63,12 +67,30 @@ def test_arriving_files_are_ingested_once_despite_a_crash(spark, tmp_path, monke
     assert log.payments().select("txn_id").distinct().count() == 2
 
 
-def test_an_empty_stream_leaves_empty_tables_and_the_session_as_it_was(spark, tiny_dir, tmp_path):
+def test_misses_are_matched_without_state_despite_a_crash_and_compaction(spark, tiny_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "APPENDS_PER_COMPACTION", 2)
+    monkeypatch.setattr(history, "IDS_PER_RUN", 1000)
+    payments = Replay(read_table(spark, tiny_dir, "payments"), str(tmp_path / "a"))
+    predictions = Replay(read_table(spark, tiny_dir, "stored_predictions"), str(tmp_path / "b"))
+    job = monitoring.missed_frauds(predictions.stream, payments.stream, str(tmp_path))
+    predictions.deliver()
+    crash_after_the_next_write(job, monkeypatch)
+    matched = run_on_schedule(job, payments, predictions)
+    assert_same_rows(matched.toArrow(), run_sql(streams_sql.MISSED_FRAUDS, tiny_dir))
+    assert list(tmp_path.glob("payments/write=*-replace-*")) and not (tmp_path / "progress" / "state").exists()
+
+
+def test_a_batch_sees_only_the_buckets_that_it_touches(spark, tmp_path):
+    past = history.History(spark, str(tmp_path), "txn_id bigint")
+    past.add(spark.range(0, 5 * history.IDS_PER_RUN, history.IDS_PER_RUN).toDF("txn_id"), 0)
+    assert past.near(spark.range(7).toDF("txn_id"), 1).collect() == [(0,)]
+
+
+def test_an_empty_stream_leaves_empty_tables(spark, tiny_dir, tmp_path):
     payments = Replay(read_table(spark, tiny_dir, "payments").limit(0), str(tmp_path / "a"), deliveries=1)
     predictions = Replay(read_table(spark, tiny_dir, "stored_predictions").limit(0), str(tmp_path / "b"), deliveries=1)
     job = monitoring.missed_frauds(predictions.stream, payments.stream, str(tmp_path))
     assert run_on_schedule(job, payments, predictions).collect() == []
-    assert all(spark.conf.get(name, None) is None for name in jobs.LARGE_STATE_SETTINGS)
 
 
 @pytest.mark.parametrize(
@@ -92,13 +114,27 @@ def test_an_interrupted_replay_continues_where_it_stopped(spark, tiny_dir, tmp_p
     assert_same_rows(query(spark, tiny_dir, str(tmp_path)).toArrow(), run_sql(sql, tiny_dir))
 
 
-def test_scoring_moves_to_each_retrained_model(spark, small_dir):
-    scores = streams.stream_retrain_models(spark, small_dir).collect()
+def test_a_worse_model_does_not_replace_the_live_one(spark, small_dir, tmp_path):
+    workspace = Workspace(spark, str(tmp_path))
+    workspace.bundles.publish(BundleTables.read(spark, small_dir).only(["none_rbf"]))
+    payments = Replay(read_table(spark, small_dir, "payments"), str(tmp_path / "payments"), deliveries=1)
+    hopeless = Settings(landmarks=1, gamma=100.0, calibrate=False)
+    job = retraining.refits(payments.stream, workspace, "none_rbf", str(tmp_path / "job"), hopeless)
+    (refit,) = run_on_schedule(job, payments).collect()
+    assert refit.pr_auc < refit.live_pr_auc and not refit.published
+    assert workspace.bundles.load_versioned("none_rbf")[1] == 1
+
+
+def test_scoring_moves_to_each_retrained_model_and_the_last_refit_has_all_labels(spark, small_dir, tmp_path):
+    scores = streams.stream_retrain_models(spark, small_dir, str(tmp_path)).collect()
+    refits = sorted(spark.read.parquet(str(tmp_path / "retraining" / "table")).collect())
     labels = {row["txn_id"]: row["isfraud"] for row in records(small_dir, "payments")}
     published = {row["txn_id"]: row["margin"] for row in run_sql(serving_sql.PAYMENT_SCORES, small_dir).to_pylist()}
     assert Counter(row.txn_id for row in scores) == dict.fromkeys(labels, 1)
-    assert {row.model_version for row in scores} == {1, 2, 3}
-    for version in (1, 2, 3):
+    assert len(refits) == 3 and refits[-1].labelled_rows == sum(label in (0, 1) for label in labels.values())
+    versions = range(1, 2 + sum(refit.published for refit in refits[:-1]))
+    assert {row.model_version for row in scores} == set(versions) > {1}
+    for version in versions:
         own = [row for row in scores if row.model_version == version and labels[row.txn_id] in (0, 1)]
         as_published = [row.margin for row in own] == pytest.approx([published[row.txn_id] for row in own])
         assert as_published == (version == 1)

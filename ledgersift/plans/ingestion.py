@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgersift.sources.payment_csv import COLUMN_NAMES, check_lines, file_headers, has_text, read_lines
+from ledgersift.runtime import cores, default_settings, lookup_join, materialize, working_tables
+from ledgersift.sources.payment_csv import COLUMN_NAMES, Delivery, check_lines, has_text, number_lines, text_splits
 from ledgersift.sources.store import StoredTable
 from ledgersift.sources.tables import SCHEMAS
 
@@ -14,51 +15,63 @@ LINE_BITS = 39
 NUMBERING_TASKS = 16
 
 _LINE = ["file_name", "line_no"]
-_CHECKED = f"outcome string, file_name string, line_no bigint, {SCHEMAS['payments']}, reason string, line_text string"
+_FILES = "file_name string, header string, file_no bigint, lot bigint, header_revision int"
+_CHECKED = f"""
+    outcome string, lot bigint, file_name string, line_no bigint, revision int, digest bigint,
+    {SCHEMAS["payments"]}, reason string, line_text string"""
 
 
 class PaymentLog:
-    """Everything ingested so far. Each line is checked once, however often it is delivered.
+    """Everything ingested so far. Several deliveries leave the same payments as a single one would.
 
     A register gives each file a permanent number and remembers its header. So payment ids are unique and
-    never change, and lines that follow in a later delivery are still understood.
+    never change, and lines that follow in a later delivery are still understood. A line is checked again only if
+    its text or its file's header changed, and the same write then withdraws its earlier revision.
+
+    Files that first came together form a *lot*. A delivery reads the history of its own files' lots only.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._files = StoredTable(spark, f"{root}/files", "file_name string, header string, file_no bigint")
-        self._lines = StoredTable(spark, f"{root}/lines", _CHECKED, key=["outcome"])
-
-    def ingest(self, lines: DataFrame, may_repeat: bool = True) -> None:
-        """Add a delivery of ``file_name``, ``line_no`` and ``line_text``. Both outcomes are one write.
-
-        A delivery that is known to hold each line once can pass ``may_repeat=False`` to save a shuffle.
-        """
-        names = lines.select("file_name").distinct()
-        fresh = lines.where((F.col("line_no") != 1) & has_text()).select(*_LINE, "line_text")
-        if may_repeat:
-            fresh = fresh.distinct()
-        has_history = self._files.is_stored()
-        known = self._files.read().join(names, "file_name", "left_semi")
-        if has_history and not known.isEmpty():
-            fresh = fresh.join(self._lines.read().join(known, "file_name", "left_semi"), _LINE, "left_anti")
-
-        self._register(names.join(file_headers(lines), "file_name", "left"))
-        headers = self._files.read().dropna(subset="header")
-        if has_history:
-            headers = headers.join(names, "file_name", "left_semi")
-        self._lines.append(_with_outcome(check_lines(fresh, headers)))
+        self._spark = spark
+        self._files = StoredTable(spark, f"{root}/files", _FILES)
+        self._lines = StoredTable(spark, f"{root}/lines", _CHECKED, key=["outcome"], split_by=["lot"])
+
+    def ingest(self, lines: DataFrame) -> None:
+        """Add rows of ``file_name``, ``line_no`` and ``line_text``, in which a line may come more than once."""
+        self.add(Delivery.of(lines.select(*_LINE, "line_text")))
 
     def ingest_files(self, path: str) -> None:
         """Add a CSV file, or a folder of them."""
-        self.ingest(read_lines(self._files.spark, path), may_repeat=False)
+        # Both scans must split the files alike, even if the cluster grows in between.
+        same_splits = {"spark.sql.files.minPartitionNum": str(cores(self._spark))}
+        with default_settings(self._spark, same_splits), working_tables():
+            self.add(number_lines(text_splits(self._spark.read, path)))
+
+    @working_tables()
+    def add(self, delivery: Delivery) -> None:
+        """Store the new and the changed lines of a delivery. All outcomes are one write."""
+        lines = delivery.lines.where((F.col("line_no") != 1) & has_text()).withColumn("revision", F.lit(0))
+        if self._files.is_stored():
+            self._files.compact()
+            self._lines.compact()
+            files, earlier_lots = self._register(delivery.files)
+        else:
+            self._files.append(_numbered(delivery.files, 0))
+            files, earlier_lots = self._files.read(), []
+        if not earlier_lots:
+            self._lines.append(_checked(lines, files))
+            return
+        checked = materialize(_checked(self._new_or_changed(lines, files, earlier_lots), files))
+        withdrawn = checked.where("revision > 0").selectExpr("'withdrawn' AS outcome", "lot", "txn_id", "revision - 1 AS revision")
+        self._lines.append(checked.unionByName(withdrawn, allowMissingColumns=True))
 
     def payments(self) -> DataFrame:
         """The accepted lines as typed payments, each with the file and line it came from."""
-        return self._lines.read([("accepted",)]).select(*_LINE, "txn_id", *COLUMN_NAMES)
+        return self._current("accepted").select(*_LINE, "txn_id", *COLUMN_NAMES)
 
     def quarantine(self) -> DataFrame:
         """The rejected lines, each with its reason and its text."""
-        return self._lines.read([("rejected",)]).select(*_LINE, "reason", "line_text")
+        return self._current("rejected").select(*_LINE, "reason", "line_text")
 
     def file_summary(self) -> DataFrame:
         """Per file: accepted and rejected lines, and the frauds, money and steps of the accepted."""
@@ -72,24 +85,54 @@ class PaymentLog:
             F.expr("max(step) AS last_step"),
         )
 
-    def _register(self, files: DataFrame) -> None:
-        """Number the files that are new, or whose header has only now arrived."""
-        next_number = 0
-        if self._files.is_stored():
-            register = self._files.read().toDF("known_name", "known_header", "file_no")
-            next_number = register.selectExpr("coalesce(max(file_no) + 1, 0)").first()[0]
-            nothing_new = F.expr("file_name = known_name AND (known_header IS NOT NULL OR header IS NULL)")
-            files = files.join(register, nothing_new, "left_anti")
-        # Each task numbers its own share of the names, taking every n-th number.
-        share = F.pmod(F.xxhash64("file_name"), F.lit(NUMBERING_TASKS))
-        place = F.row_number().over(Window.partitionBy(share).orderBy("file_name")) - 1
-        self._files.append(files.withColumn("file_no", share + place * NUMBERING_TASKS + next_number))
-
-
-def _with_outcome(checked: DataFrame) -> DataFrame:
-    return checked.selectExpr(
+    def _current(self, *outcomes: str) -> DataFrame:
+        lines = self._lines.read((outcome,) for outcome in outcomes)
+        if not self._lines.is_stored("withdrawn"):
+            return lines
+        return lines.join(self._lines.read([("withdrawn",)]), ["lot", "txn_id", "revision"], "left_anti")
+
+    def _register(self, files: DataFrame) -> tuple[DataFrame, list[int]]:
+        """Record new files and changed headers. Returns the entries of these files, and the lots of the known ones."""
+
+        def entries() -> DataFrame:
+            age = F.row_number().over(Window.partitionBy("file_name").orderBy(F.desc("header_revision")))
+            return self._files.read().join(files, "file_name", "left_semi").withColumn("age", age).where("age = 1").drop("age")
+
+        lot = self._files.read().selectExpr("coalesce(max(file_no) + 1, 0)").first()[0]
+        known = entries().withColumnRenamed("header", "known_header")
+        changed = files.join(known, "file_name").where("header IS NOT NULL AND NOT header <=> known_header")
+        revised = changed.withColumn("header_revision", F.col("header_revision") + 1).drop("known_header")
+        self._files.append(revised.unionByName(_numbered(files.join(known, "file_name", "left_anti"), lot)))
+        current = materialize(entries())
+        return current, [row.lot for row in current.where(F.col("lot") < lot).select("lot").distinct().collect()]
+
+    def _new_or_changed(self, lines: DataFrame, files: DataFrame, lots: list[int]) -> DataFrame:
+        """The delivered and the quarantined lines of these files that were never checked as they stand now."""
+        history = self._current("accepted", "rejected").where(F.col("lot").isin(lots))
+        earlier = lookup_join(history, files.select("file_name", "header"), "file_name", "inner")
+        paired = lines.drop("revision").join(earlier.withColumnRenamed("line_text", "stored_text"), _LINE, "full")
+        return (
+            paired.withColumn("line_text", F.coalesce("line_text", "stored_text"))
+            .where("line_text IS NOT NULL AND NOT digest <=> xxhash64(xxhash64(header), line_text)")
+            .selectExpr(*_LINE, "line_text", "coalesce(revision + 1, 0) AS revision")
+        )
+
+
+def _numbered(files: DataFrame, lot: int) -> DataFrame:
+    """Register entries from the number ``lot`` on. Each task numbers its own share, taking every n-th number."""
+    share = F.pmod(F.xxhash64("file_name"), F.lit(NUMBERING_TASKS))
+    place = F.row_number().over(Window.partitionBy(share).orderBy("file_name")) - 1
+    numbers = {"file_no": share + place * NUMBERING_TASKS + lot, "lot": F.lit(lot).cast("long")}
+    return files.withColumns(numbers | {"header_revision": F.lit(0)})
+
+
+def _checked(lines: DataFrame, files: DataFrame) -> DataFrame:
+    return check_lines(lines, files.withColumn("header_digest", F.xxhash64("header"))).selectExpr(
         "IF(status = 'accepted', 'accepted', 'rejected') AS outcome",
+        "lot",
         *_LINE,
+        "revision",
+        "xxhash64(header_digest, line_text) AS digest",
         f"""IF(shiftright(line_no, {LINE_BITS}) = 0, file_no * {2**LINE_BITS} + line_no,
             raise_error(concat('Line number out of range in ', file_name))) AS txn_id""",
         *COLUMN_NAMES,

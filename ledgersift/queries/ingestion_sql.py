@@ -1,6 +1,7 @@
 """The CSV queries in DuckDB SQL."""
 
-_FIELD = '("([^"]|"")*"|[^",]*)'
+_QUOTED = '"((?:[^"]|"")*)"([^",][^,]*)?'
+_FIELD = f'({_QUOTED}|[^",][^,]*|)'
 _MONEY = ("amount", "oldbalanceorg", "newbalanceorig", "oldbalancedest", "newbalancedest")
 _TYPED = (
     "step, txn_type, amount, nameorig, oldbalanceorg, newbalanceorig, "
@@ -14,7 +15,9 @@ lines AS (
     FROM csv_lines GROUP BY file_name, line_no
 ), fielded AS (
     SELECT *, CASE WHEN regexp_full_match(line, '{_FIELD}(,{_FIELD})*') THEN [
-            CASE WHEN f LIKE '"%' THEN replace(f[2:-2], '""', '"') ELSE f END
+            CASE WHEN f LIKE '"%' THEN
+                replace(regexp_extract(f, '^{_QUOTED}$', 1), '""', '"') || regexp_extract(f, '^{_QUOTED}$', 2)
+            ELSE f END
             FOR f IN regexp_extract_all(line || ',', '{_FIELD},', 1)
         ] END AS fields
     FROM lines

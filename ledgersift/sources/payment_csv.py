@@ -7,7 +7,9 @@ matched with the header of its own file.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -35,8 +37,22 @@ REJECTIONS = ("bad_header", "bad_shape", "bad_number")
 # Casts also accept forms such as 1.5d, Infinity or a leading tab. With only these characters allowed,
 # they accept exactly the plain integers and the decimals.
 _NUMBER_CHARACTERS = {"int": "0-9 +-", "double": "0-9.eE +-"}
-# Possessive quantifiers keep matching linear in the length of a line.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+# A quote is special only at the start of a field. Possessive quantifiers keep matching linear in the length of a line.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
+# With fields on lines of their own: from an opening or a doubled quote to the next quote, which may be doubled too.
+_QUOTED_STRETCH = r'(?:(?<![^\n])"|\G(?<=""))([^"\n]*+)"("?)'
+
+
+class Delivery(NamedTuple):
+    """Distinct ``lines`` with their ``file_name``, ``line_no`` and ``line_text``, and their ``files`` with any ``header``."""
+
+    lines: DataFrame
+    files: DataFrame
+
+    @classmethod
+    def of(cls, lines: DataFrame) -> Delivery:
+        """From numbered lines, which may come more than once."""
+        return cls(lines.distinct(), lines.select("file_name").distinct().join(file_headers(lines), "file_name", "left"))
 
 
 def text_splits(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
@@ -46,22 +62,28 @@ def text_splits(reader: DataFrameReader | DataStreamReader, path: str) -> DataFr
     )
 
 
-def number_lines(splits: DataFrame) -> DataFrame:
-    """Number the lines from ``text_splits`` within their files, while large files stay split over tasks."""
-    lines = materialize(splits.withColumn("read_order", F.monotonically_increasing_id()))
-    sizes = lines.groupBy("file_name", "split_start").agg(
-        F.count("*").alias("size"), F.max("read_order").alias("last_read")
+def number_lines(splits: DataFrame) -> Delivery:
+    """Number the lines from ``text_splits`` within their files, without copying or shuffling their text.
+
+    A first scan counts the lines of each split and picks out the headers. Reading the lines is a second scan,
+    which fails if it does not find the same splits and lines.
+    """
+    lines = splits.withColumns({"split": F.xxhash64("file_name", "split_start"), "read": F.monotonically_increasing_id()})
+    like_header = F.when((F.col("split_start") == 0) & F.col("line_text").contains(COLUMNS[-1][1]), _without_return())
+    census = materialize(
+        lines.groupBy("file_name", "split_start", "split", like_header.alias("header"))
+        .agg(F.min("read").alias("first"), F.max("read").alias("last"))
+        .groupBy("file_name", "split_start", "split")
+        .agg(F.min_by("header", "first").alias("header"), F.min("first").alias("first"), F.max("last").alias("last"))
+        .withColumn("last_line", F.expr("sum(last - first + 1)").over(Window.partitionBy("file_name").orderBy("split_start")))
     )
-    last_line = F.sum("size").over(Window.partitionBy("file_name").orderBy("split_start"))
-    shifts = sizes.select("file_name", "split_start", (last_line - F.col("last_read")).alias("shift"))
-    return lines.join(materialize(shifts), ["file_name", "split_start"]).selectExpr(
-        "file_name", "read_order + shift AS line_no", "line_text"
+    numbered = lookup_join(lines, census.select("split", "first", "last", "last_line"), "split").selectExpr(
+        "file_name",
+        """IF(read BETWEEN first AND last, last_line + (read - last),
+            raise_error(concat('The input changed while it was read, at ', file_name))) AS line_no""",
+        "line_text",
     )
-
-
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV file, or a folder of them, as rows of ``file_name``, ``line_no`` and ``line_text``."""
-    return number_lines(text_splits(spark.read, path))
+    return Delivery(numbered, census.where("split_start = 0").select("file_name", "header"))
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
@@ -79,18 +101,18 @@ def check_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Add the ten typed payment columns and a ``status`` to every line.
 
     The status is the first that applies of ``header``, ``blank``, ``bad_header`` (the file has none, or it
-    lacks a payment column), ``bad_shape`` (a stray quote, or a field count unlike the header's),
+    lacks a payment column), ``bad_shape`` (an unclosed quote, or a field count unlike the header's),
     ``bad_number`` and ``accepted``. Further columns of ``lines`` and ``headers`` are carried along.
     """
     with_layout = lookup_join(lines, _layouts(headers), "file_name")
     carried = [name for name in with_layout.columns if name not in ("width", "places")]
+    fields = {name: f"get(fields, get(places, {at}) - 1)" for at, name in enumerate(COLUMN_NAMES)}
     typed = (
-        with_layout.withColumn("fields", _fields(_without_return()))
-        .withColumn("texts", F.expr("transform(places, place -> get(fields, place - 1))"))
-        .withColumn("texts", F.expr(f"transform(texts, text -> IF(text IN {NULL_WORDS}, NULL, text))"))
-        .selectExpr(
-            "*", *(f"try_cast(get(texts, {at}) AS {kind}) AS {name}" for at, (name, _, kind) in enumerate(COLUMNS))
-        )
+        with_layout.withColumn("text", _without_return())
+        .withColumn("fields", _fields(F.col("text")))
+        .selectExpr("*", *(f"{field} AS {name}_field" for name, field in fields.items()))
+        .selectExpr("*", *(f"IF({name}_field IN {NULL_WORDS}, NULL, {name}_field) AS {name}_text" for name in fields))
+        .selectExpr("*", *(f"try_cast({name}_text AS {kind}) AS {name}" for name, _, kind in COLUMNS))
     )
     status = (
         F.when(F.col("line_no") == 1, "header")
@@ -122,14 +144,10 @@ def validation_report(lines: DataFrame) -> DataFrame:
 
 
 def _layouts(headers: DataFrame) -> DataFrame:
-    """For each sound header, its ``width`` and the ``places`` of the payment columns, from 1."""
-    places = ", ".join(f"int(array_position(names, '{header}'))" for _, header, _ in COLUMNS)
-    return (
-        headers.withColumn("names", _fields(F.col("header")))
-        .withColumns({"width": F.size("names"), "places": F.expr(f"array({places})")})
-        .where("array_min(places) > 0")
-        .drop("header", "names")
-    )
+    """Each header's ``width``, and the ``places`` of the payment columns from 1, which are null unless it has all."""
+    places = F.expr(f"array({', '.join(f'int(array_position(names, {header!r}))' for _, header, _ in COLUMNS)})")
+    layout = {"width": F.size("names"), "places": F.when(F.array_min(places) > 0, places)}
+    return headers.withColumn("names", _fields(F.col("header"))).withColumns(layout).drop("header", "names")
 
 
 def _without_return() -> Column:
@@ -137,20 +155,16 @@ def _without_return() -> Column:
 
 
 def _fields(text: Column) -> Column:
-    """The unquoted fields of a line, or null if its quotes don't each wrap a whole field."""
-
-    def unquoted(field: Column) -> Column:
-        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), inner).otherwise(field)
-
-    pieces = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    """The unquoted fields of a line, or null if a quote is never closed. No lambda keeps it from generated code."""
+    one_per_line = F.regexp_replace(F.concat(text, F.lit(",")), f"({_FIELD}),", "$1\n")
+    unquoted = F.regexp_extract_all(F.regexp_replace(one_per_line, _QUOTED_STRETCH, "$1$2"), F.lit(r"([^\n]*+)\n"), 1)
     well_formed = text.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
-    return F.when(~text.contains('"'), F.split(text, ",")).when(well_formed, F.transform(pieces, unquoted))
+    return F.when(~text.contains('"'), F.split(text, ",")).when(well_formed, unquoted)
 
 
 def _unreadable(kind: str) -> Column:
     """Whether any field of this numeric type holds something other than a number or a missing value."""
-    texts = {name: f"get(texts, {at})" for at, (name, _, own_kind) in enumerate(COLUMNS) if own_kind == kind}
+    texts = {name: f"{name}_text" for name, _, own_kind in COLUMNS if own_kind == kind}
     failed_casts = [f"{name} IS NULL AND {text} IS NOT NULL" for name, text in texts.items()]
     foreign = f"concat_ws('', {', '.join(texts.values())}) RLIKE '[^{_NUMBER_CHARACTERS[kind]}]'"
     return F.expr(" OR ".join([*failed_casts, foreign]))

@@ -10,7 +10,7 @@ from ledgersift.streaming.jobs import StreamJob, per_batch
 
 
 def ingest_lines(lines: DataFrame, log: PaymentLog, folder: str) -> StreamJob:
-    """Ingest a stream of numbered lines in which no line comes before its file's header.
+    """Ingest a stream of numbered lines, in any order.
 
     The log ignores lines it has already checked, which covers replayed batches and redelivered files alike.
     """
@@ -19,8 +19,5 @@ def ingest_lines(lines: DataFrame, log: PaymentLog, folder: str) -> StreamJob:
 
 def ingest_files(spark: SparkSession, inbox: str, log: PaymentLog, folder: str) -> StreamJob:
     """Ingest the CSV files that appear, each complete, in the folder ``inbox``."""
-
-    def ingest(splits: DataFrame, _: int) -> None:
-        log.ingest(number_lines(splits), may_repeat=False)
-
-    return per_batch(text_splits(spark.readStream, inbox), folder, ingest, log.file_summary)
+    splits = text_splits(spark.readStream, inbox)
+    return per_batch(splits, folder, lambda batch, _: log.add(number_lines(batch)), log.file_summary)

@@ -25,6 +25,8 @@ CSV_LINES = [
     (",,,,,,,,,", "accepted"),
     ('-2147483648,nan,1e-400,"' + "x," * 20_000 + '",1,1,null,1,1,007', "accepted"),
     ('1,"' + 'a""' * 20_000 + '",1,C1,1,1,M1,1,1,0', "accepted"),
+    ('1,paid "in full" today,1,5" disk,1,1,"a""b"c,1,1,0', "accepted"),
+    ('1,"""",1,""",""",1,1,a""b,1,1,0', "accepted"),
     (None, "blank"),
     ("", "blank"),
     ("\r", "blank"),

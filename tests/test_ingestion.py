@@ -1,10 +1,12 @@
+import csv
 import gzip
 
 import pytest
+from pyspark.errors import PySparkException
 
 from ledgersift import runtime
 from ledgersift.plans.ingestion import PaymentLog
-from ledgersift.sources.payment_csv import COLUMN_NAMES, check_lines, file_headers, read_lines
+from ledgersift.sources.payment_csv import COLUMN_NAMES, check_lines, file_headers, number_lines, text_splits
 from ledgersift.sources.tables import SCHEMAS
 from tests.awkward_tables import CSV_LINES, HEADER
 
@@ -24,6 +26,8 @@ def test_each_line_gets_its_status_and_values(spark, monkeypatch, broadcast_byte
     checked = check_lines(delivery, file_headers(delivery)).orderBy("line_no").collect()
     assert [row.status for row in checked] == ["header", *(status for _, status in CSV_LINES)]
     assert [checked[3][name] for name in COLUMN_NAMES] == [2, ' A,"B" ', -1500, None, 0.5, 5, None, None, None, 1]
+    for row in checked[6:9]:
+        assert [row.txn_type, row.nameorig, row.namedest] == [next(csv.reader([row.line_text]))[at] for at in (1, 3, 6)]
 
 
 def test_later_deliveries_add_only_new_lines_and_keep_all_ids(spark, tmp_path):
@@ -35,13 +39,41 @@ def test_later_deliveries_add_only_new_lines_and_keep_all_ids(spark, tmp_path):
     log.ingest(first.union(lines(spark, "a.csv", [HEADER, payment(3)])))
     log.ingest(lines(spark, "m.csv", [payment(4)], 4).union(lines(spark, "x.csv", [HEADER, payment(5)])))
     after = log.payments().orderBy("step").collect()
-    assert [row.step for row in after] == [1, 3, 4, 5]
+    assert [row.step for row in after] == [1, 2, 3, 4, 5]
     assert after[:1] == before
-    assert len({row.txn_id for row in after}) == 4
-    assert sorted(log.quarantine().collect()) == [
-        ("m.csv", 3, "bad_shape", "broken"),
-        ("x.csv", 5, "bad_header", payment(2)),
-    ]
+    assert len({row.txn_id for row in after}) == 5
+    assert log.quarantine().collect() == [("m.csv", 3, "bad_shape", "broken")]
+
+
+def test_a_file_read_in_mid_write_ends_as_if_it_had_been_read_whole(spark, tmp_path):
+    whole = f"{HEADER.replace('amount', 'memo')},amount\n{payment(1)},250000\n{payment(2)},7\n"
+    log, export = PaymentLog(spark, str(tmp_path / "log")), tmp_path / "growing.csv"
+    seen = []
+    for end in (len(HEADER), whole.index("250000") + 2, len(whole) - 9, len(whole)):
+        export.write_text(whole[:end])
+        log.ingest_files(str(export))
+        seen.append((sorted(log.payments().select("txn_id", "amount").collect()), log.quarantine().count()))
+    first = seen[1][0][0].txn_id
+    assert seen == [([], 0), ([(first, 25)], 0), ([(first, 250_000)], 1), ([(first, 250_000), (first + 1, 7)], 0)]
+
+
+def test_a_redelivery_reads_only_the_lot_of_its_own_file(spark, tmp_path):
+    log = PaymentLog(spark, str(tmp_path))
+    log.ingest(lines(spark, "early.csv", [HEADER, payment(1)]))
+    # The first lot is deliberately corrupted for the test, so that reading it would fail.
+    for stored in tmp_path.glob("lines/*/*/lot=0/*.parquet"):
+        stored.write_bytes(b"unreadable")
+    for _ in range(2):
+        log.ingest(lines(spark, "late.csv", [HEADER, payment(2)]))
+    assert len(list(tmp_path.glob("lines/*/*/*/*.parquet"))) == 2
+
+
+def test_lines_that_change_between_the_two_scans_are_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("ab\ncd\n")
+    delivery = number_lines(text_splits(spark.read, str(tmp_path)))
+    (tmp_path / "a.csv").write_text("a\nb\nc\n")
+    with pytest.raises(PySparkException, match="changed while it was read"):
+        delivery.lines.collect()
 
 
 def test_lines_of_real_files_are_numbered_across_input_splits(spark, tmp_path):
@@ -50,9 +82,10 @@ def test_lines_of_real_files_are_numbered_across_input_splits(spark, tmp_path):
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress("\r\n".join(texts).encode()))
     spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
     try:
-        numbered = read_lines(spark, str(tmp_path)).collect()
+        numbered, files = (table.collect() for table in number_lines(text_splits(spark.read, str(tmp_path))))
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [row.header for row in files] == [HEADER] * 2
     for name in ("plain.csv", "packed.csv.gz"):
         own = [(row.line_no, row.line_text.rstrip("\r")) for row in numbered if row.file_name.endswith(name)]
         assert sorted(own) == list(enumerate(texts, 1))

@@ -9,7 +9,9 @@ from ledgersift.operators.scoring import score_payments
 from ledgersift.plans.preparation import split_and_scale
 from ledgersift.plans.settings import Settings
 from ledgersift.queries import evaluation, features, ingestion, inputs, preparation, rebalancing, serving, training
+from ledgersift.sources.payment_csv import check_lines, number_lines, text_splits
 from ledgersift.sources.tables import read_table
+from tests.awkward_tables import HEADER
 
 # The JVM leaves longer methods to its interpreter, which makes a stage several times slower.
 LONGEST_COMPILED_METHOD = 8000
@@ -71,3 +73,15 @@ def test_generated_methods_are_short_enough_to_be_compiled(spark, tiny_dir, plan
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD
+
+
+def test_csv_text_is_parsed_in_generated_code_straight_from_its_files(spark, tmp_path, plan_of):
+    (tmp_path / "export.csv").write_text(f"{HEADER}\n")
+    delivery = number_lines(text_splits(spark.read, str(tmp_path)))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_of(check_lines(*delivery))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert "FileScan text" in plan and " Exchange" not in plan
+    assert len(re.findall(r"\*\(\d+\) Project", plan)) == plan.count("Project")

@@ -66,6 +66,13 @@ def test_estimated_ranking_metrics_hold_when_scores_tie_or_crowd(spark):
     assert_close_to_exact(evaluation.approximate_ranking_metrics(rows), evaluation.ranking_metrics(rows))
 
 
+def test_ranking_metrics_are_estimated_for_any_number_of_models(spark):
+    rows = spark.range(6000).selectExpr(
+        "'none' AS resampling", "string(id DIV 10) AS kernel", "int(id % 3 = 0) AS label", "id * 7 % 11 / 11 AS probability"
+    )
+    assert_close_to_exact(evaluation.approximate_ranking_metrics(rows), evaluation.ranking_metrics(rows))
+
+
 def test_estimated_ranking_metrics_of_stored_predictions(spark, small_dir):
     precision = queries.average_precision(spark, small_dir).drop("fraud_count")
     exact = queries.roc_auc(spark, small_dir).join(precision, ["resampling", "kernel"])

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.arrays import Batches
 from ledgersift.llm.frames import settle
+from ledgersift.llm.parcels import PARCEL_SCHEMA, Route
 from ledgersift.llm.ragged import bounds_of, changes, distinct_within, mix, ranges, to_lists
 from ledgersift.llm.texts import SPACE, Texts, read_texts
 from ledgersift.runtime import tasks_for
@@ -29,8 +30,6 @@ BUCKETS_PER_TASK = 4
 HOT_REPEATS = 8
 HOT_SHINGLES = 2**17
 
-PARCEL_SCHEMA = "bucket long, postings long, payload binary"
-
 
 @dataclass(frozen=True)
 class ShingleSets:
@@ -64,38 +63,38 @@ def shingle_sets(docs: DataFrame, width: int, least_shared: Fraction) -> Shingle
     hottest = repeated.toDF("shingle", "count").orderBy(F.desc("count"), "shingle").limit(HOT_SHINGLES).toArrow()
     hot = docs.sparkSession.sparkContext.broadcast(hottest.combine_chunks())
 
-    def by_document(doc_ids: np.ndarray) -> np.ndarray:
-        return mix(doc_ids.view(np.uint64)) % buckets
+    def by_document(postings: np.ndarray) -> np.ndarray:
+        return mix(postings[1].view(np.uint64))
+
+    def by_shingle_unless_hot(postings: np.ndarray) -> np.ndarray:
+        is_hot = pc.is_in(pa.array(postings[0]), hot.value["shingle"]).to_numpy(False)
+        hashes = postings[0].astype(np.uint64)
+        hashes[is_hot] = by_document(postings[:, is_hot])
+        return hashes
+
+    outward, homeward = Route(3, by_shingle_unless_hot, buckets, tasks), Route(4, by_document, buckets, tasks)
 
     def post(batches: Batches) -> Batches:
         for doc_ids, sizes, shingles in _postings(batches, width):
-            postings = np.stack([shingles, np.repeat(doc_ids, sizes), np.repeat(sizes, sizes)])
-            destinations = shingles.view(np.uint64) % buckets
-            is_hot = pc.is_in(pa.array(shingles), hot.value["shingle"]).to_numpy(False)
-            destinations[is_hot] = by_document(postings[1, is_hot])
-            yield _parcels(destinations, postings)
-
-    def count(parcels: pa.Table) -> pa.Table:
-        postings = _unpacked(parcels, 3)
+            yield outward.pack(np.stack([shingles, np.repeat(doc_ids, sizes), np.repeat(sizes, sizes)]))
+
+    def count(postings: np.ndarray) -> pa.RecordBatch:
         shingles, places, counts = np.unique(postings[0], return_inverse=True, return_counts=True)
         known = hot.value["count"].take(pc.index_in(pa.array(shingles), hot.value["shingle"]))
         counts = pc.coalesce(known, pa.array(counts)).to_numpy()[places]
-        shared = np.vstack([postings[:, counts > 1], counts[counts > 1]])
-        return pa.table(_parcels(by_document(shared[1]), shared))
+        return homeward.pack(np.vstack([postings[:, counts > 1], counts[counts > 1]]))
 
-    def assemble(parcels: pa.Table) -> pa.Table:
-        postings = _unpacked(parcels, 4)
+    def assemble(postings: np.ndarray) -> pa.RecordBatch:
         postings = postings[:, np.lexsort(postings[[0, 3, 1]])]
         shingles, doc_ids, sizes, _ = postings[:, changes(postings[0], postings[1])]
         firsts = np.flatnonzero(changes(doc_ids))
         bounds = np.append(firsts, len(doc_ids))
         sizes = np.maximum(np.maximum.reduceat(sizes, firsts), np.diff(bounds))
-        sets = pa.table({"id": doc_ids[firsts], "size": sizes, "shared": to_lists(shingles, bounds)})
+        sets = pa.record_batch({"id": doc_ids[firsts], "size": sizes, "shared": to_lists(shingles, bounds)})
         return sets.filter(np.diff(bounds) * least_shared.denominator >= sizes * least_shared.numerator)
 
-    counted = docs.mapInArrow(post, PARCEL_SCHEMA).repartition(tasks, "bucket").groupBy("bucket")
-    returned = counted.applyInArrow(count, PARCEL_SCHEMA).repartition(tasks, "bucket").groupBy("bucket")
-    return ShingleSets(sizes, settle(returned.applyInArrow(assemble, "id long, size long, shared array<long>")))
+    shared = outward.deliver(docs.mapInArrow(post, PARCEL_SCHEMA), count, PARCEL_SCHEMA)
+    return ShingleSets(sizes, settle(homeward.deliver(shared, assemble, "id long, size long, shared array<long>")))
 
 
 def distinct_shingles(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -133,21 +132,3 @@ def _census(postings: Iterable[tuple[np.ndarray, ...]]) -> Batches:
         columns = [doc_ids, sizes, shingles[counts >= HOT_REPEATS], counts[counts >= HOT_REPEATS]]
         lists = [to_lists(column, np.array([0, len(column)])) for column in columns]
         yield pa.record_batch(lists, ["doc_ids", "sizes", "shingles", "counts"])
-
-
-def _parcels(buckets: np.ndarray, postings: np.ndarray) -> pa.RecordBatch:
-    """One row per bucket, with that bucket's columns of a matrix of longs, compressed."""
-    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    firsts = np.flatnonzero(changes(buckets[order]))
-    bounds, codec = np.append(firsts, len(order)), pa.Codec("zstd", 1)
-    payloads = [
-        codec.compress(postings.take(order[start:end], 1).ravel(), asbytes=True) for start, end in zip(bounds, bounds[1:])
-    ]
-    columns = [buckets[order[firsts]].astype(np.int64), np.diff(bounds), pa.array(payloads, pa.binary())]
-    return pa.record_batch(columns, ["bucket", "postings", "payload"])
-
-
-def _unpacked(parcels: pa.Table, fields: int) -> np.ndarray:
-    codec, counts = pa.Codec("zstd"), parcels["postings"].to_pylist()
-    parts = (codec.decompress(payload.as_buffer(), 8 * fields * count) for payload, count in zip(parcels["payload"], counts))
-    return np.hstack([np.frombuffer(part, np.int64).reshape(fields, -1) for part in parts])

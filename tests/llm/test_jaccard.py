@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from ledgersift.llm import queries, shingles
+from ledgersift.llm import parcels, queries, shingles
 from ledgersift.llm.components import connected_components
 from ledgersift.llm.jaccard import cheapest_boundary, drop_near_duplicates, near_duplicate_groups
 from ledgersift.runtime import small_frame
@@ -56,8 +56,9 @@ def test_groups_equal_brute_force_wherever_the_boundary_lies(spark, boundary):
     assert found == brute_force(dict(enumerate(texts)))
 
 
-def test_other_widths_and_thresholds_over_many_buckets(spark, monkeypatch):
+def test_other_widths_and_thresholds_over_many_buckets_and_hops(spark, monkeypatch):
     monkeypatch.setattr(shingles, "POSTINGS_PER_BUCKET", 500)
+    monkeypatch.setattr(parcels, "MAX_FAN_OUT", 3)
     monkeypatch.setattr(shingles, "HOT_REPEATS", 3)
     monkeypatch.setattr(shingles, "HOT_SHINGLES", 200)
     texts = families(5)

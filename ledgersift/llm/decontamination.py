@@ -101,7 +101,8 @@ def _item_windows(items: DataFrame, width: int) -> DataFrame:
                     yield pa.record_batch(columns).filter(specific & (widths[owners] == own_width))
 
     schema = """
-        key long, place long, words array<long>, kinds array<byte>, literal boolean, item_id long, digest long, length long"""
+        key long, place long, words array<long>, kinds array<byte>, literal boolean,
+        item_id long, digest long, length long"""
     named = items.select(F.col("item_id").cast("long"), F.xxhash64("text").alias("digest"), "text")
     return named.mapInArrow(cut, schema).withColumnsRenamed({"place": "item_place", "words": "item_words"}).distinct()
 
@@ -125,7 +126,8 @@ def _document_windows(docs: DataFrame, widths: Sequence[int], sieve: SlicedBloom
                     }
                     yield pa.record_batch(columns)
 
-    return identified(docs).mapInArrow(cut, "key long, place long, words array<long>, doc_id long, start long, end long")
+    schema = "key long, place long, words array<long>, doc_id long, start long, end long"
+    return identified(docs).mapInArrow(cut, schema)
 
 
 def _consistent_alignments(matches: DataFrame, tolerance: float) -> DataFrame:

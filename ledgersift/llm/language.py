@@ -72,7 +72,8 @@ def fit_languages(examples: DataFrame, least_rate: float = 0.25, max_bytes: int
     The filters never outgrow ``max_bytes``.
     """
     spark, examples = examples.sparkSession, examples.select("text", "lang").where("lang IS NOT NULL")
-    languages = sorted(name for (name,) in collect_bounded(examples.select("lang").distinct(), MAX_LANGUAGES, "languages"))
+    listed = collect_bounded(examples.select("lang").distinct(), MAX_LANGUAGES, "languages")
+    languages = sorted(row.lang for row in listed)
 
     def sightings(batches: Batches) -> Iterator[tuple[int, np.ndarray]]:
         for block, texts in read_texts(batches):

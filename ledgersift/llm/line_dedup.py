@@ -21,7 +21,7 @@ BLOCKS_PER_SPLIT = 12
 
 
 def dedup_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
-    """Per row, the ``text`` without its repeated lines, its ``n_lines``, and its ``exact_repeats`` and ``near_repeats``.
+    """Per row, the ``text`` without its repeated lines, its ``n_lines``, ``exact_repeats`` and ``near_repeats``.
 
     Lines end at line feeds, and are ordered by ``doc_id`` and then by their place in the text. A line goes if any
     earlier line, kept or not, is within ``max_edits`` (0 or 1) insertions, deletions or substitutions of a
@@ -53,10 +53,15 @@ def repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
 
     def repeats() -> DataFrame:
         length = F.length("line").cast("long")
-        halves = [_variant(F.col("line"), frame, frame, F.lit(half), F.lit(2)) for frame in (length, length + 1) for half in (0, 1)]
+        halves = [
+            _variant(F.col("line"), frame, frame, F.lit(half), F.lit(2))
+            for frame in (length, length + 1)
+            for half in (0, 1)
+        ]
         lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        lines = settle(lines.where(F.col("line").rlike(r"\S")).select("doc_id", "line_no", F.array(*halves).alias("keys")))
-        firsts = settle(lines.groupBy("keys").agg(F.min(F.struct("doc_id", "line_no")).alias("at")).select("at.*", "keys"))
+        lines = settle(lines.where(F.col("line").rlike(r"\S")).withColumn("keys", F.array(*halves)).drop("line"))
+        earliest = F.min(F.struct("doc_id", "line_no")).alias("at")
+        firsts = settle(lines.groupBy("keys").agg(earliest).select("at.*", "keys"))
         exact = lines.join(firsts, ["doc_id", "line_no"], "left_anti").select("doc_id", "line_no").distinct()
         exact = exact.withColumn("exact", F.lit(True))
         if not max_edits:
@@ -80,7 +85,8 @@ def _variant(piece: Column, context: Column, width: Column, block: Column, block
 def _shared(variants: DataFrame) -> DataFrame:
     """The variants that several lines have, of which one ``fills`` the frame. Others meet in the frame below."""
     holders = variants.groupBy("key").agg(F.count("*").alias("lines"), F.max("fills").alias("filled"))
-    return variants.join(settle(holders.where("lines > 1 AND filled").select("key")).hint("shuffle_hash"), "key", "left_semi")
+    shared = settle(holders.where("lines > 1 AND filled").select("key"))
+    return variants.join(shared.hint("shuffle_hash"), "key", "left_semi")
 
 
 def _suspects(docs: DataFrame, firsts: DataFrame) -> DataFrame:
@@ -90,7 +96,9 @@ def _suspects(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     holding = join_by_id(docs, settle(wanted.agg(F.collect_set("line_no").alias("wanted"))))
     split = holding.select("doc_id", "wanted", F.split("text", "\n").alias("lines"))
     present = F.filter("wanted", lambda line_no: line_no < F.size("lines"))
-    found = F.transform(present, lambda line_no: F.struct(line_no.alias("line_no"), F.get("lines", line_no).alias("line")))
+    found = F.transform(
+        present, lambda line_no: F.struct(line_no.alias("line_no"), F.get("lines", line_no).alias("line"))
+    )
     return split.select("doc_id", F.inline(found)).select(F.struct("doc_id", "line_no").alias("at"), "line").distinct()
 
 

@@ -34,7 +34,9 @@ class RandomnessModel:
         table = many_doubles(spark, self.log_ratios.ravel())
 
         def step(so_far: Column, state: Column) -> Column:
-            return F.struct(state.alias("state"), (so_far.total + F.get(table, so_far.state * STATES + state)).alias("total"))
+            return F.struct(
+                state.alias("state"), (so_far.total + F.get(table, so_far.state * STATES + state)).alias("total")
+            )
 
         start = F.struct(F.lit(0).alias("state"), F.lit(0.0).alias("total")).cast("struct<state: int, total: double>")
         return F.aggregate(_states(token), start, step).total

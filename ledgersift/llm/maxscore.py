@@ -142,7 +142,9 @@ class ShardIndex:
             start, width = start + width, width * WINDOW_GROWTH
         return self._ids[best_rows], best_scores
 
-    def _by_rising_bound(self, terms: np.ndarray, weights: np.ndarray) -> tuple[list[PostingList], list[int], np.ndarray]:
+    def _by_rising_bound(
+        self, terms: np.ndarray, weights: np.ndarray
+    ) -> tuple[list[PostingList], list[int], np.ndarray]:
         """The lists and weights of a query's terms, and the most that each can add together with those before it."""
         places = np.searchsorted(self._terms, terms)
         held = np.searchsorted(self._terms, terms, side="right") > places

@@ -54,10 +54,13 @@ class Route:
         hops = max(math.ceil(math.log(self.buckets, MAX_FAN_OUT)), 1)
         return [math.ceil(self.buckets ** (1 / hops)) ** left for left in reversed(range(hops))]
 
-    def _per_bucket(self, parcels: DataFrame, receive: Callable[[np.ndarray], pa.RecordBatch], schema: str) -> DataFrame:
+    def _per_bucket(
+        self, parcels: DataFrame, receive: Callable[[np.ndarray], pa.RecordBatch], schema: str
+    ) -> DataFrame:
         def unpack(bucket: pa.Table) -> pa.Table:
             codec, sizes = pa.Codec("zstd"), 8 * self.fields * bucket["records"].to_numpy()
             contents = (codec.decompress(payload.as_buffer(), size) for payload, size in zip(bucket["payload"], sizes))
-            return pa.table(receive(np.hstack([np.frombuffer(raw, np.int64).reshape(self.fields, -1) for raw in contents])))
+            records = np.hstack([np.frombuffer(raw, np.int64).reshape(self.fields, -1) for raw in contents])
+            return pa.table(receive(records))
 
         return parcels.repartition(self.tasks, "bucket").groupBy("bucket").applyInArrow(unpack, schema)

@@ -48,8 +48,11 @@ def scan_secrets(docs: DataFrame, model: RandomnessModel, least_ratio: float = 1
     A null or empty text has no secrets. Repeated rows are answered alike, rows without an id are left out, and an
     empty table gives no rows.
     """
-    spark = docs.sparkSession
-    rules = [*BASE_RULES, Rule(RANDOM_KIND, TOKEN, 0, lambda token: model.log_likelihood_ratio(spark, token) >= least_ratio)]
+
+    def looks_random(token: Column) -> Column:
+        return model.log_likelihood_ratio(docs.sparkSession, token) >= least_ratio
+
+    rules = [*BASE_RULES, Rule(RANDOM_KIND, TOKEN, accepts=looks_random)]
     texts = identified(docs).fillna("", "text")
     matched = texts.withColumns({rule.kind: F.regexp_extract_all("text", F.lit(rule.pattern), 0) for rule in rules})
     ordered = F.sort_array(F.concat(*(_spans(rule, rank) for rank, rule in enumerate(rules))))
@@ -87,7 +90,9 @@ def _spans(rule: Rule, rank: int) -> Column:
 
     def span(one: Column) -> Column:
         start = one.end - F.length(one.match)
-        return F.struct(start.alias("start"), F.lit(rank).alias("rank"), one.end.alias("end"), F.lit(rule.kind).alias("kind"))
+        return F.struct(
+            start.alias("start"), F.lit(rank).alias("rank"), one.end.alias("end"), F.lit(rule.kind).alias("kind")
+        )
 
     accepted = F.transform(F.filter(found, lambda one: rule.accepts(one.value)), span)
     return F.when(F.size(matches) > 0, accepted).otherwise(F.array())

@@ -95,6 +95,8 @@ def _word_statistics(texts: Texts) -> dict[str, np.ndarray]:
         "echoed_word_share": _share(sums_within(echoed, bounds), words),
         "vocabulary_growth": np.log1p(distinct(hashes, bounds)) / np.log1p(np.maximum(words, 1)),
         "repeated_phrase_share": _share(phrases - distinct(phrase_hashes, bounds_of(phrases)), phrases),
-        "repeated_line_share": _share(lines - distinct(hasher(starts[first_words], ends[last_words]), line_bounds), lines),
+        "repeated_line_share": _share(
+            lines - distinct(hasher(starts[first_words], ends[last_words]), line_bounds), lines
+        ),
         "finished_line_share": _share(sums_within(ends_sentence[last_words], line_bounds), lines),
     }

@@ -77,7 +77,8 @@ def read_templates(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Recor
         kinds = listed[1][listed[0].get_indexer(words)]
         kinds[digits[starts]] = NUMBER
         kinds[(kinds == UNIT_AFTER_NUMBER) & (np.roll(kinds, 1) == NUMBER) & ~changes(owners)] = UNIT
-        kinds[(kinds == UNLISTED) & (texts.kinds[starts] == LETTER | UPPER) & (texts.kinds[starts + 1] == LETTER)] = NAME
+        capitalised = (texts.kinds[starts] == LETTER | UPPER) & (texts.kinds[starts + 1] == LETTER)
+        kinds[(kinds == UNLISTED) & capitalised] = NAME
         kinds[kinds > NAME] = FIXED
         yield block, Template(words, kinds, bounds, owners, starts - texts.bounds[owners], ends - texts.bounds[owners])
 

@@ -143,21 +143,20 @@ def _hard_passages(examples: DataFrame, field: Field, lanes: int, sweep: int) ->
                 if waits[passage] < earliest[lane]:
                     earliest[lane] = waits[passage]
                     text = texts.codes[tokens.starts[first] : tokens.ends[end - 1]].tobytes().decode("utf-32-le")
-                    winners[lane] = {"lane": lane, "wait": earliest[lane], "text": text, "tags": tags[first:end].tolist()}
+                    winners[lane] = lane, earliest[lane], text, tags[first:end].tolist()
         if winners:
-            yield pa.RecordBatch.from_pylist(list(winners.values()))
+            yield pa.record_batch([*zip(*winners.values())], ["lane", "wait", "text", "tags"])
 
     drawn = examples.mapInArrow(draw, "lane long, wait double, text string, tags array<boolean>")
-    return drawn.groupBy("lane").agg(F.min(F.struct("wait", "text", "tags")).alias("won")).select("won.text", "won.tags")
+    winner = F.min(F.struct("wait", "text", "tags")).alias("winner")
+    return drawn.groupBy("lane").agg(winner).select("winner.text", "winner.tags")
 
 
 def _tags(spans: pa.ListArray, tokens: Tokens, texts: Texts) -> np.ndarray:
     """Which tokens overlap a span of their text."""
     owners = owners_of(bounds_of(spans.value_lengths().fill_null(0).to_numpy()))
-    starts, ends = (
-        (spans.flatten().field(name).to_numpy() + texts.bounds[owners]).clip(texts.bounds[owners], texts.bounds[owners + 1])
-        for name in ("start", "end")
-    )
+    origins, lengths = texts.bounds[owners], np.diff(texts.bounds)[owners]
+    starts, ends = (origins + spans.flatten().field(name).to_numpy().clip(0, lengths) for name in ("start", "end"))
     firsts = np.searchsorted(tokens.ends, starts, side="right")
     tags = np.zeros(len(tokens), bool)
     tags[ranges(firsts, np.maximum(np.searchsorted(tokens.starts, ends) - firsts, 0))] = True

@@ -77,7 +77,9 @@ def _originals(labelled: DataFrame) -> DataFrame:
             yield rows.append_column("shingle", pa.array(shingles[ranges(bounds[:-1], sizes)].view(np.int64)))
 
     sketches = labelled.mapInArrow(sketch, "doc_id long, label long, size long, shingle long")
-    firsts = sketches.groupBy("label", "shingle").agg(F.min("doc_id").alias("doc_id"), F.min_by("size", "doc_id").alias("size"))
+    firsts = sketches.groupBy("label", "shingle").agg(
+        F.min("doc_id").alias("doc_id"), F.min_by("size", "doc_id").alias("size")
+    )
     return firsts.groupBy("doc_id", "size").count().where("2 * count >= size").select("doc_id")
 
 
@@ -88,15 +90,17 @@ def _cues(originals: DataFrame, precision: float, max_cues: int) -> pd.Index:
     if not tested:
         return pd.Index([], np.uint64)
     candidates = build_filter(positive.withColumn("member", F.lit(0)), 1, SLOTS_PER_CANDIDATE * tested)
-    negative = _document_counts(originals.where("label = 0"), originals.sparkSession.sparkContext.broadcast(candidates.planes))
+    shared = originals.sparkSession.sparkContext.broadcast(candidates.planes)
+    negative = _document_counts(originals.where("label = 0"), shared)
     counts = positive.toDF("key", "ones").join(negative.toDF("key", "zeros"), "key", "left").fillna(0)
 
     documents, ones = originals.agg(F.count("*"), F.sum("label")).first()
     chance = (ones + 1) / (documents + 2)
     share = F.col("ones") / (F.col("ones") + F.col("zeros"))
     against = F.coalesce(F.col("zeros") * F.log((1 - share) / (1 - chance)), F.lit(0.0))
-    rated = counts.where(share >= max(precision, chance)).withColumn("ratio", F.col("ones") * F.log(share / chance) + against)
-    best = rated.where(F.col("ratio") >= math.log(tested)).orderBy(F.desc("ratio"), "key").limit(max_cues)
+    ratio = F.col("ones") * F.log(share / chance) + against
+    significant = counts.where((share >= max(precision, chance)) & (ratio >= math.log(tested)))
+    best = significant.orderBy(ratio.desc(), "key").limit(max_cues)
     return pd.Index(best.select("key").toArrow()["key"].to_numpy().view(np.uint64))
 
 

@@ -9,7 +9,9 @@ from ledgersift.llm.tables import SCHEMAS
 from ledgersift.runtime import small_frame
 
 # Names that the operators use for columns of their own.
-CLASHING = ["id", "key", "size", "label", "score", "count", "root", "shard", "start", "line", "pos", "col", "row", "spans"]
+CLASHING = [
+    "id", "key", "size", "label", "score", "count", "root", "shard", "start", "line", "pos", "col", "row", "spans"
+]
 
 ODD_TEXTS = [None, "", " \t\r\n", "one", "İstanbul ǅ ß 𝒜 世界 \x00 é", "a b c\x85d\x1ce", "12 345", "!?"]
 

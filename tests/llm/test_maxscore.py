@@ -13,11 +13,15 @@ from tests.support import assert_same_rows
 
 def index_of(matrix):
     rows, terms = np.nonzero(matrix)
-    return ShardIndex(np.arange(len(matrix)), np.searchsorted(rows, np.arange(len(matrix) + 1)), terms, matrix[rows, terms])
+    return ShardIndex(
+        np.arange(len(matrix)), np.searchsorted(rows, np.arange(len(matrix) + 1)), terms, matrix[rows, terms]
+    )
 
 
 def embeddings(spark, pairs):
-    rows = small_frame(spark, [{"vec_id": vec_id, "embedding": x} for vec_id, x in pairs], "vec_id long, embedding array<double>")
+    rows = small_frame(
+        spark, [{"vec_id": vec_id, "embedding": x} for vec_id, x in pairs], "vec_id long, embedding array<double>"
+    )
     return rows.withColumns({name: F.lit("extra") for name in [*CLASHING, "terms", "rank"]})
 
 
@@ -80,4 +84,6 @@ def test_an_empty_side_gives_no_rows(spark):
 
 
 def test_the_query_matches_sql(spark, small_dir):
-    assert_same_rows(queries.similar_vectors(spark, small_dir).toArrow(), run_sql(queries_sql.BEST_INNER_PRODUCTS, small_dir))
+    assert_same_rows(
+        queries.similar_vectors(spark, small_dir).toArrow(), run_sql(queries_sql.BEST_INNER_PRODUCTS, small_dir)
+    )

@@ -42,7 +42,9 @@ def test_a_shards_share_is_hypergeometric():
 def test_every_block_goes_to_one_shard_and_shards_are_even(spark):
     quotas = [500, 0, 3, 120]
     dealt = deal_blocks(spark, quotas, 7).collect()
-    assert sorted(row[:2] for row in dealt) == [(source, block) for source in range(4) for block in range(quotas[source])]
+    assert sorted(row[:2] for row in dealt) == [
+        (source, block) for source in range(4) for block in range(quotas[source])
+    ]
     assert set(Counter(row.shard for row in dealt).values()) == {89}
 
 

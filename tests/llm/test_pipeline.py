@@ -16,7 +16,9 @@ from tests.llm.support import ODD_TEXTS, Babble
 def write_tables(folder, **tables):
     for name, rows in tables.items():
         schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
-        pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), folder / f"{name}.parquet")
+        pq.write_table(
+            pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), folder / f"{name}.parquet"
+        )
     return str(folder)
 
 

@@ -56,7 +56,9 @@ def test_isotonic_rates_equal_the_max_min_formula():
     rows = random.integers(1, 9, 25)
     positives = random.binomial(rows, np.linspace(0.1, 0.9, 25))
     expected = [
-        max(min(positives[low:high].sum() / rows[low:high].sum() for high in range(at + 1, 26)) for low in range(at + 1))
+        max(
+            min(positives[low:high].sum() / rows[low:high].sum() for high in range(at + 1, 26)) for low in range(at + 1)
+        )
         for at in range(25)
     ]
     assert np.allclose(isotonic(positives, rows), expected)
@@ -68,7 +70,9 @@ def test_odd_rows_and_junk_at_the_end_of_a_very_long_text(spark):
     junk = [text.upper().replace(" ", "!! ") for text in good[:60]]
     texts = [*good, *junk, babble.prose(30_000), babble.prose(2000) + " " + max(junk, key=len), *ODD_TEXTS]
     docs = corpus(spark, [*texts, texts[0], "no id"], [*range(len(texts)), 0, None])
-    labels = labelled(spark, [*((doc_id, int(doc_id < 120)) for doc_id in range(180)), (0, 1), (182, None), (None, 1), (999, 0)])
+    labels = labelled(
+        spark, [*((doc_id, int(doc_id < 120)) for doc_id in range(180)), (0, 1), (182, None), (None, 1), (999, 0)]
+    )
     scored = score_quality(docs, labels).collect()
     scores = {row.doc_id: row.score for row in scored}
     assert len(scored) == len(texts) + 1

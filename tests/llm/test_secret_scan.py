@@ -45,7 +45,9 @@ def test_base_spans_equal_plain_regular_expressions(spark, model):
     pieces += ["passwd=", "apikey: '", "0123456", "deadbeef", "ABCDEFG", "x.y-z", "1"]
     texts = ["".join(random.choices(pieces, k=60)) for _ in range(400)]
     texts += [*ODD_TEXTS, "token=secret = abcdefghijklmnop", "é0123456789abcdef " * 20_000, "f" * 300_000]
-    result = summarize_secrets(scan_secrets(corpus(spark, [*texts, texts[0], "no id"], [*range(len(texts)), 0, None]), model))
+    result = summarize_secrets(
+        scan_secrets(corpus(spark, [*texts, texts[0], "no id"], [*range(len(texts)), 0, None]), model)
+    )
     rows = result.collect()
     assert len(rows) == len(texts) + 1 and not runs_python(result)
     assert all(any(row[f"n_{kind}"] for row in rows) for kind in RULES)
@@ -69,9 +71,13 @@ def test_unseen_keys_are_added_and_identifiers_are_left_alone(spark, model):
 
 def test_the_ratio_sums_the_transitions_that_the_samples_taught(spark):
     pairs = [("ababab", True), ("aaabbb", False), (None, True), ("zz", None), ("", False)]
-    samples = small_frame(spark, [dict(zip(["sample", "is_random"], pair)) for pair in pairs], "sample string, is_random boolean")
+    samples = small_frame(
+        spark, [dict(zip(["sample", "is_random"], pair)) for pair in pairs], "sample string, is_random boolean"
+    )
     fitted = fit_randomness(samples)
-    abab, aabb = spark.range(1).select(*(fitted.log_likelihood_ratio(spark, F.lit(token)) for token in ("abab", "aabb"))).first()
+    abab, aabb = spark.range(1).select(
+        *(fitted.log_likelihood_ratio(spark, F.lit(token)) for token in ("abab", "aabb"))
+    ).first()
     assert abab == pytest.approx(fitted.log_ratios[[0, 1, 2, 1], [1, 2, 1, 2]].sum())
     assert abab > 0 > aabb
 

@@ -100,5 +100,8 @@ def test_nothing_is_toxic_when_nothing_can_be_learned(spark, texts, labels):
 def test_the_query_is_accurate_on_held_out_documents(spark, medium_dir):
     found = by_id(queries.toxicity_scores(spark, medium_dir))
     held_out = [row for row in records(medium_dir, "labels") if found[row["doc_id"]].held_out]
-    flagged = {label: np.mean([found[row["doc_id"]].predicted for row in held_out if row["toxic"] == label]) for label in (0, 1)}
+    flagged = {
+        label: np.mean([found[row["doc_id"]].predicted for row in held_out if row["toxic"] == label])
+        for label in (0, 1)
+    }
     assert flagged[0] <= 0.01 and flagged[1] >= 0.9

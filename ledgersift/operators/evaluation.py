@@ -162,7 +162,9 @@ def approximate_ranking_metrics(predictions: DataFrame, keys: Sequence[str] = CO
     # A binary search, with one projection per halving, counts the model's cuts that lie below the score.
     placed = lookup_join(known, materialize(sketches), "model").withColumn("below", F.lit(0))
     for stride in (2**bit for bit in reversed(range((FRAUD_QUANTILES + 1).bit_length()))):
-        placed = placed.withColumn("below", F.expr(f"below + IF(get(cuts, below + {stride - 1}) < probability, {stride}, 0)"))
+        placed = placed.withColumn(
+            "below", F.expr(f"below + IF(get(cuts, below + {stride - 1}) < probability, {stride}, 0)")
+        )
     bins = (
         placed.withColumn("range_no", F.expr("2 * below + IF(get(cuts, below) = probability, 1, 0)"))
         .groupBy(*keys, "range_no")

@@ -62,7 +62,9 @@ class PaymentLog:
             self._lines.append(_checked(lines, files))
             return
         checked = materialize(_checked(self._new_or_changed(lines, files, earlier_lots), files))
-        withdrawn = checked.where("revision > 0").selectExpr("'withdrawn' AS outcome", "lot", "txn_id", "revision - 1 AS revision")
+        withdrawn = checked.where("revision > 0").selectExpr(
+            "'withdrawn' AS outcome", "lot", "txn_id", "revision - 1 AS revision"
+        )
         self._lines.append(checked.unionByName(withdrawn, allowMissingColumns=True))
 
     def payments(self) -> DataFrame:
@@ -96,7 +98,8 @@ class PaymentLog:
 
         def entries() -> DataFrame:
             age = F.row_number().over(Window.partitionBy("file_name").orderBy(F.desc("header_revision")))
-            return self._files.read().join(files, "file_name", "left_semi").withColumn("age", age).where("age = 1").drop("age")
+            own = self._files.read().join(files, "file_name", "left_semi")
+            return own.withColumn("age", age).where("age = 1").drop("age")
 
         lot = self._files.read().selectExpr("coalesce(max(file_no) + 1, 0)").first()[0]
         known = entries().withColumnRenamed("header", "known_header")

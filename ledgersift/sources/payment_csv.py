@@ -44,7 +44,7 @@ _QUOTED_STRETCH = r'(?:(?<![^\n])"|\G(?<=""))([^"\n]*+)"("?)'
 
 
 class Delivery(NamedTuple):
-    """Distinct ``lines`` with their ``file_name``, ``line_no`` and ``line_text``, and their ``files`` with any ``header``."""
+    """Distinct ``lines`` of ``file_name``, ``line_no`` and ``line_text``, and their ``files`` with any header."""
 
     lines: DataFrame
     files: DataFrame
@@ -52,7 +52,8 @@ class Delivery(NamedTuple):
     @classmethod
     def of(cls, lines: DataFrame) -> Delivery:
         """From numbered lines, which may come more than once."""
-        return cls(lines.distinct(), lines.select("file_name").distinct().join(file_headers(lines), "file_name", "left"))
+        names = lines.select("file_name").distinct()
+        return cls(lines.distinct(), names.join(file_headers(lines), "file_name", "left"))
 
 
 def text_splits(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
@@ -68,14 +69,18 @@ def number_lines(splits: DataFrame) -> Delivery:
     A first scan counts the lines of each split and picks out the headers. Reading the lines is a second scan,
     which fails if it does not find the same splits and lines.
     """
-    lines = splits.withColumns({"split": F.xxhash64("file_name", "split_start"), "read": F.monotonically_increasing_id()})
+    lines = splits.withColumns(
+        {"split": F.xxhash64("file_name", "split_start"), "read": F.monotonically_increasing_id()}
+    )
     like_header = F.when((F.col("split_start") == 0) & F.col("line_text").contains(COLUMNS[-1][1]), _without_return())
     census = materialize(
         lines.groupBy("file_name", "split_start", "split", like_header.alias("header"))
         .agg(F.min("read").alias("first"), F.max("read").alias("last"))
         .groupBy("file_name", "split_start", "split")
         .agg(F.min_by("header", "first").alias("header"), F.min("first").alias("first"), F.max("last").alias("last"))
-        .withColumn("last_line", F.expr("sum(last - first + 1)").over(Window.partitionBy("file_name").orderBy("split_start")))
+        .withColumn(
+            "last_line", F.expr("sum(last - first + 1)").over(Window.partitionBy("file_name").orderBy("split_start"))
+        )
     )
     numbered = lookup_join(lines, census.select("split", "first", "last", "last_line"), "split").selectExpr(
         "file_name",

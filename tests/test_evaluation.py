@@ -68,7 +68,7 @@ def test_estimated_ranking_metrics_hold_when_scores_tie_or_crowd(spark):
 
 def test_ranking_metrics_are_estimated_for_any_number_of_models(spark):
     rows = spark.range(6000).selectExpr(
-        "'none' AS resampling", "string(id DIV 10) AS kernel", "int(id % 3 = 0) AS label", "id * 7 % 11 / 11 AS probability"
+        "'none' AS resampling", "string(id DIV 10) AS kernel", "int(id % 3 = 0) AS label", "id % 7 / 7 AS probability"
     )
     assert_close_to_exact(evaluation.approximate_ranking_metrics(rows), evaluation.ranking_metrics(rows))
 

@@ -81,7 +81,9 @@ def test_weighting_changes_the_optimum_and_calibration_only_adds_probabilities(s
         chances = (1 + np.tanh((calibrated.prob_slope * margins + calibrated.prob_intercept) / 2)) / 2
         assert minimum <= plain.objective <= 1.01 * minimum
         assert (plain.tp, plain.tp + plain.fp) == (test_labels[margins > 0].sum(), (margins > 0).sum())
-        assert [*calibrated.coefficients, *calibrated[3:13]] == pytest.approx([*plain.coefficients, *plain[3:13]], abs=1e-9)
+        assert [*calibrated.coefficients, *calibrated[3:13]] == pytest.approx(
+            [*plain.coefficients, *plain[3:13]], abs=1e-9
+        )
         assert plain[13:16] == (None, None, None)
         assert calibrated.brier == pytest.approx(np.mean((chances - test_labels) ** 2))
         assert calibrated.brier <= 0.03 and plain.roc_auc >= 0.85

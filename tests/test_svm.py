@@ -95,7 +95,9 @@ def test_a_rehearsal_on_a_sample_does_not_change_the_minimum(spark, small_dir, m
 
 def test_a_large_set_is_not_rehearsed_unless_asked(spark, monkeypatch):
     monkeypatch.delattr(hinge, "_thin")
-    train = spark.range(400_000).selectExpr("id AS row_id", "int(id % 2) AS label", "array(id % 2 * 2D - 1) AS features")
+    train = spark.range(400_000).selectExpr(
+        "id AS row_id", "int(id % 2) AS label", "array(id % 2 * 2D - 1) AS features"
+    )
     (fit,) = Trainer(train).fit([SvmSpec()])
     assert fit.classifier.weights == pytest.approx([1], abs=0.01)
 
@@ -130,7 +132,9 @@ def test_unusable_input_is_refused(spark):
         Trainer(train_frame(spark, [[1], [np.nan]], [0, 1])).fit([SvmSpec()])
     with pytest.raises(ValueError, match="equally long"):
         Trainer(train_frame(spark, [[1], [2, 3]], [0, 1])).fit([SvmSpec("rbf")])
-    for wrong in ({"kernel": "laplace"}, {"c": 0}, {"gamma": "big"}, {"gamma": -1.0}, {"degree": 0}, {"class_weight": ""}):
+    for wrong in (
+        {"kernel": "laplace"}, {"c": 0}, {"gamma": "big"}, {"gamma": -1.0}, {"degree": 0}, {"class_weight": ""}
+    ):
         with pytest.raises(ValueError):
             SvmSpec(**wrong)
 

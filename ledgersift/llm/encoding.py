@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from array import array
+from collections.abc import Iterable
 from itertools import chain
 
 import numpy as np
@@ -13,69 +15,82 @@ from ledgersift.llm.ragged import bounds_of, ranges
 from ledgersift.llm.texts import decoded
 
 REMEMBERED_WORDS = 2**20
-WORDS_PER_CALL = 256
-SEPARATOR = "^"
 # Mixes the kinds of white space, case, punctuation and marks by which tokenizers let words affect each other.
 PROBE = " The  cat's\tNew York\r\n\n12 345 ,. e ́x  of the\x0b\x0c世 界 ! "
 
+# A plain word is some Latin-1 letters, perhaps followed by some of these marks.
+LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+MARKS = '.,;:!?)"#$%&*'
+PLAIN_WORD = f"^[{LETTERS}]+[{MARKS}]*$"
+
 
 class Encoder:
     """Gives the ids of ``tokenizer.encode(text, add_special_tokens=False)`` for whole columns of texts.
 
-    A tokenizer that drops white space encodes every word on its own. With such a tokenizer each distinct word
-    is encoded once and remembered, which is several times faster. Any other tokenizer gets the whole texts.
+    Two shortcuts are taken where probing the tokenizer shows that they change nothing. If it drops white space,
+    it works ``by_word``, so each distinct word is encoded once and remembered. If it prepares plain words
+    ``by_letter``, their letters are looked up in a table and go straight to its model.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._separator = self._ids(SEPARATOR)
-        probe = " ".join([PROBE, *(added.content for added in self._tokenizer.get_added_tokens_decoder().values())])
-        self.by_word = len(self._separator) == 1 and self._ids(probe) == [*chain(*map(self._ids, probe.split()))]
-        self._forget()
+        self._tokenize = self._tokenizer.model.tokenize
+        self._prepared = [self._prepare(chr(point)) for point in range(256)]
+        self._words = pa.array([], pa.string())
+        self._word_ids, self._word_bounds = np.empty(0, np.uint32), np.zeros(1, np.int64)
+
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        text = " ".join([PROBE, *added])
+        self.by_word = self._ids(text) == [*chain(*map(self._ids, text.split()))]
+        plain = [LETTERS + MARKS, LETTERS[::-1], *(letter + mark for letter, mark in zip(LETTERS, MARKS * 9))]
+        never_added = all(set(content) - set(LETTERS + MARKS) for content in added)
+        self.by_letter = never_added and all(self._plain_ids(word) == self._ids(word) for word in plain)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and each text's bounds among them. A null text has none."""
         if not self.by_word:
-            ids, lengths = self._one_by_one(decoded(texts))
-            return ids, bounds_of(lengths)
+            return _end_to_end(map(self._ids, decoded(texts)))
         words = pc.ascii_split_whitespace(texts.fill_null("").cast(pa.string()))
         entries = self._look_up(words.flatten())
         starts = self._word_bounds[entries]
         lengths = self._word_bounds[1:][entries] - starts
         return self._word_ids[ranges(starts, lengths)], bounds_of(lengths)[words.offsets.to_numpy()]
 
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.string())
-        self._word_ids, self._word_bounds = np.empty(0, np.uint32), np.zeros(1, np.int64)
-
     def _look_up(self, words: pa.Array) -> np.ndarray:
         """Each word's place among the remembered words, after encoding those that are new."""
-        if len(self._words) > REMEMBERED_WORDS:
-            self._forget()
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = coded.dictionary
-        new = decoded(self._words[known:])
-        if new:
-            chunks = (new[start : start + WORDS_PER_CALL] for start in range(0, len(new), WORDS_PER_CALL))
-            ids, lengths = map(np.concatenate, zip(*map(self._together, chunks)))
-            self._word_bounds = np.concatenate([self._word_bounds, len(self._word_ids) + np.cumsum(lengths)])
-            self._word_ids = np.concatenate([self._word_ids, ids])
+        # The words that came first stay, since the frequent ones are among them.
+        known = min(len(self._words), REMEMBERED_WORDS)
+        coded = pa.concat_arrays([self._words[:known], words]).dictionary_encode()
+        self._words, new = coded.dictionary, coded.dictionary[known:]
+        plain = (pc.match_substring_regex(new, PLAIN_WORD).to_numpy(False) & self.by_letter).tolist()
+        ids, bounds = _end_to_end((self._plain_ids if fits else self._ids)(word) for word, fits in zip(decoded(new), plain))
+        kept = self._word_bounds[known]
+        self._word_ids = np.concatenate([self._word_ids[:kept], ids])
+        self._word_bounds = np.concatenate([self._word_bounds[:known], kept + bounds])
         return coded.indices.to_numpy()[known:].astype(np.intp)
 
-    def _together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Encode words in one call, with a separator after each, unless one of them holds the separator's id."""
-        ids = np.array(self._ids(f" {SEPARATOR} ".join([*words, ""])), np.uint32)
-        ends = np.flatnonzero(ids == self._separator[0])
-        if len(ends) != len(words):
-            return self._one_by_one(words)
-        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
-
-    def _one_by_one(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [np.array(self._ids(text), np.uint32) for text in texts]
-        return np.concatenate(encoded), np.array([len(ids) for ids in encoded])
-
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _plain_ids(self, word: str) -> list[int]:
+        letters = word.rstrip(MARKS)
+        tokens = self._tokenize(letters.translate(self._prepared))
+        if letters != word:
+            tokens += self._tokenize(word[len(letters) :].translate(self._prepared))
+        return [token.id for token in tokens]
+
+    def _prepare(self, character: str) -> str:
+        """What the tokenizer's model gets to see of a character."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = character if normalizer is None else normalizer.normalize_str(character)
+        return text if splitter is None else "".join(piece for piece, _ in splitter.pre_tokenize_str(text))
+
+
+def _end_to_end(sequences: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    ids, bounds = array("I"), array("q", [0])
+    for sequence in sequences:
+        ids.fromlist(sequence)
+        bounds.append(len(ids))
+    return np.array(ids, np.uint32), np.array(bounds, np.int64)

@@ -35,7 +35,7 @@ from ledgersift.runtime import lookup_join, tasks_for
 
 SHARD_TOKENS = 2**22
 TEXT_BYTES_PER_TASK = 2**27
-TEXT_BYTES_PER_CALL = 2**22
+TEXT_BYTES_PER_CALL = 2**23
 SHARDS_PER_TASK = 2**24
 
 SHARD_SCHEMA = "shard long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, planes array<binary>"

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from ledgersift.llm import queries, recipe, wavelet
+from ledgersift.llm import encoding, queries, recipe, wavelet
 from ledgersift.llm.encoding import Encoder
 from ledgersift.llm.token_store import write_token_store
 from tests.llm.support import ODD_TEXTS, Babble, corpus
@@ -44,13 +44,15 @@ def test_rank_and_select_hold_across_blocks_and_chunks():
     assert (wavelet.WaveletMatrix(planes, len(ids)).locate(9) == np.flatnonzero(ids == 9)).all()
 
 
-def test_remembered_words_give_the_ids_of_whole_texts():
+def test_remembered_and_plain_words_give_the_ids_of_whole_texts(monkeypatch):
+    monkeypatch.setattr(encoding, "REMEMBERED_WORDS", 50)
     tokenizer = Tokenizer.from_file(recipe.tokenizer_file())
     encoder = Encoder(tokenizer.to_str())
-    assert encoder.by_word
+    assert encoder.by_word and encoder.by_letter
     pieces = st.sampled_from([" ", "\n", "^", "'s", "Σ", "́", " ", "\x1c", "<|endoftext|>"]) | st.text(max_size=5)
+    pieces |= st.text(encoding.LETTERS).map(" {}".format) | st.text(encoding.MARKS).map("{} ".format)
 
-    @settings(deadline=None, max_examples=200)
+    @settings(deadline=None, max_examples=500)
     @given(st.lists(st.lists(pieces).map("".join), min_size=1, max_size=4))
     def agree(texts):
         ids, bounds = encoder.encode(pa.array(["cut off", *texts])[1:])
@@ -93,4 +95,6 @@ def test_an_empty_table_gives_an_empty_store(spark, tmp_path):
 
 def test_the_query_reads_back_what_the_tokenizer_gives(spark, small_dir):
     doc_ids, texts = zip(*sorted((row["doc_id"], row["text"]) for row in records(small_dir, "documents")))
-    assert sorted(queries.token_ids(spark, small_dir).collect()) == plain_manifest(doc_ids, texts, recipe.tokenizer_file())
+    assert sorted(queries.token_ids(spark, small_dir).collect()) == plain_manifest(
+        doc_ids, texts, recipe.tokenizer_file()
+    )

@@ -21,21 +21,22 @@ from ledgersift.functions.arrays import Batches
 from ledgersift.llm.bloom import SlicedBloomFilter, build_filter
 from ledgersift.llm.crf import Tokens
 from ledgersift.llm.frames import TALLY_SCHEMA, identified, join_by_id, judged, settle, tally
-from ledgersift.llm.ragged import bounds_of, distinct_within, owners_of, ranges, to_lists
+from ledgersift.llm.ragged import bounds_of, mix, owners_of, ranges, to_lists
 from ledgersift.llm.shingles import distinct_shingles
 from ledgersift.llm.texts import read_texts
 from ledgersift.runtime import working_tables
 
 SPANS = "array<struct<start: long, end: long>>"
 SKETCH_WIDTH, SKETCH_SIZE = 3, 24
-LEAST_SUPPORT = 3
+# A stem counts once for each different word that has it, up to this many in one document.
+WORDS_PER_DOCUMENT = 3
 SLOTS_PER_CANDIDATE = 32
 
 
 def mark_cues(docs: DataFrame, labels: DataFrame, precision: float = 0.5, max_cues: int = 2**16) -> DataFrame:
     """The ``text`` and ``spans`` of labelled documents: none for label 0, and the tokens with a cue for label 1.
 
-    At least ``precision`` of the documents that hold a cue have label 1. Features are counted over all labelled
+    At least ``precision`` of a cue's sightings are under label 1. Features are counted over all labelled
     documents, and the ``max_cues`` most significant are used. Documents with label 1 but no cue are left out.
     """
     labelled = settle(join_by_id(identified(docs), settle(judged(labels))))
@@ -85,7 +86,7 @@ def _originals(labelled: DataFrame) -> DataFrame:
 
 def _cues(originals: DataFrame, precision: float, max_cues: int) -> pd.Index:
     """The features whose log-likelihood ratio against chance stands out among all that were tested."""
-    positive = settle(_document_counts(originals.where("label = 1")).where(F.col("count") >= LEAST_SUPPORT))
+    positive = settle(_document_counts(originals.where("label = 1")).where(F.col("count") > WORDS_PER_DOCUMENT))
     tested = positive.count()
     if not tested:
         return pd.Index([], np.uint64)
@@ -105,15 +106,23 @@ def _cues(originals: DataFrame, precision: float, max_cues: int) -> pd.Index:
 
 
 def _document_counts(docs: DataFrame, wanted: Broadcast | None = None) -> DataFrame:
-    """Each feature ``key``, or each that a filter may hold, with the ``count`` of documents that have it."""
+    """Each feature ``key``, or each that a filter may hold, with the ``count`` of its sightings in documents."""
 
     def sightings(batches: Batches) -> Iterator[tuple[int, np.ndarray]]:
         for _, texts in read_texts(batches):
             tokens = Tokens(texts)
-            kept = slice(None) if wanted is None else SlicedBloomFilter(wanted.value, 1).masks(tokens.keys)[0] > 0
-            owners, keys = owners_of(tokens.bounds)[tokens.holders[kept]], tokens.keys[kept]
-            bounds = bounds_of(np.bincount(owners, minlength=len(texts)))
-            yield 0, distinct_within(keys[np.argsort(owners, kind="stable")], bounds)[0]
+            kept = np.arange((len(tokens.keys) + tokens.own) // 2)
+            if wanted is not None:
+                kept = kept[SlicedBloomFilter(wanted.value, 1).masks(tokens.keys[kept])[0] > 0]
+            yield 0, _sighted(tokens, tokens.holders[kept], tokens.keys[kept])
 
     tallies = docs.select("text").mapInArrow(lambda batches: tally(sightings(batches)), TALLY_SCHEMA)
     return tallies.groupBy("key").agg(F.sum("count").alias("count"))
+
+
+def _sighted(tokens: Tokens, holders: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The keys, once per document and different word, and at most ``WORDS_PER_DOCUMENT`` times per document."""
+    in_document = (keys + mix(owners_of(tokens.bounds).view(np.uint64))[holders]) >> 16
+    _, distinct = np.unique(in_document << 16 | tokens.keys[holders] & 0xFFFF, return_index=True)
+    groups = in_document[distinct]
+    return keys[distinct[np.arange(len(groups)) - np.searchsorted(groups, groups) < WORDS_PER_DOCUMENT]]

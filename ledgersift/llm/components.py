@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.llm.frames import settle
+from ledgersift.llm.frames import join_summary, settle
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("id"), F.least(*ends).alias("root")).where("id != root")
     while not _are_stars(edges):
-        edges = settle(_small_stars(_large_stars(edges)))
+        edges = settle(_small_stars(settle(_large_stars(edges))))
     return edges
 
 
@@ -35,10 +35,11 @@ def _are_stars(edges: DataFrame) -> bool:
 def _large_stars(edges: DataFrame) -> DataFrame:
     """Point each node's larger neighbours at the smallest of its neighbours and itself."""
     least = edges.groupBy(F.col("id").alias("root")).agg(F.min("root").alias("least"))
-    return edges.join(least, "root", "left").select("id", F.coalesce("least", "root").alias("root"))
+    return join_summary(edges, least, "root", "left").select("id", F.coalesce("least", "root").alias("root"))
 
 
 def _small_stars(edges: DataFrame) -> DataFrame:
     """Point each node, and its smaller neighbours, at the smallest of them."""
     least = edges.groupBy("id").agg(F.min("root").alias("least"))
-    return edges.join(least, "id").selectExpr("if(root = least, id, root) AS id", "least AS root").distinct()
+    pointed = join_summary(edges, least, "id").selectExpr("if(root = least, id, root) AS id", "least AS root")
+    return pointed.distinct()

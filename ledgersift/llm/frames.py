@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from ledgersift.functions.arrays import Batches
 from ledgersift.llm.ragged import changes
 from ledgersift.runtime import BROADCAST_BYTES, cores, materialize, summary_tasks
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+SETTLING = ("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "spark.sql.adaptive.forceOptimizeSkewedJoin")
 ROW_OVERHEAD_BYTES = 48
 STRIPE_BYTES = 2**15
 TALLY_KEYS = 2**20
@@ -32,14 +33,24 @@ def judged(labels: DataFrame) -> DataFrame:
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """Write rows to a working table in the shared folder, and free the shuffle files behind them at once."""
+    """Write rows to a working table in the shared folder.
+
+    On the way, Spark splits skewed joins even at the price of another shuffle, and then frees the shuffle files.
+    """
     settings = rows.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP)
-    settings.set(SHUFFLE_CLEANUP, "true")
-    try:
+    with ExitStack() as restore:
+        for name in SETTLING:
+            restore.callback(settings.set, name, settings.get(name))
+            settings.set(name, "true")
         return materialize(rows)
-    finally:
-        settings.set(SHUFFLE_CLEANUP, before)
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows, of which one key may hold any share, to an aggregate with one row per key.
+
+    Spark cannot split the rows of a hot key while the join runs in the aggregate's own stage, so that is settled.
+    """
+    return rows.join(settle(summary), key, how)
 
 
 def join_by_id(docs: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:

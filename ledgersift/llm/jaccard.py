@@ -21,9 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.llm.components import connected_components
-from ledgersift.llm.frames import identified, join_by_id, settle
+from ledgersift.llm.frames import identified, join_by_id, join_summary, settle
 from ledgersift.llm.shingles import shingle_sets
-from ledgersift.runtime import keep_only
+from ledgersift.runtime import keep_only, small_frame
 
 # Shuffling a list entry costs about as much as this many steps along a list.
 ENTRY_COST = 8
@@ -78,7 +78,7 @@ def cheapest_boundary(prefixes: DataFrame) -> int:
     entries = prefixes.select("family", F.size("prefix").alias("length"), F.explode("prefix").alias("key"))
     lists = entries.groupBy("key").agg(F.count_distinct("family").alias("families"))
     saving = ENTRY_COST + F.col("families") - ENTRY_COST * (F.col("length") - 1) / 2
-    grid = entries.join(lists, "key").groupBy(F.ceil(F.log2("length") * BOUNDARIES_PER_DOUBLING))
+    grid = join_summary(entries, lists, "key").groupBy(F.ceil(F.log2("length") * BOUNDARIES_PER_DOUBLING))
     steps = sorted((length, saved) for _, length, saved in grid.agg(F.max("length"), F.sum(saving)).collect())
     lengths, savings = zip((0, 0.0), *steps)
     return lengths[np.argmax(np.cumsum(savings))]
@@ -89,7 +89,7 @@ def _equal_sets(sets: DataFrame) -> DataFrame:
     digest = F.struct("size", F.xxhash64("shared"), F.xxhash64(F.lit(0), "shared")).alias("digest")
     whole = sets.where("size = size(shared)").select("id", digest)
     originals = whole.groupBy("digest").agg(F.min("id").alias("original"))
-    return whole.join(originals, "digest").where("id != original").select("id", "original")
+    return join_summary(whole, originals, "digest").where("id != original").select("id", "original")
 
 
 def _prefixes(sets: DataFrame, ratio: Fraction) -> DataFrame:
@@ -119,17 +119,18 @@ def _list_entries(prefixes: DataFrame, boundary: int) -> DataFrame:
         .select(F.xxhash64("earlier", "col"), "id", "size", reach, "heavy", F.lit(2))
     )
     scanning = singles.where("heavy")
-    scanned = singles.where("NOT heavy").join(scanning.select("key").distinct(), "key", "left_semi")
+    scanned = join_summary(singles.where("NOT heavy"), scanning.select("key").distinct(), "key", "left_semi")
     return scanning.union(scanned).union(subsets)
 
 
 def _connect(entries: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
     """The components of the sets. Leaders scan for as long as that helps and a full scan would be costly."""
     lists = scanners = entries.withColumn("root", F.col("id"))
-    roots = entries.sparkSession.createDataFrame([], "id long, root long")
+    roots = small_frame(entries.sparkSession, [], "id long, root long")
     affordable, exhaustive = ENTRY_COST * entries.count(), False
     while True:
-        links = settle(_verified(_meetings(scanners if exhaustive else _leaders(scanners), lists, ratio), sets, ratio))
+        pairs = _meetings(scanners if exhaustive else settle(_leaders(scanners)), lists, ratio)
+        links = settle(_verified(pairs, sets, ratio))
         stalled = links.count() == 0
         if not stalled:
             roots = connected_components(roots.union(links))
@@ -164,7 +165,7 @@ def _contested(entries: DataFrame, roots: DataFrame, ratio: Fraction) -> DataFra
         )
     )
     hopeful = _enough(F.col("reach"), F.col("size"), F.col("smallest"), ratio)
-    return rooted.join(lists.where("roots > 1"), "key").where(hopeful).drop("roots", "smallest")
+    return join_summary(rooted, lists.where("roots > 1"), "key").where(hopeful).drop("roots", "smallest")
 
 
 def _meetings(scanners: DataFrame, lists: DataFrame, ratio: Fraction) -> DataFrame:

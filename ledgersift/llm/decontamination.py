@@ -21,6 +21,7 @@ from ledgersift.functions.arrays import Batches, to_arrays
 from ledgersift.llm.bloom import SlicedBloomFilter, build_filter
 from ledgersift.llm.frames import identified, join_by_id, settle
 from ledgersift.llm.templates import FIXED, NAME, NUMBER, Template, read_templates
+from ledgersift.llm.texts import map_texts
 from ledgersift.runtime import keep_only, lookup_join
 
 SHORTEST_ITEM = 4
@@ -104,7 +105,7 @@ def _item_windows(items: DataFrame, width: int) -> DataFrame:
         key long, place long, words array<long>, kinds array<byte>, literal boolean,
         item_id long, digest long, length long"""
     named = items.select(F.col("item_id").cast("long"), F.xxhash64("text").alias("digest"), "text")
-    return named.mapInArrow(cut, schema).withColumnsRenamed({"place": "item_place", "words": "item_words"}).distinct()
+    return map_texts(named, cut, schema).withColumnsRenamed({"place": "item_place", "words": "item_words"}).distinct()
 
 
 def _document_windows(docs: DataFrame, widths: Sequence[int], sieve: SlicedBloomFilter) -> DataFrame:
@@ -127,7 +128,7 @@ def _document_windows(docs: DataFrame, widths: Sequence[int], sieve: SlicedBloom
                     yield pa.record_batch(columns)
 
     schema = "key long, place long, words array<long>, doc_id long, start long, end long"
-    return identified(docs).mapInArrow(cut, schema)
+    return map_texts(identified(docs), cut, schema)
 
 
 def _consistent_alignments(matches: DataFrame, tolerance: float) -> DataFrame:

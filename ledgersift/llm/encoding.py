@@ -61,15 +61,18 @@ class Encoder:
     def _look_up(self, words: pa.Array) -> np.ndarray:
         """Each word's place among the remembered words, after encoding those that are new."""
         # The words that came first stay, since the frequent ones are among them.
-        known = min(len(self._words), REMEMBERED_WORDS)
-        coded = pa.concat_arrays([self._words[:known], words]).dictionary_encode()
-        self._words, new = coded.dictionary, coded.dictionary[known:]
+        known, coded = self._words[:REMEMBERED_WORDS], words.dictionary_encode()
+        met, places = pc.index_in(known, coded.dictionary), np.full(len(coded.dictionary), -1)
+        places[met.drop_null()] = pc.indices_nonzero(met.is_valid())
+        new = coded.dictionary.filter(places < 0)
+        places[places < 0] = len(known) + np.arange(len(new))
+
         plain = (pc.match_substring_regex(new, PLAIN_WORD).to_numpy(False) & self.by_letter).tolist()
-        ids, bounds = _end_to_end((self._plain_ids if fits else self._ids)(word) for word, fits in zip(decoded(new), plain))
-        kept = self._word_bounds[known]
-        self._word_ids = np.concatenate([self._word_ids[:kept], ids])
-        self._word_bounds = np.concatenate([self._word_bounds[:known], kept + bounds])
-        return coded.indices.to_numpy()[known:].astype(np.intp)
+        encoded = (self._plain_ids(word) if fits else self._ids(word) for word, fits in zip(decoded(new), plain))
+        (ids, bounds), kept = _end_to_end(encoded), self._word_bounds[len(known)]
+        self._words, self._word_ids = pa.concat_arrays([known, new]), np.concatenate([self._word_ids[:kept], ids])
+        self._word_bounds = np.concatenate([self._word_bounds[: len(known)], kept + bounds])
+        return places[coded.indices]
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids

@@ -21,7 +21,7 @@ from ledgersift.functions.literals import many_doubles
 from ledgersift.llm.bloom import MAX_BYTES, SlicedBloomFilter, build_filter
 from ledgersift.llm.frames import TALLY_SCHEMA, identified, settle, tally
 from ledgersift.llm.ragged import owners_of, window_hashes
-from ledgersift.llm.texts import LETTER, Texts, read_texts
+from ledgersift.llm.texts import LETTER, Texts, map_texts, read_texts
 from ledgersift.runtime import collect_bounded, working_tables
 
 UNDETERMINED = "und"
@@ -61,7 +61,7 @@ class LanguageModel:
                 scores = shares.max(1, initial=0).clip(max=1)
                 yield pa.record_batch({"doc_id": block["doc_id"], "lang_pred": languages, "score": scores})
 
-        return identified(docs).mapInArrow(predict, "doc_id long, lang_pred string, score double")
+        return map_texts(identified(docs), predict, "doc_id long, lang_pred string, score double")
 
 
 def fit_languages(examples: DataFrame, least_rate: float = 0.25, max_bytes: int = MAX_BYTES) -> LanguageModel:
@@ -83,7 +83,7 @@ def fit_languages(examples: DataFrame, least_rate: float = 0.25, max_bytes: int
                 yield from ((member, keys[key_members == member]) for member in np.unique(members).tolist())
 
     with working_tables():
-        tallies = examples.mapInArrow(lambda batches: tally(sightings(batches)), TALLY_SCHEMA)
+        tallies = map_texts(examples, lambda batches: tally(sightings(batches)), TALLY_SCHEMA)
         counts = settle(tallies.groupBy("key", "member").agg(F.sum("count").alias("count")))
         volumes, kinds = np.zeros((2, len(languages)))
         for member, *totals in counts.groupBy("member").agg(F.sum("count"), F.count("*")).collect():

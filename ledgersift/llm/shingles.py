@@ -21,7 +21,7 @@ from ledgersift.functions.arrays import Batches
 from ledgersift.llm.frames import settle
 from ledgersift.llm.parcels import PARCEL_SCHEMA, Route
 from ledgersift.llm.ragged import bounds_of, changes, distinct_within, mix, ranges, to_lists
-from ledgersift.llm.texts import SPACE, Texts, read_texts
+from ledgersift.llm.texts import SPACE, Texts, map_texts, read_texts
 from ledgersift.runtime import tasks_for
 
 POSTINGS_PER_BUCKET = 2**20
@@ -50,7 +50,8 @@ def shingle_sets(docs: DataFrame, width: int, least_shared: Fraction) -> Shingle
     postings are spread by document, and all others by shingle, so every bucket stays small and is counted exactly.
     """
     census = settle(
-        docs.mapInArrow(
+        map_texts(
+            docs,
             lambda batches: _census(_postings(batches, width)),
             "doc_ids array<long>, sizes array<long>, shingles array<long>, counts array<long>",
         )
@@ -93,7 +94,7 @@ def shingle_sets(docs: DataFrame, width: int, least_shared: Fraction) -> Shingle
         sets = pa.record_batch({"id": doc_ids[firsts], "size": sizes, "shared": to_lists(shingles, bounds)})
         return sets.filter(np.diff(bounds) * least_shared.denominator >= sizes * least_shared.numerator)
 
-    shared = outward.deliver(docs.mapInArrow(post, PARCEL_SCHEMA), count, PARCEL_SCHEMA)
+    shared = outward.deliver(map_texts(docs, post, PARCEL_SCHEMA), count, PARCEL_SCHEMA)
     return ShingleSets(sizes, settle(homeward.deliver(shared, assemble, "id long, size long, shared array<long>")))
 
 

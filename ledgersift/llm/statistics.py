@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from ledgersift.functions.arrays import Batches
 from ledgersift.llm.frames import identified
 from ledgersift.llm.ragged import bounds_of, changes, distinct_within, ranges, sums_within
-from ledgersift.llm.texts import DIGIT, LETTER, SPACE, UPPER, Texts, read_texts
+from ledgersift.llm.texts import DIGIT, LETTER, SPACE, UPPER, Texts, map_texts, read_texts
 
 STATISTICS = (
     "log_words",
@@ -42,7 +42,8 @@ def document_statistics(docs: DataFrame) -> DataFrame:
             found = {**_character_statistics(texts), **_word_statistics(texts)}
             yield pa.record_batch({"doc_id": block["doc_id"], **{name: found[name] for name in STATISTICS}})
 
-    return identified(docs).mapInArrow(measure, ", ".join(["doc_id long", *(f"{name} double" for name in STATISTICS)]))
+    schema = ", ".join(["doc_id long", *(f"{name} double" for name in STATISTICS)])
+    return map_texts(identified(docs), measure, schema)
 
 
 def _share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:

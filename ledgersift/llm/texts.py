@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 from ledgersift.functions.arrays import Batches
 from ledgersift.llm.ragged import Powers, SpanHasher, bounds_of, changes, runs
@@ -17,6 +18,7 @@ SPACE, LETTER, UPPER, DIGIT = 1, 2, 4, 8
 
 # Small enough for a block's working arrays to stay near the processor.
 BLOCK_BYTES = 2**18
+BATCH_BYTES, BATCH_SETTING = 2**22, "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Alphabet:
@@ -73,6 +75,22 @@ class Texts:
         return SpanHasher(values, self._powers)
 
 
+def map_texts(rows: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """``mapInArrow`` for rows with long texts, in little memory.
+
+    Unless the session has its own limit on the bytes of an Arrow batch, this sets a small one. Each task starts
+    by giving back the memory that earlier tasks left in its worker.
+    """
+    settings = rows.sparkSession.conf
+    settings.set(BATCH_SETTING, settings.get(BATCH_SETTING, str(BATCH_BYTES)))
+
+    def frugal(batches: Batches) -> Batches:
+        pa.default_memory_pool().release_unused()
+        return task(batches)
+
+    return rows.mapInArrow(frugal, schema)
+
+
 def in_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Batches:
     """Cut batches into non-empty blocks with about ``block_bytes`` of ``text`` each. No text is ever cut."""
     for batch in batches:

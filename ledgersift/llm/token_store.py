@@ -29,15 +29,15 @@ from ledgersift.llm import wavelet
 from ledgersift.llm.encoding import Encoder
 from ledgersift.llm.frames import identified
 from ledgersift.llm.ragged import bounds_of
-from ledgersift.llm.texts import in_blocks
+from ledgersift.llm.texts import BATCH_BYTES, in_blocks, map_texts
 from ledgersift.operators.ordering import running_totals
 from ledgersift.runtime import lookup_join, tasks_for
 
 SHARD_TOKENS = 2**22
 TEXT_BYTES_PER_TASK = 2**27
-TEXT_BYTES_PER_CALL = 2**23
 SHARDS_PER_TASK = 2**24
 
+SHARD_FILES = {"maxRecordsPerFile": 1, "compression": "zstd", "parquet.enable.dictionary": False}
 SHARD_SCHEMA = "shard long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, planes array<binary>"
 OFFSET_SCHEMA = "shard long, start long, end long"
 
@@ -60,7 +60,7 @@ def write_token_store(
     def encoded(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = None
-        for block in in_blocks(batches, TEXT_BYTES_PER_CALL):
+        for block in in_blocks(batches, BATCH_BYTES):
             encoder = encoder or Encoder(definition.value)
             ids, bounds = encoder.encode(block["text"])
             ids = np.insert(ids.astype(np.min_scalar_type(largest_id)), bounds[1:], end_id)
@@ -74,10 +74,8 @@ def write_token_store(
             yield pa.RecordBatch.from_pylist([row])
 
     tasks = tasks_for(spark, docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0, TEXT_BYTES_PER_TASK)
-    shards = docs.repartitionByRange(tasks, "doc_id").sortWithinPartitions("doc_id", "text").mapInArrow(build, SHARD_SCHEMA)
-    shards.write.options(maxRecordsPerFile=1, **{"parquet.enable.dictionary": False}).parquet(
-        f"{folder}/shards", compression="zstd"
-    )
+    ordered = docs.repartitionByRange(tasks, "doc_id").sortWithinPartitions("doc_id", "text")
+    map_texts(ordered, build, SHARD_SCHEMA).write.options(**SHARD_FILES).parquet(f"{folder}/shards")
     store = TokenStore(spark, folder)
     totals = running_totals(store.shards().select("shard", "n_tokens"), [], "shard", ["n_tokens"])
     offsets = totals.selectExpr("shard", "running_n_tokens - n_tokens AS start", "running_n_tokens AS end")

@@ -19,7 +19,7 @@ from ledgersift.functions.arrays import Batches, logistic
 from ledgersift.llm.crf import MAX_LOG_ODDS, Field, Tokens, fit_field, minimize
 from ledgersift.llm.frames import identified, join_by_id, settle
 from ledgersift.llm.ragged import Powers, bounds_of, mix, owners_of, ranges, to_lists
-from ledgersift.llm.texts import Alphabet, Texts, read_texts
+from ledgersift.llm.texts import Alphabet, Texts, map_texts, read_texts
 from ledgersift.llm.weak_labels import mark_cues
 from ledgersift.runtime import summary_tasks, working_tables
 
@@ -64,7 +64,7 @@ class ToxicityTagger:
 
         (intercept, slope), evidence = self.aggregation.tolist(), F.col("evidence")
         score = F.when(evidence > 0, 1 / (1 + F.exp(-intercept - slope * evidence))).otherwise(0.0)
-        return identified(docs).mapInArrow(tag, TAGGED_SCHEMA).select("doc_id", score.alias("score"), evidence, "spans")
+        return map_texts(identified(docs), tag, TAGGED_SCHEMA).select("doc_id", score.alias("score"), evidence, "spans")
 
     def drop_toxic(self, docs: DataFrame, cutoff: float = 0.3) -> DataFrame:
         """The rows of ``docs``, with all their columns, without those that score ``cutoff`` or more."""
@@ -147,7 +147,7 @@ def _hard_passages(examples: DataFrame, field: Field, lanes: int, sweep: int) ->
         if winners:
             yield pa.record_batch([*zip(*winners.values())], ["lane", "wait", "text", "tags"])
 
-    drawn = examples.mapInArrow(draw, "lane long, wait double, text string, tags array<boolean>")
+    drawn = map_texts(examples, draw, "lane long, wait double, text string, tags array<boolean>")
     winner = F.min(F.struct("wait", "text", "tags")).alias("winner")
     return drawn.groupBy("lane").agg(winner).select("winner.text", "winner.tags")
 

@@ -23,7 +23,7 @@ from ledgersift.llm.crf import Tokens
 from ledgersift.llm.frames import TALLY_SCHEMA, identified, join_by_id, judged, settle, tally
 from ledgersift.llm.ragged import bounds_of, mix, owners_of, ranges, to_lists
 from ledgersift.llm.shingles import distinct_shingles
-from ledgersift.llm.texts import read_texts
+from ledgersift.llm.texts import map_texts, read_texts
 from ledgersift.runtime import working_tables
 
 SPANS = "array<struct<start: long, end: long>>"
@@ -54,7 +54,7 @@ def mark_cues(docs: DataFrame, labels: DataFrame, precision: float = 0.5, max_cu
             spans = to_lists(pa.StructArray.from_arrays(edges, ["start", "end"]), bounds)
             yield pa.record_batch({"text": block["text"], "spans": spans}).filter(np.diff(bounds) > 0)
 
-    marked = originals.where("label = 1").mapInArrow(mark, f"text string, spans {SPANS}")
+    marked = map_texts(originals.where("label = 1"), mark, f"text string, spans {SPANS}")
     return settle(marked).union(originals.where("label = 0").select("text", F.array().cast(SPANS)))
 
 
@@ -77,7 +77,7 @@ def _originals(labelled: DataFrame) -> DataFrame:
             rows = block.drop_columns("text").append_column("size", pa.array(sizes)).take(owners_of(bounds_of(sizes)))
             yield rows.append_column("shingle", pa.array(shingles[ranges(bounds[:-1], sizes)].view(np.int64)))
 
-    sketches = labelled.mapInArrow(sketch, "doc_id long, label long, size long, shingle long")
+    sketches = map_texts(labelled, sketch, "doc_id long, label long, size long, shingle long")
     firsts = sketches.groupBy("label", "shingle").agg(
         F.min("doc_id").alias("doc_id"), F.min_by("size", "doc_id").alias("size")
     )
@@ -116,7 +116,7 @@ def _document_counts(docs: DataFrame, wanted: Broadcast | None = None) -> DataFr
                 kept = kept[SlicedBloomFilter(wanted.value, 1).masks(tokens.keys[kept])[0] > 0]
             yield 0, _sighted(tokens, tokens.holders[kept], tokens.keys[kept])
 
-    tallies = docs.select("text").mapInArrow(lambda batches: tally(sightings(batches)), TALLY_SCHEMA)
+    tallies = map_texts(docs.select("text"), lambda batches: tally(sightings(batches)), TALLY_SCHEMA)
     return tallies.groupBy("key").agg(F.sum("count").alias("count"))
 
 

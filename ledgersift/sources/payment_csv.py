@@ -111,14 +111,11 @@ def check_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """
     with_layout = lookup_join(lines, _layouts(headers), "file_name")
     carried = [name for name in with_layout.columns if name not in ("width", "places")]
-    fields = {name: f"get(fields, get(places, {at}) - 1)" for at, name in enumerate(COLUMN_NAMES)}
-    typed = (
-        with_layout.withColumn("text", _without_return())
-        .withColumn("fields", _fields(F.col("text")))
-        .selectExpr("*", *(f"{field} AS {name}_field" for name, field in fields.items()))
-        .selectExpr("*", *(f"IF({name}_field IN {NULL_WORDS}, NULL, {name}_field) AS {name}_text" for name in fields))
-        .selectExpr("*", *(f"try_cast({name}_text AS {kind}) AS {name}" for name, _, kind in COLUMNS))
-    )
+    texts = (_unless_missing(f"get(fields, get(places, {at}) - 1)").alias(name) for at, name in enumerate(COLUMN_NAMES))
+    values = (F.col(f"texts.{name}").try_cast(kind).alias(name) for name, _, kind in COLUMNS)
+    typed = with_layout.withColumn("text", _without_return())
+    for name, step in {"fields": _fields(F.col("text")), "texts": F.struct(*texts), "typed": F.struct(*values)}.items():
+        typed = typed.withColumn(name, _in_own_method(step))
     status = (
         F.when(F.col("line_no") == 1, "header")
         .when(~has_text(), "blank")
@@ -127,7 +124,7 @@ def check_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
         .when(_unreadable("int") | _unreadable("double"), "bad_number")
         .otherwise("accepted")
     )
-    return typed.select(*carried, *COLUMN_NAMES, status.alias("status"))
+    return typed.select(*carried, "typed.*", status.alias("status"))
 
 
 def validation_report(lines: DataFrame) -> DataFrame:
@@ -167,9 +164,19 @@ def _fields(text: Column) -> Column:
     return F.when(~text.contains('"'), F.split(text, ",")).when(well_formed, unquoted)
 
 
+def _in_own_method(step: Column) -> Column:
+    """The same value. Spark gives a repeated expression its own method, and the JVM optimises only short ones."""
+    return F.element_at(F.array(step, step), 1)
+
+
+def _unless_missing(field: str) -> Column:
+    """A field, or null for one of the null words. ``IN`` would make the generated method too long to compile."""
+    return F.expr(f"IF(find_in_set({field}, '{','.join(NULL_WORDS)}') = 0, {field}, NULL)")
+
+
 def _unreadable(kind: str) -> Column:
     """Whether any field of this numeric type holds something other than a number or a missing value."""
-    texts = {name: f"{name}_text" for name, _, own_kind in COLUMNS if own_kind == kind}
+    texts = {f"typed.{name}": f"texts.{name}" for name, _, own_kind in COLUMNS if own_kind == kind}
     failed_casts = [f"{name} IS NULL AND {text} IS NOT NULL" for name, text in texts.items()]
     foreign = f"concat_ws('', {', '.join(texts.values())}) RLIKE '[^{_NUMBER_CHARACTERS[kind]}]'"
     return F.expr(" OR ".join([*failed_casts, foreign]))

@@ -18,6 +18,7 @@ from ledgersift.functions.metrics import CELLS, cell_metrics, in_cell
 from ledgersift.models import Preprocessing
 from ledgersift.operators.evaluation import curve_areas, score_curve
 from ledgersift.operators.features import FeatureState, as_vectors, labelled, with_large_amount
+from ledgersift.runtime import keeps_only_result
 
 # A value is an outlier if it lies more than this many standard deviations from the training mean.
 OUTLIER_DEVIATIONS = 3
@@ -57,6 +58,7 @@ def indicator_quality(payments: DataFrame, large_amount: float | None) -> DataFr
     )
 
 
+@keeps_only_result
 def feature_separation(payments: DataFrame, state: FeatureState) -> DataFrame:
     """Per feature, its mean in each class and the exact ROC-AUC it would reach as a score."""
     values = state.vectors(labelled(payments), "label").select("label", feature_values())

@@ -19,7 +19,7 @@ from ledgersift.functions.grid import CONFIG
 from ledgersift.functions.literals import constant
 from ledgersift.functions.metrics import CELLS, cell_counts, cell_metrics, rate
 from ledgersift.operators.ordering import running_totals
-from ledgersift.runtime import lookup_join, materialize
+from ledgersift.runtime import keeps_only_result, lookup_join, materialize
 
 FRAUD_QUANTILES = 1000
 BOOTSTRAP_DRAWS = 20_000
@@ -70,6 +70,7 @@ def curve_areas() -> list[Column]:
     ]
 
 
+@keeps_only_result
 def ranking_metrics(
     predictions: DataFrame, keys: Sequence[str] = CONFIG, score: Column | str = "probability"
 ) -> DataFrame:
@@ -87,6 +88,7 @@ def ranking_metrics(
     )
 
 
+@keeps_only_result
 def evaluate(
     predictions: DataFrame, keys: Sequence[str] = CONFIG, score: Column | str = "probability"
 ) -> DataFrame:
@@ -114,6 +116,7 @@ def threshold_curve(predictions: DataFrame, keys: Sequence[str] = CONFIG) -> Dat
     )
 
 
+@keeps_only_result
 def best_f1_threshold(predictions: DataFrame, keys: Sequence[str] = CONFIG) -> DataFrame:
     """The highest probability cut-off with the best F1, beside the F1 of the stored predictions."""
     stored = [F.expr("sum(prediction) AS flagged"), F.expr("sum(prediction * label) AS caught")]

@@ -122,7 +122,7 @@ def mark_tomek_links(balanced: DataFrame) -> DataFrame:
     last_id = balanced.where("NOT synthetic").agg(F.max("row_id")).first()[0] or 0
     numbered = balanced.withColumn("point_id", F.expr(f"row_id + IF(synthetic, {last_id}L, 0)"))
     links = tomek_links(numbered.selectExpr("point_id AS row_id", "label", "features"))
-    ends = materialize(links.selectExpr("explode(array(fraud_id, legit_id)) AS point_id", "false AS kept"))
+    ends = links.selectExpr("explode(array(fraud_id, legit_id)) AS point_id", "false AS kept")
     return numbered.join(ends, "point_id", "left").fillna({"kept": True}).drop("point_id")
 
 

@@ -22,6 +22,7 @@ TEST_SHARE = 0.2
 BITS_PER_SCAN = 12
 MAX_LISTED_TICKETS = 2**14
 MAX_COUNTED_RANGES = 2**20
+ROWS_PER_WINDOW = 2**20
 _FIRST_SHIFT = 64 - BITS_PER_SCAN
 
 
@@ -60,14 +61,23 @@ class Lottery:
         return self._rows.where(self.winners(dict.fromkeys(self.sizes, size)))
 
     def shuffled(self, column: str) -> DataFrame:
-        """The rows with their place in ticket order, from 0 and without gaps, as ``column``."""
+        """The rows with their place in ticket order, from 0 and without gaps, as ``column``.
+
+        Rows are ordered within ranges of tickets, of which there are as many as keep each one small.
+        """
         half = 2 ** (BITS_PER_SCAN - 1)
         strata = self._histogram.values()
         sizes = (sum(counts.get(prefix, 0) for counts in strata) for prefix in range(-half, half))
         starts = constant(list(accumulate(sizes, initial=0)), "array<bigint>")
-        prefix = (F.shiftright(self._ticket, _FIRST_SHIFT) + half).cast("int")
-        within = F.row_number().over(Window.partitionBy(prefix).orderBy(self._ticket))
-        return self._rows.withColumn(column, starts[prefix] + within - 1)
+        finer_bits = (self.size // (2 * half * ROWS_PER_WINDOW)).bit_length()
+        ranged = self._rows.withColumn("ticket_range", F.shiftright(self._ticket, _FIRST_SHIFT - finer_bits))
+        prefix = (F.shiftright("ticket_range", finer_bits) + half).cast("int")
+        place = starts[prefix] + F.row_number().over(Window.partitionBy("ticket_range").orderBy(self._ticket)) - 1
+        if finer_bits:
+            ahead = F.sum("count").over(Window.partitionBy(prefix).orderBy("ticket_range")) - F.col("count")
+            offsets = ranged.groupBy("ticket_range").count().select("ticket_range", ahead.alias("tickets_ahead"))
+            ranged, place = ranged.join(offsets, "ticket_range"), place + F.col("tickets_ahead")
+        return ranged.select(*self._rows.columns, place.alias(column))
 
     def _cutoffs(self, places: Mapping[object, int]) -> dict[object, int]:
         """The ticket at the given place, from 1, in each stratum."""

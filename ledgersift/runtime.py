@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
-from functools import reduce
+from functools import reduce, wraps
 from pathlib import Path
 from typing import Any, TypeVar
 
@@ -91,6 +91,16 @@ def keep_only(compute: Callable[[], DataFrame]) -> DataFrame:
         return outside.run(materialize, compute())
 
 
+def keeps_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Apply ``keep_only`` to every call of an operator whose result is far smaller than its working tables."""
+
+    @wraps(operator)
+    def run(*arguments: Any, **options: Any) -> DataFrame:
+        return keep_only(lambda: operator(*arguments, **options))
+
+    return run
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[None]:
     """Keep rows on the executors while they are scanned repeatedly. Lost partitions are recomputed."""

@@ -5,6 +5,7 @@ import math
 import duckdb
 import numpy as np
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 
 from ledgersift.runtime import small_frame
 from ledgersift.sources.tables import SCHEMAS
@@ -68,3 +69,22 @@ def assert_near_expectation(observed, expected, deviations=5):
     checked = expected >= 25
     assert checked.any()
     assert (np.abs(observed - expected) <= deviations * np.sqrt(expected))[checked].all()
+
+
+def lose_first_attempts(spark, monkeypatch):
+    """Let the first task of every Arrow map die once, after its output. Returns a count of the retries."""
+    frame_type = type(spark.range(0))
+    map_in_arrow, retries = frame_type.mapInArrow, spark.sparkContext.accumulator(0)
+
+    def unreliable_map(frame, function, schema):
+        def lose_first_attempt(batches):
+            yield from function(batches)
+            task = TaskContext.get()
+            if (task.partitionId(), task.attemptNumber()) == (0, 0):
+                raise OSError("the executor was lost")
+            retries.add(task.attemptNumber())
+
+        return map_in_arrow(frame, lose_first_attempt, schema)
+
+    monkeypatch.setattr(frame_type, "mapInArrow", unreliable_map)
+    return retries

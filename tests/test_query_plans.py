@@ -51,7 +51,7 @@ def test_scans_read_only_what_they_need(spark, tiny_dir, plan_of):
 
 
 def test_scores_are_ordered_only_within_a_range(spark, tiny_dir, plan_of):
-    plan = plan_of(evaluation.roc_auc(spark, tiny_dir))
+    plan = plan_of(evaluation.threshold_curve(spark, tiny_dir))
     windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", plan)
     over_scores = [window for window in windows if "threshold" in window]
     assert over_scores and all("range_no" in window for window in over_scores)

@@ -68,3 +68,10 @@ def test_queries_sample_and_split_the_payment_log(spark, small_dir):
     labels = {txn_id: row["isfraud"] for txn_id, row in payments.items() if row["isfraud"] in (0, 1)}
     assert {row.txn_id: row.label for row in split} == labels
     assert sum(row.split == "test" for row in split) == -(-len(labels) // 5)
+
+
+def test_finer_ranges_give_the_same_places(spark, monkeypatch):
+    lottery = sampling.Lottery(spark.range(20_000), "id", "order")
+    coarse = sorted(lottery.shuffled("place").collect())
+    monkeypatch.setattr(sampling, "ROWS_PER_WINDOW", 1)
+    assert sorted(lottery.shuffled("place").collect()) == coarse

@@ -64,7 +64,10 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
-    """The rows of ``docs``, with all their columns, without those that reach a smaller ``doc_id`` by links."""
+    """The rows of ``docs``, with all their columns, without those that reach a smaller ``doc_id`` by links.
+
+    Rows without words or without an id all stay, and rows that repeat an id stay or go together.
+    """
     groups = near_duplicate_groups(docs, width, threshold)
     return join_by_id(docs, groups.where("component_id != doc_id").select("doc_id"), "left_anti")
 

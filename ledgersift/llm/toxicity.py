@@ -30,8 +30,9 @@ UNTRAINED_LOG_ODDS = -7.0
 SPARED_ONE_IN = 4
 # Until the examples show otherwise, a document with one token at even odds is at even odds itself.
 PRIOR_AGGREGATION = np.array([-6.0, 12.0])
+SPAN_CUTOFF = 0.5
 
-TAGGED_SCHEMA = "doc_id long, evidence double, spans array<struct<start: long, end: long, chance: double>>"
+FINDINGS = "evidence double, spans array<struct<start: long, end: long, chance: double>>"
 
 
 @dataclass(frozen=True)
@@ -45,7 +46,7 @@ class ToxicityTagger:
     field: Field
     aggregation: np.ndarray
 
-    def tag(self, docs: DataFrame, span_cutoff: float = 0.5) -> DataFrame:
+    def tag(self, docs: DataFrame, span_cutoff: float = SPAN_CUTOFF) -> DataFrame:
         """Per row, the ``score`` of its whole text, its ``evidence`` and its toxic ``spans``.
 
         A span is a run of tokens whose marginals reach ``span_cutoff``: its ``start`` and exclusive ``end`` in
@@ -54,17 +55,10 @@ class ToxicityTagger:
         A text that is null or has no word scores 0. Repeated rows are answered alike, rows without an id are
         left out, and an empty table gives no rows.
         """
-        shared = docs.sparkSession.sparkContext.broadcast((self.field.features, self.field.weights))
-
-        def tag(batches: Batches) -> Batches:
-            for block, texts in read_texts(batches):
-                tokens = Tokens(texts)
-                found = _summarize(Field(*shared.value).marginals(tokens), tokens, texts, span_cutoff)
-                yield pa.record_batch({"doc_id": block["doc_id"], **found})
-
         (intercept, slope), evidence = self.aggregation.tolist(), F.col("evidence")
         score = F.when(evidence > 0, 1 / (1 + F.exp(-intercept - slope * evidence))).otherwise(0.0)
-        return map_texts(identified(docs), tag, TAGGED_SCHEMA).select("doc_id", score.alias("score"), evidence, "spans")
+        tagged = _tagged(identified(docs), self.field, span_cutoff)
+        return tagged.select("doc_id", score.alias("score"), evidence, "spans")
 
     def drop_toxic(self, docs: DataFrame, cutoff: float = 0.3) -> DataFrame:
         """The rows of ``docs``, with all their columns, without those that score ``cutoff`` or more."""
@@ -98,10 +92,22 @@ def fit_tagger(examples: DataFrame, passages: int = 4096, sweeps: int = 3, penal
         texts, tags = zip(*sorted(sample))
         field = fit_field(Tokens(Texts(list(texts), alphabet, Powers())), np.concatenate(tags), penalty)
 
-    # The label travels as the id.
-    judged_texts = examples.where(is_toxic | is_spared).select(is_toxic.cast("long").alias("doc_id"), "text")
-    tagged = ToxicityTagger(field, PRIOR_AGGREGATION).tag(judged_texts).withColumnRenamed("doc_id", "label")
-    return ToxicityTagger(field, _fit_aggregation(tagged, penalty))
+    judged_texts = examples.where(is_toxic | is_spared).select(is_toxic.alias("label"), "text")
+    return ToxicityTagger(field, _fit_aggregation(_tagged(judged_texts, field, SPAN_CUTOFF), penalty))
+
+
+def _tagged(rows: DataFrame, field: Field, span_cutoff: float) -> DataFrame:
+    """The rows with the ``FINDINGS`` of a field in place of their ``text``."""
+    shared = rows.sparkSession.sparkContext.broadcast((field.features, field.weights))
+    carried = rows.drop("text").schema
+
+    def tag(batches: Batches) -> Batches:
+        for block, texts in read_texts(batches):
+            tokens = Tokens(texts)
+            found = _summarize(Field(*shared.value).marginals(tokens), tokens, texts, span_cutoff)
+            yield pa.record_batch({name: block[name] for name in carried.names} | found)
+
+    return map_texts(rows, tag, f"{carried.toDDL()}, {FINDINGS}")
 
 
 def _constant_field(log_odds: float) -> Field:

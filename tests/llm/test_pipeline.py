@@ -11,6 +11,7 @@ from ledgersift.llm.tables import SCHEMAS, read_table
 from ledgersift.llm.token_store import TokenStore
 from ledgersift.runtime import materialize
 from tests.llm.support import ODD_TEXTS, Babble
+from tests.support import lose_first_attempts
 
 
 def write_tables(folder, **tables):
@@ -43,7 +44,7 @@ def planted(spark, tmp_path):
     return folder, {kind: {doc_id for doc_id, own in enumerate(kinds) if own == kind} for kind in groups}
 
 
-def test_each_filter_removes_its_own_cases_and_the_mix_reaches_the_store(spark, planted, tmp_path):
+def test_each_filter_removes_its_own_cases_and_a_run_with_lost_tasks_agrees(spark, planted, tmp_path, monkeypatch):
     folder, ids = planted
     docs = read_table(spark, folder, "documents")
     for name, stage in corpus_pipeline.STAGES[:3]:
@@ -53,8 +54,9 @@ def test_each_filter_removes_its_own_cases_and_the_mix_reaches_the_store(spark,
     copies = Counter(row.doc_id for row in mixed)
     assert set(mixed) < set(docs.collect()) and 1 < max(copies.values()) <= 3
 
+    retries = lose_first_attempts(spark, monkeypatch)
     manifest = corpus_pipeline.run(spark, folder, str(tmp_path / "tokens")).collect()
-    assert Counter(row.doc_id for row in manifest) == copies
+    assert Counter(row.doc_id for row in manifest) == copies and retries.value > 10
     assert sorted(TokenStore(spark, str(tmp_path / "tokens")).manifest().collect()) == sorted(manifest)
 
 

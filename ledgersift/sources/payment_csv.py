@@ -124,7 +124,9 @@ def check_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
         .when(_unreadable("int") | _unreadable("double"), "bad_number")
         .otherwise("accepted")
     )
-    return typed.select(*carried, "typed.*", status.alias("status"))
+    # Filters are not pushed below a generator. Otherwise each would repeat all the parsing many times over.
+    verdict = F.struct(*(F.col(f"typed.{name}") for name in COLUMN_NAMES), status.alias("status"))
+    return typed.select(*carried, F.inline(F.array(verdict)))
 
 
 def validation_report(lines: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from ledgersift.operators.scoring import score_payments
 from ledgersift.plans.preparation import split_and_scale
 from ledgersift.plans.settings import Settings
 from ledgersift.queries import evaluation, features, ingestion, inputs, preparation, rebalancing, serving, training
-from ledgersift.sources.payment_csv import check_lines, number_lines, text_splits
+from ledgersift.sources.payment_csv import Delivery, check_lines, number_lines, text_splits
 from ledgersift.sources.tables import read_table
 from tests.awkward_tables import HEADER
 
@@ -85,3 +85,9 @@ def test_csv_text_is_parsed_in_generated_code_straight_from_its_files(spark, tmp
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert "FileScan text" in plan and " Exchange" not in plan
     assert len(re.findall(r"\*\(\d+\) Project", plan)) == plan.count("Project")
+
+
+def test_a_filter_on_checked_lines_does_not_repeat_their_parsing(spark, tiny_dir, plan_of):
+    checked = check_lines(*Delivery.of(read_table(spark, tiny_dir, "csv_lines")))
+    filtered = checked.where("status = 'accepted' AND isfraud = 1")
+    assert plan_of(filtered, "formatted").count("split(") == plan_of(checked, "formatted").count("split(")

@@ -9,7 +9,7 @@ from ledgersift.operators.scoring import score_payments
 from ledgersift.plans.training import predict_with_bundles
 from ledgersift.plans.workspace import Workspace
 from ledgersift.queries import serving
-from ledgersift.sources.bundles import BundleStore, BundleTables, ModelNotFoundError
+from ledgersift.sources.bundles import OPTIONAL_COLUMNS, BundleStore, BundleTables, ModelNotFoundError
 from ledgersift.sources.store import StoredTable
 from ledgersift.sources.tables import read_table
 from tests.support import assert_same_rows
@@ -93,7 +93,7 @@ def test_republishing_writes_nested_metadata_and_changes_nothing_else(spark, tin
             assert document["metrics"]["f1_score"] == row.f1_score
             assert sum(document["confusion_matrix"].values()) == document["test_samples"]
             del before[row.model_name]["metadata_json"]
-    assert after == before
+    assert after == {name: row | dict.fromkeys(OPTIONAL_COLUMNS) for name, row in before.items()}
 
 
 @pytest.mark.parametrize(

@@ -2,8 +2,8 @@ import numpy as np
 import pytest
 
 from ledgersift.models import ConvergenceError
-from ledgersift.operators import hinge, svm
-from ledgersift.operators.feature_maps import gamma_rules
+from ledgersift.operators import blocks, hinge, svm
+from ledgersift.operators.feature_maps import FeatureMap, gamma_rules, identity_map
 from ledgersift.operators.svm import SvmSpec, Trainer
 from ledgersift.queries import inputs, training
 from tests import brute_force
@@ -102,6 +102,33 @@ def test_a_large_set_is_not_rehearsed_unless_asked(spark, monkeypatch):
     assert fit.classifier.weights == pytest.approx([1], abs=0.01)
 
 
+def test_every_row_counts_though_few_are_mapped_after_the_first_scan(spark, monkeypatch):
+    mapped_rows = spark.sparkContext.accumulator(0)
+
+    class CountingMap(FeatureMap):
+        def transform_block(self, block, out=None):
+            mapped_rows.add(len(block))
+            return FeatureMap.transform_block(self, block, out)
+
+    monkeypatch.setattr(svm, "identity_map", lambda width: CountingMap(**vars(identity_map(width))))
+    labels = np.arange(40_000) % 2
+    vectors = np.random.default_rng(12).normal(size=(len(labels), 2)) + labels[:, None]
+    (fit,) = Trainer(train_frame(spark, vectors, labels)).fit([SvmSpec()])
+    reached = objective(vectors, labels, fit.classifier.weights, fit.classifier.intercept)
+    assert fit.objective == pytest.approx(reached, rel=1e-9)
+    assert len(labels) <= mapped_rows.value < 1.5 * len(labels)
+
+
+def test_blocks_hold_every_row_once_and_unchanged(spark):
+    rows = spark.range(5 * blocks.ROWS_PER_BLOCK, numPartitions=1).selectExpr(
+        "int(id % 50 = 0) AS label", "int(id % 3) AS fold", "array(id / 7, -1D) AS features", "id / 1e5 AS draw"
+    )
+    unpacked = list(blocks.unpack(blocks.in_blocks(rows).toArrow().to_batches()))
+    found = [(*block[:2], *row) for block in unpacked for row in zip(block.features.tolist(), block.draws)]
+    assert sorted(found) == sorted(map(tuple, rows.collect()))
+    assert max(len(block.draws) for block in unpacked) == blocks.ROWS_PER_BLOCK
+
+
 def test_an_unconverged_fit_is_an_error(spark, monkeypatch):
     monkeypatch.setattr(hinge, "MAX_SCANS", 2)
     with pytest.raises(ConvergenceError):

@@ -1,4 +1,5 @@
 from collections import Counter
+from threading import Barrier, Lock
 
 import numpy as np
 import pytest
@@ -6,7 +7,9 @@ import pytest
 from ledgersift.operators.features import labelled
 from ledgersift.operators.importance import permutation_importance
 from ledgersift.operators.sampling import stratified_folds
-from ledgersift.plans import studies
+from ledgersift.plans import cross_validation, studies
+from ledgersift.plans.preparation import rebalance
+from ledgersift.plans.settings import Settings
 from ledgersift.queries import ingestion_sql, inputs, serving, training
 from ledgersift.sources.tables import read_table
 from tests import brute_force
@@ -115,6 +118,27 @@ def test_cross_validation_rebalances_only_the_other_folds(spark, small_dir):
         assert own.roc_auc.mean() >= {"poly": 0.8, "sigmoid": 0.7}.get(kernel, 0.85)
 
 
+def test_a_fold_rebalances_while_it_fits_but_fits_no_more_sets_than_allowed(spark, tiny_dir, monkeypatch):
+    both_under_way, only_fit = Barrier(2, timeout=60), Lock()
+
+    def rebalance_during_a_fit(*arguments):
+        both_under_way.wait()
+        return rebalance(*arguments).selectExpr("*", "true AS rebalanced")
+
+    def fit_alone(train, *arguments):
+        assert not only_fit.locked()
+        with only_fit:
+            if "rebalanced" not in train.columns:
+                both_under_way.wait()
+            return studies.try_specs(train, *arguments)
+
+    monkeypatch.setattr(cross_validation, "rebalance", rebalance_during_a_fit)
+    monkeypatch.setattr(cross_validation, "try_specs", fit_alone)
+    settings = Settings(("none", "undersample"), ("linear",), c=0.001, parallel_sets=1)
+    rows = cross_validation.cross_validate(read_table(spark, tiny_dir, "payments"), settings, folds=2).collect()
+    assert sorted(row[:3] for row in rows) == [(*config, fold) for config in settings.configs() for fold in (0, 1)]
+
+
 def test_permuted_errors_agree_with_plain_shuffles(spark, tiny_dir):
     payments, bundle = read_table(spark, tiny_dir, "payments"), inputs.live_bundle(spark, tiny_dir)
     rows = bundle.preprocessing.feature_state.vectors(labelled(payments), "label").toPandas()

@@ -3,6 +3,7 @@ import pytest
 
 from ledgersift.models import ConvergenceError
 from ledgersift.operators import blocks, hinge, svm
+from ledgersift.operators.calibration import calibrations_by
 from ledgersift.operators.feature_maps import FeatureMap, gamma_rules, identity_map
 from ledgersift.operators.svm import SvmSpec, Trainer
 from ledgersift.queries import inputs, training
@@ -189,6 +190,16 @@ def test_calibration_uses_margins_from_models_that_never_saw_the_row(spark, smal
     assert slope > 0 and brute_force.roc_auc(test.label, test.probability) >= 0.85
 
 
+def test_calibrating_from_blocks_equals_scoring_row_by_row(spark, monkeypatch):
+    trainer = Trainer(train_frame(spark, *rings()))
+    with monkeypatch.context() as patch:
+        patch.delattr(svm, "score_vectors")
+        fits = trainer.fit([SvmSpec("rbf"), SvmSpec("poly", degree=2)], calibrate=True)
+    expected = calibrations_by(svm.out_of_fold_margins(trainer.rows, fits), "fit_no")
+    for number, fit in enumerate(fits):
+        assert fit.classifier.calibration == pytest.approx(expected[number], rel=1e-7)
+
+
 def test_mapped_vectors_reproduce_the_radial_kernel(spark, small_dir):
     got = training.rbf_feature_map(spark, small_dir).where("split = 'test'").orderBy("row_id").toPandas()
     _, vectors, _ = prepared_arrays(small_dir, "test")

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgersift.functions.arrays import Batches, to_matrix
 from ledgersift.functions.features import (
     FEATURE_NAMES,
     INDICATOR_FEATURES,
@@ -61,7 +64,8 @@ def indicator_quality(payments: DataFrame, large_amount: float | None) -> DataFr
 @keeps_only_result
 def feature_separation(payments: DataFrame, state: FeatureState) -> DataFrame:
     """Per feature, its mean in each class and the exact ROC-AUC it would reach as a score."""
-    values = state.vectors(labelled(payments), "label").select("label", feature_values())
+    vectors = state.vectors(labelled(payments), "label")
+    values = vectors.mapInArrow(_count_values, "label int, position int, value double, copies bigint")
     separation = (
         score_curve(values, ["position"], "value")
         .groupBy("position")
@@ -94,3 +98,14 @@ def feature_drift(payments: DataFrame, preprocessing: Preprocessing) -> DataFram
             F.col("outliers").alias("outlier_count"),
         )
     )
+
+
+def _count_values(batches: Batches) -> Batches:
+    """How often each feature takes each value under each label, within one batch at a time."""
+    for batch in batches:
+        vectors, labels = to_matrix(batch["features"]), batch["label"].to_numpy()
+        for label in np.unique(labels):
+            values, copies = zip(*(np.unique(column, return_counts=True) for column in vectors[labels == label].T))
+            positions = np.repeat(np.arange(len(values), dtype=np.int32), [*map(len, values)])
+            named = {"label": np.full_like(positions, label), "position": positions}
+            yield pa.record_batch(named | {"value": np.concatenate(values), "copies": np.concatenate(copies)})

@@ -69,3 +69,13 @@ def test_estimated_thresholds_are_within_a_thousandth_in_rank(spark, small_dir):
         assert count == len(amounts) and threshold in amounts
         assert (amounts < threshold).sum() <= 0.951 * count + 1
         assert (amounts <= threshold).sum() >= 0.949 * count - 1
+
+
+@pytest.mark.parametrize("count", [8_000, 32_000])
+def test_tallies_are_exact_and_no_task_grows_with_the_input(spark, monkeypatch, count):
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 1000)
+    rows = spark.range(count).selectExpr("CASE id % 4 WHEN 0 THEN 0D WHEN 1 THEN -0D WHEN 2 THEN id END AS x")
+    tallies = ordering.tallies_by(rows, ["x"]).sum("copies").selectExpr("*", "spark_partition_id() AS task").collect()
+    once = dict.fromkeys(range(2, count, 4), 1)
+    assert dict(row[:2] for row in tallies) == {0: count // 2, None: count // 4, **once}
+    assert np.bincount([row.task for row in tallies]).max() <= 1.2 * ordering.ROWS_PER_TASK

@@ -60,6 +60,22 @@ def test_links_from_the_rarer_class_equal_those_of_every_pair(spark, monkeypatch
     assert sorted(row[:2] for row in found) == sorted(brute_force.tomek_links(range(len(vectors)), vectors, labels))
 
 
+def test_a_search_for_links_moves_only_one_class_a_second_time(spark, monkeypatch):
+    moved, visit = [], neighbors._visit
+
+    def counting_visit(residents, *arguments):
+        moved.append(residents.count())
+        return visit(residents, *arguments)
+
+    monkeypatch.setattr(neighbors, "_visit", counting_visit)
+    monkeypatch.setattr(cells, "CELL_ROWS", 64)
+    labels = np.arange(3000) % 2
+    vectors = np.random.default_rng(6).random((len(labels), 2)) + np.outer(labels, [0.98, 0])
+    found = tomek_links(train_frame(spark, vectors, labels)).collect()
+    assert sorted(row[:2] for row in found) == sorted(brute_force.tomek_links(range(len(vectors)), vectors, labels))
+    assert found and sum(moved) < 0.9 * len(labels)
+
+
 @pytest.mark.parametrize("held_cells", [cells.MAX_HELD_CELLS, 1])
 def test_cells_are_small_even_when_values_crowd_or_cuts_outgrow_memory(spark, monkeypatch, held_cells):
     monkeypatch.setattr(cells, "MAX_HELD_CELLS", held_cells)

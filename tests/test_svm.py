@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from ledgersift.functions.kernels import Kernel
 from ledgersift.models import ConvergenceError
 from ledgersift.operators import blocks, hinge, svm
 from ledgersift.operators.calibration import calibrations_by
@@ -120,6 +121,28 @@ def test_every_row_counts_though_few_are_mapped_after_the_first_scan(spark, monk
     assert len(labels) <= mapped_rows.value < 1.5 * len(labels)
 
 
+def test_a_scan_works_out_the_kernel_values_of_each_row_once(monkeypatch):
+    vectors, labels = rings(3000)
+    draws = np.random.default_rng(13).random(len(labels))
+    classes = enumerate([labels == 0, labels == 1])
+    packed = list(blocks.pack(blocks.Block(at, 0, vectors[own], draws[own], np.ones(own.sum())) for at, own in classes))
+    feature_map = FeatureMap(Kernel("rbf", 0.5), vectors[::11], np.eye(len(vectors[::11])))
+    mapped = feature_map.transform_block(vectors)
+    problem = hinge.Problem(feature_map, SvmSpec().costs(*np.bincount(labels)))
+    descent, evaluated, factors = hinge._Descent(problem, [np.zeros(feature_map.width + 1)]), [], Kernel._factors
+
+    def counted(kernel, rows, landmarks):
+        evaluated.append(len(rows))
+        return factors(kernel, rows, landmarks)
+
+    monkeypatch.setattr(Kernel, "_factors", counted)
+    for scans in range(1, 5):
+        (sums,) = hinge._scan({0: descent}, packed)
+        descent.advance(descent.solve(np.frombuffer(sums["sums"][0].as_py())))
+        assert sum(evaluated) == scans * len(labels)
+    assert descent.objective == pytest.approx(objective(mapped, labels, descent.best[:-1], descent.best[-1]), rel=1e-9)
+
+
 def test_blocks_hold_every_row_once_and_unchanged(spark):
     rows = spark.range(5 * blocks.ROWS_PER_BLOCK, numPartitions=1).selectExpr(
         "int(id % 50 = 0) AS label", "int(id % 3) AS fold", "array(id / 7, -1D) AS features", "id / 1e5 AS draw"

@@ -25,3 +25,9 @@ def test_quick_values_equal_the_plain_ones_at_any_distance(name):
 @pytest.mark.parametrize("name", KERNELS)
 def test_quick_values_do_not_hide_a_missing_feature(name):
     assert np.isnan(quick_matrix(Kernel(name, 0.2), np.array([[1, 2, np.nan, 4, 5]]))).all()
+
+
+def test_quick_sigmoid_values_need_no_hyperbolic_tangent(monkeypatch):
+    expected = np.tanh(0.2 * LANDMARKS @ LANDMARKS.T)
+    monkeypatch.delattr(np, "tanh")
+    np.testing.assert_allclose(quick_matrix(Kernel("sigmoid", 0.2), LANDMARKS), expected, rtol=0, atol=1e-13)
